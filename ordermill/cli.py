@@ -1,0 +1,198 @@
+"""Set up, load, extract and report on an orders table."""
+
+import argparse
+import json
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.estimates.key_ranges import balanced_cuts
+from ordermill.loading.table import DEFAULT_NAME, OrdersTable
+from ordermill.plans.extract import extract, land, restart
+from ordermill.plans.live_extract import read_one_instant
+from ordermill.plans.report import deliver_reports
+from ordermill.plans.seed import DEFAULT_ORDERS, create_and_seed
+from ordermill.quality.checks import MINIMUM_ROWS
+from ordermill.registry import named_queries
+from ordermill.reports.display import log_reports
+from ordermill.schema import ORDER_COLUMNS
+from ordermill.session import build_session
+from ordermill.snapshots.root import SnapshotRoot
+from ordermill.snapshots.runs import finished_runs, run_stamp
+from ordermill.snapshots.upkeep import KEPT_RUNS, expired_runs
+from ordermill.sources.catalog import ORDERS_VIEW, run_sql
+from ordermill.sources.jdbc import DEFAULT_RANGES, SEEDED_BOUNDS, Connection, DatabaseTable
+from ordermill.sources.storage import Folder, store, work_folder
+
+Command = Callable[[SparkSession, Namespace], None]
+
+log = logging.getLogger("ordermill")
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The result is 0, or 1 if a read or a write failed; failed checks alone give 0."""
+    options = _parser().parse_args(argv)
+    logging.basicConfig(stream=sys.stdout, format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        options.run(build_session(f"ordermill-{options.command}"), options)
+    except (PySparkException, Py4JError, OSError, RuntimeError, ValueError) as error:
+        database = getattr(options, "database", None)
+        log.error("%s failed: %s", options.command, database.redact(str(error)) if database else error)
+        return 1
+    return 0
+
+
+def _seed(spark: SparkSession, options: Namespace) -> None:
+    """Recreate the orders table and fill it with invented orders."""
+    create_and_seed(Folder(spark, options.home), options.table, options.rows, options.seed, options.as_of)
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Recreate the orders table and load insert batches, each whole or not at all."""
+    lines = spark.read.parquet(options.inserts)
+    report = OrdersTable.recreate(Folder(spark, options.home), options.table).load_batches(lines)
+    _deliver(spark, options, {"batches": report.batches, "refusals": report.refusals})
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Check the orders, report on them, and write a verified, run-stamped snapshot."""
+    run_id = options.run_id or run_stamp()
+    orders, root = _orders_and_root(spark, options)
+    extract(orders, root, run_id, options.min_rows)
+
+
+def _restart(spark: SparkSession, options: Namespace) -> None:
+    """Redo the newest extract that stopped while writing."""
+    orders, root = _orders_and_root(spark, options)
+    restart(orders, root, root.run_log(), options.min_rows)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Deliver the six numbered reports."""
+    folder = Folder(spark, options.output) if options.output else work_folder(spark, "reports")
+    deliver_reports(_orders(spark, options), folder)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a SQL statement on the orders."""
+    _deliver(spark, options, {"result": run_sql(_orders(spark, options), options.statement, options.view)})
+
+
+def _expired(spark: SparkSession, options: Namespace) -> None:
+    """List the run folders that are old or abandoned. Nothing is deleted."""
+    root = SnapshotRoot(Folder(spark, options.root))
+    for run in expired_runs(root.runs(), finished_runs(root.run_log()), options.keep):
+        print(root.run_folder(run).path)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query on a data folder."""
+    _deliver(spark, options, {options.name: named_queries()[options.name](spark, options.data)})
+
+
+def _orders_and_root(spark: SparkSession, options: Namespace) -> tuple[DataFrame, SnapshotRoot]:
+    """The source and the output root. A database is read in ranges that balance the last snapshot."""
+    root = SnapshotRoot(Folder(spark, options.root))
+    cuts = []
+    if options.database and not options.bounds and (finished := finished_runs(root.run_log())):
+        cuts = balanced_cuts(root.read_run(finished[-1]), options.ranges)
+    orders = _orders(spark, options, cuts)
+    return orders, SnapshotRoot(root.folder, orders.schema)
+
+
+def _orders(spark: SparkSession, options: Namespace, cuts: Sequence[int] = ()) -> DataFrame:
+    if options.parquet:
+        return spark.read.parquet(options.parquet).select(*ORDER_COLUMNS)
+    if not options.database:
+        return spark.table(options.table).select(*ORDER_COLUMNS)
+    table = DatabaseTable(options.database, options.table)
+    if cuts:
+        rows = table.read_planned(spark, cuts)
+    else:
+        rows = table.read_between(spark, options.bounds or table.bounds(spark), options.ranges)
+    if options.change_log:
+        change_log = DatabaseTable(options.database, options.change_log, "change_id")
+        return read_one_instant(rows, change_log, options.ranges).orders
+    return land(rows)
+
+
+def _deliver(spark: SparkSession, options: Namespace, results: dict[str, DataFrame]) -> None:
+    if options.output:
+        results = {name: store(rows, Folder(spark, options.output) / name) for name, rows in results.items()}
+    log_reports(spark, results)
+
+
+def _connection(secret_file: str) -> Connection:
+    try:
+        return Connection.from_secret(json.loads(Path(secret_file).read_text(encoding="utf-8")))
+    except (OSError, ValueError, KeyError) as error:
+        raise argparse.ArgumentTypeError(f"not a readable database secret ({type(error).__name__})") from None
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ordermill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        subparser = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    seed = command(_seed, _new_table_options)
+    seed.add_argument("--rows", type=int, default=DEFAULT_ORDERS)
+    seed.add_argument("--seed", type=int, default=0)
+    seed.add_argument("--as-of", type=date.fromisoformat, help="the newest order date (default: today)")
+
+    command(_load, _new_table_options, _output_option).add_argument("inserts", help="Parquet insert lines")
+    command(_extract, _source_options, _root_options).add_argument("--run-id", help="default: the UTC start")
+    command(_restart, _source_options, _root_options)
+    command(_report, _source_options, _output_option).set_defaults(bounds=SEEDED_BOUNDS)
+
+    sql = command(_sql, _source_options, _output_option)
+    sql.add_argument("statement")
+    sql.add_argument("--view", default=ORDERS_VIEW, help="the name by which the statement knows the orders")
+
+    expired = command(_expired)
+    expired.add_argument("--root", required=True, help="the folder that holds the runs")
+    expired.add_argument("--keep", type=int, default=KEPT_RUNS, help="how many finished runs stay")
+
+    query = command(_query, _output_option)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="the folder of input tables")
+    return parser
+
+
+def _new_table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--home", required=True, help="the folder in which the table gets a folder of its own")
+    parser.add_argument("--table", default=DEFAULT_NAME, help="namespace.table in Spark's catalog")
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group()
+    place.add_argument("--parquet", help="read the orders from this Parquet file or folder")
+    place.add_argument(
+        "--secret-file", dest="database", type=_connection, metavar="FILE", help="read them from a database"
+    )
+    parser.add_argument("--table", default=DEFAULT_NAME, help="the table in the database, or else in the catalog")
+    parser.add_argument("--ranges", type=int, default=DEFAULT_RANGES, help="parallel database connections")
+    parser.add_argument("--bounds", type=int, nargs=2, metavar="KEY", help="key bounds that divide the ranges")
+    parser.add_argument("--change-log", metavar="TABLE", help="read a live table as of one instant of this log")
+
+
+def _root_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="the folder that holds the runs")
+    parser.add_argument("--min-rows", type=int, default=MINIMUM_ROWS, help="the row count that the checks expect")
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a folder in which to store each result as a new Parquet table")
