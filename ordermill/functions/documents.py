@@ -2,7 +2,7 @@
 
 import operator
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from decimal import Decimal
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERAL = r"\A\s*(([+-]?\d+)(?:\.\d*)?)\s*\z"
+_END_MARKER = "end of the document"
 
 
 def member_text(document: Column | str, name: str) -> Column:
@@ -56,9 +57,21 @@ def truth_value(text: Column) -> Column:
 def parse_document(document: Column | str) -> Column:
     """JSON text as a variant; null where it is not JSON.
 
-    The parser stops after the first value, so the text is nested in an object to expose trailing junk.
+    The parser stops after the first value. To expose trailing junk, the text is parsed as the first
+    element of a list whose second must then be a known marker.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), document, F.lit("}"))), "$.v", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_END_MARKER}"]')))
+
+    def first_if_alone(elements: Column) -> Column:
+        alone = F.try_variant_get(elements, "$[1]", "string") == _END_MARKER
+        return F.when(alone, F.variant_get(elements, "$[0]", "variant"))
+
+    return evaluated_once(listed, first_if_alone)
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` computed once. A filter would compute it at every mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def object_members(value: Column) -> Column:
@@ -67,11 +80,30 @@ def object_members(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """A variant's JSON type, which its first character gives away; null for SQL null."""
-    initial = F.substring(F.to_json(value), 1, 1)
-    types = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_initial = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
-    return F.coalesce(F.try_element_at(by_initial, initial), F.when(value.isNotNull(), "number"))
+    """A variant's JSON type; null for SQL null."""
+    by_spark_type = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+    types = F.map_from_arrays(F.lit(list(by_spark_type)), F.lit(list(by_spark_type.values())))
+    named = F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.coalesce(named, F.when(value.isNotNull(), "number"))
+
+
+def may_contain(document: Column, pattern: object) -> Column:
+    """A cheap test on JSON text that holds whenever :func:`contains` does, to spare most rows the parse.
+
+    Unless the text has escapes, each name and string of the pattern must occur in it literally.
+    """
+    literal = (document.contains(f'"{text}"') for text in _strings(pattern))
+    return reduce(operator.and_, literal, document.isNotNull()) | document.contains("\\")
+
+
+def _strings(pattern: object) -> Iterator[str]:
+    if isinstance(pattern, str):
+        yield pattern
+    elif isinstance(pattern, Mapping):
+        yield from _strings([*pattern.values(), *pattern])
+    elif isinstance(pattern, list):
+        for part in pattern:
+            yield from _strings(part)
 
 
 def contains(value: Column, pattern: object) -> Column:

@@ -49,4 +49,6 @@ def schema_census(orders: DataFrame) -> DataFrame:
 def containing(orders: DataFrame, pattern: str) -> DataFrame:
     """The orders whose document contains ``pattern``, which is JSON text."""
     wanted = json.loads(pattern, parse_float=Decimal)
-    return orders.where(documents.contains(documents.parse_document(DOCUMENT), wanted))
+    parsed = documents.parse_document(DOCUMENT)
+    matches = documents.evaluated_once(parsed, lambda document: documents.contains(document, wanted))
+    return orders.where(documents.may_contain(F.col(DOCUMENT), wanted) & matches)

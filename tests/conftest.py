@@ -33,6 +33,7 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     return {
         "sf0.001": str(supplied / "sf0.001"),
         "sf0.01": str(supplied / "sf0.01"),
+        "sf0.1": str(supplied / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

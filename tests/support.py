@@ -1,11 +1,14 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -116,6 +119,37 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Raise :class:`Stop` in place of the given call, counted from 1, of a method."""
+    real, calls = getattr(owner, method), count(1)
+
+    def stop_or_carry_on(*args: Any, **kwargs: Any) -> Any:
+        if next(calls) == call:
+            raise Stop
+        return real(*args, **kwargs)
+
+    with patch.object(owner, method, stop_or_carry_on):
+        yield
+
+
 def _type_name(data_type: pa.DataType) -> str:
     return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
 
