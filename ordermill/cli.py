@@ -29,7 +29,7 @@ from ordermill.snapshots.runs import finished_runs, run_stamp
 from ordermill.snapshots.upkeep import KEPT_RUNS, expired_runs
 from ordermill.sources.catalog import ORDERS_VIEW, run_sql
 from ordermill.sources.jdbc import DEFAULT_RANGES, SEEDED_BOUNDS, Connection, DatabaseTable
-from ordermill.sources.storage import Folder, store, work_folder
+from ordermill.sources.storage import REPLACED_PREFIX, Folder, store, work_folder
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -87,10 +87,12 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _expired(spark: SparkSession, options: Namespace) -> None:
-    """List the run folders that are old or abandoned. Nothing is deleted."""
+    """List the folders of old, abandoned and replaced runs. Nothing is deleted."""
     root = SnapshotRoot(Folder(spark, options.root))
     for run in expired_runs(root.runs(), finished_runs(root.run_log()), options.keep):
         print(root.run_folder(run).path)
+    for name in root.folder.names(REPLACED_PREFIX):
+        print((root.folder / name).path)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

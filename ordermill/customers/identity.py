@@ -1,5 +1,7 @@
 """Which names belong together: groups that share addresses, and spellings of one person."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +18,14 @@ MIN_LETTERS_FOR_TYPOS = 10
 def identity_groups(orders: DataFrame) -> DataFrame:
     """Per name, the group of names that a chain of shared shipping addresses links it to.
 
-    Names and addresses are the two kinds of node, so an address with many names adds one edge for
-    each name, not one for each pair. Guests and nameless orders are left out.
+    Each name at a shared address is linked only to that address's first name, so an address with
+    many names adds one edge for each, not one for each pair. Guests and nameless orders are left out.
     """
     named = orders.where(~F.col("customer_name").isin("", GUEST_NAME))
     records = materialize(_records(named), "name-addresses")
-    edges = records.where(F.col("shipping_address") != "").select(
-        _node("n", "customer_name").alias("a"), _node("a", "shipping_address").alias("b")
-    )
-    names = records.groupBy("customer_name").agg(
-        _node("n", "customer_name").alias("node"),
-        F.sum("orders").alias("orders"),
-        F.min("first_order_id").alias("first_order_id"),
+    edges = _star_edges(records.where(F.col("shipping_address") != ""), "customer_name", ["shipping_address"])
+    names = records.groupBy(F.col("customer_name").alias("node")).agg(
+        F.sum("orders").alias("orders"), F.min("first_order_id").alias("first_order_id")
     )
     grouped = with_group_totals(
         materialize(with_component(names, edges), "name-groups"),
@@ -36,7 +34,7 @@ def identity_groups(orders: DataFrame) -> DataFrame:
         F.count("*").alias("group_names"),
         F.sum("orders").alias("group_orders"),
     )
-    return grouped.select("customer_name", "group_id", "group_names", "group_orders")
+    return grouped.select(F.col("node").alias("customer_name"), "group_id", "group_names", "group_orders")
 
 
 def match_people(orders: DataFrame) -> DataFrame:
@@ -72,23 +70,31 @@ def _records(orders: DataFrame) -> DataFrame:
     )
 
 
-def _node(kind: str, *parts: str) -> Column:
-    return F.concat_ws(":", F.lit(kind), *parts)
+def _with_company(rows: DataFrame, block: Column) -> DataFrame:
+    """The rows whose ``block``, a hash, also occurs on another row. Only the hashes are counted."""
+    blocked = rows.withColumn("block", block)
+    shared = blocked.groupBy("block").count().where(F.col("count") > 1).select("block")
+    return Lookup(shared, ["block"]).join(blocked, "left_semi").drop("block")
+
+
+def _star_edges(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
+    """Edges from each node to the lowest node that has the same values in ``shared``."""
+    groups = rows.groupBy(*shared).agg(F.min(node).alias("b"), F.count("*").alias("members"))
+    centres = Lookup(groups.where(F.col("members") > 1).drop("members"), shared)
+    return centres.join(rows).select(F.col(node).alias("a"), "b")
 
 
 def _typo_links(records: DataFrame) -> DataFrame:
-    """Edges from name keys to the variants that they share with another key at the same place.
+    """Edges between the name keys that share a typo variant at the same place.
 
-    Names meet through equal variants, so none is ever compared with its neighbours one by one. Nearly
-    all variants are unshared; counting their hashes weeds those out before any text is shuffled.
+    Names meet through equal variants, so none is ever compared with its neighbours one by one. One
+    error cannot touch both ends of a key, so variants are only made for keys that have an end in
+    common with another at their place.
     """
-    residents = records.where(F.isnotnull("place") & (F.length("node") >= MIN_LETTERS_FOR_TYPOS))
-    variants = (
-        residents.select("node", "place")
-        .distinct()
-        .withColumn("variant", F.explode(typo_variants(F.col("node"))))
-        .withColumn("hash", F.xxhash64("place", "variant"))
-    )
-    shared = variants.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    linked = Lookup(shared, ["hash"]).join(variants, "left_semi")
-    return linked.select(F.col("node").alias("a"), _node("v", "variant", "place").alias("b"))
+    node = F.col("node")
+    residents = records.where(F.isnotnull("place") & (F.length(node) >= MIN_LETTERS_FOR_TYPOS))
+    residents = materialize(residents.select(node, "place").distinct(), "residents")
+    end_length = F.lit(MIN_LETTERS_FOR_TYPOS // 2 - 1)
+    ends = F.array(*(F.xxhash64("place", end(node, end_length)) for end in (F.left, F.right)))
+    suspects = materialize(_with_company(residents, F.explode(ends)).distinct(), "typo-suspects")
+    return _star_edges(suspects.withColumn("variant", F.explode(typo_variants(node))), "node", ["place", "variant"])

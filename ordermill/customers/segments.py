@@ -29,7 +29,7 @@ def customer_segments(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = customers.withColumns(_standardised(customers, features))
     axes = list(features)
     start = _recency_groups(points, axes, count, segments)
-    centres = sorted(fit_centres(points.select(*axes), start, segments, TOLERANCE))
+    centres = sorted(fit_centres(points.select(*axes), start, segments, TOLERANCE, cell_size=0.25))
     return with_nearest(points, axes, centres).select(
         "customer_name", "recency_days", "orders", "spend", F.col("cluster").alias("segment")
     )

@@ -62,7 +62,7 @@ def zones(orders: DataFrame, count: int = ZONES) -> DataFrame:
         F.count("*").alias("orders"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon")
     )
     start = [(cell.lat, cell.lon) for cell in degree_cells.orderBy(F.desc("orders"), "south", "west").take(count)]
-    centres = sorted(fit_centres(located.select("lat", "lon"), start, count, TOLERANCE))
+    centres = sorted(fit_centres(located.select("lat", "lon"), start, count, TOLERANCE, cell_size=1.0))
     centre = F.element_at(F.lit([list(centre) for centre in centres]).cast("array<array<double>>"), F.col("cluster"))
     return with_nearest(located, ["lat", "lon"], centres).select(
         "order_id", F.col("cluster").alias("zone"), centre[0].alias("centre_lat"), centre[1].alias("centre_lon")

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
 from ordermill.operators.ordered import with_serial
-from ordermill.schema import OFFERED_COLUMNS, ORDER_SCHEMA
-
-DEFAULT_DELIVERY_WINDOW = "3 days"
+from ordermill.schema import DEFAULT_DELIVERY_WINDOW, OFFERED_COLUMNS, ORDER_SCHEMA
 
 
 def with_defaults(lines: DataFrame) -> DataFrame:

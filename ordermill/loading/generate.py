@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
 from ordermill.functions.times import SECOND, utc_instant
-from ordermill.schema import AMOUNT_TYPE, MAX_RATING, MIN_RATING
+from ordermill.schema import AMOUNT_TYPE, DELIVERY_WINDOWS, MAX_RATING, MIN_RATING
 
 ROWS_PER_TASK = 2_000_000
 HISTORY_DAYS = 730
@@ -74,7 +74,7 @@ def generate_orders(spark: SparkSession, count: int, as_of: date, seed: int = 0)
         "is_repeat_customer": draws.chance("repeat", REPEAT_SHARE),
         "order_date": _past_day(draws, "order day", as_of),
         "created_at": _creation_time(draws, as_of),
-        "delivery_window": draws.pick("window", ["1 day", *(f"{days} days" for days in range(2, 8))]),
+        "delivery_window": draws.pick("window", DELIVERY_WINDOWS),
         "product_metadata": _product(draws),
         "promo_codes": _promo_codes(draws),
         "order_status": draws.weighted("status", statuses),

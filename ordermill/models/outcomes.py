@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.documents import member_texts, truth_value
-from ordermill.functions.times import DAY, add_interval, micros_between
 from ordermill.models.linear import fit_linear
-from ordermill.schema import GUEST_NAME, LOST_STATUSES, MAX_RATING, MIN_RATING
-
-# Windows outside the usual tiers are special arrangements, and count as the standard one.
-USUAL_WINDOW_DAYS = (1, 7)
-STANDARD_WINDOW_DAYS = 3
+from ordermill.schema import (
+    DEFAULT_DELIVERY_WINDOW,
+    DELIVERY_WINDOWS,
+    GUEST_NAME,
+    LOST_STATUSES,
+    MAX_RATING,
+    MIN_RATING,
+)
 
 _CIRCUMSTANCES = ("window_days", "fragile", "guest")
 _LEAST_CHANCE = 1e-6
@@ -45,17 +47,16 @@ def predicted_ratings(orders: DataFrame, score_from: date) -> DataFrame:
 
 def _with_inputs(orders: DataFrame) -> DataFrame:
     """Add the models' inputs. Missing and malformed values get neutral ones."""
-    window = micros_between("created_at", add_interval("created_at", "delivery_window")) / DAY
-    usual = F.col("window_days").between(*USUAL_WINDOW_DAYS)
-    return orders.select("*", member_texts("product_metadata", "category", "is_fragile"), window.alias("window_days")).withColumns(
-        {
-            "log_amount": F.rint(F.log1p(F.greatest("order_amount", F.lit(0))) * 20) / 20,
-            "repeat": F.col("is_repeat_customer").eqNullSafe(True),
-            "window_days": F.when(usual, F.rint("window_days")).otherwise(STANDARD_WINDOW_DAYS),
-            "fragile": truth_value(F.col("is_fragile")).eqNullSafe(True),
-            "guest": F.col("customer_name").eqNullSafe(GUEST_NAME),
-        }
-    )
+    usual = F.col("delivery_window").isin(*DELIVERY_WINDOWS)
+    window = F.when(usual, F.col("delivery_window")).otherwise(DEFAULT_DELIVERY_WINDOW)
+    inputs = {
+        "log_amount": F.rint(F.log1p(F.greatest("order_amount", F.lit(0))) * 20) / 20,
+        "repeat": F.col("is_repeat_customer").eqNullSafe(True),
+        "window_days": F.array_position(F.lit(list(DELIVERY_WINDOWS)), window),
+        "fragile": truth_value(F.col("is_fragile")).eqNullSafe(True),
+        "guest": F.col("customer_name").eqNullSafe(GUEST_NAME),
+    }
+    return orders.select("*", member_texts("product_metadata", "category", "is_fragile")).withColumns(inputs)
 
 
 def _within(estimate: Column | None, lowest: float, highest: float) -> Column:

@@ -31,7 +31,7 @@ def with_component(nodes: DataFrame, edges: DataFrame, edges_per_chunk: int = ED
     while not (edges := store(edges.where("a <> b"), folder / f"pass-{len(merges)}")).isEmpty():
         leaders = Lookup(_leaders(edges, len(merges), edges_per_chunk), ["node"])
         merges.append(leaders)
-        merged = _follow(_follow(edges, "a", leaders), "b", leaders)
+        merged = _follow(_follow(edges, "a", leaders), "b", leaders, like=edges)
         edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     folder.remove()
 
@@ -44,9 +44,10 @@ def with_component(nodes: DataFrame, edges: DataFrame, edges_per_chunk: int = ED
     return _follow(alone, "component", merges[0]) if merges else alone
 
 
-def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: Lookup, like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    return leaders.join(rows, "left", [column]).withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    joined = leaders.join(rows, "left", [column], like)
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:

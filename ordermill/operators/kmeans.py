@@ -6,11 +6,17 @@ MLlib's k-means offers none of the three. Each step here is one aggregate with a
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.session import concurrently
+
 Point = tuple[float, ...]
 
+_MAX_GRID_CELLS = 360**2
+_REHEARSED_STEPS = 100
+
 
 @dataclass(frozen=True)
 class _Clustering:
@@ -21,15 +27,18 @@ class _Clustering:
     cost: float
 
 
-def fit_centres(points: DataFrame, start: Sequence[Point], k: int, tolerance: float) -> list[Point]:
+def fit_centres(points: DataFrame, start: Sequence[Point], k: int, tolerance: float, cell_size: float) -> list[Point]:
     """Move ``start`` until one more step would lower the cost by at most the share ``tolerance``.
 
     Every column of ``points`` is a coordinate. The result has ``k`` centres, or one per distinct
-    point if there are fewer, and never costs more than ``start``.
+    point if there are fewer, and never costs more than ``start``. To spare most of the scans, the
+    steps are first rehearsed on a grid with cells of ``cell_size`` around the origin.
     """
     if not start:
         return []
-    current = _without_empty_clusters(points, start, k)
+    beginnings = (lambda: start, lambda: _rehearse(points, start, cell_size))
+    measured = concurrently(points.sparkSession, lambda begin: _without_empty_clusters(points, begin(), k), beginnings)
+    current = min(measured, key=lambda clustering: clustering.cost)
     while True:
         moved = _without_empty_clusters(points, current.means, k)
         if moved.cost >= current.cost * (1 - tolerance):
@@ -53,6 +62,25 @@ def with_nearest(rows: DataFrame, axes: Sequence[str], centres: Sequence[Point])
     )
 
 
+def _rehearse(points: DataFrame, start: Sequence[Point], cell_size: float) -> list[Point]:
+    """K-means on the weighted means of grid cells. The outer cells take in all beyond, which bounds them."""
+    reach = int(_MAX_GRID_CELLS ** (1 / len(points.columns)) / 2)
+    grid = (F.least(F.greatest(F.floor(points[axis] / cell_size), F.lit(-reach)), F.lit(reach - 1)) for axis in points.columns)
+    cells = points.groupBy(*grid).agg(*(F.avg(axis).alias(axis) for axis in points.columns), F.count("*").alias("_weight"))
+    summary = cells.select(*points.columns, "_weight").toArrow().to_pandas().to_numpy(float)
+    means, weights = summary[:, :-1], summary[:, -1]
+
+    centres = np.array(start)
+    for _ in range(_REHEARSED_STEPS):
+        nearest = np.argmin([((means - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+        before = centres.copy()
+        for index in np.unique(nearest):
+            centres[index] = np.average(means[nearest == index], axis=0, weights=weights[nearest == index])
+        if np.array_equal(before, centres):
+            break
+    return [tuple(centre) for centre in centres.tolist()]
+
+
 def _without_empty_clusters(points: DataFrame, centres: Sequence[Point], k: int) -> _Clustering:
     """Measure ``centres``, making up for missing or idle ones with the worst-served points."""
     clustering = _measure(points, centres)

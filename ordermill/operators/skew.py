@@ -52,12 +52,17 @@ class Lookup:
         width = sum((_width(field) for field in self.table.schema), F.lit(0).cast("long"))
         self.size_bytes = self.table.agg(F.sum(width)).first()[0] or 0
 
-    def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
-        """Join ``rows`` (inner, left, semi or anti) on their columns ``on``; null matches null."""
+    def join(
+        self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` (inner, left, semi or anti) on their columns ``on``; null matches null.
+
+        Where ``rows`` are costly to compute, ``like`` is a stored table in which the same keys are hot.
+        """
         on = on or self.keys
         if self.size_bytes <= BROADCAST_LIMIT_BYTES:
             return self._join(rows, F.broadcast(self.table), on, how)
-        hot = [cut[0] for cut in large_group_cuts(rows, on)]
+        hot = [cut[0] for cut in large_group_cuts(rows if like is None else like, on)]
         if not hot:
             return self._join(rows, self.table, on, how)
         is_hot = group_hash(on).isin(hot)

@@ -20,13 +20,31 @@ OUTLIER_SPREADS = 3
 
 
 def key_gaps(rows: DataFrame, key: str = "order_id") -> DataFrame:
-    """Every unbroken stretch of unused values between the lowest and highest of a unique key."""
-    keys = with_preceding(rows.select(key), "previous", F.max, F.col(key), order_by=[key])
-    gap_start = F.col("previous") + 1
-    return keys.where(gap_start < F.col(key)).select(
-        gap_start.alias("gap_start"),
-        (F.col(key) - 1).alias("gap_end"),
-        (F.col(key) - gap_start).alias("missing_keys"),
+    """Every unbroken stretch of unused values between the lowest and highest key, in ascending order.
+
+    Each task first packs its keys into 64-bit words, so a dense key shuffles a small share of its rows.
+    """
+    bits, bit = F.col("bits"), F.col("bit")
+
+    def last_key(among: Column) -> Column:
+        return F.when(among != 0, F.col("word") * 64 + (F.length(F.bin(among)) - 1))
+
+    keys = rows.select(F.shiftright(key, 6).cast("long").alias("word"), F.pmod(key, F.lit(64)).alias("bit"))
+    packed = keys.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits"))
+    words = with_preceding(materialize(packed, "key-words"), "earlier_key", F.max, last_key(bits), ["word"])
+
+    # A gap can end only at a key whose lower neighbour is not in the same word.
+    stretch_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    lower_bits = bits.bitwiseAND(F.expr("~shiftleft(-1L, bit)"))
+    before, after = F.coalesce(last_key(lower_bits), "earlier_key"), F.col("word") * 64 + bit
+    return (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get(stretch_starts, bit) == 1)
+        .where(before + 1 < after)
+        .select(
+            (before + 1).alias("gap_start"), (after - 1).alias("gap_end"), (after - 1 - before).alias("missing_keys")
+        )
+        .orderBy("gap_start")
     )
 
 

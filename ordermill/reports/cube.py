@@ -15,16 +15,25 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
 
     ``level`` adds 4 where the month is summed over, 2 for the status and 1 for the category, which
     tells a subtotal's null from an unknown category.
+
+    A plain cube with a distinct count would shuffle every customer's cells eight times. Here the
+    cells are brought together by customer first, so that each level counts its customers in place.
+    The busiest customer has no more cells than the result has rows.
     """
     category = member_text("product_metadata", "category")
-    per_customer = orders.groupBy(
-        order_month().alias("month"), "order_status", category.alias("category"), "customer_name"
-    ).agg(F.count("*").alias("orders"), F.sum("order_amount").alias("revenue"))
-    cube = per_customer.cube(*DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("orders").alias("orders"),
-        total("revenue").alias("revenue"),
-        F.count_distinct("customer_name").alias("customers"),
+    cells = orders.groupBy(order_month().alias("month"), "order_status", category.alias("category"), "customer_name")
+    kept = {
+        name: F.when(F.bit_get("level", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(DIMENSIONS[::-1])
+    }
+    sums = F.sum("orders").alias("orders"), total("revenue").alias("revenue")
+    return (
+        cells.agg(F.count("*").alias("orders"), F.sum("order_amount").alias("revenue"))
+        .repartition("customer_name")
+        .withColumn("level", F.explode(F.lit(list(range(2 ** len(DIMENSIONS))))))
+        .withColumns(kept)
+        .groupBy("level", *DIMENSIONS, "customer_name")
+        .agg(*sums)
+        .groupBy("level", *DIMENSIONS)
+        .agg(*sums, F.count("customer_name").alias("customers"))
+        .withColumn("month", month_label("month"))
     )
-    labelled = cube.withColumn("month", month_label("month"))
-    return labelled.select("level", *DIMENSIONS, "orders", "revenue", "customers")

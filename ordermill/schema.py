@@ -19,7 +19,6 @@ from pyspark.sql.types import (
 
 # The life cycle of an order.
 STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "refunded")
-UNSHIPPED_STATUSES = ("pending", "processing")
 OPEN_STATUSES = ("pending", "processing", "shipped")
 REVENUE_STATUSES = ("shipped", "delivered")
 LOST_STATUSES = ("cancelled", "refunded")
@@ -45,6 +44,10 @@ MAX_AMOUNT = Decimal("9999999999.99")
 MIN_RATING = 1
 MAX_RATING = 5
 
+# The delivery windows on offer, from one day to seven, and the one that the table defaults to.
+DELIVERY_WINDOWS = ("1 day", "2 days", "3 days", "4 days", "5 days", "6 days", "7 days")
+DEFAULT_DELIVERY_WINDOW = "3 days"
+
 # The name stored for buyers without an account.
 GUEST_NAME = "Guest Checkout"
 

@@ -26,8 +26,8 @@ def write_by_status(orders: DataFrame, folder: Folder) -> None:
 
     Each task writes its own files. Shuffling by status first would leave the work to six tasks.
     """
-    writer = _writer(orders, "order_status").option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(folder.path)
+    folder.vacate()
+    _writer(orders, "order_status").mode("append").parquet(folder.path)
 
 
 def read_partitioned(folder: Folder, schema: StructType = ORDER_SCHEMA) -> DataFrame:

@@ -11,13 +11,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.functions.numbers import total
-from ordermill.snapshots.root import SnapshotRoot, partition_folders
+from ordermill.session import concurrently
+from ordermill.snapshots.root import SnapshotRoot, partition_folders, read_partitioned
 from ordermill.sources.storage import Folder, OwnFolder, materialize
 
 KEPT_RUNS = 2
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 _STAGING = "_staging"
 _JOURNAL = "_journal.json"
@@ -50,20 +52,22 @@ def apply_retention(
 
 
 def compact(root: SnapshotRoot, runs: Sequence[str], file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite those folders of ``runs`` that have at least twice the files their size calls for."""
+    """Rewrite those folders of ``runs`` that have at least twice the files their size calls for.
+
+    Each task concatenates a few files of one folder, so nothing is shuffled or sorted.
+    """
     folder = _settled(root)
-    wanted_files = {}
-    for (run, status), (run_name, status_name) in _partitions(root).items():
-        if run in runs:
-            files, size = (folder / run_name / status_name).usage()
-            wanted = max(math.ceil(size / file_bytes), 1)
-            if files >= 2 * wanted:
-                wanted_files[run, status] = wanted
-    if wanted_files:
-        files = F.coalesce(*(F.when(_lies_in([part]), count) for part, count in wanted_files.items()))
-        file_no = F.pmod(F.xxhash64("order_id"), files)
-        rows = root.read().where(_lies_in(wanted_files))
-        _replace(root, wanted_files, rows.repartition(sum(wanted_files.values()), "run", "order_status", file_no))
+    file_schema = StructType([field for field in root.schema if field.name != "order_status"])
+
+    def stage(names: tuple[str, str]) -> None:
+        live, staged = (parent / names[0] / names[1] for parent in (folder, folder / _STAGING))
+        files, size = live.usage()
+        wanted = max(math.ceil(size / file_bytes), 1)
+        if files >= 2 * wanted:
+            read_partitioned(live, file_schema).coalesce(wanted).write.parquet(staged.path, compression="snappy")
+
+    concurrently(folder.spark, stage, [names for (run, _), names in _partitions(folder).items() if run in runs])
+    _swap_in_staged(root)
 
 
 def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
@@ -78,7 +82,9 @@ def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
     )
     before = materialize(counts, "erasure")
     if affected := [(row.run, row.order_status) for row in before.where("rows_erased > 0").collect()]:
-        _replace(root, affected, root.read().where(_lies_in(affected)).join(doomed, "order_id", "left_anti"))
+        remaining = root.read().where(_lies_in(affected)).join(doomed, "order_id", "left_anti")
+        SnapshotRoot.from_table(remaining, root.folder / _STAGING)
+        _swap_in_staged(root, affected)
     return _with_figures_after(before, root, ["run", "order_status"])
 
 
@@ -91,16 +97,17 @@ def copy_without(root: SnapshotRoot, order_ids: DataFrame, target: Folder) -> Sn
     return copy
 
 
-def _replace(root: SnapshotRoot, partitions: Iterable[Partition], rows: DataFrame) -> None:
-    """Make ``rows`` the content of ``partitions``; one that gets no rows disappears.
+def _swap_in_staged(root: SnapshotRoot, superseded: Iterable[Partition] = ()) -> None:
+    """Put the staged folders in place of the live ones, and drop ``superseded`` ones that got no rows.
 
-    The rows go to a staging folder that readers ignore. A journal then marks them as complete, and
-    only after that is anything removed. Whenever a stop comes, :func:`_settled` can carry on.
+    Readers ignore the staging folder. A journal marks its content as complete, and only after that
+    is anything removed. Whenever a stop comes, :func:`_settled` can carry on.
     """
     staging = root.folder / _STAGING
-    live, staged = _partitions(root), _partitions(SnapshotRoot.from_table(rows, staging))
-    emptied = [live[partition] for partition in partitions if partition not in staged]
-    staging.write_note(_JOURNAL, {"staged": list(staged.values()), "emptied": emptied})
+    live, staged = _partitions(root.folder), _partitions(staging)
+    emptied = [live[partition] for partition in superseded if partition not in staged]
+    if staged or emptied:
+        staging.write_note(_JOURNAL, {"staged": list(staged.values()), "emptied": emptied})
     _settled(root)
 
 
@@ -121,12 +128,12 @@ def _settled(root: SnapshotRoot) -> OwnFolder:
     return folder
 
 
-def _partitions(root: SnapshotRoot) -> dict[Partition, tuple[str, str]]:
+def _partitions(folder: Folder) -> dict[Partition, tuple[str, str]]:
     """The names of the run folder and status folder of every partition."""
     return {
         (run, status): (run_name, status_name)
-        for run, run_name in partition_folders(root.folder, "run").items()
-        for status, status_name in partition_folders(root.folder / run_name, "order_status").items()
+        for run, run_name in partition_folders(folder, "run").items()
+        for status, status_name in partition_folders(folder / run_name, "order_status").items()
     }
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+REPLACED_PREFIX = "_replaced-"
 
 
 class Folder:
@@ -58,6 +59,11 @@ class Folder:
         """Make a new, empty folder under a name that no other run will choose."""
         return self.create(f"{prefix}-{uuid.uuid4().hex}")
 
+    def vacate(self) -> None:
+        """Make room for new content. What is here now is kept, in a sibling folder that readers ignore."""
+        if self.names():
+            self._rename(Folder(self.spark, f"{self._location.getParent()}/{REPLACED_PREFIX}{uuid.uuid4().hex}"))
+
     def read_note(self, name: str) -> dict[str, Any] | None:
         """A small JSON file inside this folder, or None if there is none."""
         note = self / name
@@ -94,6 +100,9 @@ class OwnFolder(Folder):
         if not self._files.delete(self._location, True) and self.exists():
             raise OSError(f"Cannot remove {self.path}")
 
+    def vacate(self) -> None:
+        self.remove()
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)
 

@@ -34,7 +34,9 @@ def arriving_files(
     spark: SparkSession, path: str, declared: StructType, max_bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
     """Stream the Parquet files that land under ``path``. A backlog is worked off in bounded batches."""
-    return spark.readStream.schema(declared).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+    # By default Spark skips a file that is dated a week before the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(declared).parquet(path)
 
 
 SOURCE_ORDERS = InputTable("source_orders", schema.ORDER_SCHEMA)

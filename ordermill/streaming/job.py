@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.sources.storage import Folder
 
-# Without a watermark, state grows with the keys seen. RocksDB keeps it off the heap, and its change
-# log makes each checkpoint as small as the batch.
+# Without a watermark, state grows with the keys seen. RocksDB keeps it off the heap, its change log
+# makes each checkpoint as small as the batch, and not counting its rows spares a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
