@@ -1,4 +1,4 @@
-"""Stored tables that follow a change feed at a cost set by the changes, not by the table's size."""
+"""Stored tables that follow a change feed without being rewritten for every batch of changes."""
 
 from itertools import takewhile
 
@@ -31,6 +31,7 @@ class Replica:
             self._table.publish(rows.withColumns(unchanged), full=True)
 
     def version(self) -> int:
+        """A number that rises with every write."""
         return self._table.latest().number
 
     def apply(self, changes: DataFrame) -> None:
@@ -69,8 +70,8 @@ class Replica:
     def transitions(self, since: int) -> DataFrame:
         """``before`` and ``after`` entries of the orders touched after version ``since``.
 
-        ``before`` is null for an order that was unknown then. Only the touched orders are shuffled
-        where their keys are few enough to broadcast.
+        ``before`` is null for an order that was unknown then. The stored rows are scanned once,
+        and only the touched ones are shuffled where their keys are few enough to broadcast.
         """
         later = takewhile(lambda version: version.number > since, self._table.versions())
         arrived = self._table.read(*(version for version in later if not version.facts["full"]))

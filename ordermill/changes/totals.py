@@ -36,10 +36,7 @@ class LiveTotals:
         """Take back what the touched orders added before, and add what they are now."""
         self._ledger.apply(changes.select("change_id", "op", *self._booking))
         previous = self._totals.latest()
-        sides = F.array(
-            F.col("before").withField("order_count", F.lit(-1)).withField("total_revenue", -F.col("before.order_amount")),
-            F.col("after").withField("order_count", F.lit(1)).withField("total_revenue", F.col("after.order_amount")),
-        )
+        sides = F.array(_posting(F.col("before"), sign=-1), _posting(F.col("after"), sign=1))
         transitions = self._ledger.transitions(since=previous.facts["ledger_version"])
         corrections = transitions.select(F.inline(sides)).where(~is_delete())
         self._publish(self._totals.read(previous).unionByName(corrections.select(*previous.schema.names)))
@@ -56,6 +53,12 @@ class LiveTotals:
         self._totals.refresh(totals.where(F.col("order_count") > 0), ledger_version=self._ledger.version())
 
 
+def _posting(entry: Column, sign: int) -> Column:
+    """A ledger entry with the order and the amount that it adds to its group, or takes from it."""
+    amount = entry["order_amount"] if sign > 0 else -entry["order_amount"]
+    return entry.withField("order_count", F.lit(sign)).withField("total_revenue", amount)
+
+
 def status_totals(folder: Folder) -> LiveTotals:
     """Orders and revenue per status; null is a status of its own."""
     return LiveTotals(folder, "order_status", F.col("order_status"))

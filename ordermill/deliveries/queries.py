@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.deliveries import areas, shipping
-from ordermill.sources.tables import SOURCE_ORDERS, SOURCE_READ_AT
+from ordermill.deliveries import areas, fulfilment, shipping
+from ordermill.sources.tables import ORDER_CHANGES, SOURCE_ORDERS, SOURCE_READ_AT
 
 
 def overdue_deliveries(spark: SparkSession, data_dir: str, now: datetime = SOURCE_READ_AT) -> DataFrame:
@@ -13,6 +13,11 @@ def overdue_deliveries(spark: SparkSession, data_dir: str, now: datetime = SOURC
     return shipping.overdue_deliveries(SOURCE_ORDERS.read(spark, data_dir), now)
 
 
+def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new orders were shipped, delivered or lost, and how long that took."""
+    return fulfilment.fulfilment_times(ORDER_CHANGES.read(spark, data_dir))
+
+
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and customers per state and postcode, read from the free-text address."""
     return shipping.revenue_by_region(SOURCE_ORDERS.read(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
@@ -12,9 +12,6 @@ from ordermill.operators.skew import Lookup
 
 SAMPLE_SHARE = Fraction(1, 10)
 
-# Tickets are spread evenly, so their leading bits make bins of equal size.
-_BIN_BITS = 14
-
 
 def stratified_sample(
     orders: DataFrame, share: Fraction = SAMPLE_SHARE, stratum: str = "order_status", seed: int = 0
@@ -27,8 +24,16 @@ def stratified_sample(
     if not 0 < share <= 1:
         raise ValueError("The share to draw must be above 0 and at most 1")
     ticketed = orders.withColumn("ticket", Draws(F.col("order_id"), seed).bits("sample"))
-    ticket_bin = F.shiftright("ticket", 64 - _BIN_BITS)
-    limits = exact_quantiles(ticketed, stratum, "ticket", ticket_bin, {"last_winner": share})
+    limits = exact_quantiles(ticketed, stratum, "ticket", _ticket_bin(share), {"last_winner": share})
     size = F.col("group_size")
     drawn = Lookup(limits, [stratum]).join(ticketed).where(F.col("ticket") <= F.col("last_winner"))
     return drawn.select(*orders.columns, (size / ceil_div(size * share.numerator, share.denominator)).alias("weight"))
+
+
+def _ticket_bin(share: Fraction) -> Column:
+    """Under a hundred bins, which narrow toward the ticket where the last winner is expected.
+
+    Tickets are spread evenly, so the bin that holds it has on the order of the root of n rows.
+    """
+    distance = F.col("ticket") - float(share * 2**64 - 2**63)
+    return F.signum(distance) * F.ceil(F.log1p(F.abs(distance)))

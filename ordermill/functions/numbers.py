@@ -18,6 +18,11 @@ def ceil_div(value: Column, divisor: int) -> Column:
     return -floor_div(-value, divisor)
 
 
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """``value``, or the nearer limit where it lies outside them."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: a sum of money that is 0 where there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_TYPE)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import floor_div
 
+# Lengths of time, in microseconds.
 SECOND = 1_000_000
-DAY = 86_400 * SECOND
+HOUR = 3_600 * SECOND
+DAY = 24 * HOUR
 
 # An interval as PostgreSQL prints it, with a space after every part: "1 year 2 mons -3 days 04:05:06 ".
 _INTERVAL = (

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.loading.defaults import highest_key, with_defaults, with_keys
-from ordermill.loading.table import WORK_NAMESPACE, OrdersTable
+from ordermill.loading.table import WORK_NAMESPACE, OrdersTable, refusals
 from ordermill.reports.display import log_reports
 from ordermill.schema import ORDER_COLUMNS
-from ordermill.sources.storage import work_folder
+from ordermill.sources.storage import store, work_folder
 from ordermill.sources.tables import ORDER_INSERTS, SOURCE_ORDERS
 
 
@@ -18,8 +18,14 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each insert batch fared when loaded into a new orders table; the log says why any was refused."""
-    table = OrdersTable.recreate(work_folder(spark, "tables"), f"{WORK_NAMESPACE}.loaded_orders")
+    """How each insert batch fared when loaded into a new orders table. Reasons for refusal are stored beside it."""
+    home = work_folder(spark, "tables")
+    table = OrdersTable.recreate(home, f"{WORK_NAMESPACE}.loaded_orders")
     report = table.load_batches(ORDER_INSERTS.read(spark, data_dir))
-    log_reports(spark, {"refusals": report.refusals})
+    log_reports(spark, {"refusals": store(report.refusals, home / "refusals")})
     return report.batches
+
+
+def load_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why insert batches would be refused, without loading any: each broken rule with its number of rows."""
+    return refusals(ORDER_INSERTS.read(spark, data_dir))

@@ -5,6 +5,7 @@ Parquet tables enforce nothing themselves, so defaults, keys and constraints are
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ COMMENT = "Online shop orders, one row per order"
 # Holds the tables whose files lie in a work folder, so that they never displace a real one.
 WORK_NAMESPACE = "ordermill_work"
 
+log = logging.getLogger(__name__)
+
 
 class RefusedInsert(ValueError):
     """An insert had a row that breaks a constraint, so none of it was stored."""
@@ -47,10 +50,12 @@ class OrdersTable:
     @classmethod
     def recreate(cls, home: Folder, name: str = DEFAULT_NAME) -> OrdersTable:
         """An empty table in place of any of the same name, with its files in a new folder inside ``home``."""
-        recreate_table(home.spark, name, ORDER_SCHEMA, COMMENT, home)
+        folder = recreate_table(home.spark, name, ORDER_SCHEMA, COMMENT, home)
+        log.info("Table %s keeps its files in %s", name, folder.path)
         return cls(home.spark, name)
 
     def read(self) -> DataFrame:
+        """The stored orders."""
         return self.spark.table(self.name)
 
     def insert(self, lines: DataFrame, seed: int = 0) -> None:
@@ -69,8 +74,8 @@ class OrdersTable:
         """
         prepared = _prepared(lines)
         verdicts = materialize(_verdicts(prepared), "batch-verdicts")
-        refused = verdicts.where("NOT accepted")
-        accepted_lines = Lookup(refused.select("batch_id"), ["batch_id"]).join(prepared, "left_anti")
+        refused = Lookup(verdicts.where("NOT accepted").select("batch_id"), ["batch_id"])
+        accepted_lines = refused.join(prepared, "left_anti")
         issued_keys = self._append(accepted_lines, seed).select("order_id", "batch_id")
 
         stored = (
@@ -80,7 +85,7 @@ class OrdersTable:
             .agg(F.count("*").alias("loaded_rows"), total("order_amount").alias("loaded_amount"))
         )
         batches = verdicts.drop("reasons").join(stored, "batch_id", "left").fillna(0, stored.columns[1:])
-        return LoadReport(batches, refused.select("batch_id", F.inline("reasons")))
+        return LoadReport(batches, _reasons(verdicts))
 
     def _append(self, lines: DataFrame, seed: int) -> DataFrame:
         """Store valid lines under new keys, and return them with those keys."""
@@ -90,6 +95,15 @@ class OrdersTable:
         return keyed
 
 
+def refusals(lines: DataFrame) -> DataFrame:
+    """A dry run of :meth:`OrdersTable.load_batches`: the rules that each batch breaks, and on how many rows."""
+    return _reasons(_verdicts(_prepared(lines)))
+
+
+def _reasons(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("NOT accepted").select("batch_id", F.inline("reasons"))
+
+
 def _prepared(lines: DataFrame) -> DataFrame:
     return with_defaults(lines).withColumn("order_amount", F.round("order_amount", AMOUNT_TYPE.scale))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.documents import member_texts, truth_value
+from ordermill.functions.numbers import clamp
 from ordermill.models.linear import fit_linear
 from ordermill.schema import (
     DEFAULT_DELIVERY_WINDOW,
@@ -63,4 +64,4 @@ def _within(estimate: Column | None, lowest: float, highest: float) -> Column:
     """An estimate kept inside its range; the middle of the range where nothing could be learnt."""
     if estimate is None:
         return F.lit((lowest + highest) / 2)
-    return F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
+    return clamp(estimate, lowest, highest)

@@ -5,16 +5,19 @@ MLlib's k-means offers none of the three. Each step here is one aggregate with a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import clamp
 from ordermill.session import concurrently
 
 Point = tuple[float, ...]
 
-_MAX_GRID_CELLS = 360**2
+# The rehearsal's grid has at most this many cells whatever the input, which bounds what is collected.
+_MAX_GRID_CELLS = 720**2
 _REHEARSED_STEPS = 100
 
 
@@ -27,7 +30,9 @@ class _Clustering:
     cost: float
 
 
-def fit_centres(points: DataFrame, start: Sequence[Point], k: int, tolerance: float, cell_size: float) -> list[Point]:
+def fit_centres(
+    points: DataFrame, start: Sequence[Point], k: int, tolerance: float, cell_size: float = 0.5
+) -> list[Point]:
     """Move ``start`` until one more step would lower the cost by at most the share ``tolerance``.
 
     Every column of ``points`` is a coordinate. The result has ``k`` centres, or one per distinct
@@ -36,8 +41,8 @@ def fit_centres(points: DataFrame, start: Sequence[Point], k: int, tolerance: fl
     """
     if not start:
         return []
-    beginnings = (lambda: start, lambda: _rehearse(points, start, cell_size))
-    measured = concurrently(points.sparkSession, lambda begin: _without_empty_clusters(points, begin(), k), beginnings)
+    candidates = [start, _rehearse(points, start, cell_size)]
+    measured = concurrently(points.sparkSession, partial(_without_empty_clusters, points, k=k), candidates)
     current = min(measured, key=lambda clustering: clustering.cost)
     while True:
         moved = _without_empty_clusters(points, current.means, k)
@@ -62,14 +67,19 @@ def with_nearest(rows: DataFrame, axes: Sequence[str], centres: Sequence[Point])
     )
 
 
-def _rehearse(points: DataFrame, start: Sequence[Point], cell_size: float) -> list[Point]:
-    """K-means on the weighted means of grid cells. The outer cells take in all beyond, which bounds them."""
-    reach = int(_MAX_GRID_CELLS ** (1 / len(points.columns)) / 2)
-    grid = (F.least(F.greatest(F.floor(points[axis] / cell_size), F.lit(-reach)), F.lit(reach - 1)) for axis in points.columns)
-    cells = points.groupBy(*grid).agg(*(F.avg(axis).alias(axis) for axis in points.columns), F.count("*").alias("_weight"))
-    summary = cells.select(*points.columns, "_weight").toArrow().to_pandas().to_numpy(float)
-    means, weights = summary[:, :-1], summary[:, -1]
+def _cell_means(points: DataFrame, cell_size: float) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the points in each grid cell. The outer cells take in all beyond."""
+    axes = points.columns
+    reach = int(_MAX_GRID_CELLS ** (1 / len(axes)) / 2)
+    grid = (clamp(F.floor(F.col(axis) / cell_size), -reach, reach - 1) for axis in axes)
+    cells = points.groupBy(*grid).agg(*(F.avg(axis).alias(axis) for axis in axes), F.count("*").alias("_weight"))
+    summary = cells.select(*axes, "_weight").toArrow().to_pandas().to_numpy(float)
+    return summary[:, :-1], summary[:, -1]
+
 
+def _rehearse(points: DataFrame, start: Sequence[Point], cell_size: float) -> list[Point]:
+    """Starting centres that are close to settled, from k-means on the weighted means of grid cells."""
+    means, weights = _cell_means(points, cell_size)
     centres = np.array(start)
     for _ in range(_REHEARSED_STEPS):
         nearest = np.argmin([((means - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
@@ -93,7 +103,7 @@ def _without_empty_clusters(points: DataFrame, centres: Sequence[Point], k: int)
 
 def _measure(points: DataFrame, centres: Sequence[Point]) -> _Clustering:
     # Clamping makes the mean of equal points exactly that point, in spite of floating-point sums.
-    mean = F.array(*(F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)) for axis in points.columns))
+    mean = F.array(*(clamp(F.avg(axis), F.min(axis), F.max(axis)) for axis in points.columns))
     clusters = sorted(
         with_nearest(points, points.columns, centres)
         .groupBy("cluster")

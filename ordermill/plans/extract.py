@@ -20,41 +20,33 @@ log = logging.getLogger(__name__)
 
 
 class IncompleteSnapshot(RuntimeError):
-    """A snapshot read back with another number of rows than its source has."""
+    """A snapshot read back with other rows or other revenue than its source has."""
 
 
 @dataclass(frozen=True)
 class Extract:
-    """A finished and verified extract: the rows it read, the checks on them, and what it wrote."""
+    """A finished and verified extract.
+
+    ``by_status`` has a row per status folder, with the ``source_count`` and ``source_revenue`` that
+    were read and the ``written_count`` and ``written_revenue`` that read back.
+    """
 
     run_id: str
-    source: DataFrame
     checks: list[Row]
     snapshot: DataFrame
+    by_status: DataFrame
     written_count: int
 
     @property
     def failed_checks(self) -> list[Row]:
+        """The rows of the quality report that did not pass."""
         return [check for check in self.checks if not check.passed]
 
     @property
     def quality_ok(self) -> bool:
+        """Whether the source passed every check."""
         return not self.failed_checks
 
-    def by_status(self) -> DataFrame:
-        """Per status folder: its rows in the source, and its rows and revenue as read back."""
-        read = self.source.select(F.nullif("order_status", F.lit("")).alias("order_status"), F.lit(1).alias("read"))
-        written = self.snapshot.select("order_status", F.lit(1).alias("written"), "order_amount")
-        return (
-            read.unionByName(written, allowMissingColumns=True)
-            .groupBy("order_status")
-            .agg(
-                F.count("read").alias("source_count"),
-                F.count("written").alias("written_count"),
-                F.sum("order_amount").alias("written_revenue"),
-            )
-        )
-
 
 def land(database_rows: DataFrame) -> DataFrame:
     """Read a database's orders once, into the shared folder, so that every later step sees the same rows.
@@ -82,10 +74,8 @@ def extract(
     root.write_run(orders, run_id)
 
     snapshot = root.read_run(run_id)
-    done = Extract(run_id, orders, checks, snapshot, snapshot.count())
-    source_count = next(check.observed for check in checks if check.rule == "min_rows")
-    if done.written_count != source_count:
-        raise IncompleteSnapshot(f"Run {run_id} reads back {done.written_count} of {source_count} rows")
+    by_status = materialize(_figures_by_status(orders, snapshot), "verification")
+    done = Extract(run_id, checks, snapshot, by_status, _verified_count(by_status, run_id))
     root.finish_run(
         run_id,
         written_count=done.written_count,
@@ -93,7 +83,7 @@ def extract(
         checks=[check.asDict() for check in checks],
     )
     elapsed = time.monotonic() - started
-    log.info("Run %s wrote %d rows in %.1f s; quality_ok=%s", run_id, source_count, elapsed, done.quality_ok)
+    log.info("Run %s wrote %d rows in %.1f s; quality_ok=%s", run_id, done.written_count, elapsed, done.quality_ok)
     return done
 
 
@@ -125,3 +115,25 @@ def _check(orders: DataFrame, minimum_rows: int) -> list[Row]:
         level, outcome = (logging.INFO, "passed") if check.passed else (logging.WARNING, "failed")
         log.log(level, "Check %s on %s %s: observed %d", check.rule, check.column_name, outcome, check.observed)
     return checks
+
+
+def _figures_by_status(source: DataFrame, snapshot: DataFrame) -> DataFrame:
+    def figures(rows: DataFrame, side: str) -> DataFrame:
+        # An empty status is stored in the folder of the null one.
+        folders = rows.groupBy(F.nullif("order_status", F.lit("")).alias("order_status"))
+        return folders.agg(F.count("*").alias(f"{side}_count"), F.sum("order_amount").alias(f"{side}_revenue"))
+
+    sides = figures(source, "source").unionByName(figures(snapshot, "written"), allowMissingColumns=True)
+    merged = sides.groupBy("order_status").agg(*(F.max(name).alias(name) for name in sides.columns[1:]))
+    return merged.fillna(0, ["source_count", "written_count"])
+
+
+def _verified_count(by_status: DataFrame, run_id: str) -> int:
+    """The number of rows written, provided that every folder reads back as its source."""
+    intact = F.struct("source_count", "source_revenue").eqNullSafe(F.struct("written_count", "written_revenue"))
+    read, written, faulty = by_status.agg(
+        F.zeroifnull(F.sum("source_count")), F.zeroifnull(F.sum("written_count")), F.count_if(~intact)
+    ).first()
+    if faulty:
+        raise IncompleteSnapshot(f"Run {run_id} reads back {written} of {read} rows; {faulty} status folders differ")
+    return written

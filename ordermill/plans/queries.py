@@ -14,14 +14,22 @@ from ordermill.schema import ORDER_COLUMNS
 from ordermill.snapshots.root import SnapshotRoot, folder_totals
 from ordermill.snapshots.runs import run_stamp
 from ordermill.sources.storage import work_folder
-from ordermill.sources.tables import EXTRACT_RUNS, ORDER_INSERTS, ORDER_SNAPSHOTS, SOURCE_ORDERS, SOURCE_READ_AT, STAGED_ORDERS
+from ordermill.sources.tables import (
+    EXTRACT_RUNS,
+    ORDER_INSERTS,
+    ORDER_SNAPSHOTS,
+    SOURCE_ORDERS,
+    SOURCE_READ_AT,
+    STAGED_ORDERS,
+)
 
 
 def extract_job(spark: SparkSession, data_dir: str, started: datetime = SOURCE_READ_AT) -> DataFrame:
     """Extract the orders table; per status, the rows read and the rows and revenue written."""
     root = SnapshotRoot(work_folder(spark, "extract"))
     done = extract(SOURCE_ORDERS.read(spark, data_dir), root, run_stamp(started))
-    return done.by_status().select(F.lit(done.run_id).alias("run_id"), "*", F.lit(done.quality_ok).alias("quality_ok"))
+    figures = done.by_status.drop("source_revenue")
+    return figures.select(F.lit(done.run_id).alias("run_id"), "*", F.lit(done.quality_ok).alias("quality_ok"))
 
 
 def extract_failed_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +37,7 @@ def extract_failed_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = STAGED_ORDERS.read(spark, data_dir).select(*ORDER_COLUMNS)
     done = extract(landed, SnapshotRoot(work_folder(spark, "extract"), landed.schema))
     verdict = {"failed_checks": F.lit(len(done.failed_checks)), "quality_ok": F.lit(done.quality_ok)}
-    return done.by_status().drop("source_count").withColumns(verdict)
+    return done.by_status.drop("source_count", "source_revenue").withColumns(verdict)
 
 
 def extract_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:

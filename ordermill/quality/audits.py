@@ -2,8 +2,9 @@
 
 from datetime import timedelta
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.documents import member_text
@@ -12,6 +13,7 @@ from ordermill.functions.times import SECOND, micros, month_label, order_month
 from ordermill.operators.ordered import with_preceding
 from ordermill.operators.quantiles import exact_quantiles
 from ordermill.operators.skew import Lookup
+from ordermill.schema import TOTAL_TYPE
 from ordermill.sources.storage import materialize
 
 RESUBMISSION_WINDOW = timedelta(minutes=10)
@@ -20,34 +22,48 @@ OUTLIER_SPREADS = 3
 
 
 def key_gaps(rows: DataFrame, key: str = "order_id") -> DataFrame:
-    """Every unbroken stretch of unused values between the lowest and highest key, in ascending order.
+    """Every unbroken stretch of unused values between the ends of a unique key, in ascending order.
 
-    Each task first packs its keys into 64-bit words, so a dense key shuffles a small share of its rows.
+    Neighbours are compared within blocks of 65,536 values. Each block then shrinks to the span from
+    its first key to its last, and spans are compared within ever wider blocks, so no window is large.
     """
-    bits, bit = F.col("bits"), F.col("bit")
-
-    def last_key(among: Column) -> Column:
-        return F.when(among != 0, F.col("word") * 64 + (F.length(F.bin(among)) - 1))
-
-    keys = rows.select(F.shiftright(key, 6).cast("long").alias("word"), F.pmod(key, F.lit(64)).alias("bit"))
-    packed = keys.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits"))
-    words = with_preceding(materialize(packed, "key-words"), "earlier_key", F.max, last_key(bits), ["word"])
-
-    # A gap can end only at a key whose lower neighbour is not in the same word.
-    stretch_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    lower_bits = bits.bitwiseAND(F.expr("~shiftleft(-1L, bit)"))
-    before, after = F.coalesce(last_key(lower_bits), "earlier_key"), F.col("word") * 64 + bit
+    spans = rows.where(F.isnotnull(key)).select(*(F.col(key).cast("long").alias(end) for end in ("first", "last")))
+    gaps = []
+    for bits in (16, 32, 48):
+        block = F.shiftright("first", bits)
+        gaps.append(_gaps_between(spans, Window.partitionBy(block)))
+        spans = spans.groupBy(block).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    gaps.append(_gaps_between(spans, Window.partitionBy()))
+    return reduce(DataFrame.unionByName, gaps).orderBy("gap_start")
+
+
+def _gaps_between(spans: DataFrame, blocks: WindowSpec) -> DataFrame:
+    before, after = F.col("before"), F.col("first")
     return (
-        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where(F.bit_get(stretch_starts, bit) == 1)
+        spans.withColumn("before", F.lag("last").over(blocks.orderBy("first")))
         .where(before + 1 < after)
         .select(
-            (before + 1).alias("gap_start"), (after - 1).alias("gap_end"), (after - 1 - before).alias("missing_keys")
+            (before + 1).alias("gap_start"),
+            (after - 1).alias("gap_end"),
+            (after - 1 - before).alias("missing_keys"),
         )
-        .orderBy("gap_start")
     )
 
 
+def reused_references(orders: DataFrame) -> DataFrame:
+    """The business references that stand on several orders, though each should name one.
+
+    ``surplus_amount`` is what the orders after the first add to revenue if all are the same purchase.
+    """
+    references = orders.groupBy("order_uuid").agg(
+        F.count("*").alias("orders"),
+        F.min("order_id").alias("first_order_id"),
+        F.max("order_id").alias("last_order_id"),
+        (F.sum("order_amount") - F.min_by("order_amount", "order_id")).cast(TOTAL_TYPE).alias("surplus_amount"),
+    )
+    return references.where(F.col("orders") > 1)
+
+
 def duplicate_submissions(orders: DataFrame, within: timedelta = RESUBMISSION_WINDOW) -> DataFrame:
     """Orders created soon after an order with the same customer, address, amount and product."""
     timed = orders.select(*SAME_PURCHASE, F.unix_micros("created_at").alias("at"), "order_id", "order_uuid")
@@ -73,14 +89,16 @@ def repeat_flag_audit(orders: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("created_at", "order_id", "month", "stored_repeat", "order_amount"))
     firsts = booked.groupBy("customer_name").agg(earliest.alias("first")).select("first.*")
 
-    def entries(rows: DataFrame, *signs: tuple[bool, int]) -> DataFrame:
-        postings = (F.struct(F.lit(repeat).alias("derived_repeat"), F.lit(sign).alias("sign")) for repeat, sign in signs)
+    def posted(rows: DataFrame, *postings: Column) -> DataFrame:
         return rows.select("month", "stored_repeat", "order_amount", F.inline(F.array(*postings)))
 
+    def posting(repeat: bool, sign: int) -> Column:
+        return F.struct(F.lit(repeat).alias("derived_repeat"), F.lit(sign).alias("sign"))
+
     signed_amount = F.when(F.col("sign") > 0, F.col("order_amount")).otherwise(-F.col("order_amount"))
     return (
-        entries(booked, (True, 1))
-        .unionByName(entries(firsts, (True, -1), (False, 1)))
+        posted(booked, posting(repeat=True, sign=1))
+        .unionByName(posted(firsts, posting(repeat=True, sign=-1), posting(repeat=False, sign=1)))
         .groupBy("month", "stored_repeat", "derived_repeat")
         .agg(F.sum("sign").alias("orders"), total(signed_amount).alias("revenue"))
         .where(F.col("orders") > 0)

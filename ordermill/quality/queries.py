@@ -1,6 +1,6 @@
 """The checks and audits, run on the tables of a data folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +58,9 @@ def dq_violating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.violating_rows(staged, rules.constraints(), keys=["stage_id", "order_id"])
 
 
-def dq_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the landed rows fare under rules across columns."""
-    return checks.rule_report(STAGED_ORDERS.read(spark, data_dir), rules.plausibility_rules())
+def dq_custom_rules(spark: SparkSession, data_dir: str, own_rules: Sequence[rules.Rule] = ()) -> DataFrame:
+    """How the landed rows fare under the caller's own rules; by default, four plausibility rules."""
+    return checks.rule_report(STAGED_ORDERS.read(spark, data_dir), own_rules or rules.plausibility_rules())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,11 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_submissions(SOURCE_ORDERS.read(spark, data_dir))
 
 
+def reused_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order UUIDs that stand on more than one order, and the revenue that this may double."""
+    return audits.reused_references(SOURCE_ORDERS.read(spark, data_dir))
+
+
 def repeat_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored repeat flag against what the order history shows, month by month."""
     return audits.repeat_flag_audit(SOURCE_ORDERS.read(spark, data_dir))

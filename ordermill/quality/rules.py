@@ -28,26 +28,32 @@ class Rule:
 
 
 def not_null(column: str) -> Rule:
+    """The column is filled. Empty text counts as filled."""
     return Rule("not_null", F.isnotnull(column), column)
 
 
 def non_negative(column: str) -> Rule:
+    """The column is zero or more."""
     return Rule("non_negative", F.col(column) >= 0, column)
 
 
 def in_range(column: str, lowest: int, highest: int) -> Rule:
+    """The column lies from ``lowest`` to ``highest``, both included."""
     return Rule("range", F.col(column).between(lowest, highest), column)
 
 
 def allowed_values(column: str, values: Sequence[str]) -> Rule:
+    """The column is exactly one of ``values``; case and spaces matter."""
     return Rule("allowed_values", F.col(column).isin(*values), column)
 
 
 def max_length(column: str, code_points: int) -> Rule:
+    """The text is no longer than this, trailing spaces included."""
     return Rule("type_limit", F.length(column) <= code_points, column)
 
 
 def max_magnitude(column: str, limit: Decimal) -> Rule:
+    """The number is no further from zero than ``limit``."""
     return Rule("type_limit", F.col(column).between(-limit, limit), column)
 
 
@@ -57,14 +63,17 @@ def required_values(columns: Sequence[str] = schema.ORDER_COLUMNS) -> list[Rule]
 
 
 def valid_amount() -> Rule:
+    """The table's check on the amount: not below zero."""
     return non_negative("order_amount")
 
 
 def valid_rating() -> Rule:
+    """The table's check on the rating: one to five stars, if there is one."""
     return in_range("customer_rating", schema.MIN_RATING, schema.MAX_RATING)
 
 
 def valid_status() -> Rule:
+    """The table's check on the status: one of the six."""
     return allowed_values("order_status", schema.STATUSES)
 
 

@@ -1,7 +1,5 @@
 """The reports, run on the tables of a data folder."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.reports import cube, daily, revenue, summary
@@ -13,16 +11,16 @@ OPEN_ORDERS_STATEMENT = """
     SELECT customer_name, order_status,
            count(*) AS orders, sum(order_amount) AS open_amount, min(order_date) AS oldest_order
     FROM orders
-    WHERE order_status IN ('pending', 'processing') AND order_date BETWEEN :first_day AND :last_day
+    WHERE order_status IN ('pending', 'processing') AND order_date BETWEEN DATE '2025-09-16' AND DATE '2026-03-15'
     GROUP BY customer_name, order_status
 """
-OPEN_ORDERS_PERIOD = {"first_day": date(2025, 9, 16), "last_day": date(2026, 3, 15)}
 
 
-def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's unshipped orders of the last half year, asked in SQL of the view ``orders``."""
-    orders = SOURCE_ORDERS.read(spark, data_dir)
-    return catalog.run_sql(orders, OPEN_ORDERS_STATEMENT, "orders", OPEN_ORDERS_PERIOD)
+def sql_over_view(
+    spark: SparkSession, data_dir: str, statement: str = OPEN_ORDERS_STATEMENT, view: str = catalog.ORDERS_VIEW
+) -> DataFrame:
+    """The result of SQL on the orders as ``view``; by default, each customer's recent unshipped orders."""
+    return catalog.run_sql(SOURCE_ORDERS.read(spark, data_dir), statement, view)
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:

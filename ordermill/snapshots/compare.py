@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ordermill.functions.numbers import total
 from ordermill.functions.times import month_label, order_month
@@ -16,16 +17,21 @@ TRACKED_COLUMNS = ("order_status", "order_amount", "customer_rating", "shipping_
 WATCHED_COLUMNS = ("order_status", "customer_rating", "is_repeat_customer", "delivery_window", "customer_name")
 
 
+def side_by_side(base: DataFrame, current: DataFrame) -> DataFrame:
+    """Every order of either table, with its other columns as ``old`` and ``new``; null where it is absent."""
+    row = F.struct(*current.drop("order_id").columns)
+    old, new = base.select("order_id", row.alias("old")), current.select("order_id", row.alias("new"))
+    return old.join(new, "order_id", "full")
+
+
 def diff(base: DataFrame, current: DataFrame) -> DataFrame:
     """The orders that were added, removed or changed, with the changed columns and the effect on revenue."""
-    compared = [name for name in current.columns if name != "order_id"]
+    compared = current.drop("order_id").columns
     old, new = F.col("old"), F.col("new")
-    pairs = base.select("order_id", F.struct(*compared).alias("old")).join(
-        current.select("order_id", F.struct(*compared).alias("new")), "order_id", "full"
-    )
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     differing = (F.when((change == "changed") & ~old[name].eqNullSafe(new[name]), name) for name in compared)
-    return pairs.where(~old.eqNullSafe(new)).select(
+    unequal = side_by_side(base, current).where(~old.eqNullSafe(new))
+    return unequal.select(
         "order_id",
         change.alias("change"),
         F.array_compact(F.array(*differing)).alias("changed_columns"),
@@ -33,9 +39,26 @@ def diff(base: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def order_history(
-    snapshots: DataFrame, runs: Sequence[str], tracked: Sequence[str] = TRACKED_COLUMNS
-) -> DataFrame:
+def reconcile(base: DataFrame, current: DataFrame, by: str = "order_date") -> DataFrame:
+    """Per value of ``by``: the rows on each side, and whether the two sides hold the very same rows.
+
+    Sums of 64-bit row hashes are compared, so only one row per group and task is shuffled. That
+    makes this a cheap first step, after which only the groups that differ need :func:`diff`.
+    """
+    row_hash = _row_hash(current.schema).cast("decimal(20,0)").alias("hash")
+    in_base = F.col("in_base")
+    both = base.select(by, row_hash, F.lit(True).alias("in_base")).unionByName(
+        current.select(by, row_hash, F.lit(False).alias("in_base"))
+    )
+    base_sum, current_sum = (F.sum(F.when(side, F.col("hash"))) for side in (in_base, ~in_base))
+    return both.groupBy(by).agg(
+        F.count_if(in_base).alias("base_rows"),
+        F.count_if(~in_base).alias("current_rows"),
+        base_sum.eqNullSafe(current_sum).alias("identical"),
+    )
+
+
+def order_history(snapshots: DataFrame, runs: Sequence[str], tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """One row per order and unbroken stretch of runs in which its ``tracked`` columns stay the same.
 
     ``valid_to_run`` is the first run after the stretch, null while it lasts. An order has one row
@@ -155,6 +178,12 @@ def drift(snapshots: DataFrame, runs: Sequence[str], watched: Sequence[str] = WA
     )
 
 
+def _row_hash(schema: StructType) -> Column:
+    """A hash of a whole row. Spark's hash skips nulls, so their places are hashed as well."""
+    values = (F.to_json(field.name) if isinstance(field.dataType, ArrayType) else field.name for field in schema)
+    return F.xxhash64(*values, *map(F.isnull, schema.names))
+
+
 def _stamps(runs: Sequence[str]) -> Column:
     return F.lit(list(runs)).cast("array<string>")
 

@@ -1,17 +1,23 @@
 """Refreshing a snapshot from a high-water mark instead of extracting everything again."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import total
 from ordermill.functions.times import micros
 from ordermill.operators.upsert import upsert
 from ordermill.schema import ORDER_COLUMNS
+from ordermill.snapshots.compare import side_by_side
+from ordermill.sources.storage import materialize
 from ordermill.sources.versioned import VersionedTable
 
 LOOK_BACK = timedelta(days=7)
-MARK = "mark_micros"
+CANDIDATE_LOOK_BACK_DAYS = (0, 1, 7, 30, 90, 365)
+
+_MARK = "mark_micros"
 
 
 def high_water_mark(orders: DataFrame) -> int | None:
@@ -19,21 +25,57 @@ def high_water_mark(orders: DataFrame) -> int | None:
     return orders.agg(F.unix_micros(F.max("created_at"))).first()[0]
 
 
-def refresh(
-    source: DataFrame, base: DataFrame, target: VersionedTable, look_back: timedelta = LOOK_BACK
-) -> DataFrame:
+def refresh(source: DataFrame, base: DataFrame, target: VersionedTable, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Upsert the source's recent orders into ``target``, which starts as a copy of ``base``.
 
-    Recent means created after the mark less ``look_back``, a filter that is pushed to the source.
-    Deletions and changes to older orders are not seen. The new mark is taken from the written rows
-    and committed with them, so it can never run ahead of what is stored.
+    Recent means created after the mark less ``look_back``. That filter is pushed to the source,
+    which is read once and so may be a live database. Deletions and changes to older orders are not
+    seen. The new mark is taken from the written rows and committed with them, so it can never run
+    ahead of what is stored.
     """
     if target.exists():
-        base, mark = target.read(), target.latest().facts[MARK]
+        base, mark = target.read(), target.latest().facts[_MARK]
     else:
         mark = high_water_mark(base)
-    if mark is not None:
-        source = source.where(F.col("created_at") > F.timestamp_micros(F.lit(mark - micros(look_back))))
-    refreshed = upsert(base.select(*ORDER_COLUMNS), source.select(*ORDER_COLUMNS), "order_id")
-    draft = target.write(refreshed)
-    return target.read(target.commit(draft, **{MARK: high_water_mark(target.read(draft))}))
+    recent = source.where(_is_recent(F.col("created_at"), mark, look_back)).select(*ORDER_COLUMNS)
+    draft = target.write(upsert(base.select(*ORDER_COLUMNS), materialize(recent, "recent-orders"), "order_id"))
+    return target.read(target.commit(draft, **{_MARK: high_water_mark(target.read(draft))}))
+
+
+def look_back_tradeoff(
+    source: DataFrame, base: DataFrame, candidate_days: Sequence[int] = CANDIDATE_LOOK_BACK_DAYS
+) -> DataFrame:
+    """For each look-back, the rows that :func:`refresh` would read and what it would still get wrong.
+
+    ``amount_error`` is the refreshed table's total amount minus the source's. Deletions are missed
+    whatever the look-back. All candidates are weighed in one pass.
+    """
+    mark = high_water_mark(base)
+    old, new = F.col("old"), F.col("new")
+    pairs = side_by_side(base.select(*ORDER_COLUMNS), source.select(*ORDER_COLUMNS)).select(
+        new["created_at"].alias("created_at"),
+        old.isNotNull().alias("in_base"),
+        new.isNotNull().alias("in_source"),
+        (~old.eqNullSafe(new)).alias("differs"),
+        (F.zeroifnull(old["order_amount"]) - F.zeroifnull(new["order_amount"])).alias("excess"),
+    )
+
+    def outcome(days: int) -> Column:
+        in_base, in_source = F.col("in_base"), F.col("in_source")
+        taken = in_source & _is_recent(F.col("created_at"), mark, timedelta(days=days))
+        missed = ~taken & F.col("differs")
+        return F.struct(
+            F.lit(days).alias("look_back_days"),
+            F.count_if(taken).alias("rows_read"),
+            F.count_if(missed & ~in_base).alias("missed_new"),
+            F.count_if(missed & in_base & in_source).alias("missed_changes"),
+            F.count_if(~in_source).alias("missed_deletions"),
+            total(F.when(missed, F.col("excess"))).alias("amount_error"),
+        )
+
+    return pairs.agg(F.array(*map(outcome, candidate_days)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _is_recent(created_at: Column, mark: int | None, look_back: timedelta) -> Column:
+    """Without a mark, every order counts as recent."""
+    return F.lit(True) if mark is None else created_at > F.timestamp_micros(F.lit(mark - micros(look_back)))

@@ -45,6 +45,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.diff(_current(spark, data_dir), SOURCE_ORDERS.read(spark, data_dir))
 
 
+def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date, whether the latest finished snapshot still equals the live table, found without a join."""
+    return compare.reconcile(_current(spark, data_dir), SOURCE_ORDERS.read(spark, data_dir))
+
+
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished snapshots, folded into a stored table that holds each state of an order once."""
     return materialize(compare.order_history(*_snapshots_and_runs(spark, data_dir)), "order-history")
@@ -82,6 +87,11 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh(SOURCE_ORDERS.read(spark, data_dir), _current(spark, data_dir), target)
 
 
+def look_back_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an incremental extract would read and what it would miss, for look-backs of up to a year."""
+    return incremental.look_back_tradeoff(SOURCE_ORDERS.read(spark, data_dir), _current(spark, data_dir))
+
+
 def _root(spark: SparkSession, data_dir: str) -> SnapshotRoot:
     return SnapshotRoot.from_table(ORDER_SNAPSHOTS.read(spark, data_dir), work_folder(spark, "root") / "orders")
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill.functions.numbers import total
 from ordermill.schema import ORDER_SCHEMA, RUN_LOG_SCHEMA
-from ordermill.sources.storage import Folder
+from ordermill.sources.storage import Folder, no_rows
 
 MANIFEST = "_manifest.json"
 
@@ -62,6 +62,7 @@ class SnapshotRoot:
         return sorted(run for run in partition_folders(self.folder, "run") if run is not None)
 
     def run_folder(self, run: str) -> Folder:
+        """The folder of one run. An id that could lead out of the root is refused."""
         if not _RUN_ID.fullmatch(run):
             raise ValueError(f"A run id may hold only letters, digits and '_.+-', unlike {run!r}")
         return self.folder / f"run={run}"
@@ -76,6 +77,7 @@ class SnapshotRoot:
         self.run_folder(run).write_note(MANIFEST, manifest)
 
     def manifest(self, run: str) -> dict[str, Any] | None:
+        """What a run recorded when it finished; None if it never did."""
         return self.run_folder(run).read_note(MANIFEST)
 
     def run_log(self) -> DataFrame:
@@ -85,8 +87,16 @@ class SnapshotRoot:
         return self.folder.spark.createDataFrame(rows, RUN_LOG_SCHEMA)
 
     def read_run(self, run: str) -> DataFrame:
+        """The rows of one run, without listing the others."""
         return read_partitioned(self.run_folder(run), self.schema)
 
+    def read_newest_finished(self) -> DataFrame:
+        """The rows of the newest run that has a manifest; none if no run has."""
+        for run in reversed(self.runs()):
+            if self.manifest(run):
+                return self.read_run(run)
+        return no_rows(self.folder.spark, self.schema)
+
     def read(self) -> DataFrame:
         """All runs as one table. Filters on ``run`` and ``order_status`` skip whole folders."""
         return read_partitioned(self.folder, StructType([*self.schema, StructField("run", StringType())]))

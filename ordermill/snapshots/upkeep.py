@@ -8,6 +8,7 @@ import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,16 @@ from ordermill.sources.storage import Folder, OwnFolder, materialize
 KEPT_RUNS = 2
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A rewrite works in the root's staging folder, which holds the new files, the old ones and a journal.
 _STAGING = "_staging"
+_NEW = "new"
+_OLD = "old"
 _JOURNAL = "_journal.json"
+_APPLIED_JOURNAL = "_applied.json"
 
-# A run and a status, which together name one folder of files.
+# One folder of files, as its run and status, and as the names of its run folder and status folder.
 Partition = tuple[str, str | None]
+FolderNames = tuple[str, str]
 
 
 def expired_runs(stored: Iterable[str], finished: Sequence[str], keep: int = KEPT_RUNS) -> list[str]:
@@ -40,7 +46,7 @@ def apply_retention(
     root: SnapshotRoot, finished: Sequence[str], keep: int = KEPT_RUNS, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Delete the expired runs, compact the finished ones that stay, and report on each run with rows."""
-    folder = _settled(root)
+    folder = _own_folder(root)
     before = materialize(root.read().groupBy("run").agg(F.count("*").alias("rows_before")), "retention")
     expired = expired_runs(root.runs(), finished, keep)
     for run, name in partition_folders(folder, "run").items():
@@ -56,23 +62,27 @@ def compact(root: SnapshotRoot, runs: Sequence[str], file_bytes: int = TARGET_FI
 
     Each task concatenates a few files of one folder, so nothing is shuffled or sorted.
     """
-    folder = _settled(root)
+    folder = _own_folder(root)
     file_schema = StructType([field for field in root.schema if field.name != "order_status"])
 
-    def stage(names: tuple[str, str]) -> None:
-        live, staged = (parent / names[0] / names[1] for parent in (folder, folder / _STAGING))
-        files, size = live.usage()
+    def stage_if_fragmented(names: FolderNames) -> bool:
+        run, status = names
+        files, size = (folder / run / status).usage()
         wanted = max(math.ceil(size / file_bytes), 1)
-        if files >= 2 * wanted:
-            read_partitioned(live, file_schema).coalesce(wanted).write.parquet(staged.path, compression="snappy")
+        if files < 2 * wanted:
+            return False
+        rows = read_partitioned(folder / run / status, file_schema).coalesce(wanted)
+        rows.write.parquet((folder / _STAGING / _NEW / run / status).path, compression="snappy")
+        return True
 
-    concurrently(folder.spark, stage, [names for (run, _), names in _partitions(folder).items() if run in runs])
-    _swap_in_staged(root)
+    candidates = [names for (run, _), names in _partitions(folder).items() if run in runs]
+    staged = concurrently(folder.spark, stage_if_fragmented, candidates)
+    _swap_in_staged(root, list(compress(candidates, staged)))
 
 
 def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
     """Remove orders from every run and report on each folder. Only folders that hold one are rewritten."""
-    _settled(root)
+    folder = _own_folder(root)
     doomed = materialize(order_ids.select("order_id", F.lit(True).alias("doomed")).distinct(), "erased-keys")
     counts = (
         root.read()
@@ -83,8 +93,9 @@ def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
     before = materialize(counts, "erasure")
     if affected := [(row.run, row.order_status) for row in before.where("rows_erased > 0").collect()]:
         remaining = root.read().where(_lies_in(affected)).join(doomed, "order_id", "left_anti")
-        SnapshotRoot.from_table(remaining, root.folder / _STAGING)
-        _swap_in_staged(root, affected)
+        SnapshotRoot.from_table(remaining, folder / _STAGING / _NEW)
+        live = _partitions(folder)
+        _swap_in_staged(root, [live[partition] for partition in affected])
     return _with_figures_after(before, root, ["run", "order_status"])
 
 
@@ -97,38 +108,44 @@ def copy_without(root: SnapshotRoot, order_ids: DataFrame, target: Folder) -> Sn
     return copy
 
 
-def _swap_in_staged(root: SnapshotRoot, superseded: Iterable[Partition] = ()) -> None:
-    """Put the staged folders in place of the live ones, and drop ``superseded`` ones that got no rows.
+def finish_rewrite(root: SnapshotRoot) -> None:
+    """Complete the swap of a compaction or an erasure that was stopped. Any later run may do this.
 
-    Readers ignore the staging folder. A journal marks its content as complete, and only after that
-    is anything removed. Whenever a stop comes, :func:`_settled` can carry on.
+    Folders are only renamed, old ones out and new ones in, and each step can be repeated. Until the
+    swap is complete both copies exist, so no row is lost wherever a stop comes.
     """
     staging = root.folder / _STAGING
-    live, staged = _partitions(root.folder), _partitions(staging)
-    emptied = [live[partition] for partition in superseded if partition not in staged]
-    if staged or emptied:
-        staging.write_note(_JOURNAL, {"staged": list(staged.values()), "emptied": emptied})
-    _settled(root)
-
-
-def _settled(root: SnapshotRoot) -> OwnFolder:
-    """The root's folder, after completing a journalled replacement or discarding an unfinished one."""
-    folder = root.folder
-    if not isinstance(folder, OwnFolder):
-        raise PermissionError(f"{folder.path} was not created by this run, so nothing in it will be deleted")
-    staging = folder / _STAGING
     if journal := staging.read_note(_JOURNAL):
-        for run, status in journal["staged"]:
-            if (staging / run / status).exists():
-                (folder / run / status).remove()
-                (staging / run / status).move_to(folder / run / status)
-        for run, status in journal["emptied"]:
-            (folder / run / status).remove()
-    staging.remove()
-    return folder
+        for run, status in journal["folders"]:
+            live, old, new = (parent / run / status for parent in (root.folder, staging / _OLD, staging / _NEW))
+            if not old.exists():
+                live.move_to(old)
+            if new.exists():
+                new.move_to(live)
+        (staging / _JOURNAL).move_to(staging / _APPLIED_JOURNAL)
+    staging.vacate()
 
 
-def _partitions(folder: Folder) -> dict[Partition, tuple[str, str]]:
+def _swap_in_staged(root: SnapshotRoot, replaced: Sequence[FolderNames]) -> None:
+    """Replace live folders by their staged versions, or by nothing where no rows were staged.
+
+    Readers ignore the staging folder, and no live folder is touched before the journal says that
+    staging is complete.
+    """
+    if replaced:
+        (root.folder / _STAGING).write_note(_JOURNAL, {"folders": list(replaced)})
+    finish_rewrite(root)
+
+
+def _own_folder(root: SnapshotRoot) -> OwnFolder:
+    """The folder of a root that this run may delete from, with no rewrite under way."""
+    if not isinstance(root.folder, OwnFolder):
+        raise PermissionError(f"{root.folder.path} was not created by this run, so nothing in it will be deleted")
+    finish_rewrite(root)
+    return root.folder
+
+
+def _partitions(folder: Folder) -> dict[Partition, FolderNames]:
     """The names of the run folder and status folder of every partition."""
     return {
         (run, status): (run_name, status_name)

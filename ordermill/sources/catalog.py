@@ -40,8 +40,8 @@ def describe(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.tvf.inline(F.array(*columns))
 
 
-def recreate_table(spark: SparkSession, name: str, schema: StructType, comment: str, home: Folder) -> None:
-    """Replace ``namespace.table`` with an empty Parquet table in a new folder inside ``home``.
+def recreate_table(spark: SparkSession, name: str, schema: StructType, comment: str, home: Folder) -> Folder:
+    """Replace ``namespace.table`` with an empty Parquet table in a new folder inside ``home``, which is returned.
 
     The table is external, so dropping it leaves its files alone. A managed table of the same name
     is refused, since dropping that would delete data.
@@ -57,4 +57,6 @@ def recreate_table(spark: SparkSession, name: str, schema: StructType, comment:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; drop it yourself or choose another name")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, home.create_unique(table).path, "parquet", schema, comment)
+    folder = home.create_unique(table)
+    spark.catalog.createTable(name, folder.path, "parquet", schema, comment)
+    return folder

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPLACED_PREFIX = "_replaced-"
 
+_SUCCESS_MARKER = "_SUCCESS"
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -34,6 +36,7 @@ class Folder:
         return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a folder or a file at this path."""
         return self._files.exists(self._location)
 
     def names(self, prefix: str = "") -> list[str]:
@@ -42,9 +45,10 @@ class Folder:
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
     def usage(self) -> tuple[int, int]:
-        """The number of files beneath this folder, and their bytes."""
+        """The number of files beneath this folder, not counting the marker of a finished write, and their bytes."""
         summary = self._files.getContentSummary(self._location)
-        return summary.getFileCount(), summary.getLength()
+        markers = 1 if (self / _SUCCESS_MARKER).exists() else 0
+        return summary.getFileCount() - markers, summary.getLength()
 
     def create(self, name: str) -> OwnFolder:
         """Make a new, empty folder inside this one."""
@@ -62,7 +66,8 @@ class Folder:
     def vacate(self) -> None:
         """Make room for new content. What is here now is kept, in a sibling folder that readers ignore."""
         if self.names():
-            self._rename(Folder(self.spark, f"{self._location.getParent()}/{REPLACED_PREFIX}{uuid.uuid4().hex}"))
+            parent = Folder(self.spark, self._location.getParent().toString())
+            self.move_to(parent / f"{REPLACED_PREFIX}{uuid.uuid4().hex}")
 
     def read_note(self, name: str) -> dict[str, Any] | None:
         """A small JSON file inside this folder, or None if there is none."""
@@ -83,9 +88,10 @@ class Folder:
             stream.write(bytearray(json.dumps(content, indent=2).encode()))
         finally:
             stream.close()
-        draft._rename(self / name)
+        draft.move_to(self / name)
 
-    def _rename(self, target: Folder) -> None:
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder or file. Nothing is ever overwritten."""
         if target.exists():
             raise FileExistsError(target.path)
         self._files.mkdirs(target._location.getParent())
@@ -97,18 +103,18 @@ class OwnFolder(Folder):
     """A folder that this run created, or something inside one."""
 
     def remove(self) -> None:
+        """Delete this folder and all that is in it, if it exists."""
         if not self._files.delete(self._location, True) and self.exists():
             raise OSError(f"Cannot remove {self.path}")
 
     def vacate(self) -> None:
+        """Make room for new content. What is here now was written by this run, and is deleted."""
         self.remove()
 
     def remove_at_exit(self) -> None:
+        """Have this folder deleted when the application ends."""
         self._files.deleteOnExit(self._location)
 
-    def move_to(self, target: OwnFolder) -> None:
-        self._rename(target)
-
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors share. Only a one-machine session may go without naming one."""

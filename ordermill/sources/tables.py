@@ -20,12 +20,15 @@ class InputTable:
     schema: StructType
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as it is now."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as a stream of its files."""
         # A file stream takes a single file only when it is named by a pattern.
         return arriving_files(spark, f"{data_dir}/{{{self.name}.parquet}}", self.schema)
 

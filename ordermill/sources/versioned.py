@@ -35,21 +35,20 @@ class VersionedTable:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._written: dict[int, OwnFolder] = {}
-
-    def _numbers(self) -> list[int]:
-        return [int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)]
+        self._committed: dict[int, Version] = {}
 
     def versions(self) -> Iterator[Version]:
         """The committed versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):
-            folder = self.folder / _folder_name(number)
-            if note := folder.read_note(_COMMIT_NOTE):
-                yield Version(number, folder.path, StructType.fromJson(note["schema"]), note["facts"])
+            if version := self._version(number):
+                yield version
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return any(self.versions())
 
     def latest(self) -> Version:
+        """The newest committed version."""
         for version in self.versions():
             return version
         raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
@@ -83,8 +82,21 @@ class VersionedTable:
     def prune(self, before: int) -> None:
         """Remove the versions numbered below ``before`` that this very object wrote."""
         for number in [number for number in self._written if number < before]:
+            self._committed.pop(number, None)
             self._written.pop(number).remove()
 
+    def _numbers(self) -> list[int]:
+        return [int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)]
+
+    def _version(self, number: int) -> Version | None:
+        """A version, or None for a draft. A commit note never changes, so each is read only once."""
+        if number not in self._committed:
+            folder = self.folder / _folder_name(number)
+            if note := folder.read_note(_COMMIT_NOTE):
+                schema = StructType.fromJson(note["schema"])
+                self._committed[number] = Version(number, folder.path, schema, note["facts"])
+        return self._committed.get(number)
+
 
 def _folder_name(number: int) -> str:
     return f"{_PREFIX}{number:08d}"

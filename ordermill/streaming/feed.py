@@ -14,6 +14,7 @@ from ordermill.functions.times import micros, micros_between
 from ordermill.schema import CHANGE_SCHEMA, LOST_STATUSES, REVENUE_STATUSES
 from ordermill.sources.storage import Folder, no_rows
 from ordermill.streaming.job import StreamJob
+from ordermill.streaming.repeats import once_per_key
 from ordermill.streaming.summary import StoredSummary
 
 SHIPPING_DEADLINE = timedelta(hours=72)
@@ -22,17 +23,19 @@ SHIPPING_DEADLINE = timedelta(hours=72)
 class OrdersReplica(StreamJob):
     """Keeps a copy of the orders table current. ``opening`` is the table before the first change."""
 
+    input_schema = CHANGE_SCHEMA
+
     def __init__(self, folder: Folder, opening: DataFrame):
         super().__init__(folder)
         self._replica = Replica(folder / "orders")
         self._replica.start_from(opening)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         def apply(changes: DataFrame, _batch_id: int) -> None:
             self._replica.apply(changes)
             self._replica.compact_if_due()
 
-        return {"replica": stream.writeStream.foreachBatch(apply)}
+        return stream.writeStream.foreachBatch(apply)
 
     def read(self) -> DataFrame:
         return self._replica.read()
@@ -41,15 +44,17 @@ class OrdersReplica(StreamJob):
 class StatusRevenue(StreamJob):
     """Keeps orders and revenue per status current as orders are placed, moved, repriced and deleted."""
 
+    input_schema = CHANGE_SCHEMA
+
     def __init__(self, folder: Folder, opening: DataFrame):
         super().__init__(folder)
         self._totals = status_totals(folder)
         self._totals.start_from(opening)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Columns are not pruned across foreachBatch, so the scan is narrowed here.
         narrow = stream.select("change_id", "op", "order_id", "order_status", "order_amount")
-        return {"totals": narrow.writeStream.foreachBatch(lambda changes, _: self._totals.apply(changes))}
+        return narrow.writeStream.foreachBatch(lambda changes, _: self._totals.apply(changes))
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -62,8 +67,10 @@ class HourlyOrders(StoredSummary):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         inserts = stream.where(F.col("op") == "insert")
-        once = inserts.select("change_id", "changed_at", "order_amount", "is_repeat_customer").dropDuplicates(["change_id"])
-        return once.groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start")).agg(
+        narrow = inserts.select("change_id", "changed_at", "order_amount", "is_repeat_customer")
+        hour_start = F.window("changed_at", "1 hour")["start"].alias("hour_start")
+        hours = once_per_key(narrow, "change_id").groupBy(hour_start)
+        return hours.agg(
             F.count("*").alias("orders"),
             total("order_amount").alias("revenue"),
             F.count_if("is_repeat_customer").alias("repeat_orders"),
@@ -78,20 +85,22 @@ class ShippingDelays(StreamJob):
     order becomes overdue without a write of its own.
     """
 
+    input_schema = CHANGE_SCHEMA
+
     def __init__(self, folder: Folder, deadline: timedelta = SHIPPING_DEADLINE):
         super().__init__(folder)
         self._deadline = deadline
         self._watch_list = Replica(folder / "watch-list")
         self._watch_list.start_from(_milestones(no_rows(folder.spark, CHANGE_SCHEMA)))
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         def update(orders: DataFrame, batch_id: int) -> None:
             waiting = F.isnotnull("placed_at") & F.isnull("resolved_at")
             op = F.when(waiting | self._is_late(F.col("resolved_at")), "update").otherwise("delete")
             self._watch_list.apply(orders.withColumns({"change_id": F.lit(batch_id).cast("long"), "op": op}))
             self._watch_list.compact_if_due()
 
-        return {"milestones": _milestones(stream).writeStream.outputMode("update").foreachBatch(update)}
+        return _milestones(stream).writeStream.outputMode("update").foreachBatch(update)
 
     def read(self) -> DataFrame:
         now = self._watch_list.records().agg(F.max("last_changed_at")).scalar()

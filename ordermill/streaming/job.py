@@ -3,9 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ordermill.sources.storage import Folder
 
@@ -21,38 +23,35 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A job that follows a stream and keeps its result in ``folder``."""
+    """A job that follows a stream of ``input_schema`` rows, with its result and checkpoint in ``folder``."""
+
+    input_schema: ClassVar[StructType]
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's sinks, each under the name of its checkpoint."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on the stream, up to and including its sink."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as it is now."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as '1 minute'; without one, stop once all input is taken."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        checkpoints = self.folder / "checkpoints"
+        writer = self.writer(stream).option("checkpointLocation", (self.folder / "checkpoint").path)
         with _state_on_disk(stream.sparkSession):
-            return [
-                writer.option("checkpointLocation", (checkpoints / name).path).trigger(**trigger).start()
-                for name, writer in self.writers(stream).items()
-            ]
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived so far, and return the stored result."""
-        queries = self.start(stream)
+        query = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
 

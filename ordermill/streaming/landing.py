@@ -10,34 +10,38 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermill.functions.times import utc_day
 from ordermill.quality import rules
 from ordermill.schema import STAGED_SCHEMA
-from ordermill.sources.storage import no_rows
+from ordermill.sources.storage import Folder, no_rows
 from ordermill.streaming.job import StreamJob
+from ordermill.streaming.repeats import once_per_key
 from ordermill.streaming.summary import StoredSummary
 
 
 class ValidatedExtract(StreamJob):
     """Appends each valid landed row once to status folders, and each other row once to a quarantine.
 
-    Both outputs are Spark file sinks, whose logs hide the files of a batch that did not complete.
-    The only state is the set of ``stage_id`` values seen.
+    The two outputs are the ``destination=accepted`` and ``destination=quarantine`` folders of one
+    file sink, whose log shows a batch in both or in neither. The only state is the set of
+    ``stage_id`` values seen.
     """
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        accepted, quarantined = (rows.dropDuplicates(["stage_id"]).writeStream.format("parquet") for rows in _split(stream))
-        return {
-            "accepted": accepted.partitionBy("order_status").option("path", (self.folder / "accepted").path),
-            "quarantine": quarantined.option("path", (self.folder / "quarantine").path),
-        }
+    input_schema = STAGED_SCHEMA
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._output = folder / "rows"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        routed = _routed(once_per_key(stream, "stage_id"))
+        sink = routed.writeStream.format("parquet").partitionBy("destination", "order_status")
+        return sink.option("compression", "snappy").option("path", self._output.path)
 
     def read(self) -> DataFrame:
         """Both outputs as one table: ``destination``, the landed columns, and any ``violations``."""
-        spark = self.folder.spark
-        outputs = []
-        for name, empty in zip(("accepted", "quarantine"), _split(no_rows(spark, STAGED_SCHEMA)), strict=True):
-            output = self.folder / name
-            rows = spark.read.schema(empty.schema).parquet(output.path) if output.exists() else empty
-            outputs.append(rows.select(F.lit(name).alias("destination"), *empty.columns))
-        return outputs[0].unionByName(outputs[1], allowMissingColumns=True)
+        rows = _routed(no_rows(self.folder.spark, self.input_schema))
+        if self._output.exists():
+            rows = self.folder.spark.read.schema(rows.schema).parquet(self._output.path)
+        restored = rows.withColumn("order_status", F.coalesce("order_status", "quarantined_status"))
+        return restored.select("destination", *self.input_schema.names, "violations")
 
 
 class QualityMonitor(StoredSummary):
@@ -70,5 +74,18 @@ class QualityMonitor(StoredSummary):
         )
 
 
-def _split(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rules.split_valid(landed, rules.admission_rules())
+def _routed(landed: DataFrame) -> DataFrame:
+    """Add each row's ``destination`` and the ``violations`` that led to quarantine.
+
+    A quarantined status may be any text, so it moves to a column of its own instead of naming a folder.
+    """
+    admission = rules.admission_rules()
+    destination = F.when(rules.breaks_any(admission), "quarantine").otherwise("accepted")
+    quarantined, status = F.col("destination") == "quarantine", F.col("order_status")
+    return landed.withColumn("destination", destination).withColumns(
+        {
+            "violations": F.when(quarantined, rules.violations(admission)),
+            "quarantined_status": F.when(quarantined, status),
+            "order_status": F.when(~quarantined, status),
+        }
+    )

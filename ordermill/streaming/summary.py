@@ -4,7 +4,6 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from ordermill.sources.storage import Folder, no_rows
 from ordermill.sources.versioned import VersionedTable
@@ -17,8 +16,6 @@ class StoredSummary(StreamJob):
     A batch that is replayed after a stop starts from the same state, and so publishes the same rows.
     """
 
-    input_schema: StructType
-
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._table = VersionedTable(folder / "summary")
@@ -31,11 +28,11 @@ class StoredSummary(StreamJob):
         """Turn the aggregate's groups into the stored rows, with any batch operation."""
         return groups
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         def publish(groups: DataFrame, batch_id: int) -> None:
             self._table.refresh(self.present(groups), batch_id=batch_id)
 
-        return {"summary": self.aggregate(stream).writeStream.outputMode("complete").foreachBatch(publish)}
+        return self.aggregate(stream).writeStream.outputMode("complete").foreachBatch(publish)
 
     def read(self) -> DataFrame:
         if self._table.exists():

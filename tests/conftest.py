@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -42,3 +43,9 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def folder(spark, tmp_path) -> OwnFolder:
     return Folder(spark, tmp_path).create("work")
+
+
+@pytest.fixture
+def log(caplog):
+    caplog.set_level(logging.INFO, "ordermill")
+    return caplog

@@ -40,7 +40,8 @@ def test_merging_again_changes_nothing(orders, changes):
 
 def test_invalid_landed_rows_are_quarantined_once_and_never_win(spark, folder):
     bad = staged(3, 1, order_amount="-1.00", order_status=None)
-    landed = frame(spark, [staged(1, 1, order_amount="5.00"), staged(2, 1, order_amount="6.00"), bad, bad], STAGED_SCHEMA)
+    good = [staged(1, 1, order_amount="5.00"), staged(2, 1, order_amount="6.00")]
+    landed = frame(spark, [*good, bad, bad], STAGED_SCHEMA)
     target, quarantine = VersionedTable(folder / "orders"), VersionedTable(folder / "quarantine")
     merged = merge.upsert_staged(frame(spark, [order(1)]), landed, target, quarantine)
     assert tuples(merged, "order_amount", "action", "stage_id") == [(6, "replaced", 2)]

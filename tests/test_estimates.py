@@ -98,7 +98,8 @@ def test_the_sample_is_exact_in_size_and_even_in_spread(orders):
         wanted = math.ceil(size / 10)
         assert [row["weight"] for row in chosen if row["order_status"] == status] == [size / wanted] * wanted
         for column in ("order_id", "order_date", "order_amount"):
-            whole, part = (sorted(row[column] for row in rows if row["order_status"] == status) for rows in (everyone, chosen))
+            whole = sorted(row[column] for row in everyone if row["order_status"] == status)
+            part = sorted(row[column] for row in chosen if row["order_status"] == status)
             gaps = (abs(bisect_left(part, at) / wanted - bisect_left(whole, at) / size) for at in whole)
             assert max(gaps) <= 3 / math.sqrt(wanted)
 

@@ -41,7 +41,8 @@ def test_an_insert_may_leave_columns_out_and_name_the_rest_in_any_order(spark, t
     table.insert(frame(spark, [line(1, order_amount="1.005")], INSERT_SCHEMA).select(*given))
     (stored,) = records(table.read())
     assert datetime.now(UTC) - stored["created_at"] < timedelta(minutes=5)
-    assert (stored["order_amount"], stored["delivery_window"], stored["promo_codes"]) == (Decimal("1.01"), "3 days", None)
+    assert stored["order_amount"] == Decimal("1.01")
+    assert (stored["delivery_window"], stored["promo_codes"]) == ("3 days", None)
 
 
 def test_keys_continue_across_inserts_in_line_order(spark, table):

@@ -83,9 +83,11 @@ def test_outcomes_of_scored_orders_do_not_leak_into_their_scores(spark, data_dir
 
     def rewritten(**values):
         recent = F.col("order_date") > EARLIER
-        return orders.withColumns({name: F.when(recent, value).otherwise(F.col(name)) for name, value in values.items()})
+        edits = {name: F.when(recent, value).otherwise(F.col(name)) for name, value in values.items()}
+        return orders.withColumns(edits)
 
-    risks = [cancellation_risk(rows, SCORE_FROM) for rows in (orders, rewritten(order_status="refunded", customer_rating=1))]
+    all_refunded = rewritten(order_status="refunded", customer_rating=1)
+    risks = [cancellation_risk(rows, SCORE_FROM) for rows in (orders, all_refunded)]
     assert_same_rows(*(scored.drop("lost") for scored in risks))
     assert all(0 < risk < 1 for (risk,) in tuples(risks[0], "risk"))
     ratings = [predicted_ratings(rows, SCORE_FROM) for rows in (orders, rewritten(customer_rating=1))]
@@ -113,7 +115,8 @@ def test_every_order_is_scored_however_little_there_is_to_learn(spark, history):
 
 def test_the_forecast_is_the_least_squares_fit_over_a_calendar_with_empty_days(spark):
     amounts = {day: 500 - 7 * day + 40 * (day % 7) + day % 5 for day in range(45) if day % 11 != 3}
-    orders = frame(spark, [order(0, order_date=EARLIER + timedelta(day), order_amount=amount) for day, amount in amounts.items()])
+    daily = (order(0, order_date=EARLIER + timedelta(day), order_amount=amount) for day, amount in amounts.items())
+    orders = frame(spark, daily)
     design = np.array([[day, *(day % 7 == weekday for weekday in range(7))] for day in range(45 + 28)], float)
     fit = np.linalg.lstsq(design[:45], [amounts.get(day, 0) for day in range(45)])[0]
     dates, values = zip(*tuples(daily_revenue_forecast(orders)))

@@ -1,6 +1,7 @@
 """Every rule is seen to pass and to fail, at its boundaries."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,8 +85,15 @@ def test_key_gaps_at_the_ends_of_the_key_space(spark):
     assert [missing for *_, missing in tuples(audits.key_gaps(orders))] == [1, 2**63 - 4, 2**63 - 3]
 
 
+def test_key_gaps_across_the_edges_of_blocks_of_every_width(spark):
+    edges = [sign * 2**bits for sign in (-1, 1) for bits in (16, 17, 32, 33, 48, 49)]
+    keys = sorted({edge + step for number, edge in enumerate([0, *edges]) for step in (-1 - number % 3, 0, 2)})
+    expected = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(keys) if high - low > 1]
+    assert tuples(audits.key_gaps(frame(spark, map(order, keys)))) == expected
+
+
 def test_resubmissions_are_timed_to_the_microsecond(spark):
     delays = {1: 0, 2: 0, 3: 600, 4: 1_200.000001, 5: 1_201.5}
-    orders = [order(key, created_at=NOON + timedelta(seconds=delay), product_metadata=None) for key, delay in delays.items()]
-    found = audits.duplicate_submissions(frame(spark, [*orders, order(6)]))
-    assert sorted(tuples(found, "order_id", "previous_order_id", "seconds_apart")) == [(2, 1, 0), (3, 2, 600), (5, 4, 1)]
+    orders = [order(key, created_at=NOON + timedelta(seconds=at), product_metadata=None) for key, at in delays.items()]
+    found = audits.duplicate_submissions(frame(spark, [*orders, order(6)])).orderBy("order_id")
+    assert tuples(found, "order_id", "previous_order_id", "seconds_apart") == [(2, 1, 0), (3, 2, 600), (5, 4, 1)]

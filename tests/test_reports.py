@@ -35,8 +35,10 @@ def test_row_order(spark, data_dirs, name, columns, descending):
 
 
 def test_unrated_orders_add_revenue_except_to_the_rated_trend(spark):
-    orders = frame(spark, [order(1), order(2, customer_rating=None), order(3, customer_rating=None, order_status="pending")])
-    assert tuples(revenue.status_revenue_rating(orders)) == [("delivered", 2, 20, 10, 4.0), ("pending", 1, 10, 10, None)]
+    unrated = [order(2, customer_rating=None), order(3, customer_rating=None, order_status="pending")]
+    orders = frame(spark, [order(1), *unrated])
+    by_status = revenue.status_revenue_rating(orders)
+    assert tuples(by_status) == [("delivered", 2, 20, 10, 4.0), ("pending", 1, 10, 10, None)]
     assert tuples(revenue.monthly_delivered_revenue(orders)) == [(2026, 1, 2, 20)]
     assert tuples(revenue.monthly_rated_trend(orders)) == [("2026-01", 1, 10, 4.0)]
 

@@ -1,13 +1,13 @@
 """The output root on disk: layout, replacement, retention, erasure and incremental refresh."""
 
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ordermill.schema import RUN_LOG_SCHEMA, SNAPSHOT_SCHEMA
-from ordermill.snapshots import incremental, upkeep
+from ordermill.snapshots import compare, incremental, upkeep
 from ordermill.snapshots.root import SnapshotRoot, read_partitioned, write_by_status
 from ordermill.snapshots.runs import finished_runs, latest_stopped_run, run_stamp
 from ordermill.sources.storage import Folder, OwnFolder
@@ -46,7 +46,8 @@ def test_a_run_counts_from_the_instant_it_finished(spark):
 
 def test_a_write_replaces_statuses_that_no_longer_occur(spark, folder):
     write_by_status(frame(spark, [order(1, order_status="pending"), order(2)]), folder)
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.parquet.compression.codec": "gzip"}):
+    contrary = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.parquet.compression.codec": "gzip"}
+    with settings(spark, contrary):
         write_by_status(frame(spark, [order(3)]), folder)
     (file,) = data_files(folder)
     assert file.parent.name == "order_status=delivered"
@@ -100,13 +101,15 @@ def test_erasure_leaves_no_trace_and_rewrites_only_what_it_must(spark, root, sna
     assert set(tuples(upkeep.erase_orders(root, doomed), "rows_erased")) == {(0,)}
 
 
-@pytest.mark.parametrize(("step", "call"), [("write_note", 1), ("move_to", 1), ("move_to", 3)])
+@pytest.mark.parametrize(("step", "call"), [("write_note", 1), ("move_to", 1), ("move_to", 3), ("move_to", 4)])
 def test_a_stopped_rewrite_loses_nothing(spark, root, snapshots, step, call):
     with stopping_at(OwnFolder, step, call), pytest.raises(Stop):
         upkeep.compact(root, RUNS)
+    upkeep.finish_rewrite(SnapshotRoot(Folder(spark, root.folder.path)))
+    assert_same_rows(root.read(), snapshots)
     upkeep.compact(root, RUNS)
     assert_same_rows(root.read(), snapshots)
-    assert len(data_files(root.folder)) == 3 * len(RUNS)
+    assert len(data_files(root.folder, "run=*/*")) == 3 * len(RUNS)
 
 
 def test_nothing_is_deleted_from_a_root_that_was_already_there(spark, root, snapshots, folder):
@@ -124,6 +127,27 @@ def test_nothing_is_deleted_from_a_root_that_was_already_there(spark, root, snap
     assert data_files(root.folder) == files
 
 
+def test_reconciling_notices_values_that_moved_between_rows_columns_or_list_places(spark):
+    def day(number: int, *rows: dict) -> list[dict]:
+        return [{**row, "order_date": date(2026, 1, number)} for row in rows]
+
+    base = [
+        *day(1, order(1, delivery_lon=0.0), order(2, delivery_lat=float("nan"))),
+        *day(2, order(3, order_amount="1.00"), order(4, order_amount="2.00")),
+        *day(3, order(5, customer_name="x", shipping_address=None)),
+        *day(4, order(6, promo_codes=["A", None])),
+        *day(5, order(7), order(7)),
+    ]
+    current = [
+        *day(1, order(2, delivery_lat=float("nan")), order(1, delivery_lon=-0.0)),
+        *day(2, order(3, order_amount="2.00"), order(4, order_amount="1.00")),
+        *day(3, order(5, customer_name=None, shipping_address="x")),
+        *day(4, order(6, promo_codes=[None, "A"])),
+    ]
+    days = compare.reconcile(frame(spark, base), frame(spark, current)).orderBy("order_date").drop("order_date")
+    assert tuples(days) == [(2, 2, True), (2, 2, False), (1, 1, False), (1, 1, False), (2, 0, False)]
+
+
 def test_an_incremental_refresh_looks_back_and_moves_its_mark_only_with_the_rows(spark, folder):
     def created(key: int, after: timedelta, **changes) -> dict:
         return order(key, created_at=NOON + after, **changes)
@@ -138,6 +162,7 @@ def test_an_incremental_refresh_looks_back_and_moves_its_mark_only_with_the_rows
     assert not target.exists()
 
     first = incremental.refresh(source, base, target)
-    assert sorted(tuples(first, "order_id", "action")) == [(1, "kept"), (2, "replaced"), (4, "inserted"), (5, "inserted")]
+    assert dict(tuples(first, "order_id", "action")) == {1: "kept", 2: "replaced", 4: "inserted", 5: "inserted"}
+    assert first.count() == 4
     second = incremental.refresh(source, base, target)
     assert sorted(tuples(second, "order_id", "action")) == [(1, "kept"), (2, "kept"), (4, "kept"), (5, "replaced")]

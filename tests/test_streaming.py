@@ -50,12 +50,11 @@ class Inbox:
         pq.write_table(arrow_table(rows, self.schema), self.path / f"{len(list(self.path.iterdir()))}.parquet")
 
 
-def forget_last_commits(folder) -> None:
-    """Leave the checkpoints as a kill between a sink's write and Spark's commit would, forcing a replay."""
-    for commits in Path(folder.path).glob("checkpoints/*/commits"):
-        last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+def forget_last_commit(folder) -> None:
+    """Leave the checkpoint as a kill between the sink's write and Spark's commit would, forcing a replay."""
+    last = max(Path(folder.path).glob("checkpoint/commits/[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.query.__name__)
@@ -77,7 +76,7 @@ def test_arrival_order_batches_and_stops_do_not_matter(spark, tmp_path, folder,
         with stopping_at(VersionedTable, "commit"), pytest.raises(StreamingQueryException):
             run()
     run()
-    forget_last_commits(folder)
+    forget_last_commit(folder)
     inbox.deliver(rows[2::3])
     result = run()
 
@@ -89,7 +88,7 @@ def test_arrival_order_batches_and_stops_do_not_matter(spark, tmp_path, folder,
 
 def test_a_late_change_withdraws_a_delayed_order_from_a_running_job(spark, tmp_path, folder):
     inbox, job = Inbox(spark, tmp_path, CHANGE_SCHEMA), ShippingDelays(folder)
-    (query,) = job.start(inbox.stream, interval="0 seconds")
+    query = job.start(inbox.stream, interval="0 seconds")
 
     def listed_after(*changes) -> list[tuple]:
         inbox.deliver(changes)
@@ -118,4 +117,15 @@ def test_accepted_rows_go_to_status_folders_and_the_rest_carry_their_reasons(spa
             "violations": [{"rule": "allowed_values", "column_name": "order_status"}],
         },
     ]
-    assert (folder / "accepted").names("order_status=") == ["order_status=delivered"]
+    assert (folder / "rows" / "destination=accepted").names("order_status=") == ["order_status=delivered"]
+
+
+def test_copies_of_one_row_are_thinned_out_before_the_shuffle(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path, STAGED_SCHEMA)
+    neighbours = [staged(2**60, 1), staged(2**60 + 1, 1), staged(None, 1)]
+    inbox.deliver([*neighbours, *[staged(5, 1)] * 3_000])
+    job = ValidatedExtract(folder)
+    query = job.start(inbox.stream)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert sorted(tuples(job.read(), "stage_id"), key=str) == [(2**60,), (2**60 + 1,), (5,), (None,)]
