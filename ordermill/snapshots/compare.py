@@ -1,21 +1,9 @@
-"""How the orders differ from one snapshot to the next.
+"""How two copies of the orders table differ, such as the live table and its latest snapshot."""
 
-``runs`` is always the list of finished stamps, oldest first. A finished run without rows still counts.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ordermill.functions.numbers import total
-from ordermill.functions.times import month_label, order_month
-from ordermill.schema import TOTAL_TYPE
-
-TRACKED_COLUMNS = ("order_status", "order_amount", "customer_rating", "shipping_address")
-WATCHED_COLUMNS = ("order_status", "customer_rating", "is_repeat_customer", "delivery_window", "customer_name")
-
 
 def side_by_side(base: DataFrame, current: DataFrame) -> DataFrame:
     """Every order of either table, with its other columns as ``old`` and ``new``; null where it is absent."""
@@ -58,153 +46,7 @@ def reconcile(base: DataFrame, current: DataFrame, by: str = "order_date") -> Da
     )
 
 
-def order_history(snapshots: DataFrame, runs: Sequence[str], tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """One row per order and unbroken stretch of runs in which its ``tracked`` columns stay the same.
-
-    ``valid_to_run`` is the first run after the stretch, null while it lasts. An order has one row
-    per run, so its window is small, and all steps share a single shuffle.
-    """
-    timeline = Window.partitionBy("order_id").orderBy("run_no")
-    run_no, state = F.col("run_no"), F.struct(*tracked)
-
-    def differs_at(offset: int) -> Column:
-        adjacent = F.lead(run_no, offset).over(timeline) == run_no + offset
-        return ~(adjacent & (F.lead(state, offset).over(timeline) == state)).eqNullSafe(True)
-
-    last_run_no = F.when(F.col("ends"), run_no).otherwise(F.lead(run_no).over(timeline))
-    return (
-        _numbered(snapshots, runs)
-        .select("order_id", "run_no", *tracked, differs_at(-1).alias("starts"), differs_at(1).alias("ends"))
-        .where(F.col("starts") | F.col("ends"))
-        .withColumns({"version": F.count_if("starts").over(timeline).cast("int"), "last_run_no": last_run_no})
-        .where("starts")
-        .select(
-            "order_id",
-            "version",
-            _stamp(runs, run_no).alias("valid_from_run"),
-            _stamp(runs, F.col("last_run_no") + 1).alias("valid_to_run"),
-            *tracked,
-        )
-    )
-
-
-def status_transitions(snapshots: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """Orders and their amount per run and move between statuses. Null stands for an absent order."""
-    timeline = Window.partitionBy("order_id").orderBy("run_no")
-    run_no, status = F.col("run_no"), F.col("order_status")
-
-    def move(into_run: Column, from_status: Column, to_status: Column) -> Column:
-        return F.struct(into_run.alias("run_no"), from_status.alias("from_status"), to_status.alias("to_status"))
-
-    neighbours = {
-        "was": F.when(F.lag(run_no).over(timeline) == run_no - 1, F.lag(status).over(timeline)),
-        "stays": F.lead(run_no).over(timeline) == run_no + 1,
-    }
-    arrival = move(run_no, F.col("was"), status)
-    departure = move(run_no + 1, status, F.lit(None).cast("string"))
-    moves = F.when(F.col("stays"), F.array(arrival)).otherwise(F.array(arrival, departure))
-    return (
-        _numbered(snapshots, runs)
-        .withColumns(neighbours)
-        .select("order_amount", F.inline(moves))
-        .where(run_no.between(1, len(runs) - 1))
-        .groupBy("run_no", "from_status", "to_status")
-        .agg(F.count("*").alias("orders"), F.sum("order_amount").alias("amount"))
-        .select(_stamp(runs, run_no).alias("run"), "from_status", "to_status", "orders", "amount")
-    )
-
-
-def revenue_restatement(snapshots: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """Each run's delivered orders and revenue per month, and their change since the run before."""
-    months = (
-        _numbered(snapshots.where(F.col("order_status") == "delivered"), runs)
-        .groupBy("run_no", order_month().alias("month"))
-        .agg(F.struct(F.count("*").alias("orders"), F.sum("order_amount").alias("revenue")).alias("figures"))
-    )
-    orders, orders_before = (F.zeroifnull(F.sum(f"{side}.orders")) for side in ("now", "before"))
-    revenue, revenue_before = (total(f"{side}.revenue") for side in ("now", "before"))
-    has_predecessor = F.col("run_no") > 0
-    restated = (
-        _beside_previous_run(months, "figures", runs)
-        .groupBy("run_no", "month")
-        .agg(
-            orders.alias("orders"),
-            revenue.alias("revenue"),
-            F.when(has_predecessor, orders - orders_before).alias("order_change"),
-            F.when(has_predecessor, revenue - revenue_before).cast(TOTAL_TYPE).alias("revenue_change"),
-        )
-    )
-    labels = [_stamp(runs, F.col("run_no")).alias("run"), month_label("month").alias("month")]
-    return restated.select(*labels, *restated.columns[2:])
-
-
-def drift(snapshots: DataFrame, runs: Sequence[str], watched: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
-    """How far each watched column's distribution moved since the run before.
-
-    ``distance`` is the total variation distance, from 0 to 1, and null beside an empty run. It is
-    summed in whole numbers over a common denominator, so it does not depend on the order of adding.
-    """
-    numbered = _numbered(snapshots, runs)
-    run_no = F.col("run_no")
-    counted = dict(numbered.groupBy("run_no").count().collect())
-    sizes = F.lit([counted.get(number, 0) for number in range(len(runs))]).cast("array<decimal(15,0)>")
-    size, size_before = F.get(sizes, run_no), F.get(sizes, run_no - 1)
-
-    cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in watched))).alias("column_no", "value")
-    values = (
-        _beside_previous_run(numbered.select("run_no", cells, F.lit(1).alias("one")), "one", runs)
-        .where(run_no > 0)
-        .groupBy("run_no", "column_no", "value")
-        .agg(F.count("now").alias("now"), F.count("before").alias("before"))
-    )
-    # Lists each run and column even where both runs are empty.
-    expected = snapshots.sparkSession.range(1, len(runs), numPartitions=1).select(
-        F.col("id").cast("int").alias("run_no"), F.explode(F.lit(list(range(len(watched))))).alias("column_no")
-    )
-    moved = F.sum(F.abs(F.col("now") * size_before - F.col("before") * size))
-    distance = F.try_divide(moved.cast("double"), (size * size_before * 2).cast("double"))
-    return (
-        values.unionByName(expected, allowMissingColumns=True)
-        .groupBy("run_no", "column_no")
-        .agg(
-            _stamp(runs, run_no).alias("run"),
-            F.get(F.lit(list(watched)), "column_no").alias("column_name"),
-            _stamp(runs, run_no - 1).alias("previous_run"),
-            F.round(distance, 9).alias("distance"),
-            F.count_if(F.col("before") == 0).alias("new_values"),
-            F.count_if(F.col("now") == 0).alias("lost_values"),
-        )
-        .drop("run_no", "column_no")
-    )
-
-
 def _row_hash(schema: StructType) -> Column:
     """A hash of a whole row. Spark's hash skips nulls, so their places are hashed as well."""
     values = (F.to_json(field.name) if isinstance(field.dataType, ArrayType) else field.name for field in schema)
     return F.xxhash64(*values, *map(F.isnull, schema.names))
-
-
-def _stamps(runs: Sequence[str]) -> Column:
-    return F.lit(list(runs)).cast("array<string>")
-
-
-def _stamp(runs: Sequence[str], run_no: Column) -> Column:
-    return F.get(_stamps(runs), run_no)
-
-
-def _numbered(snapshots: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """The rows of ``runs``, with ``run_no`` counting those runs from 0."""
-    run_no = F.array_position(_stamps(runs), F.col("run")).cast("int") - 1
-    return snapshots.where(F.col("run").isin(list(runs))).withColumn("run_no", run_no)
-
-
-def _beside_previous_run(rows: DataFrame, figure: str, runs: Sequence[str]) -> DataFrame:
-    """Show ``figure`` as ``now`` under its own run and as ``before`` under the next, in place of a self-join."""
-    carried = F.col("_ahead") == 1
-    sides = {
-        "run_no": F.col("run_no") + F.col("_ahead"),
-        "now": F.when(~carried, F.col(figure)),
-        "before": F.when(carried, F.col(figure)),
-    }
-    both = rows.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumns(sides)
-    return both.where(F.col("run_no") < len(runs)).drop("_ahead", figure)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.changes.merge import deleted_orders
 from ordermill.reports.revenue import revenue_by_status
-from ordermill.snapshots import compare, incremental, upkeep
+from ordermill.snapshots import compare, history, incremental, upkeep
 from ordermill.snapshots.root import SnapshotRoot, folder_totals, read_partitioned, run_inventory, write_by_status
 from ordermill.snapshots.runs import current_snapshot, finished_runs, run_stamp
 from ordermill.sources.storage import materialize, work_folder
@@ -52,22 +52,22 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished snapshots, folded into a stored table that holds each state of an order once."""
-    return materialize(compare.order_history(*_snapshots_and_runs(spark, data_dir)), "order-history")
+    return materialize(history.order_history(*_snapshots_and_runs(spark, data_dir)), "order-history")
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders moved between statuses from each finished snapshot to the next."""
-    return compare.status_transitions(*_snapshots_and_runs(spark, data_dir))
+    return history.status_transitions(*_snapshots_and_runs(spark, data_dir))
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How monthly delivered revenue changed from run to run."""
-    return compare.revenue_restatement(*_snapshots_and_runs(spark, data_dir))
+    return history.revenue_restatement(*_snapshots_and_runs(spark, data_dir))
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the watched columns' distributions shifted between consecutive extracts."""
-    return compare.drift(*_snapshots_and_runs(spark, data_dir))
+    return history.drift(*_snapshots_and_runs(spark, data_dir))
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
