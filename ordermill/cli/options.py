@@ -70,8 +70,12 @@ def scan_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int] = (
         return spark.table(options.table).select(*ORDER_COLUMNS)
     table = DatabaseTable(options.database, options.table)
     if cuts:
-        return conform(table.read_planned(spark, cuts), ORDER_SCHEMA)
-    return conform(table.read_between(spark, options.bounds or table.bounds(spark), options.ranges), ORDER_SCHEMA)
+        rows = table.read_planned(spark, cuts)
+    elif options.bounds:
+        rows = table.read_between(spark, options.bounds, options.ranges)
+    else:
+        rows = table.read_around_jumps(spark, table.bounds(spark), options.ranges)
+    return conform(rows, ORDER_SCHEMA)
 
 
 def stable_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int] = ()) -> DataFrame:

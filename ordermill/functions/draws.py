@@ -20,7 +20,7 @@ class Draws:
 
     def bits(self, name: str) -> Column:
         """64 even bits. Different bigint keys never draw the same ones."""
-        return F.xxhash64(F.lit(f"{self.seed}:{name}"), self.key)
+        return F.xxhash64(F.xxhash64(F.lit(f"{self.seed}:{name}")), self.key)
 
     def uniform(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
         """A double from ``low`` up to, but not including, ``high``."""

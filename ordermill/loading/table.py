@@ -73,19 +73,10 @@ class OrdersTable:
         All batches are judged by one aggregate and stored by one write, however many or large they are.
         """
         prepared = _prepared(lines)
-        verdicts = materialize(_verdicts(prepared), "batch-verdicts")
-        refused = Lookup(verdicts.where("NOT accepted").select("batch_id"), ["batch_id"])
-        accepted_lines = refused.join(prepared, "left_anti")
-        issued_keys = self._append(accepted_lines, seed).select("order_id", "batch_id")
-
-        stored = (
-            self.read()
-            .join(issued_keys, "order_id")
-            .groupBy("batch_id")
-            .agg(F.count("*").alias("loaded_rows"), total("order_amount").alias("loaded_amount"))
-        )
-        batches = verdicts.drop("reasons").join(stored, "batch_id", "left").fillna(0, stored.columns[1:])
-        return LoadReport(batches, _reasons(verdicts))
+        faults = materialize(_lines_by_faults(prepared), "batch-faults")
+        refused = Lookup(faults.where(F.isnotnull("violations")).select("batch_id").distinct(), ["batch_id"])
+        issued_keys = self._append(refused.join(prepared, "left_anti"), seed).select("order_id", "batch_id")
+        return LoadReport(_batch_outcomes(faults, self.read().join(issued_keys, "order_id")), _reasons(faults))
 
     def _append(self, lines: DataFrame, seed: int) -> DataFrame:
         """Store valid lines under new keys, and return them with those keys."""
@@ -97,31 +88,36 @@ class OrdersTable:
 
 def refusals(lines: DataFrame) -> DataFrame:
     """A dry run of :meth:`OrdersTable.load_batches`: the rules that each batch breaks, and on how many rows."""
-    return _reasons(_verdicts(_prepared(lines)))
-
-
-def _reasons(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("NOT accepted").select("batch_id", F.inline("reasons"))
+    return _reasons(_lines_by_faults(_prepared(lines)))
 
 
 def _prepared(lines: DataFrame) -> DataFrame:
     return with_defaults(lines).withColumn("order_amount", F.round("order_amount", AMOUNT_TYPE.scale))
 
 
-def _verdicts(lines: DataFrame) -> DataFrame:
+def _lines_by_faults(lines: DataFrame) -> DataFrame:
+    """Each batch's number of ``lines`` per list of ``violations``, which is null for the good lines."""
     admission = rules.admission_rules(OFFERED_COLUMNS)
-    tallies = (
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.lit(rule.column).alias("column_name"),
-            F.count_if(rule.broken).alias("bad_rows"),
+    violations = F.when(rules.breaks_any(admission), rules.violations(admission))
+    return lines.groupBy("batch_id", violations.alias("violations")).agg(F.count("*").alias("lines"))
+
+
+def _reasons(faults: DataFrame) -> DataFrame:
+    broken = faults.select("batch_id", "lines", F.inline("violations"))
+    return broken.groupBy("batch_id", "rule", "column_name").agg(F.sum("lines").alias("bad_rows"))
+
+
+def _batch_outcomes(faults: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each batch offered, beside what reads back of it from the table."""
+    bad_rows = F.zeroifnull(F.sum(F.when(F.isnotnull("violations"), F.col("lines"))))
+    return (
+        faults.unionByName(stored.select("batch_id", "order_amount"), allowMissingColumns=True)
+        .groupBy("batch_id")
+        .agg(
+            F.sum("lines").alias("offered_rows"),
+            bad_rows.alias("bad_rows"),
+            (bad_rows == 0).alias("accepted"),
+            F.count("order_amount").alias("loaded_rows"),
+            total("order_amount").alias("loaded_amount"),
         )
-        for rule in admission
-    )
-    bad_rows = F.count_if(rules.breaks_any(admission))
-    return lines.groupBy("batch_id").agg(
-        F.count("*").alias("offered_rows"),
-        bad_rows.alias("bad_rows"),
-        (bad_rows == 0).alias("accepted"),
-        F.filter(F.array(*tallies), lambda tally: tally["bad_rows"] > 0).alias("reasons"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from ordermill.sources.storage import materialize
+from ordermill.sources.storage import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
@@ -48,9 +48,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = materialize(table, "lookup")
-        width = sum((_width(field) for field in self.table.schema), F.lit(0).cast("long"))
-        self.size_bytes = self.table.agg(F.sum(width)).first()[0] or 0
+        width = sum((_width(field) for field in table.schema), F.lit(0).cast("long"))
+        self.table, (self.size_bytes,) = materialize_measured(table, "lookup", F.coalesce(F.sum(width), F.lit(0)))
 
     def join(
         self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None, like: DataFrame | None = None

@@ -1,20 +1,26 @@
-"""The extract: check the orders, report on them, write a run-stamped snapshot and verify it."""
+"""The extract: check the orders, report on them, write a run-stamped snapshot and verify it.
+
+Whole rows are read once, by the write, and the checks ride along with it. Two scans of a few columns
+run beside it: one counts the customers, and one makes the digest that serves all other figures.
+"""
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordermill.quality.checks import MINIMUM_ROWS, quality_report, standard_checks
-from ordermill.reports import revenue, summary
+from ordermill.quality.checks import MINIMUM_ROWS, Check, RidingChecks, standard_checks
+from ordermill.reports import figures, revenue, summary
 from ordermill.reports.display import log_reports
 from ordermill.schema import ORDER_SCHEMA
+from ordermill.session import together
 from ordermill.snapshots.root import SnapshotRoot
 from ordermill.snapshots.runs import latest_stopped_run, run_stamp
 from ordermill.sources.jdbc import conform
-from ordermill.sources.storage import materialize
+from ordermill.sources.storage import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +39,7 @@ class Extract:
 
     run_id: str
     checks: list[Row]
+    reports: dict[str, DataFrame]
     snapshot: DataFrame
     by_status: DataFrame
     written_count: int
@@ -58,82 +65,93 @@ def land(database_rows: DataFrame) -> DataFrame:
 
 
 def extract(
-    orders: DataFrame, root: SnapshotRoot, run_id: str | None = None, minimum_rows: int = MINIMUM_ROWS
+    orders: DataFrame,
+    root: SnapshotRoot,
+    run_id: str | None = None,
+    minimum_rows: int = MINIMUM_ROWS,
+    own_checks: Sequence[Check] = (),
 ) -> Extract:
     """Extract every row of ``orders``, which must be files or a table from :func:`land`.
 
     Failed checks are logged and recorded in the run's manifest, but never stop the write. The
     manifest comes last, so a run that stops or does not read back in full never counts as finished.
     """
-    started = time.monotonic()
-    run_id = run_id or run_stamp()
+    spark, started, run_id = orders.sparkSession, time.monotonic(), run_id or run_stamp()
     log.info("Run %s extracts %s to %s", run_id, orders.schema.simpleString(), root.run_folder(run_id).path)
 
-    checks = _check(orders, minimum_rows)
-    log_reports(orders.sparkSession, extract_reports(orders))
-    root.write_run(orders, run_id)
-
+    checked = RidingChecks(orders, [*standard_checks(minimum_rows), *own_checks])
+    _, (digest, reports) = together(spark, lambda: root.write_run(checked.rows, run_id), lambda: _report_on(orders))
     snapshot = root.read_run(run_id)
-    by_status = materialize(_figures_by_status(orders, snapshot), "verification")
-    done = Extract(run_id, checks, snapshot, by_status, _verified_count(by_status, run_id))
-    root.finish_run(
-        run_id,
-        written_count=done.written_count,
-        quality_ok=done.quality_ok,
-        checks=[check.asDict() for check in checks],
+    checks, (by_status, written_count) = together(
+        spark, lambda: _logged(checked.results(digest)), lambda: _verify(digest, snapshot, run_id)
     )
+
+    done = Extract(run_id, checks, reports, snapshot, by_status, written_count)
+    verdicts = [check.asDict() for check in checks]
+    root.finish_run(run_id, written_count=written_count, quality_ok=done.quality_ok, checks=verdicts)
     elapsed = time.monotonic() - started
-    log.info("Run %s wrote %d rows in %.1f s; quality_ok=%s", run_id, done.written_count, elapsed, done.quality_ok)
+    log.info("Run %s wrote %d rows in %.1f s; quality_ok=%s", run_id, written_count, elapsed, done.quality_ok)
     return done
 
 
 def restart(
-    orders: DataFrame, root: SnapshotRoot, run_log: DataFrame, minimum_rows: int = MINIMUM_ROWS
+    orders: DataFrame,
+    root: SnapshotRoot,
+    run_log: DataFrame,
+    minimum_rows: int = MINIMUM_ROWS,
+    own_checks: Sequence[Check] = (),
 ) -> Extract | None:
     """Redo the newest stopped run under its own stamp, if there is one. No other run is touched."""
     stopped = latest_stopped_run(run_log)
     if stopped is None:
         log.info("No run has stopped, so there is nothing to redo")
         return None
-    return extract(orders, root, stopped, minimum_rows)
+    return extract(orders, root, stopped, minimum_rows, own_checks)
 
 
-def extract_reports(orders: DataFrame) -> dict[str, DataFrame]:
-    """The reports that go with every extract. Each scans only the few columns it needs."""
+def extract_reports(orders: DataFrame, digest: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The reports that go with every extract. Given the orders' digest, only the first reads the orders."""
+    digest = orders if digest is None else digest
     return {
         "table_summary": summary.table_summary(orders),
-        "status_counts": summary.status_counts(orders),
-        "status_revenue_rating": revenue.status_revenue_rating(orders),
-        "monthly_delivered_revenue": revenue.monthly_delivered_revenue(orders),
-        "repeat_spend": revenue.repeat_spend(orders),
+        "status_counts": summary.status_counts(digest),
+        "status_revenue_rating": revenue.status_revenue_rating(digest),
+        "monthly_delivered_revenue": revenue.monthly_delivered_revenue(digest),
+        "repeat_spend": revenue.repeat_spend(digest),
     }
 
 
-def _check(orders: DataFrame, minimum_rows: int) -> list[Row]:
-    checks = quality_report(orders, standard_checks(minimum_rows)).drop("verdict").collect()
+def _report_on(orders: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    digest = materialize(figures.digest(orders), "digest")
+    reports = extract_reports(orders, digest)
+    log_reports(orders.sparkSession, reports)
+    return digest, reports
+
+
+def _logged(checks: list[Row]) -> list[Row]:
     for check in checks:
         level, outcome = (logging.INFO, "passed") if check.passed else (logging.WARNING, "failed")
         log.log(level, "Check %s on %s %s: observed %d", check.rule, check.column_name, outcome, check.observed)
     return checks
 
 
-def _figures_by_status(source: DataFrame, snapshot: DataFrame) -> DataFrame:
-    def figures(rows: DataFrame, side: str) -> DataFrame:
+def _verify(source: DataFrame, snapshot: DataFrame, run_id: str) -> tuple[DataFrame, int]:
+    """Both sides' figures per status folder and the rows written, provided that every folder equals its source."""
+    intact = F.struct("source_count", "source_revenue").eqNullSafe(F.struct("written_count", "written_revenue"))
+    measures = F.sum("source_count"), F.sum("written_count"), F.count_if(~intact)
+    by_status, (read, written, faulty) = materialize_measured(_by_status(source, snapshot), "verification", *measures)
+    if faulty:
+        raise IncompleteSnapshot(f"Run {run_id} reads back {written} of {read} rows; {faulty} status folders differ")
+    return by_status, written or 0
+
+
+def _by_status(source: DataFrame, snapshot: DataFrame) -> DataFrame:
+    def totals(rows: DataFrame, side: str) -> DataFrame:
         # An empty status is stored in the folder of the null one.
-        folders = rows.groupBy(F.nullif("order_status", F.lit("")).alias("order_status"))
-        return folders.agg(F.count("*").alias(f"{side}_count"), F.sum("order_amount").alias(f"{side}_revenue"))
+        return rows.groupBy(F.nullif("order_status", F.lit("")).alias("order_status")).agg(
+            figures.order_count(rows).alias(f"{side}_count"), figures.revenue(rows).alias(f"{side}_revenue")
+        )
 
-    sides = figures(source, "source").unionByName(figures(snapshot, "written"), allowMissingColumns=True)
+    sides = totals(source, "source").unionByName(totals(snapshot, "written"), allowMissingColumns=True)
     merged = sides.groupBy("order_status").agg(*(F.max(name).alias(name) for name in sides.columns[1:]))
     return merged.fillna(0, ["source_count", "written_count"])
-
-
-def _verified_count(by_status: DataFrame, run_id: str) -> int:
-    """The number of rows written, provided that every folder reads back as its source."""
-    intact = F.struct("source_count", "source_revenue").eqNullSafe(F.struct("written_count", "written_revenue"))
-    read, written, faulty = by_status.agg(
-        F.zeroifnull(F.sum("source_count")), F.zeroifnull(F.sum("written_count")), F.count_if(~intact)
-    ).first()
-    if faulty:
-        raise IncompleteSnapshot(f"Run {run_id} reads back {written} of {read} rows; {faulty} status folders differ")
-    return written

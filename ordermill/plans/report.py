@@ -1,55 +1,72 @@
-"""The report job: six numbered reports on the view ``orders``."""
+"""The report job: six numbered reports on the view ``orders``.
 
-from collections.abc import Mapping
+The orders are scanned twice: once for their product documents, and once for a digest that serves the rest.
+"""
+
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.products.sales import category_breakdown
-from ordermill.reports import daily, revenue, summary
+from ordermill.reports import daily, figures, revenue, summary
 from ordermill.reports.display import log_reports
 from ordermill.schema import TOTAL_TYPE
-from ordermill.session import concurrently
+from ordermill.session import concurrently, together
 from ordermill.sources import catalog
-from ordermill.sources.storage import Folder, store
+from ordermill.sources.storage import Folder, materialize, store
+
+Report = Callable[[DataFrame], DataFrame]
+
+# Each name starts with the report's number; the first report has two parts.
+_ON_ORDERS: dict[str, Report] = {"1_columns": catalog.describe, "4_category_breakdown": category_breakdown}
+_ON_DIGEST: dict[str, Report] = {
+    "1_row_count": summary.row_count,
+    "2_revenue_by_status": revenue.revenue_by_status,
+    "3_monthly_rated_trend": revenue.monthly_rated_trend,
+    "5_repeat_vs_new": revenue.repeat_vs_new,
+    "6_running_revenue": daily.running_revenue,
+}
 
 
 def numbered_reports(orders: DataFrame) -> dict[str, DataFrame]:
-    """The six reports, by a name that starts with their number. The first has two parts."""
-    return {
-        "1_row_count": summary.row_count(orders),
-        "1_columns": catalog.describe(orders),
-        "2_revenue_by_status": revenue.revenue_by_status(orders),
-        "3_monthly_rated_trend": revenue.monthly_rated_trend(orders),
-        "4_category_breakdown": category_breakdown(orders),
-        "5_repeat_vs_new": revenue.repeat_vs_new(orders),
-        "6_running_revenue": daily.running_revenue(orders),
-    }
+    """The six reports by name, each drawn straight from the orders when it is needed."""
+    return {name: report(orders) for name, report in sorted((_ON_ORDERS | _ON_DIGEST).items())}
 
 
 def deliver_reports(orders: DataFrame, folder: Folder) -> dict[str, DataFrame]:
-    """Expose ``orders`` to SQL, store each report as a new table inside ``folder``, and log it.
+    """Expose ``orders`` to SQL, store each report as a new table inside ``folder``, and log and return those.
 
-    Files keep no order, so each stored row has a ``report_order`` to sort by. The stored reports
-    are returned in that order.
+    Files keep no order, so each stored row has a ``report_order`` for :func:`in_report_order`.
     """
-    spark = orders.sparkSession
-    reports = numbered_reports(catalog.expose(orders))
+    spark, view = orders.sparkSession, catalog.expose(orders)
+
+    def store_all(reports: Mapping[str, Report], rows: DataFrame) -> dict[str, DataFrame]:
+        def store_one(name: str) -> DataFrame:
+            return store(reports[name](rows).withColumn("report_order", F.monotonically_increasing_id()), folder / name)
+
+        return dict(zip(reports, concurrently(spark, store_one, reports), strict=True))
+
+    on_orders, on_digest = together(
+        spark,
+        lambda: store_all(_ON_ORDERS, view),
+        lambda: store_all(_ON_DIGEST, materialize(figures.digest(view), "digest")),
+    )
+    stored = dict(sorted((on_orders | on_digest).items()))
+    log_reports(spark, {name: in_report_order(report) for name, report in stored.items()})
+    return stored
 
-    def deliver(name: str) -> DataFrame:
-        stored = store(reports[name].withColumn("report_order", F.monotonically_increasing_id()), folder / name)
-        return stored.orderBy("report_order").drop("report_order")
 
-    delivered = dict(zip(reports, concurrently(spark, deliver, reports), strict=True))
-    log_reports(spark, delivered)
-    return delivered
+def in_report_order(stored: DataFrame) -> DataFrame:
+    """A stored report with its rows as they were delivered."""
+    return stored.orderBy("report_order").drop("report_order")
 
 
 def main_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The orders and the amount of every line of the six reports, as one table."""
     none = F.lit(None)
-    figures = {
+    columns = {
         "1_row_count": (F.lit("total"), F.col("total_rows"), none),
         "2_revenue_by_status": (F.col("order_status"), F.col("order_count"), F.col("total_revenue")),
         "3_monthly_rated_trend": (F.col("month"), F.col("orders"), F.col("revenue")),
@@ -64,6 +81,6 @@ def main_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
             orders.cast("long").alias("orders"),
             amount.cast(TOTAL_TYPE).alias("amount"),
         )
-        for number, (name, (label, orders, amount)) in enumerate(figures.items(), start=1)
+        for number, (name, (label, orders, amount)) in enumerate(columns.items(), start=1)
     )
     return reduce(DataFrame.unionByName, lines)

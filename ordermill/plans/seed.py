@@ -8,17 +8,22 @@ from ordermill.loading.generate import generate_orders
 from ordermill.loading.table import DEFAULT_NAME, OrdersTable
 from ordermill.reports import summary
 from ordermill.reports.display import log_reports
+from ordermill.session import preferring
 from ordermill.sources.storage import Folder
 
 DEFAULT_ORDERS = 1_000
 
+# Fused into one method, an order's draws exceed the 8,000 bytes that the JVM compiles to machine code.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def create_and_seed(
     home: Folder, name: str = DEFAULT_NAME, count: int = DEFAULT_ORDERS, seed: int = 0, as_of: date | None = None
 ) -> DataFrame:
     """Recreate the table, insert ``count`` orders dated up to ``as_of`` or today, and log what it holds."""
     table = OrdersTable.recreate(home, name)
-    table.insert(generate_orders(home.spark, count, as_of or datetime.now(UTC).date(), seed), seed)
+    with preferring(home.spark, _SHORT_METHODS):
+        table.insert(generate_orders(home.spark, count, as_of or datetime.now(UTC).date(), seed), seed)
     stored = table.read()
     verification = {"table_profile": summary.table_profile(stored), "status_counts": summary.status_counts(stored)}
     log_reports(home.spark, verification)

@@ -4,8 +4,9 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from ordermill.quality import rules
@@ -14,18 +15,19 @@ from ordermill.quality.rules import Rule
 MINIMUM_ROWS = 1_000
 
 
-def _is_zero(observed: Column) -> Column:
+def _is_zero(observed: Any) -> Any:
     return observed == 0
 
 
 @dataclass(frozen=True)
 class Check:
-    """An aggregate to observe on a table, and the condition under which its value passes."""
+    """An aggregate to observe on a table, and the comparison by which its value, a Column or a number, passes."""
 
     rule: str
     column: str
     observed: Column
-    passes: Callable[[Column], Column] = _is_zero
+    passes: Callable[[Any], Any] = _is_zero
+    counts_values: bool = False
 
 
 def min_rows(minimum: int = MINIMUM_ROWS) -> Check:
@@ -40,7 +42,8 @@ def no_row_breaks(rule: Rule) -> Check:
 
 def no_value_breaks(rule: Rule) -> Check:
     """Observes the number of distinct values, rather than rows, that break a rule on one column."""
-    return Check(rule.name, rule.column, F.count_distinct(F.when(rule.broken, F.col(rule.column))))
+    offending = F.when(rule.broken, F.col(rule.column))
+    return Check(rule.name, rule.column, F.count_distinct(offending), counts_values=True)
 
 
 def standard_checks(minimum_rows: int = MINIMUM_ROWS) -> list[Check]:
@@ -75,6 +78,35 @@ def run_checks(rows: DataFrame, *checks: Check) -> DataFrame:
     return quality_report(rows, checks).drop("verdict")
 
 
+class RidingChecks:
+    """Checks that ride along with the first action on ``rows``, such as a write.
+
+    They cost no scan of their own, and they see exactly the rows that the action does.
+    """
+
+    def __init__(self, rows: DataFrame, checks: Sequence[Check]):
+        self._checks = {f"check_{index}": check for index, check in enumerate(checks)}
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *self._aggregates(counts_values=False))
+
+    def results(self, values: DataFrame) -> list[Row]:
+        """The rows of :func:`run_checks`, once the action has ended.
+
+        Spark cannot count distinct values on the way, so the checks that do are run on ``values``:
+        any table in which their columns take the same values as in ``rows``.
+        """
+        found = self._observation.get | values.agg(*self._aggregates(counts_values=True)).first().asDict()
+        return [
+            Row(rule=check.rule, column_name=check.column, observed=found[name], passed=check.passes(found[name]))
+            for name, check in self._checks.items()
+        ]
+
+    def _aggregates(self, counts_values: bool) -> list[Column]:
+        """The aggregates of one kind of check, after a row count that keeps the list from being empty."""
+        chosen = (name for name, check in self._checks.items() if check.counts_values == counts_values)
+        return [F.count("*").alias("rows"), *(self._checks[name].observed.alias(name) for name in chosen)]
+
+
 def rule_report(rows: DataFrame, row_rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, with the rows that break it and those for which it is unknown."""
     results = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import is_revenue
+from ordermill.reports import figures
 from ordermill.schema import REVENUE_STATUSES
 
 RUNNING_DAYS = 20
@@ -20,7 +21,7 @@ SAME_WEEKDAY_LAST_YEAR = 52 * WEEK
 def daily_revenue(orders: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
     """Revenue for every date that has orders in one of ``statuses``."""
     earned = orders.where(is_revenue(statuses))
-    return earned.groupBy("order_date").agg(F.sum("order_amount").alias("daily_revenue"))
+    return earned.groupBy("order_date").agg(figures.revenue(orders).alias("daily_revenue"))
 
 
 def with_running_total(days: DataFrame) -> DataFrame:

@@ -1,31 +1,37 @@
-"""Revenue by status, month, customer type and promo code."""
+"""Revenue by status, month, customer type and promo code.
+
+All but the promo code report also take the digest of :mod:`ordermill.reports.figures` in place of the orders.
+"""
 
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import earned_amount, mean_amount, mean_rating, total
+from ordermill.functions.numbers import earned_amount, total
 from ordermill.functions.times import month_label, order_month
+from ordermill.reports import figures
 
 TREND_MONTHS = 12
 
 
 def revenue_by_status(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Revenue and the range of amounts per status and any columns ``within``, highest revenue first."""
-    extremes = F.min("order_amount").alias("min_order"), F.max("order_amount").alias("max_order")
+    extremes = figures.lowest_amount(orders).alias("min_order"), figures.highest_amount(orders).alias("max_order")
     return _per_status(orders, *extremes, within=within)
 
 
 def status_revenue_rating(orders: DataFrame) -> DataFrame:
     """Revenue and the mean rating per status, highest revenue first. Unrated orders add revenue too."""
-    return _per_status(orders, mean_rating().alias("avg_rating"))
+    return _per_status(orders, figures.mean_rating(orders).alias("avg_rating"))
 
 
 def monthly_delivered_revenue(orders: DataFrame) -> DataFrame:
     """Delivered orders and their revenue for every month that has any, oldest first."""
-    months = _delivered_per_month(orders)
+    months = _delivered_by_month(orders).agg(
+        figures.order_count(orders).alias("orders"), figures.revenue(orders).alias("revenue")
+    )
     calendar = [F.year("month").alias("yr"), F.month("month").alias("mo")]
     return months.select(*calendar, "orders", "revenue").orderBy("yr", "mo")
 
@@ -35,14 +41,19 @@ def monthly_rated_trend(orders: DataFrame, months: int = TREND_MONTHS) -> DataFr
 
     Unrated orders add to nothing here, so a month shows less than in :func:`monthly_delivered_revenue`.
     """
-    rated = _delivered_per_month(orders.where(F.isnotnull("customer_rating")), mean_rating().alias("avg_rating"))
-    return rated.orderBy(F.desc("month")).limit(months).withColumn("month", month_label("month"))
+    rated = _delivered_by_month(orders).agg(
+        figures.rated_count(orders).alias("orders"),
+        figures.rated_revenue(orders).alias("revenue"),
+        figures.mean_rating(orders).alias("avg_rating"),
+    )
+    latest = rated.where(F.col("orders") > 0).orderBy(F.desc("month")).limit(months)
+    return latest.withColumn("month", month_label("month"))
 
 
 def repeat_spend(orders: DataFrame) -> DataFrame:
     """Orders and mean spend for each value of the stored repeat flag."""
     flags = orders.groupBy(F.col("is_repeat_customer").alias("repeat_customer")).agg(
-        F.count("*").alias("cnt"), mean_amount(orders).alias("avg_spend")
+        figures.order_count(orders).alias("cnt"), figures.mean_amount(orders).alias("avg_spend")
     )
     return flags.withColumn("repeat_customer", F.col("repeat_customer").cast("string"))
 
@@ -53,10 +64,10 @@ def repeat_vs_new(orders: DataFrame) -> DataFrame:
     Any promo list counts as used, even an empty one. Orders without a flag form a second 'New' row.
     """
     flags = orders.groupBy(F.col("is_repeat_customer").alias("customer_type")).agg(
-        F.count("*").alias("orders"),
-        mean_amount(orders).alias("avg_spend"),
-        mean_rating().alias("avg_rating"),
-        F.count("promo_codes").alias("used_promo"),
+        figures.order_count(orders).alias("orders"),
+        figures.mean_amount(orders).alias("avg_spend"),
+        figures.mean_rating(orders).alias("avg_rating"),
+        figures.promo_count(orders).alias("used_promo"),
     )
     return flags.withColumn("customer_type", F.when(F.col("customer_type"), "Repeat").otherwise("New"))
 
@@ -83,19 +94,15 @@ def promo_code_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def _per_status(orders: DataFrame, *figures: Column, within: Sequence[str] = ()) -> DataFrame:
+def _per_status(orders: DataFrame, *further: Column, within: Sequence[str] = ()) -> DataFrame:
     statuses = orders.groupBy(*within, "order_status").agg(
-        F.count("*").alias("order_count"),
-        F.sum("order_amount").alias("total_revenue"),
-        mean_amount(orders).alias("avg_order_value"),
-        *figures,
+        figures.order_count(orders).alias("order_count"),
+        figures.revenue(orders).alias("total_revenue"),
+        figures.mean_amount(orders).alias("avg_order_value"),
+        *further,
     )
     return statuses.orderBy(F.desc("total_revenue"), "order_status")
 
 
-def _delivered_per_month(orders: DataFrame, *figures: Column) -> DataFrame:
-    return (
-        orders.where(F.col("order_status") == "delivered")
-        .groupBy(order_month().alias("month"))
-        .agg(F.count("*").alias("orders"), F.sum("order_amount").alias("revenue"), *figures)
-    )
+def _delivered_by_month(orders: DataFrame) -> GroupedData:
+    return orders.where(F.col("order_status") == "delivered").groupBy(order_month().alias("month"))

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import mean_amount
+from ordermill.reports import figures
 
 
 def row_count(orders: DataFrame) -> DataFrame:
     """The number of orders, as one row."""
-    return orders.agg(F.count("*").alias("total_rows"))
+    return orders.agg(F.zeroifnull(figures.order_count(orders)).alias("total_rows"))
 
 
 def table_summary(orders: DataFrame) -> DataFrame:
@@ -28,15 +28,15 @@ def table_profile(orders: DataFrame) -> DataFrame:
 
 def status_counts(orders: DataFrame) -> DataFrame:
     """Orders per status, most frequent first."""
-    return orders.groupBy("order_status").count().orderBy(F.desc("count"), "order_status")
+    statuses = orders.groupBy("order_status").agg(figures.order_count(orders).alias("count"))
+    return statuses.orderBy(F.desc("count"), "order_status")
 
 
 def _summary_figures(orders: DataFrame) -> list[Column]:
-    figures = {
-        "total_rows": F.count("*"),
-        "unique_customers": F.count_distinct("customer_name"),
-        "avg_order_amount": mean_amount(orders),
-        "earliest_order": F.min("order_date"),
-        "latest_order": F.max("order_date"),
-    }
-    return [figure.alias(name) for name, figure in figures.items()]
+    return [
+        F.count("*").alias("total_rows"),
+        F.count_distinct("customer_name").alias("unique_customers"),
+        figures.mean_amount(orders).alias("avg_order_amount"),
+        F.min("order_date").alias("earliest_order"),
+        F.max("order_date").alias("latest_order"),
+    ]

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -150,6 +150,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, purpose) / "rows")
 
 
+def materialize_measured(rows: DataFrame, purpose: str, *measures: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize`, and the values of some aggregates, which are taken during the write."""
+    observation = Observation()
+    named = {f"measure_{index}": measure for index, measure in enumerate(measures)}
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())), purpose)
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given columns, which stands in for one that has not been written yet."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

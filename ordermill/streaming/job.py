@@ -1,14 +1,13 @@
 """What the streaming jobs have in common: starting, checkpointing and running to the end of the input."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ordermill.session import preferring
 from ordermill.sources.storage import Folder
 
 # Without a watermark, state grows with the keys seen. RocksDB keeps it off the heap, its change log
@@ -42,7 +41,8 @@ class StreamJob(ABC):
         """Take a batch every ``interval``, such as '1 minute'; without one, stop once all input is taken."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _state_on_disk(stream.sparkSession):
+        # A query copies the session's settings as it starts.
+        with preferring(stream.sparkSession, STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -53,16 +53,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those state settings that it leaves open. A query copies them as it starts."""
-    lent = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in lent.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)

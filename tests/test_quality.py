@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.quality import audits, checks, rules
 from ordermill.quality.profile import column_profile
 from ordermill.schema import REQUIRED_COLUMNS, STAGED_SCHEMA
+from ordermill.sources.tables import STAGED_ORDERS
 from tests.support import NOON, frame, order, staged, tuples
 
 
@@ -62,6 +63,15 @@ def test_a_rule_of_the_users_own_joins_the_standard_report(spark):
     assert tuples(report.where("NOT passed")) == [("well_rated", "customer_rating", 1, False, False)]
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_checks_that_ride_along_with_a_write_equal_those_run_on_their_own(spark, folder, data_dirs, tables):
+    landed, standard = STAGED_ORDERS.read(spark, data_dirs[tables]), checks.standard_checks()
+    riding = checks.RidingChecks(landed, standard)
+    riding.rows.write.parquet((folder / "copy").path)
+    statuses = landed.select("order_status").distinct()
+    assert riding.results(statuses) == checks.run_checks(landed, *standard).collect()
+
+
 def test_unique_key_ignores_nulls(spark):
     orders = frame(spark, map(order, [None, None, 1, 2, 2, 3, 3, 3]))
     assert tuples(checks.unique_key_report(orders)) == [("unique_key", "order_id", 3, 2, False)]

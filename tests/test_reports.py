@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from ordermill.products.sales import category_breakdown
 from ordermill.registry import named_queries
-from ordermill.reports import daily, revenue
+from ordermill.reports import daily, figures, revenue, summary
 from ordermill.reports.display import render
 from ordermill.reports.queries import describe_table
 from ordermill.schema import ORDER_SCHEMA
 from ordermill.sources import catalog
-from tests.support import frame, order, tuples
+from ordermill.sources.storage import materialize
+from ordermill.sources.tables import SOURCE_ORDERS, STAGED_ORDERS
+from tests.support import assert_same_rows, frame, order, tuples
 
 
 @pytest.mark.parametrize(
@@ -34,6 +36,25 @@ def test_row_order(spark, data_dirs, name, columns, descending):
     assert len(keys) > 1 and keys == sorted(keys, reverse=descending)
 
 
+@pytest.mark.parametrize("table", [SOURCE_ORDERS, STAGED_ORDERS], ids=lambda table: table.name)
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_reports_are_the_same_on_the_orders_and_on_their_digest(spark, data_dirs, table, tables):
+    orders = table.read(spark, data_dirs[tables])
+    digest = materialize(figures.digest(orders), "digest")
+    for report in (
+        summary.row_count,
+        summary.status_counts,
+        revenue.revenue_by_status,
+        revenue.status_revenue_rating,
+        revenue.monthly_delivered_revenue,
+        revenue.monthly_rated_trend,
+        revenue.repeat_spend,
+        revenue.repeat_vs_new,
+        daily.running_revenue,
+    ):
+        assert_same_rows(report(digest), report(orders))
+
+
 def test_unrated_orders_add_revenue_except_to_the_rated_trend(spark):
     unrated = [order(2, customer_rating=None), order(3, customer_rating=None, order_status="pending")]
     orders = frame(spark, [order(1), *unrated])
