@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
-from ordermill.cli import extracting, following, loading, reporting
+from ordermill.cli import extracting, following, loading, merging, reporting, upkeep
 from ordermill.session import build_session
 
 log = logging.getLogger("ordermill")
@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The result is 0, or 1 if a read or a write failed; failed checks alone give 0."""
     parser = ArgumentParser(prog="ordermill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    for group in (loading, extracting, reporting, following):
+    for group in (loading, extracting, reporting, merging, following, upkeep):
         group.add_commands(commands)
     options = parser.parse_args(argv)
 

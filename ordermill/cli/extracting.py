@@ -1,4 +1,4 @@
-"""The commands that write snapshots and look after them."""
+"""The commands that write snapshots."""
 
 from argparse import Namespace
 from datetime import timedelta
@@ -6,33 +6,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.changes.merge import deleted_orders
-from ordermill.cli.options import (
-    add_command,
-    live_option,
-    minimum_option,
-    root_option,
-    scan_orders,
-    source_options,
-    stable_orders,
-)
+from ordermill.cli.options import add_command, check_options, chosen_checks, chosen_orders, root_option, source_options
 from ordermill.estimates.key_ranges import balanced_cuts
 from ordermill.plans.extract import extract, restart
 from ordermill.reports.display import log_reports
-from ordermill.schema import CHANGE_SCHEMA
-from ordermill.snapshots import incremental, upkeep
-from ordermill.snapshots.root import SnapshotRoot, folder_totals
-from ordermill.snapshots.runs import finished_runs, run_stamp
-from ordermill.sources.storage import REPLACED_PREFIX, Folder
+from ordermill.snapshots import incremental
+from ordermill.snapshots.root import SnapshotRoot
+from ordermill.snapshots.runs import run_stamp
+from ordermill.sources.storage import Folder
 from ordermill.sources.versioned import VersionedTable
 
 
 def add_commands(commands: Any) -> None:
-    """Add ``extract``, ``restart``, ``refresh``, ``expired`` and ``erase``."""
-    extract_options = (source_options, live_option, root_option, minimum_option)
-    new_run = add_command(commands, "extract", _extract, *extract_options)
+    """Add ``extract``, ``restart`` and ``refresh``."""
+    new_run = add_command(commands, "extract", _extract, source_options, root_option, check_options)
     new_run.add_argument("--run-id", help="the run's stamp (default: the UTC start)")
-    add_command(commands, "restart", _restart, *extract_options)
+    add_command(commands, "restart", _restart, source_options, root_option, check_options)
 
     refresh = add_command(commands, "refresh", _refresh, source_options, root_option)
     refresh.add_argument("--target", required=True, help="the folder of the refreshed table and its mark")
@@ -40,56 +29,33 @@ def add_commands(commands: Any) -> None:
         "--look-back-days", type=float, default=incremental.LOOK_BACK.days, help="how late an order may arrive"
     )
 
-    expired = add_command(commands, "expired", _expired, root_option)
-    expired.add_argument("--keep", type=int, default=upkeep.KEPT_RUNS, help="how many finished runs stay")
-
-    erase = add_command(commands, "erase", _erase, root_option)
-    erase.add_argument("--changes", required=True, help="the change feed, as a Parquet file or folder")
-    erase.add_argument("--into", required=True, help="the folder of the new root, which must not exist yet")
-
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
-    """Check the orders, report on them, and write a verified, run-stamped snapshot."""
+    """Check the orders, write a verified, run-stamped snapshot, and report on it."""
     run_id = options.run_id or run_stamp()
     orders, root = _orders_and_root(spark, options)
-    extract(orders, root, run_id, options.min_rows)
+    extract(orders, root, run_id, chosen_checks(options))
 
 
 def _restart(spark: SparkSession, options: Namespace) -> None:
     """Redo the newest extract that stopped while writing."""
     orders, root = _orders_and_root(spark, options)
-    restart(orders, root, root.run_log(), options.min_rows)
+    restart(orders, root, root.run_log(), chosen_checks(options))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Keep a copy of the newest finished snapshot current by reading only the recent orders."""
     base = SnapshotRoot(Folder(spark, options.root)).read_newest_finished()
     target = VersionedTable(Folder(spark, options.target))
-    refreshed = incremental.refresh(scan_orders(spark, options), base, target, timedelta(options.look_back_days))
+    refreshed = incremental.refresh(chosen_orders(spark, options), base, target, timedelta(options.look_back_days))
     log_reports(spark, {target.latest().path: refreshed.groupBy("action").count().orderBy("action")})
 
 
-def _expired(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of old, abandoned and replaced runs. Nothing is deleted."""
-    root = SnapshotRoot(Folder(spark, options.root))
-    for run in upkeep.expired_runs(root.runs(), finished_runs(root.run_log()), options.keep):
-        print(root.run_folder(run).path)
-    for name in root.folder.names(REPLACED_PREFIX):
-        print((root.folder / name).path)
-
-
-def _erase(spark: SparkSession, options: Namespace) -> None:
-    """Copy all runs to a new root without the orders deleted at the source. Nothing is deleted."""
-    deleted = deleted_orders(spark.read.schema(CHANGE_SCHEMA).parquet(options.changes))
-    copy = upkeep.copy_without(SnapshotRoot(Folder(spark, options.root)), deleted, Folder(spark, options.into))
-    log_reports(spark, {copy.folder.path: folder_totals(copy.read()).orderBy("run", "order_status")})
-
-
 def _orders_and_root(spark: SparkSession, options: Namespace) -> tuple[DataFrame, SnapshotRoot]:
     """The source and the output root. A database is read in ranges that balance the last snapshot."""
     folder = Folder(spark, options.root)
     cuts = []
     if options.database and not options.bounds:
         cuts = balanced_cuts(SnapshotRoot(folder).read_newest_finished(), options.ranges)
-    orders = stable_orders(spark, options, cuts)
+    orders = chosen_orders(spark, options, cuts)
     return orders, SnapshotRoot(folder, orders.schema)

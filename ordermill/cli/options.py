@@ -3,17 +3,20 @@
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.loading.table import DEFAULT_NAME
-from ordermill.plans.extract import land
 from ordermill.plans.live_extract import read_one_instant
-from ordermill.quality.checks import MINIMUM_ROWS
+from ordermill.quality.checks import MINIMUM_ROWS, Check, no_row_breaks, standard_checks
+from ordermill.quality.rules import Rule
 from ordermill.reports.display import log_reports
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from ordermill.snapshots.root import SnapshotRoot
 from ordermill.sources.jdbc import DEFAULT_RANGES, Connection, DatabaseTable, conform
 from ordermill.sources.storage import Folder, store
 
@@ -31,20 +34,17 @@ def add_command(commands: Any, name: str, run: Command, *groups: OptionGroup) ->
 
 
 def source_options(parser: ArgumentParser) -> None:
-    """Where the orders are: in Parquet, in a database, or else in Spark's catalog."""
-    place = parser.add_mutually_exclusive_group()
-    place.add_argument("--parquet", help="read the orders from this Parquet file or folder")
-    place.add_argument(
-        "--secret-file", dest="database", type=_connection, metavar="FILE", help="read them from a database"
-    )
-    parser.add_argument("--table", default=DEFAULT_NAME, help="the table in the database, or else in the catalog")
-    parser.add_argument("--ranges", type=int, default=DEFAULT_RANGES, help="parallel database connections")
-    parser.add_argument("--bounds", type=int, nargs=2, metavar="KEY", help="key bounds that divide the ranges")
-
-
-def live_option(parser: ArgumentParser) -> None:
-    """How to read a database table that is being written to."""
-    parser.add_argument("--change-log", metavar="TABLE", help="read a live table as of one instant of this log")
+    """Where the orders are: in Parquet, in a snapshot, in a database, or else in Spark's catalog."""
+    source = parser.add_argument_group("where the orders are")
+    place = source.add_mutually_exclusive_group()
+    place.add_argument("--parquet", help="in this Parquet file or folder")
+    place.add_argument("--snapshot", metavar="ROOT", help="in the newest finished run of this output root")
+    place.add_argument("--secret-file", dest="database", type=_connection, metavar="FILE", help="in this database")
+    source.add_argument("--table", default=DEFAULT_NAME, help="the table in the database, or else in the catalog")
+    source.add_argument("--as-of", type=instant, metavar="TIME", help="take the run that was newest at this time")
+    source.add_argument("--ranges", type=int, default=DEFAULT_RANGES, help="parallel database connections")
+    source.add_argument("--bounds", type=int, nargs=2, metavar="KEY", help="key bounds that divide the ranges")
+    source.add_argument("--change-log", metavar="TABLE", help="read a live table as of one instant of this log")
 
 
 def root_option(parser: ArgumentParser) -> None:
@@ -52,9 +52,18 @@ def root_option(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the folder that holds the runs")
 
 
-def minimum_option(parser: ArgumentParser) -> None:
-    """The threshold of the row count check."""
+def check_options(parser: ArgumentParser) -> None:
+    """The threshold of the row count check, and rules of the user's own."""
     parser.add_argument("--min-rows", type=int, default=MINIMUM_ROWS, help="the row count that the checks expect")
+    parser.add_argument(
+        "--rule",
+        dest="rules",
+        action="append",
+        default=[],
+        type=assignment,
+        metavar="NAME=SQL",
+        help="a further condition that no row may break, as in paid='order_amount > 0'; may be repeated",
+    )
 
 
 def output_option(parser: ArgumentParser) -> None:
@@ -62,31 +71,38 @@ def output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a folder in which to store each result as a new Parquet table")
 
 
-def scan_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int] = ()) -> DataFrame:
-    """The orders of :func:`source_options`, not yet read. A database is divided at ``cuts`` if there are any."""
-    if options.parquet:
-        return spark.read.parquet(options.parquet).select(*ORDER_COLUMNS)
-    if not options.database:
-        return spark.table(options.table).select(*ORDER_COLUMNS)
-    table = DatabaseTable(options.database, options.table)
-    if cuts:
-        rows = table.read_planned(spark, cuts)
-    elif options.bounds:
-        rows = table.read_between(spark, options.bounds, options.ranges)
-    else:
-        rows = table.read_around_jumps(spark, table.bounds(spark), options.ranges)
-    return conform(rows, ORDER_SCHEMA)
+def instant(text: str) -> datetime:
+    """An ISO 8601 time, taken as UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def stable_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int] = ()) -> DataFrame:
-    """:func:`scan_orders` for jobs with several steps, which must all see the same rows."""
-    orders = scan_orders(spark, options, cuts)
-    if not options.database:
-        return orders
-    if not options.change_log:
-        return land(orders)
-    change_log = DatabaseTable(options.database, options.change_log, "change_id")
-    return read_one_instant(orders, change_log, options.ranges).orders
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of ``name=value``."""
+    name, _, value = text.partition("=")
+    if not name.isidentifier() or not value:
+        raise ArgumentTypeError("expected a name, '=' and a value")
+    return name, value
+
+
+def chosen_checks(options: Namespace) -> list[Check]:
+    """The checks of :func:`check_options`."""
+    own = (no_row_breaks(Rule(name, F.expr(condition))) for name, condition in options.rules)
+    return [*standard_checks(options.min_rows), *own]
+
+
+def chosen_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int] = ()) -> DataFrame:
+    """The orders of :func:`source_options`. A database is divided at ``cuts`` if there are any."""
+    if options.as_of and not options.snapshot:
+        raise ValueError("--as-of goes with --snapshot")
+    if options.change_log and not options.database:
+        raise ValueError("--change-log goes with --secret-file")
+    if options.database:
+        return _database_orders(spark, options, cuts)
+    if options.snapshot:
+        return SnapshotRoot(Folder(spark, options.snapshot)).read_newest_finished(options.as_of)
+    stored = spark.read.parquet(options.parquet) if options.parquet else spark.table(options.table)
+    return stored.select(*ORDER_COLUMNS)
 
 
 def deliver(spark: SparkSession, options: Namespace, results: Mapping[str, DataFrame]) -> None:
@@ -96,6 +112,20 @@ def deliver(spark: SparkSession, options: Namespace, results: Mapping[str, DataF
     log_reports(spark, results)
 
 
+def _database_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int]) -> DataFrame:
+    table = DatabaseTable(options.database, options.table)
+    if cuts:
+        rows = table.read_planned(spark, cuts)
+    elif options.bounds:
+        rows = table.read_between(spark, options.bounds, options.ranges)
+    else:
+        rows = table.read_around_jumps(spark, table.bounds(spark), options.ranges)
+    if not options.change_log:
+        return conform(rows, ORDER_SCHEMA)
+    change_log = DatabaseTable(options.database, options.change_log, "change_id")
+    return read_one_instant(rows, change_log, options.ranges).orders
+
+
 def _connection(secret_file: str) -> Connection:
     try:
         return Connection.from_secret(json.loads(Path(secret_file).read_text(encoding="utf-8")))

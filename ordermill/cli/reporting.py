@@ -1,81 +1,94 @@
 """The commands that only read: checks, reports, SQL and the named queries."""
 
-from argparse import ArgumentTypeError, Namespace
+import inspect
+from argparse import Namespace, RawDescriptionHelpFormatter
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.cli.options import (
     add_command,
+    assignment,
+    check_options,
+    chosen_checks,
+    chosen_orders,
     deliver,
-    live_option,
-    minimum_option,
+    instant,
     output_option,
-    scan_orders,
     source_options,
-    stable_orders,
 )
 from ordermill.plans.report import deliver_reports
-from ordermill.quality import checks
-from ordermill.quality.rules import Rule
-from ordermill.registry import named_queries
+from ordermill.quality.checks import quality_report
+from ordermill.registry import Query, named_queries
 from ordermill.sources.catalog import ORDERS_VIEW, run_sql
-from ordermill.sources.jdbc import SEEDED_BOUNDS
+from ordermill.sources.jdbc import SEEDED_BOUNDS, land
 from ordermill.sources.storage import Folder, work_folder
 
+# How a query's argument is read from text, by the type of its default.
+_READERS = {str: str, int: int, date: date.fromisoformat, datetime: instant}
+
 
 def add_commands(commands: Any) -> None:
     """Add ``check``, ``report``, ``sql`` and ``query``."""
-    check = add_command(commands, "check", _check, source_options, minimum_option, output_option)
-    check.add_argument(
-        "--rule",
-        dest="rules",
-        action="append",
-        default=[],
-        type=_named_condition,
-        metavar="NAME=SQL",
-        help="a further condition that no row may break; can be given several times",
+    add_command(commands, "check", _check, source_options, check_options, output_option)
+
+    report = add_command(commands, "report", _report, source_options, output_option)
+    report.add_argument(
+        "--find-bounds",
+        dest="bounds",
+        action="store_const",
+        const=None,
+        help=f"ask the database where its keys lie, rather than assume the {SEEDED_BOUNDS} of a seeded table",
     )
-
-    report = add_command(commands, "report", _report, source_options, live_option, output_option)
     report.set_defaults(bounds=SEEDED_BOUNDS)
 
-    sql = add_command(commands, "sql", _sql, source_options, live_option, output_option)
+    sql = add_command(commands, "sql", _sql, source_options, output_option)
     sql.add_argument("statement", help="a Spark SQL query")
     sql.add_argument("--view", default=ORDERS_VIEW, help="the name by which the statement knows the orders")
 
     query = add_command(commands, "query", _query, output_option)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="the folder of input tables")
-
-
-def _named_condition(text: str) -> tuple[str, str]:
-    name, _, condition = text.partition("=")
-    if not name.isidentifier() or not condition:
-        raise ArgumentTypeError("expected a name, '=' and a SQL condition, as in paid='order_amount > 0'")
-    return name, condition
+    query.add_argument(
+        "--set", action="append", default=[], type=assignment, metavar="NAME=VALUE", help="an argument of the query"
+    )
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(map(_synopsis, named_queries().values()))
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Run the fourteen quality checks and any rules of your own, in one scan."""
-    own = (checks.no_row_breaks(Rule(name, F.expr(condition))) for name, condition in options.rules)
-    report = checks.quality_report(scan_orders(spark, options), [*checks.standard_checks(options.min_rows), *own])
-    deliver(spark, options, {"checks": report})
+    deliver(spark, options, {"checks": quality_report(chosen_orders(spark, options), chosen_checks(options))})
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Deliver the six numbered reports."""
+    orders = chosen_orders(spark, options)
     folder = Folder(spark, options.output) if options.output else work_folder(spark, "reports")
-    deliver_reports(stable_orders(spark, options), folder)
+    deliver_reports(land(orders) if options.database and not options.change_log else orders, folder)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement on the orders."""
-    orders = stable_orders(spark, options) if options.change_log else scan_orders(spark, options)
-    deliver(spark, options, {"result": run_sql(orders, options.statement, options.view)})
+    deliver(spark, options, {"result": run_sql(chosen_orders(spark, options), options.statement, options.view)})
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a data folder."""
-    deliver(spark, options, {options.name: named_queries()[options.name](spark, options.data)})
+    query = named_queries()[options.name]
+    settable = _settable(query)
+    if unknown := [name for name, _ in options.set if name not in settable]:
+        raise ValueError(f"{options.name} has no argument {unknown[0]}; it takes: {', '.join(settable) or 'none'}")
+    arguments = {name: _READERS[settable[name]](text) for name, text in options.set}
+    deliver(spark, options, {options.name: query(spark, options.data, **arguments)})
+
+
+def _synopsis(query: Query) -> str:
+    return f"{query.__name__}({', '.join(_settable(query))})\n    {query.__doc__}"
+
+
+def _settable(query: Query) -> dict[str, type]:
+    """The types of those of a query's optional arguments that can be given as text."""
+    types = {name: type(parameter.default) for name, parameter in inspect.signature(query).parameters.items()}
+    return {name: kind for name, kind in types.items() if kind in _READERS}

@@ -1,8 +1,6 @@
 """Which names belong together: groups that share addresses, and spellings of one person."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.spelling import address_key, name_key, typo_variants
@@ -23,12 +21,11 @@ def identity_groups(orders: DataFrame) -> DataFrame:
     """
     named = orders.where(~F.col("customer_name").isin("", GUEST_NAME))
     records = materialize(_records(named), "name-addresses")
-    edges = _star_edges(records.where(F.col("shipping_address") != ""), "customer_name", ["shipping_address"])
     names = records.groupBy(F.col("customer_name").alias("node")).agg(
         F.sum("orders").alias("orders"), F.min("first_order_id").alias("first_order_id")
     )
     grouped = with_group_totals(
-        materialize(with_component(names, edges), "name-groups"),
+        materialize(with_component(names, _address_links(records)), "name-groups"),
         ["component"],
         F.min("first_order_id").alias("group_id"),
         F.count("*").alias("group_names"),
@@ -51,10 +48,9 @@ def match_people(orders: DataFrame) -> DataFrame:
     anonymous = F.col("node").isNull() | F.col("node").isin("", name_key(F.lit(GUEST_NAME)))
     named = records.where(~anonymous)
 
-    spellings = with_component(named.select("node").distinct(), _typo_links(named))
     busiest = F.struct("orders", F.bitwise_not("first_order_id"))
     people = with_group_totals(
-        Lookup(spellings, ["node"]).join(named),
+        with_component(named, _typo_links(named)),
         ["component"],
         F.min("first_order_id").alias("person_id"),
         F.max_by("customer_name", busiest).alias("person_name"),
@@ -70,31 +66,31 @@ def _records(orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_company(rows: DataFrame, block: Column) -> DataFrame:
-    """The rows whose ``block``, a hash, also occurs on another row. Only the hashes are counted."""
-    blocked = rows.withColumn("block", block)
-    shared = blocked.groupBy("block").count().where(F.col("count") > 1).select("block")
-    return Lookup(shared, ["block"]).join(blocked, "left_semi").drop("block")
-
-
-def _star_edges(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
-    """Edges from each node to the lowest node that has the same values in ``shared``."""
-    groups = rows.groupBy(*shared).agg(F.min(node).alias("b"), F.count("*").alias("members"))
-    centres = Lookup(groups.where(F.col("members") > 1).drop("members"), shared)
-    return centres.join(rows).select(F.col(node).alias("a"), "b")
+def _address_links(records: DataFrame) -> DataFrame:
+    """Edges from each name at a shared address to the first name there."""
+    addressed = records.where(F.col("shipping_address") != "")
+    addresses = addressed.groupBy("shipping_address").agg(F.min("customer_name").alias("b"), F.count("*").alias("names"))
+    first_names = Lookup(addresses.where(F.col("names") > 1).drop("names"), ["shipping_address"])
+    return first_names.join(addressed).select(F.col("customer_name").alias("a"), "b")
 
 
 def _typo_links(records: DataFrame) -> DataFrame:
     """Edges between the name keys that share a typo variant at the same place.
 
-    Names meet through equal variants, so none is ever compared with its neighbours one by one. One
-    error cannot touch both ends of a key, so variants are only made for keys that have an end in
-    common with another at their place.
+    Names meet through equal variants, so none is ever compared with its neighbours one by one. Only
+    keys that are one letter apart can share a variant, which bounds each window however busy the place is.
     """
     node = F.col("node")
-    residents = records.where(F.isnotnull("place") & (F.length(node) >= MIN_LETTERS_FOR_TYPOS))
-    residents = materialize(residents.select(node, "place").distinct(), "residents")
-    end_length = F.lit(MIN_LETTERS_FOR_TYPOS // 2 - 1)
+    suspects = _with_lookalikes(records.where(F.isnotnull("place") & (F.length(node) >= MIN_LETTERS_FOR_TYPOS)))
+    variants = suspects.withColumn("variant", F.explode_outer(typo_variants(node)))
+    hashed = variants.select(node, F.xxhash64("place").alias("place"), F.xxhash64("variant").alias("variant"))
+    return hashed.select(node.alias("a"), F.min(node).over(Window.partitionBy("variant", "place")).alias("b"))
+
+
+def _with_lookalikes(records: DataFrame) -> DataFrame:
+    """The name keys and places at which another key starts or ends alike. One error cannot touch both ends."""
+    node, end_length = F.col("node"), F.lit(MIN_LETTERS_FOR_TYPOS // 2 - 1)
     ends = F.array(*(F.xxhash64("place", end(node, end_length)) for end in (F.left, F.right)))
-    suspects = materialize(_with_company(residents, F.explode(ends)).distinct(), "typo-suspects")
-    return _star_edges(suspects.withColumn("variant", F.explode(typo_variants(node))), "node", ["place", "variant"])
+    by_end = records.select(node, "place", F.explode(ends).alias("end"))
+    shared = by_end.groupBy("end").agg((F.min(F.xxhash64(node)) < F.max(F.xxhash64(node))).alias("shared"))
+    return Lookup(shared.where("shared").select("end"), ["end"]).join(by_end, "left_semi").drop("end").distinct()

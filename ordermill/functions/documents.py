@@ -44,7 +44,7 @@ def whole_number(document: Column, name: str, text: Column) -> Column:
 
 def real_number(document: Column, name: str, text: Column) -> Column:
     """The member ``name``, already read as ``text``, as a double: "1.50" gives 1.5, "2 kg" null."""
-    has_exponent = text.contains("E") | document.rlike(r"\d[eE]")
+    has_exponent = text.contains("E") | document.rlike(rf'"{re.escape(name)}"\s*:\s*-?[\d.]+[eE]')
     written = F.when(has_exponent, _as_written(document, name)).otherwise(text)
     return F.regexp_extract(written, _NUMERAL, 1).try_cast("double")
 

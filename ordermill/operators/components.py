@@ -23,8 +23,8 @@ EDGES_PER_CHUNK = 500_000
 def with_component(nodes: DataFrame, edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Add ``component``, a label that two rows share exactly when a chain of edges joins them.
 
-    ``nodes`` has a unique, non-null ``node`` column of integers or text. ``edges`` has two such
-    columns, ``a`` and ``b``, and may pass through nodes that are not listed.
+    ``nodes`` has a non-null ``node`` column of integers or text, whose values may repeat. ``edges`` has
+    two such columns, ``a`` and ``b``, and may pass through nodes that are not listed.
     """
     folder = work_folder(nodes.sparkSession, "edges")
     merges: list[Lookup] = []

@@ -1,48 +1,46 @@
-"""The extract: check the orders, report on them, write a run-stamped snapshot and verify it.
+"""The extract: check the orders, write a run-stamped snapshot, verify it and report on it.
 
-Whole rows are read once, by the write, and the checks ride along with it. Two scans of a few columns
-run beside it: one counts the customers, and one makes the digest that serves all other figures.
+The source is read once, by the write, and the checks and control totals are taken on the way. The
+reports are then drawn from the snapshot. All steps therefore see the same rows, even where the
+source is a database that keeps changing, and nothing has to be cached or copied first.
 """
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from ordermill.quality.checks import MINIMUM_ROWS, Check, RidingChecks, standard_checks
+from ordermill.quality.checks import Check, RidingChecks, standard_checks
 from ordermill.reports import figures, revenue, summary
 from ordermill.reports.display import log_reports
-from ordermill.schema import ORDER_SCHEMA
+from ordermill.schema import STATUSES
 from ordermill.session import together
+from ordermill.snapshots import control
 from ordermill.snapshots.root import SnapshotRoot
 from ordermill.snapshots.runs import latest_stopped_run, run_stamp
-from ordermill.sources.jdbc import conform
-from ordermill.sources.storage import materialize, materialize_measured
+from ordermill.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
-class IncompleteSnapshot(RuntimeError):
-    """A snapshot read back with other rows or other revenue than its source has."""
-
-
 @dataclass(frozen=True)
 class Extract:
-    """A finished and verified extract.
-
-    ``by_status`` has a row per status folder, with the ``source_count`` and ``source_revenue`` that
-    were read and the ``written_count`` and ``written_revenue`` that read back.
-    """
+    """A finished extract. Its ``snapshot`` has reproduced the ``source_totals`` and is summed up in ``digest``."""
 
     run_id: str
     checks: list[Row]
-    reports: dict[str, DataFrame]
+    source_totals: Mapping[str, Any]
     snapshot: DataFrame
-    by_status: DataFrame
-    written_count: int
+    digest: DataFrame
+
+    @property
+    def written_count(self) -> int:
+        """The number of rows that were read, written and read back."""
+        return self.source_totals["rows"]
 
     @property
     def failed_checks(self) -> list[Row]:
@@ -54,24 +52,24 @@ class Extract:
         """Whether the source passed every check."""
         return not self.failed_checks
 
-
-def land(database_rows: DataFrame) -> DataFrame:
-    """Read a database's orders once, into the shared folder, so that every later step sees the same rows.
-
-    A cache would not do: a partition lost with its executor would be read again, from a table that
-    may have changed in the meantime.
-    """
-    return materialize(conform(database_rows, ORDER_SCHEMA), "landed")
+    def by_status(self) -> DataFrame:
+        """Per status, the rows that the source had, and the rows and revenue that read back.
+
+        The known statuses were counted in the source. For any other, the checksum shows the counts to be equal.
+        """
+        counted = F.map_from_arrays(F.lit(list(STATUSES)), F.lit([self.source_totals[name] for name in STATUSES]))
+        written = figures.order_count(self.digest)
+        return self.digest.groupBy("order_status").agg(
+            F.coalesce(counted[F.col("order_status")], written).alias("source_count"),
+            written.alias("written_count"),
+            figures.revenue(self.digest).alias("written_revenue"),
+        )
 
 
 def extract(
-    orders: DataFrame,
-    root: SnapshotRoot,
-    run_id: str | None = None,
-    minimum_rows: int = MINIMUM_ROWS,
-    own_checks: Sequence[Check] = (),
+    orders: DataFrame, root: SnapshotRoot, run_id: str | None = None, checks: Sequence[Check] | None = None
 ) -> Extract:
-    """Extract every row of ``orders``, which must be files or a table from :func:`land`.
+    """Extract every row of ``orders`` into a run of ``root``, under the given checks or else the standard ones.
 
     Failed checks are logged and recorded in the run's manifest, but never stop the write. The
     manifest comes last, so a run that stops or does not read back in full never counts as finished.
@@ -79,34 +77,36 @@ def extract(
     spark, started, run_id = orders.sparkSession, time.monotonic(), run_id or run_stamp()
     log.info("Run %s extracts %s to %s", run_id, orders.schema.simpleString(), root.run_folder(run_id).path)
 
-    checked = RidingChecks(orders, [*standard_checks(minimum_rows), *own_checks])
-    _, (digest, reports) = together(spark, lambda: root.write_run(checked.rows, run_id), lambda: _report_on(orders))
-    snapshot = root.read_run(run_id)
-    checks, (by_status, written_count) = together(
-        spark, lambda: _logged(checked.results(digest)), lambda: _verify(digest, snapshot, run_id)
+    checked, counted = RidingChecks(orders, standard_checks() if checks is None else checks), Observation()
+    empty_statuses = F.count_if(F.col("order_status") == "").alias("empty_statuses")
+    root.write_run(checked.rows.observe(counted, *control.control_totals(), empty_statuses), run_id)
+    source_totals, snapshot = counted.get, root.read_run(run_id)
+
+    # An empty status reads back as null, but has to count among the unknown ones.
+    values = snapshot.fillna({"order_status": ""}) if source_totals.pop("empty_statuses") else snapshot
+    _, results, digest = together(
+        spark,
+        lambda: control.verify(run_id, snapshot, source_totals),
+        lambda: _logged(checked.results(values)),
+        lambda: _report_on(snapshot),
     )
 
-    done = Extract(run_id, checks, reports, snapshot, by_status, written_count)
-    verdicts = [check.asDict() for check in checks]
-    root.finish_run(run_id, written_count=written_count, quality_ok=done.quality_ok, checks=verdicts)
+    done = Extract(run_id, results, source_totals, snapshot, digest)
+    root.finish_run(run_id, **_manifest_entries(done))
     elapsed = time.monotonic() - started
-    log.info("Run %s wrote %d rows in %.1f s; quality_ok=%s", run_id, written_count, elapsed, done.quality_ok)
+    log.info("Run %s wrote %d rows in %.1f s; quality_ok=%s", run_id, done.written_count, elapsed, done.quality_ok)
     return done
 
 
 def restart(
-    orders: DataFrame,
-    root: SnapshotRoot,
-    run_log: DataFrame,
-    minimum_rows: int = MINIMUM_ROWS,
-    own_checks: Sequence[Check] = (),
+    orders: DataFrame, root: SnapshotRoot, run_log: DataFrame, checks: Sequence[Check] | None = None
 ) -> Extract | None:
     """Redo the newest stopped run under its own stamp, if there is one. No other run is touched."""
     stopped = latest_stopped_run(run_log)
     if stopped is None:
         log.info("No run has stopped, so there is nothing to redo")
         return None
-    return extract(orders, root, stopped, minimum_rows, own_checks)
+    return extract(orders, root, stopped, checks)
 
 
 def extract_reports(orders: DataFrame, digest: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -121,11 +121,11 @@ def extract_reports(orders: DataFrame, digest: DataFrame | None = None) -> dict[
     }
 
 
-def _report_on(orders: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    digest = materialize(figures.digest(orders), "digest")
-    reports = extract_reports(orders, digest)
-    log_reports(orders.sparkSession, reports)
-    return digest, reports
+def _report_on(snapshot: DataFrame) -> DataFrame:
+    """Log the reports, and return the digest that they were drawn from."""
+    digest = materialize(figures.digest(snapshot), "digest")
+    log_reports(snapshot.sparkSession, extract_reports(snapshot, digest))
+    return digest
 
 
 def _logged(checks: list[Row]) -> list[Row]:
@@ -135,23 +135,10 @@ def _logged(checks: list[Row]) -> list[Row]:
     return checks
 
 
-def _verify(source: DataFrame, snapshot: DataFrame, run_id: str) -> tuple[DataFrame, int]:
-    """Both sides' figures per status folder and the rows written, provided that every folder equals its source."""
-    intact = F.struct("source_count", "source_revenue").eqNullSafe(F.struct("written_count", "written_revenue"))
-    measures = F.sum("source_count"), F.sum("written_count"), F.count_if(~intact)
-    by_status, (read, written, faulty) = materialize_measured(_by_status(source, snapshot), "verification", *measures)
-    if faulty:
-        raise IncompleteSnapshot(f"Run {run_id} reads back {written} of {read} rows; {faulty} status folders differ")
-    return by_status, written or 0
-
-
-def _by_status(source: DataFrame, snapshot: DataFrame) -> DataFrame:
-    def totals(rows: DataFrame, side: str) -> DataFrame:
-        # An empty status is stored in the folder of the null one.
-        return rows.groupBy(F.nullif("order_status", F.lit("")).alias("order_status")).agg(
-            figures.order_count(rows).alias(f"{side}_count"), figures.revenue(rows).alias(f"{side}_revenue")
-        )
-
-    sides = totals(source, "source").unionByName(totals(snapshot, "written"), allowMissingColumns=True)
-    merged = sides.groupBy("order_status").agg(*(F.max(name).alias(name) for name in sides.columns[1:]))
-    return merged.fillna(0, ["source_count", "written_count"])
+def _manifest_entries(done: Extract) -> dict[str, Any]:
+    return {
+        "written_count": done.written_count,
+        "quality_ok": done.quality_ok,
+        "checks": [check.asDict() for check in done.checks],
+        control.MANIFEST_ENTRY: done.source_totals,
+    }

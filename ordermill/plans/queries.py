@@ -23,13 +23,14 @@ from ordermill.sources.tables import (
     STAGED_ORDERS,
 )
 
+SEEDED_AS_OF = SOURCE_READ_AT.date()
+
 
 def extract_job(spark: SparkSession, data_dir: str, started: datetime = SOURCE_READ_AT) -> DataFrame:
     """Extract the orders table; per status, the rows read and the rows and revenue written."""
     root = SnapshotRoot(work_folder(spark, "extract"))
     done = extract(SOURCE_ORDERS.read(spark, data_dir), root, run_stamp(started))
-    figures = done.by_status.drop("source_revenue")
-    return figures.select(F.lit(done.run_id).alias("run_id"), "*", F.lit(done.quality_ok).alias("quality_ok"))
+    return done.by_status().select(F.lit(done.run_id).alias("run_id"), "*", F.lit(done.quality_ok).alias("quality_ok"))
 
 
 def extract_failed_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def extract_failed_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = STAGED_ORDERS.read(spark, data_dir).select(*ORDER_COLUMNS)
     done = extract(landed, SnapshotRoot(work_folder(spark, "extract"), landed.schema))
     verdict = {"failed_checks": F.lit(len(done.failed_checks)), "quality_ok": F.lit(done.quality_ok)}
-    return done.by_status.drop("source_count", "source_revenue").withColumns(verdict)
+    return done.by_status().drop("source_count").withColumns(verdict)
 
 
 def extract_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,11 @@ def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_figures(deliver_reports(SOURCE_ORDERS.read(spark, data_dir), work_folder(spark, "reports")))
 
 
-def create_and_seed_job(spark: SparkSession, data_dir: str, seed: int = 0, as_of: date | None = None) -> DataFrame:
+def create_and_seed_job(spark: SparkSession, data_dir: str, seed: int = 0, as_of: date = SEEDED_AS_OF) -> DataFrame:
     """A new table of invented orders that is as large as the real one, for trying jobs without real data."""
     count = SOURCE_ORDERS.read(spark, data_dir).count()
     name = f"{WORK_NAMESPACE}.seeded_orders"
-    return create_and_seed(work_folder(spark, "tables"), name, count, seed, as_of or SOURCE_READ_AT.date())
+    return create_and_seed(work_folder(spark, "tables"), name, count, seed, as_of)
 
 
 def load_extract_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,6 +20,12 @@ MANIFEST = "_manifest.json"
 _RUN_ID = re.compile(r"[\w.+-]+", re.ASCII)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# File systems allow names of 255 bytes, and a byte of the status may take three in its folder's name.
+_MAX_STATUS_BYTES = 80
+
+# Holds a status that cannot name a folder. Such rows lie in the folder of the null status.
+UNFILED_STATUS = StructField("unfiled_status", StringType())
+
 
 def write_by_status(orders: DataFrame, folder: Folder) -> None:
     """Make ``orders`` the whole content of ``folder``, with one subfolder per status.
@@ -27,15 +33,24 @@ def write_by_status(orders: DataFrame, folder: Folder) -> None:
     Each task writes its own files. Shuffling by status first would leave the work to six tasks.
     """
     folder.vacate()
-    _writer(orders, "order_status").mode("append").parquet(folder.path)
+    _append(orders, folder, "order_status")
 
 
 def read_partitioned(folder: Folder, schema: StructType = ORDER_SCHEMA) -> DataFrame:
-    """Read folders back with the columns in their declared order and types, even if there are no rows.
+    """Read status folders back with the columns in their declared order and types, even if there are no rows.
 
     A folder name cannot tell an empty status from a null one; both come back as null.
     """
-    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+    rows = folder.spark.read.schema(StructType([*schema, UNFILED_STATUS])).parquet(folder.path)
+    run_level = "run=*/" if "run" in schema.names else ""
+    if folder.holds(f"{run_level}order_status={_NULL_FOLDER}"):
+        rows = rows.withColumn("order_status", F.coalesce("order_status", UNFILED_STATUS.name))
+    return rows.select(*schema.names)
+
+
+def folder_status() -> Column:
+    """The status that an order's folder is named for."""
+    return F.when(~_is_unfiled(), F.nullif("order_status", F.lit("")))
 
 
 def partition_folders(folder: Folder, column: str) -> dict[str | None, str]:
@@ -54,7 +69,9 @@ class SnapshotRoot:
     @classmethod
     def from_table(cls, snapshots: DataFrame, folder: Folder) -> SnapshotRoot:
         """Lay out a table of several runs, told apart by its ``run`` column, as a new root."""
-        _writer(snapshots, "run", "order_status").parquet(folder.path)
+        if folder.exists():
+            raise FileExistsError(folder.path)
+        _append(snapshots, folder, "run", "order_status")
         return cls(folder, snapshots.drop("run").schema)
 
     def runs(self) -> list[str]:
@@ -90,10 +107,11 @@ class SnapshotRoot:
         """The rows of one run, without listing the others."""
         return read_partitioned(self.run_folder(run), self.schema)
 
-    def read_newest_finished(self) -> DataFrame:
-        """The rows of the newest run that has a manifest; none if no run has."""
+    def read_newest_finished(self, as_of: datetime | None = None) -> DataFrame:
+        """The rows of the newest run that had finished at ``as_of``, or has now; none without such a run."""
         for run in reversed(self.runs()):
-            if self.manifest(run):
+            manifest = self.manifest(run)
+            if manifest and (as_of is None or datetime.fromisoformat(manifest["finished_at"]) <= as_of):
                 return self.read_run(run)
         return no_rows(self.folder.spark, self.schema)
 
@@ -131,5 +149,20 @@ def run_inventory(snapshots: DataFrame, run_log: DataFrame) -> DataFrame:
     )
 
 
-def _writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    return rows.write.option("compression", "snappy").partitionBy(*partition_by)
+def _is_unfiled() -> Column:
+    """Whether an unchecked status is too long for a folder name, has a NUL character, or is Spark's name for null."""
+    status = F.coalesce("order_status", F.lit(""))
+    return (F.octet_length(status) > _MAX_STATUS_BYTES) | status.contains("\0") | (status == _NULL_FOLDER)
+
+
+def _append(rows: DataFrame, folder: Folder, *partition_by: str) -> None:
+    """Write ``rows`` into partition folders. They are read a second time only if some are unfiled."""
+
+    def write(part: DataFrame) -> None:
+        part.write.parquet(folder.path, mode="append", partitionBy=list(partition_by), compression="snappy")
+
+    unfiled = Observation()
+    write(rows.observe(unfiled, F.count_if(_is_unfiled()).alias("rows")).where(~_is_unfiled()))
+    if unfiled.get["rows"]:
+        moved = {UNFILED_STATUS.name: F.col("order_status"), "order_status": folder_status()}
+        write(rows.where(_is_unfiled()).withColumns(moved))

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.numbers import total
 from ordermill.session import concurrently
-from ordermill.snapshots.root import SnapshotRoot, partition_folders, read_partitioned
+from ordermill.snapshots import control
+from ordermill.snapshots.root import UNFILED_STATUS, SnapshotRoot, folder_status, partition_folders
 from ordermill.sources.storage import Folder, OwnFolder, materialize
 
 KEPT_RUNS = 2
@@ -63,21 +64,23 @@ def compact(root: SnapshotRoot, runs: Sequence[str], file_bytes: int = TARGET_FI
     Each task concatenates a few files of one folder, so nothing is shuffled or sorted.
     """
     folder = _own_folder(root)
-    file_schema = StructType([field for field in root.schema if field.name != "order_status"])
+    partitions = _partitions(folder)
+    file_fields = [field for field in root.schema if field.name != "order_status"]
 
-    def stage_if_fragmented(names: FolderNames) -> bool:
-        run, status = names
+    def stage_if_fragmented(partition: Partition) -> bool:
+        run, status = partitions[partition]
         files, size = (folder / run / status).usage()
         wanted = max(math.ceil(size / file_bytes), 1)
         if files < 2 * wanted:
             return False
-        rows = read_partitioned(folder / run / status, file_schema).coalesce(wanted)
+        file_schema = StructType([*file_fields, UNFILED_STATUS] if partition[1] is None else file_fields)
+        rows = folder.spark.read.schema(file_schema).parquet((folder / run / status).path).coalesce(wanted)
         rows.write.parquet((folder / _STAGING / _NEW / run / status).path, compression="snappy")
         return True
 
-    candidates = [names for (run, _), names in _partitions(folder).items() if run in runs]
-    staged = concurrently(folder.spark, stage_if_fragmented, candidates)
-    _swap_in_staged(root, list(compress(candidates, staged)))
+    candidates = [(run, status) for run, status in partitions if run in runs]
+    staged = compress(candidates, concurrently(folder.spark, stage_if_fragmented, candidates))
+    _swap_in_staged(root, [partitions[partition] for partition in staged])
 
 
 def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows_before"), F.count("doomed").alias("rows_erased"))
     )
     before = materialize(counts, "erasure")
-    if affected := [(row.run, row.order_status) for row in before.where("rows_erased > 0").collect()]:
+    if affected := {tuple(row) for row in before.where("rows_erased > 0").select("run", folder_status()).collect()}:
         remaining = root.read().where(_lies_in(affected)).join(doomed, "order_id", "left_anti")
         SnapshotRoot.from_table(remaining, folder / _STAGING / _NEW)
         live = _partitions(folder)
@@ -100,10 +103,17 @@ def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
 
 
 def copy_without(root: SnapshotRoot, order_ids: DataFrame, target: Folder) -> SnapshotRoot:
-    """Write a new root that lacks the given orders. The manifests still tell what each extract wrote."""
+    """Write a new root that lacks the given orders.
+
+    The manifests still tell what each extract wrote, but their control totals are those of the copy.
+    """
     copy = SnapshotRoot.from_table(root.read().join(order_ids, "order_id", "left_anti"), target)
     for run in root.runs():
         if manifest := root.manifest(run):
+            if not copy.run_folder(run).exists():
+                target.create(f"run={run}")
+            if control.MANIFEST_ENTRY in manifest:
+                manifest[control.MANIFEST_ENTRY] = control.totals_of(copy.read_run(run))
             copy.finish_run(**manifest)
     return copy
 
@@ -159,9 +169,7 @@ def _lies_in(partitions: Iterable[Partition]) -> Column:
     runs_by_status: dict[str | None, list[str]] = {}
     for run, status in partitions:
         runs_by_status.setdefault(status, []).append(run)
-    terms = (
-        F.col("order_status").eqNullSafe(status) & F.col("run").isin(runs) for status, runs in runs_by_status.items()
-    )
+    terms = (folder_status().eqNullSafe(status) & F.col("run").isin(runs) for status, runs in runs_by_status.items())
     return reduce(operator.or_, terms)
 
 

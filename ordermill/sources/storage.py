@@ -39,6 +39,10 @@ class Folder:
         """Whether there is a folder or a file at this path."""
         return self._files.exists(self._location)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any path beneath this folder matches a glob pattern."""
+        return bool(self._files.globStatus(self._location.suffix(f"/{pattern}")))
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries directly inside that start with ``prefix``."""
         entries = self._files.listStatus(self._location) if self.exists() else []

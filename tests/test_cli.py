@@ -8,10 +8,10 @@ from ordermill.cli import main
 from ordermill.schema import CHANGE_SCHEMA
 from ordermill.snapshots.root import SnapshotRoot
 from ordermill.snapshots.runs import finished_runs
-from ordermill.sources.tables import ORDER_CHANGES, ORDER_INSERTS, SOURCE_ORDERS
+from ordermill.sources.tables import ORDER_CHANGES, ORDER_INSERTS, SOURCE_ORDERS, STAGED_ORDERS
 from ordermill.sources.versioned import VersionedTable
 from tests.database import Database
-from tests.support import change, frame, order, tuples, write_tables
+from tests.support import change, frame, order, staged, tuples, write_tables
 
 
 @pytest.fixture
@@ -96,6 +96,54 @@ def test_refreshing_the_newest_finished_snapshot_from_a_database(spark, tmp_path
     assert sorted(tuples(refreshed, "order_id", "action")) == [(1, "kept"), (2, "replaced"), (3, "inserted")]
 
 
+def test_verifying_comparing_and_querying_the_runs_of_a_root(spark, tmp_path, folder, root, log):
+    into_root = ["--root", root.folder.path]
+    for run, orders in {"r1": [order(1, order_status="shipped")], "r2": [order(1), order(2)]}.items():
+        frame(spark, orders).write.parquet((folder / run).path)
+        own_rule = ["--min-rows", "1", "--rule", "first=order_id = 1"]
+        assert main(["extract", "--parquet", (folder / run).path, *into_root, "--run-id", run, *own_rule]) == 0
+    assert [root.manifest(run)["quality_ok"] for run in root.runs()] == [True, False]
+
+    earlier = ["--snapshot", root.folder.path, "--as-of", root.manifest("r1")["finished_at"]]
+    assert main(["diff", *earlier, *into_root, "--output", folder.path]) == 0
+    differences = spark.read.parquet((folder / "differences").path)
+    assert sorted(tuples(differences)) == [(1, "changed", ["order_status"], 0), (2, "removed", [], -10)]
+    assert main(["history", *into_root, "--output", folder.path]) == 0
+    assert spark.read.parquet((folder / "order_history").path).count() == 3
+
+    assert main(["verify", *into_root]) == 0 and "Run r2 still holds its 2 rows" in log.messages
+    (root.run_folder("r2") / "order_status=delivered").remove()
+    assert main(["verify", *into_root]) == 1
+
+
+def test_merging_changes_and_upserting_landed_rows(spark, tmp_path, folder):
+    data_dir = write_tables(
+        tmp_path,
+        source_orders=[order(1), order(2)],
+        order_changes=[change(1, "delete", 1), change(2, "delete", 2, hours=1)],
+        staged_orders=[staged(1, 3), staged(2, None)],
+    )
+    target, quarantine = VersionedTable(folder / "orders"), VersionedTable(folder / "quarantine")
+    common = ["--parquet", SOURCE_ORDERS.path(data_dir), "--target", target.folder.path]
+    assert main(["merge", *common, "--changes", ORDER_CHANGES.path(data_dir), "--until", "2026-01-15T13:00"]) == 0
+    assert tuples(target.read(), "order_id") == [(2,)]
+    landed = ["--landed", STAGED_ORDERS.path(data_dir), "--quarantine", quarantine.folder.path]
+    assert main(["upsert", *common, *landed]) == 0
+    assert (target.read().count(), tuples(quarantine.read(), "stage_id")) == (3, [(2,)])
+
+
+def test_a_named_query_takes_arguments_and_explains_itself(spark, tmp_path, log, capsys):
+    data_dir = write_tables(tmp_path, source_orders=[order(1, order_status="pending")])
+    overdue = ["query", "overdue_deliveries", "--data", data_dir]
+    for now, verdict in {"2026-01-18T12:00": "False", "2026-01-18T12:01": "True"}.items():
+        assert main([*overdue, "--set", f"now={now}"]) == 0
+        assert log.messages[-1].endswith(verdict)
+    assert main([*overdue, "--set", "then=2026-01-18"]) == 1
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "overdue_deliveries(now)\n    Each open order's due time" in capsys.readouterr().out
+
+
 def test_erasing_into_a_new_root(spark, tmp_path, folder, root):
     root.write_run(frame(spark, [order(1), order(2)]), "r1")
     changes = ORDER_CHANGES.path(write_tables(tmp_path, order_changes=[change(1, "delete", 2)]))

@@ -55,6 +55,18 @@ def test_a_write_replaces_statuses_that_no_longer_occur(spark, folder):
     assert tuples(read_partitioned(folder), "order_id") == [(3,)]
 
 
+def test_statuses_that_cannot_name_a_folder_survive_writing_compaction_and_erasure(spark, folder):
+    # The damaged statuses are made up for the test.
+    statuses = ["long " * 200, "/" * 80, "/" * 81, "nul\0", "__HIVE_DEFAULT_PARTITION__", None, "shipped"]
+    orders = frame(spark, [order(key, order_status=status) for key, status in enumerate(statuses * 2)])
+    root = SnapshotRoot(folder)
+    root.write_run(orders, "r1")
+    assert_same_rows(root.read_run("r1"), orders)
+    upkeep.compact(root, ["r1"])
+    upkeep.erase_orders(root, frame(spark, [order(0)]))
+    assert_same_rows(root.read().drop("run"), orders.where("order_id > 0"))
+
+
 @pytest.mark.parametrize("run", ["", "../other", "a/b", "*"])
 def test_a_run_id_cannot_leave_its_folder(spark, folder, run):
     with pytest.raises(ValueError):
