@@ -1,12 +1,12 @@
-"""The merges, run on the tables of a data folder. Each stores its result in a new work folder."""
+"""The merges and feed audits, run on the tables of a data folder. Those that write do so in a new work folder."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.changes import audit, merge, totals
-from ordermill.sources.storage import work_folder
+from ordermill.changes import audit, merge, timeline, totals
+from ordermill.sources.storage import materialize, work_folder
 from ordermill.sources.tables import ORDER_CHANGES, SOURCE_ORDERS, STAGED_ORDERS
 from ordermill.sources.versioned import VersionedTable
 
@@ -20,6 +20,11 @@ def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.upsert_staged(orders, staged, VersionedTable(folder / "orders"), VersionedTable(folder / "quarantine"))
 
 
+def upsert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed orders whose upsert would bring back a deleted order or overwrite a newer or different one."""
+    return merge.upsert_conflicts(STAGED_ORDERS.read(spark, data_dir), ORDER_CHANGES.read(spark, data_dir))
+
+
 def change_merge(spark: SparkSession, data_dir: str, until: datetime = MERGE_UNTIL) -> DataFrame:
     """The orders table, rolled forward by the changes made before ``until``."""
     changes = ORDER_CHANGES.read(spark, data_dir).where(F.col("changed_at") < until)
@@ -34,6 +39,17 @@ def daily_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.refresh_daily_revenue(stored, ORDER_CHANGES.read(spark, data_dir))
 
 
+def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of every state that the change feed gave an order, with the times between which it held."""
+    states = timeline.order_timeline(SOURCE_ORDERS.read(spark, data_dir), ORDER_CHANGES.read(spark, data_dir))
+    return materialize(states, "order-timeline")
+
+
+def change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the changes really did to their orders, which exposes lost changes, needless ones and odd status moves."""
+    return timeline.change_effects(SOURCE_ORDERS.read(spark, data_dir), ORDER_CHANGES.read(spark, data_dir))
+
+
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's repeated, late and out-of-order changes."""
     return audit.feed_audit(ORDER_CHANGES.read(spark, data_dir))

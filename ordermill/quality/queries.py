@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.quality import audits, checks, profile, rules
+from ordermill.quality import audits, checks, profile, rules, volume
 from ordermill.sources.tables import SOURCE_ORDERS, STAGED_ORDERS
 
 
@@ -63,6 +63,11 @@ def dq_custom_rules(spark: SparkSession, data_dir: str, own_rules: Sequence[rule
     return checks.rule_report(STAGED_ORDERS.read(spark, data_dir), own_rules or rules.plausibility_rules())
 
 
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day has about its usual number of orders, to notice days that were lost or loaded twice."""
+    return volume.daily_volume_check(SOURCE_ORDERS.read(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty values, distinct values and the longest value of every column."""
     return profile.column_profile(SOURCE_ORDERS.read(spark, data_dir))

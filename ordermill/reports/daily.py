@@ -38,20 +38,24 @@ def running_revenue(
     return with_running_total(daily_revenue(orders, statuses)).orderBy(F.desc("order_date")).limit(days)
 
 
-def revenue_calendar(orders: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
-    """:func:`daily_revenue` with a zero for each day between the first and the last that has none."""
+def with_empty_days(days: DataFrame, figure: str) -> DataFrame:
+    """Each ``order_date`` with its ``figure``, and a zero for every missing day between the first and the last."""
     days_to_next = F.coalesce(F.datediff(F.lead("order_date").over(_by_date()), "order_date"), F.lit(1))
     return (
-        daily_revenue(orders, statuses)
-        .withColumn("days_to_next", days_to_next)
+        days.withColumn("days_to_next", days_to_next)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days_to_next") - 1)))
         .select(
             F.date_add("order_date", "offset").alias("order_date"),
-            F.when(F.col("offset") == 0, F.col("daily_revenue")).otherwise(0).alias("daily_revenue"),
+            F.when(F.col("offset") == 0, F.col(figure)).otherwise(0).alias(figure),
         )
     )
 
 
+def revenue_calendar(orders: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
+    """:func:`daily_revenue` with a zero for each day between the first and the last that has none."""
+    return with_empty_days(daily_revenue(orders, statuses), "daily_revenue")
+
+
 def revenue_moving_average(orders: DataFrame) -> DataFrame:
     """The full calendar with the mean of the last seven days and the same weekday a year before."""
     week = _by_date().rowsBetween(1 - WEEK, Window.currentRow)

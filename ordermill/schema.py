@@ -37,6 +37,9 @@ REQUIRED_COLUMNS = (
     "order_status",
 )
 
+# Columns that change in the course of an order's life, and whose history is kept.
+TRACKED_COLUMNS = ("order_status", "order_amount", "customer_rating", "shipping_address")
+
 # Declared widths and ranges of the orders table.
 MAX_NAME_LENGTH = 100
 MAX_STATUS_LENGTH = 20

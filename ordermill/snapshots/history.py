@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import total
 from ordermill.functions.times import month_label, order_month
-from ordermill.schema import TOTAL_TYPE
+from ordermill.schema import TOTAL_TYPE, TRACKED_COLUMNS
 
-TRACKED_COLUMNS = ("order_status", "order_amount", "customer_rating", "shipping_address")
 WATCHED_COLUMNS = ("order_status", "customer_rating", "is_repeat_customer", "delivery_window", "customer_name")
 
 
