@@ -11,6 +11,9 @@ from ordermill.sources.versioned import Version, VersionedTable
 
 MAX_DELTAS = 32
 
+# The full copy is rewritten only once the changes since have grown to this share of its size.
+REWRITE_SHARE = 0.1
+
 
 class Replica:
     """A table keyed by ``order_id``, stored as one full copy and the changes since.
@@ -20,9 +23,10 @@ class Replica:
     same changes again is therefore harmless, which makes a restart safe at any point.
     """
 
-    def __init__(self, folder: Folder, max_deltas: int = MAX_DELTAS):
+    def __init__(self, folder: Folder, max_deltas: int = MAX_DELTAS, rewrite_share: float = REWRITE_SHARE):
         self._table = VersionedTable(folder)
         self._max_deltas = max_deltas
+        self._rewrite_share = rewrite_share
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first full copy, unless an earlier run has."""
@@ -40,11 +44,18 @@ class Replica:
         self._table.publish(winning_changes(changes.select(*columns)), full=False)
 
     def compact_if_due(self) -> None:
-        """Fold the deltas into a new full copy once there are many. Readers of the last one can finish."""
+        """Once there are many deltas, fold them into one, or into a new full copy if they have grown large.
+
+        What is folded stays until the next compaction, so that its readers can finish.
+        """
         full, deltas = self._chain(self.version())
-        if len(deltas) >= self._max_deltas:
-            self._table.publish(self.entries(), full=True)
-            self._table.prune(before=full.number)
+        if len(deltas) < self._max_deltas:
+            return
+        if self._table.size(*deltas) < self._rewrite_share * self._table.size(full):
+            self._table.publish(winning_changes(self._table.read(*deltas)), full=False, folded=True)
+        else:
+            self._table.publish(self.entries(), full=True, folded=True)
+        self._table.prune(before=deltas[-1].number, sparing=full.number)
 
     def records(self) -> DataFrame:
         """Every stored row, superseded or not, as a plain scan."""
@@ -74,7 +85,7 @@ class Replica:
         and only the touched ones are shuffled where their keys are few enough to broadcast.
         """
         later = takewhile(lambda version: version.number > since, self._table.versions())
-        arrived = self._table.read(*(version for version in later if not version.facts["full"]))
+        arrived = self._table.read(*(version for version in later if not version.facts.get("folded")))
         full, deltas = self._chain(since)
         known = self._table.read(full, *deltas).join(arrived.select("order_id"), "order_id", "left_semi")
         both = known.withColumn("known", F.lit(True)).unionByName(arrived.withColumn("known", F.lit(False)))
@@ -86,11 +97,13 @@ class Replica:
         return both.groupBy("order_id").agg(winner(F.col("known")).alias("before"), winner(F.lit(True)).alias("after"))
 
     def _chain(self, through: int) -> tuple[Version, list[Version]]:
-        """The full copy and the later deltas that make up version ``through``."""
-        deltas = []
+        """The full copy and the later deltas, newest first, that make up version ``through``."""
+        deltas: list[Version] = []
         for version in self._table.versions():
-            if version.number <= through:
-                if version.facts["full"]:
-                    return version, deltas
+            if version.number > through:
+                continue
+            if version.facts["full"]:
+                return version, deltas
+            if not (deltas and deltas[-1].facts.get("folded")):
                 deltas.append(version)
         raise FileNotFoundError(f"{self._table.folder.path} has no full copy up to version {through}")

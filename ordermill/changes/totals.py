@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.changes.merge import is_delete
-from ordermill.changes.replica import MAX_DELTAS, Replica
+from ordermill.changes.replica import MAX_DELTAS, REWRITE_SHARE, Replica
 from ordermill.functions.numbers import earned_amount, total
 from ordermill.reports.daily import with_running_total
 from ordermill.sources.storage import Folder
@@ -19,10 +19,17 @@ class LiveTotals:
     there, so neither a stop between the two writes nor a repeated change counts anything twice.
     """
 
-    def __init__(self, folder: Folder, name: str, group: Column, max_deltas: int = MAX_DELTAS):
+    def __init__(
+        self,
+        folder: Folder,
+        name: str,
+        group: Column,
+        max_deltas: int = MAX_DELTAS,
+        rewrite_share: float = REWRITE_SHARE,
+    ):
         self._name = name
         self._booking = ["order_id", group.alias(name), "order_amount"]
-        self._ledger = Replica(folder / "ledger", max_deltas)
+        self._ledger = Replica(folder / "ledger", max_deltas, rewrite_share)
         self._totals = VersionedTable(folder / "totals")
 
     def start_from(self, orders: DataFrame) -> None:

@@ -79,12 +79,16 @@ class VersionedTable:
         """Publish a table that is replaced often, keeping a few earlier versions for slow readers."""
         self.prune(before=self.publish(rows, **facts).number - SPARE_VERSIONS)
 
-    def prune(self, before: int) -> None:
-        """Remove the versions numbered below ``before`` that this very object wrote."""
-        for number in [number for number in self._written if number < before]:
+    def prune(self, before: int, sparing: int | None = None) -> None:
+        """Remove the versions numbered below ``before`` that this very object wrote, except ``sparing``."""
+        for number in [number for number in self._written if number < before and number != sparing]:
             self._committed.pop(number, None)
             self._written.pop(number).remove()
 
+    def size(self, *versions: Version) -> int:
+        """The bytes that the given versions take in storage."""
+        return sum((self.folder / _folder_name(version.number)).usage()[1] for version in versions)
+
     def _numbers(self) -> list[int]:
         return [int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)]
 

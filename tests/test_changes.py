@@ -64,6 +64,17 @@ def test_a_replica_equals_one_big_merge_across_compactions(folder, orders, chang
     assert len(list(Path(folder.path).iterdir())) == 5
 
 
+def test_small_deltas_are_folded_without_rewriting_the_full_copy(folder, orders, changes, batches):
+    replica = Replica(folder, max_deltas=2, rewrite_share=1_000)
+    replica.start_from(orders)
+    for batch in batches:
+        replica.apply(batch)
+        replica.compact_if_due()
+    assert_same_rows(replica.read(), merge.merge_changes(orders, changes))
+    versions = list(VersionedTable(folder).versions())
+    assert [version.number for version in versions if version.facts["full"]] == [1] and len(versions) == 4
+
+
 def test_a_late_change_does_not_bring_back_an_order_deleted_before_compaction(spark, folder):
     replica = Replica(folder, max_deltas=1)
     replica.start_from(frame(spark, [order(1), order(2)]))
@@ -73,9 +84,10 @@ def test_a_late_change_does_not_bring_back_an_order_deleted_before_compaction(sp
     assert tuples(replica.read(), "order_id", "last_change_id") == [(2, 10)]
 
 
-def test_live_totals_equal_a_recomputation_after_stops_and_compactions(folder, orders, changes, batches):
+@pytest.mark.parametrize("share", [0, 1_000], ids=["rewritten", "folded"])
+def test_live_totals_equal_a_recomputation_after_stops_and_compactions(folder, orders, changes, batches, share):
     def reopened() -> totals.LiveTotals:
-        live = totals.LiveTotals(folder, "order_status", F.col("order_status"), max_deltas=2)
+        live = totals.LiveTotals(folder, "order_status", F.col("order_status"), max_deltas=2, rewrite_share=share)
         live.start_from(orders)
         return live
 
