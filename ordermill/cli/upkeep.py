@@ -14,15 +14,19 @@ from ordermill.snapshots import compare, control, history, upkeep
 from ordermill.snapshots.root import SnapshotRoot, folder_totals, run_inventory
 from ordermill.snapshots.runs import finished_runs
 from ordermill.sources.storage import REPLACED_PREFIX, Folder
+from ordermill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
 def add_commands(commands: Any) -> None:
-    """Add ``verify``, ``diff``, ``history``, ``expired`` and ``erase``."""
+    """Add ``verify``, ``diff``, ``trends``, ``history``, ``expired`` and ``erase``."""
     add_command(commands, "verify", _verify, root_option, output_option)
     add_command(commands, "diff", _diff, source_options, root_option, output_option)
-    add_command(commands, "history", _history, root_option, output_option)
+    add_command(commands, "trends", _trends, root_option, output_option)
+
+    folding = add_command(commands, "history", _history, root_option)
+    folding.add_argument("--target", required=True, help="the folder of the history; reuse it to add the new runs")
 
     expired = add_command(commands, "expired", _expired, root_option)
     expired.add_argument("--keep", type=int, default=upkeep.KEPT_RUNS, help="how many finished runs stay")
@@ -47,12 +51,19 @@ def _diff(spark: SparkSession, options: Namespace) -> None:
     deliver(spark, options, {"differences": compare.diff(base, chosen_orders(spark, options))})
 
 
-def _history(spark: SparkSession, options: Namespace) -> None:
-    """Fold the finished runs into order versions, and show how statuses, revenue and values moved."""
+def _trends(spark: SparkSession, options: Namespace) -> None:
+    """Show how statuses, monthly revenue and value distributions moved from each finished run to the next."""
     root = _root(spark, options)
     snapshots, runs = root.read(), finished_runs(root.run_log())
-    views = (history.order_history, history.status_transitions, history.revenue_restatement, history.drift)
-    deliver(spark, options, {view.__name__: view(snapshots, runs) for view in views})
+    trends = (history.status_transitions, history.revenue_restatement, history.drift)
+    deliver(spark, options, {trend.__name__: trend(snapshots, runs) for trend in trends})
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table with each state of an order once, which outlives the runs that it was folded from."""
+    root, target = _root(spark, options), VersionedTable(Folder(spark, options.target))
+    versions = history.update_history(target, root.read(), finished_runs(root.run_log()))
+    log_reports(spark, {target.latest().path: versions.groupBy("valid_from_run").count().orderBy("valid_from_run")})
 
 
 def _expired(spark: SparkSession, options: Namespace) -> None:

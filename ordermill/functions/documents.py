@@ -61,12 +61,8 @@ def parse_document(document: Column | str) -> Column:
     element of a list whose second must then be a known marker.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_END_MARKER}"]')))
-
-    def first_if_alone(elements: Column) -> Column:
-        alone = F.try_variant_get(elements, "$[1]", "string") == _END_MARKER
-        return F.when(alone, F.variant_get(elements, "$[0]", "variant"))
-
-    return evaluated_once(listed, first_if_alone)
+    alone = F.try_variant_get(listed, "$[1]", "string") == _END_MARKER
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -10,11 +10,13 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from ordermill.sources.storage import materialize_measured
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+# The most that a broadcast hash table may take in the memory of an executor.
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 2**15
 _SAMPLES_PER_PIECE = 32
+_BYTES_PER_ENTRY = 64
 _BYTES_PER_VALUE = 16
 
 
@@ -48,7 +50,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        width = sum((_width(field) for field in table.schema), F.lit(0).cast("long"))
+        entry = [*(table.schema[key] for key in keys), *table.schema]
+        width = sum(map(_width, entry), F.lit(_BYTES_PER_ENTRY).cast("long"))
         self.table, (self.size_bytes,) = materialize_measured(table, "lookup", F.coalesce(F.sum(width), F.lit(0)))
 
     def join(
@@ -62,12 +65,14 @@ class Lookup:
         if self.size_bytes <= BROADCAST_LIMIT_BYTES:
             return self._join(rows, F.broadcast(self.table), on, how)
         hot = [cut[0] for cut in large_group_cuts(rows if like is None else like, on)]
+        # Left alone, Spark would go by the compressed size, and might still broadcast.
+        shuffled = self.table.hint("merge")
         if not hot:
-            return self._join(rows, self.table, on, how)
+            return self._join(rows, shuffled, on, how)
         is_hot = group_hash(on).isin(hot)
         hot_entries = F.broadcast(self.table.where(group_hash(self.keys).isin(hot)))
         return self._join(rows.where(is_hot), hot_entries, on, how).unionByName(
-            self._join(rows.where(~is_hot), self.table, on, how)
+            self._join(rows.where(~is_hot), shuffled, on, how)
         )
 
     def _join(self, rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str) -> DataFrame:

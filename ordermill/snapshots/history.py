@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import total
 from ordermill.functions.times import month_label, order_month
 from ordermill.schema import TOTAL_TYPE, TRACKED_COLUMNS
+from ordermill.sources.versioned import VersionedTable
 
 WATCHED_COLUMNS = ("order_status", "customer_rating", "is_repeat_customer", "delivery_window", "customer_name")
 
@@ -45,6 +46,35 @@ def order_history(snapshots: DataFrame, runs: Sequence[str], tracked: Sequence[s
     )
 
 
+def extend_history(
+    history: DataFrame, snapshot: DataFrame, run: str, tracked: Sequence[str] = TRACKED_COLUMNS
+) -> DataFrame:
+    """An :func:`order_history` with one more run folded in, for which no earlier snapshot is needed."""
+    state, is_new = F.struct(*tracked), F.isnull("version")
+    is_open = ~is_new & F.isnull("valid_to_run")
+    timeline = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("version"))
+    arrived = snapshot.select("order_id", F.lit(run).alias("valid_from_run"), *tracked)
+
+    still_holds = F.lead(state).over(timeline).eqNullSafe(state)
+    folded = {
+        "unchanged": is_new & F.lag(F.when(is_open, state)).over(timeline).eqNullSafe(state),
+        "valid_to_run": F.when(is_open & ~still_holds, run).otherwise(F.col("valid_to_run")),
+        "version": F.row_number().over(timeline),
+    }
+    rows = history.unionByName(arrived, allowMissingColumns=True).withColumns(folded)
+    return rows.where("NOT unchanged").drop("unchanged")
+
+
+def update_history(table: VersionedTable, snapshots: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Fold the runs that a stored history lacks into it, and return it. Folded runs may then expire."""
+    if not table.exists():
+        table.publish(order_history(snapshots, runs), last_run=max(runs, default=""))
+    for run in runs:
+        if run > table.latest().facts["last_run"]:
+            table.publish(extend_history(table.read(), snapshots.where(F.col("run") == run), run), last_run=run)
+    return table.read()
+
+
 def status_transitions(snapshots: DataFrame, runs: Sequence[str]) -> DataFrame:
     """Orders and their amount per run and move between statuses. Null stands for an absent order."""
     timeline = Window.partitionBy("order_id").orderBy("run_no")

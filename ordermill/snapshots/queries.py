@@ -9,7 +9,7 @@ from ordermill.reports.revenue import revenue_by_status
 from ordermill.snapshots import compare, history, incremental, upkeep
 from ordermill.snapshots.root import SnapshotRoot, folder_totals, read_partitioned, run_inventory, write_by_status
 from ordermill.snapshots.runs import current_snapshot, finished_runs, run_stamp
-from ordermill.sources.storage import materialize, work_folder
+from ordermill.sources.storage import work_folder
 from ordermill.sources.tables import EXTRACT_RUNS, ORDER_CHANGES, ORDER_SNAPSHOTS, SOURCE_ORDERS, SOURCE_READ_AT
 from ordermill.sources.versioned import VersionedTable
 
@@ -52,7 +52,8 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished snapshots, folded into a stored table that holds each state of an order once."""
-    return materialize(history.order_history(*_snapshots_and_runs(spark, data_dir)), "order-history")
+    table = VersionedTable(work_folder(spark, "order-history"))
+    return history.update_history(table, *_snapshots_and_runs(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

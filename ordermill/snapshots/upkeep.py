@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.numbers import total
+from ordermill.operators.upsert import without_keys
 from ordermill.session import concurrently
 from ordermill.snapshots import control
 from ordermill.snapshots.root import UNFILED_STATUS, SnapshotRoot, folder_status, partition_folders
@@ -95,7 +96,7 @@ def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
     )
     before = materialize(counts, "erasure")
     if affected := {tuple(row) for row in before.where("rows_erased > 0").select("run", folder_status()).collect()}:
-        remaining = root.read().where(_lies_in(affected)).join(doomed, "order_id", "left_anti")
+        remaining = without_keys(root.read().where(_lies_in(affected)), doomed, "order_id")
         SnapshotRoot.from_table(remaining, folder / _STAGING / _NEW)
         live = _partitions(folder)
         _swap_in_staged(root, [live[partition] for partition in affected])
@@ -107,7 +108,7 @@ def copy_without(root: SnapshotRoot, order_ids: DataFrame, target: Folder) -> Sn
 
     The manifests still tell what each extract wrote, but their control totals are those of the copy.
     """
-    copy = SnapshotRoot.from_table(root.read().join(order_ids, "order_id", "left_anti"), target)
+    copy = SnapshotRoot.from_table(without_keys(root.read(), order_ids, "order_id"), target)
     for run in root.runs():
         if manifest := root.manifest(run):
             if not copy.run_folder(run).exists():

@@ -108,8 +108,10 @@ def test_verifying_comparing_and_querying_the_runs_of_a_root(spark, tmp_path, fo
     assert main(["diff", *earlier, *into_root, "--output", folder.path]) == 0
     differences = spark.read.parquet((folder / "differences").path)
     assert sorted(tuples(differences)) == [(1, "changed", ["order_status"], 0), (2, "removed", [], -10)]
-    assert main(["history", *into_root, "--output", folder.path]) == 0
-    assert spark.read.parquet((folder / "order_history").path).count() == 3
+    assert main(["history", *into_root, "--target", (folder / "history").path]) == 0
+    assert VersionedTable(folder / "history").read().count() == 3
+    assert main(["trends", *into_root, "--output", folder.path]) == 0
+    assert spark.read.parquet((folder / "status_transitions").path).count() == 2
 
     assert main(["verify", *into_root]) == 0 and "Run r2 still holds its 2 rows" in log.messages
     (root.run_folder("r2") / "order_status=delivered").remove()

@@ -1,6 +1,7 @@
 """The general operators against brute force, with one key holding a large share of the rows."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise
@@ -15,7 +16,7 @@ from ordermill.operators.kmeans import fit_centres, with_nearest
 from ordermill.operators.ordered import with_preceding, with_range_number, with_serial
 from ordermill.operators.quantiles import exact_quantiles
 from ordermill.operators.skew import Lookup, large_group_cuts, with_group_totals
-from ordermill.operators.upsert import newest_per_key, upsert
+from ordermill.operators.upsert import newest_per_key, upsert, without_keys
 from tests.support import physical_plan, settings, tuples
 
 
@@ -120,6 +121,23 @@ def test_upsert_takes_whole_newest_rows(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("unwanted", "joins"),
+    [
+        (list(range(0, 5_000, 50)) * 3, {"BroadcastHashJoin"}),
+        ([7, 1_234, *range(4_500, 5_400)], {"BroadcastHashJoin", "SortMergeJoin"}),
+        (list(range(0, 5_000, 5)), {"SortMergeJoin"}),
+    ],
+    ids=["few", "mostly recent", "scattered"],
+)
+def test_dropping_keys_shuffles_only_what_it_must(spark, monkeypatch, unwanted, joins):
+    monkeypatch.setattr("ordermill.operators.upsert.BROADCAST_KEYS", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without_keys(spark.range(5_000), spark.createDataFrame(zip(unwanted), "id long"), "id")
+        assert set(re.findall(r"\w+Join", physical_plan(kept))) == joins
+        assert sorted(tuples(kept)) == [(key,) for key in range(5_000) if key not in unwanted]
+
+
 def brute_force_components(nodes, edges) -> set[frozenset]:
     groups = {node: {node} for node in [*nodes, *(end for edge in edges for end in edge)]}
     for a, b in edges:

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.schema import RUN_LOG_SCHEMA, SNAPSHOT_SCHEMA
-from ordermill.snapshots import compare, incremental, upkeep
+from ordermill.snapshots import compare, history, incremental, upkeep
 from ordermill.snapshots.root import SnapshotRoot, read_partitioned, write_by_status
 from ordermill.snapshots.runs import finished_runs, latest_stopped_run, run_stamp
 from ordermill.sources.storage import Folder, OwnFolder
+from ordermill.sources.tables import EXTRACT_RUNS, ORDER_SNAPSHOTS
 from ordermill.sources.versioned import VersionedTable
 from tests.support import NOON, Stop, assert_same_rows, frame, order, settings, stopping_at, tuples
 
@@ -160,6 +161,16 @@ def test_reconciling_notices_values_that_moved_between_rows_columns_or_list_plac
     assert tuples(days) == [(2, 2, True), (2, 2, False), (1, 1, False), (1, 1, False), (2, 0, False)]
 
 
+@pytest.mark.parametrize("first_runs", [0, 4])
+def test_a_history_that_grows_run_by_run_needs_no_expired_snapshot(spark, folder, data_dirs, first_runs):
+    snapshots = ORDER_SNAPSHOTS.read(spark, data_dirs["awkward"])
+    runs, table = finished_runs(EXTRACT_RUNS.read(spark, data_dirs["awkward"])), VersionedTable(folder)
+    history.update_history(table, snapshots, runs[:first_runs])
+    for run in [*runs[first_runs:], runs[-1]]:
+        history.update_history(table, snapshots.where(snapshots.run == run), [run])
+    assert_same_rows(table.read(), history.order_history(snapshots, runs))
+
+
 def test_an_incremental_refresh_looks_back_and_moves_its_mark_only_with_the_rows(spark, folder):
     def created(key: int, after: timedelta, **changes) -> dict:
         return order(key, created_at=NOON + after, **changes)
