@@ -51,5 +51,5 @@ def change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's repeated, late and out-of-order changes."""
+    """Each day's repeated, late and out-of-order changes, from which to choose safe look-backs."""
     return audit.feed_audit(ORDER_CHANGES.read(spark, data_dir))

@@ -69,7 +69,9 @@ def _records(orders: DataFrame) -> DataFrame:
 def _address_links(records: DataFrame) -> DataFrame:
     """Edges from each name at a shared address to the first name there."""
     addressed = records.where(F.col("shipping_address") != "")
-    addresses = addressed.groupBy("shipping_address").agg(F.min("customer_name").alias("b"), F.count("*").alias("names"))
+    addresses = addressed.groupBy("shipping_address").agg(
+        F.min("customer_name").alias("b"), F.count("*").alias("names")
+    )
     first_names = Lookup(addresses.where(F.col("names") > 1).drop("names"), ["shipping_address"])
     return first_names.join(addressed).select(F.col("customer_name").alias("a"), "b")
 

@@ -18,7 +18,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of names that are linked through shared shipping addresses."""
+    """The groups of names that shared shipping addresses link, which stand in for a missing customer key."""
     return identity.identity_groups(SOURCE_ORDERS.read(spark, data_dir))
 
 
@@ -28,5 +28,5 @@ def customer_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments by how recently, how often and how much customers order."""
+    """Five segments by how recently, how often and how much customers order, to address each in its own way."""
     return segments.customer_segments(SOURCE_ORDERS.read(spark, data_dir))

@@ -24,10 +24,10 @@ def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected areas of dense deliveries, whatever their shape."""
+    """Connected areas of dense deliveries, whatever their shape, as candidates for own delivery routes."""
     return areas.hotspots(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def delivery_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All deliveries, divided into eight compact zones with a centre each."""
+    """All deliveries, divided into eight compact zones whose centres suggest where depots belong."""
     return areas.zones(SOURCE_ORDERS.read(spark, data_dir))

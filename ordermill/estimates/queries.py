@@ -7,12 +7,12 @@ from ordermill.sources.tables import SOURCE_ORDERS
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per month, per year and overall."""
+    """Estimated distinct customers per month, per year and overall, without shuffling the names."""
     return sketches.unique_customers(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated quartiles and tail of order amounts per status."""
+    """The estimated quartiles and tail of order amounts per status, which the reports' means hide."""
     return sketches.amount_quantiles(SOURCE_ORDERS.read(spark, data_dir))
 
 
@@ -27,5 +27,5 @@ def balanced_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable tenth of the orders of each status, with weights."""
+    """A repeatable tenth of the orders of each status, with weights, for trying reports cheaply."""
     return sample.stratified_sample(SOURCE_ORDERS.read(spark, data_dir), seed=seed)

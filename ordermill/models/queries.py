@@ -21,5 +21,5 @@ def rating_model(spark: SparkSession, data_dir: str, score_from: date = SCORE_FR
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next four weeks of daily revenue."""
+    """The next four weeks of daily revenue, from its trend and weekday pattern, for short-term planning."""
     return forecast.daily_revenue_forecast(SOURCE_ORDERS.read(spark, data_dir))

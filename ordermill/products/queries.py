@@ -10,12 +10,12 @@ FRAGILE_GIFTS = '{"is_fragile": true, "tags": ["gift"]}'
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and mean quantity per product category."""
+    """Orders, revenue and mean quantity per product category, read straight from the JSON documents."""
     return sales.category_breakdown(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def top_skus_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products of each category."""
+    """The ten best-selling products of each category by earned revenue, which are the ones to keep in stock."""
     return sales.top_skus_per_category(SOURCE_ORDERS.read(spark, data_dir))
 
 

@@ -10,28 +10,28 @@ from ordermill.sources.tables import SOURCE_ORDERS, STAGED_ORDERS
 
 
 def dq_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether at least 1,000 rows have landed."""
+    """Whether at least 1,000 rows have landed; fewer suggest a broken delivery."""
     return checks.run_checks(STAGED_ORDERS.read(spark, data_dir), checks.min_rows())
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in each required column of the landed rows."""
+    """Nulls in each required column of the landed rows, for any of which the orders table would refuse a row."""
     required = map(checks.no_row_breaks, rules.required_values())
     return checks.run_checks(STAGED_ORDERS.read(spark, data_dir), *required)
 
 
 def dq_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of landed rows with a negative amount."""
+    """The number of landed rows with a negative amount, which would understate revenue."""
     return checks.run_checks(STAGED_ORDERS.read(spark, data_dir), checks.no_row_breaks(rules.valid_amount()))
 
 
 def dq_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of unknown statuses among the landed rows."""
+    """The number of unknown statuses among the landed rows, which the revenue filters would miss."""
     return checks.run_checks(STAGED_ORDERS.read(spark, data_dir), checks.no_value_breaks(rules.valid_status()))
 
 
 def dq_nullable_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of landed rows with a rating outside 1 to 5."""
+    """The number of landed rows with a rating outside 1 to 5, which would distort the mean ratings."""
     return checks.run_checks(STAGED_ORDERS.read(spark, data_dir), checks.no_row_breaks(rules.valid_rating()))
 
 
@@ -53,7 +53,7 @@ def dq_type_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_violating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed row that breaks a constraint, with the rule and column."""
+    """Each landed row that breaks a constraint, with the rule and column, so that its sender can mend it."""
     staged = STAGED_ORDERS.read(spark, data_dir)
     return rules.violating_rows(staged, rules.constraints(), keys=["stage_id", "order_id"])
 
@@ -69,7 +69,7 @@ def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty values, distinct values and the longest value of every column."""
+    """Nulls, empty values, distinct values and the longest value of every column, as a basis for new rules."""
     return profile.column_profile(SOURCE_ORDERS.read(spark, data_dir))
 
 

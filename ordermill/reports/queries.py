@@ -29,32 +29,32 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of orders."""
+    """The number of orders, as a first sign that the table was read in full."""
     return summary.row_count(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers, mean amount and date span."""
+    """Orders, customers, mean amount and date span: the overview that goes with every extract."""
     return summary.table_summary(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table summary with counts of unrated, repeat and promo-less orders."""
+    """The table summary with counts of unrated, repeat and promo-less orders, to check a freshly filled table."""
     return summary.table_profile(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per status, most frequent first."""
+    """Orders per status, most frequent first, which shows where in their life cycle orders pile up."""
     return summary.status_counts(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def status_revenue_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, mean order value and mean rating per status."""
+    """Revenue, mean order value and mean rating per status, as every extract reports them."""
     return revenue.status_revenue_rating(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and the range of order amounts per status."""
+    """Revenue and the range of order amounts per status: how much is earned, still open or lost."""
     return revenue.revenue_by_status(SOURCE_ORDERS.read(spark, data_dir))
 
 
@@ -69,7 +69,7 @@ def monthly_rated_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and mean spend by the stored repeat flag."""
+    """Orders and mean spend by the stored repeat flag, to see whether returning customers spend more."""
     return revenue.repeat_spend(SOURCE_ORDERS.read(spark, data_dir))
 
 
@@ -79,12 +79,12 @@ def repeat_vs_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_code_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use, reach, stacking and revenue of each promo code."""
+    """Use, reach, stacking and revenue of each promo code, to judge which campaigns pay."""
     return revenue.promo_code_revenue(SOURCE_ORDERS.read(spark, data_dir))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue of shipped and delivered orders for every date."""
+    """Revenue of shipped and delivered orders for every date, on which running totals and forecasts build."""
     return daily.daily_revenue(SOURCE_ORDERS.read(spark, data_dir))
 
 
@@ -99,5 +99,5 @@ def revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored summary by month, status and category, with every subtotal."""
+    """A stored summary by month, status and category with every subtotal, so that dashboards need not scan orders."""
     return materialize(cube.revenue_cube(SOURCE_ORDERS.read(spark, data_dir)), "revenue-cube")

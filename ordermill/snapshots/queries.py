@@ -17,7 +17,7 @@ REPORT_AS_OF = datetime(2025, 12, 1, 4, tzinfo=UTC)
 
 
 def parquet_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order, as it reads back from Parquet with one folder per status."""
+    """Every order, read back from Parquet with one folder per status, a layout that lets readers skip statuses."""
     folder = work_folder(spark, "by-status")
     write_by_status(SOURCE_ORDERS.read(spark, data_dir), folder)
     return read_partitioned(folder)
@@ -31,7 +31,7 @@ def run_snapshots(spark: SparkSession, data_dir: str, started: datetime = SOURCE
 
 
 def snapshot_readback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each run holds when the whole output root is read back."""
+    """What each run holds when the whole output root is read back, which exposes stopped and empty runs."""
     return run_inventory(_root(spark, data_dir).read(), EXTRACT_RUNS.read(spark, data_dir))
 
 
@@ -62,12 +62,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How monthly delivered revenue changed from run to run."""
+    """How monthly delivered revenue changed from run to run through late orders, refunds and corrections."""
     return history.revenue_restatement(*_snapshots_and_runs(spark, data_dir))
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the watched columns' distributions shifted between consecutive extracts."""
+    """How far the watched columns' distributions shifted between extracts, to notice a change upstream."""
     return history.drift(*_snapshots_and_runs(spark, data_dir))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill.functions.numbers import total
 from ordermill.schema import ORDER_SCHEMA, RUN_LOG_SCHEMA
-from ordermill.sources.storage import Folder, no_rows
+from ordermill.sources.storage import PARQUET_OPTIONS, Folder, no_rows
 
 MANIFEST = "_manifest.json"
 
@@ -159,7 +159,7 @@ def _append(rows: DataFrame, folder: Folder, *partition_by: str) -> None:
     """Write ``rows`` into partition folders. They are read a second time only if some are unfiled."""
 
     def write(part: DataFrame) -> None:
-        part.write.parquet(folder.path, mode="append", partitionBy=list(partition_by), compression="snappy")
+        part.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).mode("append").parquet(folder.path)
 
     unfiled = Observation()
     write(rows.observe(unfiled, F.count_if(_is_unfiled()).alias("rows")).where(~_is_unfiled()))

@@ -19,7 +19,7 @@ from ordermill.operators.upsert import without_keys
 from ordermill.session import concurrently
 from ordermill.snapshots import control
 from ordermill.snapshots.root import UNFILED_STATUS, SnapshotRoot, folder_status, partition_folders
-from ordermill.sources.storage import Folder, OwnFolder, materialize
+from ordermill.sources.storage import PARQUET_OPTIONS, Folder, OwnFolder, materialize
 
 KEPT_RUNS = 2
 TARGET_FILE_BYTES = 128 * 2**20
@@ -76,7 +76,7 @@ def compact(root: SnapshotRoot, runs: Sequence[str], file_bytes: int = TARGET_FI
             return False
         file_schema = StructType([*file_fields, UNFILED_STATUS] if partition[1] is None else file_fields)
         rows = folder.spark.read.schema(file_schema).parquet((folder / run / status).path).coalesce(wanted)
-        rows.write.parquet((folder / _STAGING / _NEW / run / status).path, compression="snappy")
+        rows.write.options(**PARQUET_OPTIONS).parquet((folder / _STAGING / _NEW / run / status).path)
         return True
 
     candidates = [(run, status) for run, status in partitions if run in runs]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.sources.storage import Folder
+from ordermill.sources.storage import PARQUET_OPTIONS, Folder
 
 ORDERS_VIEW = "orders"
 
@@ -58,5 +58,5 @@ def recreate_table(spark: SparkSession, name: str, schema: StructType, comment:
             raise ValueError(f"{name} is not an external table; drop it yourself or choose another name")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     folder = home.create_unique(table)
-    spark.catalog.createTable(name, folder.path, "parquet", schema, comment)
+    spark.catalog.createTable(name, folder.path, "parquet", schema, comment, **PARQUET_OPTIONS)
     return folder

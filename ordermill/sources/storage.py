@@ -18,6 +18,13 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPLACED_PREFIX = "_replaced-"
 
+# Columns that hardly repeat, for which the writer would build a dictionary only to throw it away.
+_DIVERSE_COLUMNS = ("order_id", "order_uuid", "created_at", "delivery_lat", "delivery_lon")
+PARQUET_OPTIONS = {
+    "compression": "snappy",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _DIVERSE_COLUMNS},
+}
+
 _SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -141,7 +148,7 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(folder.path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

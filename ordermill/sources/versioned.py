@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ordermill.sources.storage import Folder, OwnFolder
+from ordermill.sources.storage import PARQUET_OPTIONS, Folder, OwnFolder
 
 SPARE_VERSIONS = 8
 
@@ -62,7 +62,7 @@ class VersionedTable:
         """Write ``rows``, which may derive from an earlier version, as a draft that readers do not see."""
         number = max(self._numbers(), default=0) + 1
         folder = self._written[number] = self.folder.create(_folder_name(number))
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder.path)
         return Version(number, folder.path, rows.schema, {})
 
     def commit(self, draft: Version, **facts: Any) -> Version:

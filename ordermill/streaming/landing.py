@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermill.functions.times import utc_day
 from ordermill.quality import rules
 from ordermill.schema import STAGED_SCHEMA
-from ordermill.sources.storage import Folder, no_rows
+from ordermill.sources.storage import PARQUET_OPTIONS, Folder, no_rows
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.repeats import once_per_key
 from ordermill.streaming.summary import StoredSummary
@@ -33,7 +33,7 @@ class ValidatedExtract(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         routed = _routed(once_per_key(stream, "stage_id"))
         sink = routed.writeStream.format("parquet").partitionBy("destination", "order_status")
-        return sink.option("compression", "snappy").option("path", self._output.path)
+        return sink.options(**PARQUET_OPTIONS, path=self._output.path)
 
     def read(self) -> DataFrame:
         """Both outputs as one table: ``destination``, the landed columns, and any ``violations``."""

@@ -37,5 +37,5 @@ def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New orders that were still unshipped after three days."""
+    """New orders that were still unshipped after three days, as a list that late changes keep correcting."""
     return ShippingDelays(work_folder(spark, "delays")).catch_up(ORDER_CHANGES.stream(spark, data_dir))
