@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -13,10 +14,12 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.registry import Query
 from ordermill.schema import ORDER_SCHEMA
 from ordermill.sources import tables
 
@@ -104,9 +107,24 @@ def duckdb_result(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+@contextmanager
+def running_selected(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Query], data_dir: str
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Start the queries that a module's selected tests ``name``, side by side and each in its own session."""
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark.newSession(), data_dir).toArrow()
+
+    cases = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    selected = {item.callspec.params.get("name") for item in cases}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in queries if name in selected}
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ in their last digits."""
-    actual, expected = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert [(field.name, _type_name(field.type)) for field in actual.schema] == [
         (field.name, _type_name(field.type)) for field in expected.schema
     ]

@@ -3,13 +3,22 @@
 import pytest
 
 from ordermill.registry import expected_sql, named_queries
-from tests.support import assert_same_rows, duckdb_result
+from tests.support import assert_same_rows, duckdb_result, running_selected
 
 STATED = {name: query for name, query in named_queries().items() if expected_sql(query)}
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
+def data_dir(request, data_dirs) -> str:
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with running_selected(request, spark, STATED, data_dir) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dirs, name, tables):
-    query, data_dir = STATED[name], data_dirs[tables]
-    assert_same_rows(query(spark, data_dir), duckdb_result(expected_sql(query), data_dir))
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), duckdb_result(expected_sql(STATED[name]), data_dir))

@@ -1,18 +1,19 @@
 """Merges and maintained tables are indifferent to repeats, arrival order and stops."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.changes import merge, totals
+from ordermill.changes import merge, timeline, totals
 from ordermill.changes.queries import daily_revenue_refresh
 from ordermill.changes.replica import Replica
 from ordermill.schema import CHANGE_SCHEMA, ORDER_COLUMNS, STAGED_SCHEMA
 from ordermill.sources.tables import ORDER_CHANGES, SOURCE_ORDERS
 from ordermill.sources.versioned import VersionedTable
-from tests.support import Stop, assert_same_rows, change, frame, order, records, staged, stopping_at, tuples
+from tests.support import NOON, Stop, assert_same_rows, change, frame, order, records, staged, stopping_at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,39 @@ def test_invalid_landed_rows_are_quarantined_once_and_never_win(spark, folder):
     assert_same_rows(merge.upsert_staged(target.read(), landed, target, quarantine), merged)
 
 
+def test_each_change_is_judged_against_the_state_before_it(spark):
+    steps = [
+        change(1, "update", 1),
+        change(2, "update", 1, hours=1, order_status="refunded", order_amount="4.00"),
+        change(3, "delete", 1, hours=2),
+        change(4, "delete", 1, hours=3),
+        change(5, "insert", 1, hours=4),
+    ]
+    orders, changes = frame(spark, [order(1)]), frame(spark, [*steps, *steps, change(6, "update", 2)], CHANGE_SCHEMA)
+    assert sorted(tuples(timeline.change_effects(orders, changes))) == [
+        ("delete_of_absent", None, None, 1, 0),
+        ("deleted", "refunded", None, 1, -4),
+        ("no_effect", "delivered", "delivered", 1, 0),
+        ("returned", None, "delivered", 1, 10),
+        ("update_of_unknown", None, "delivered", 1, 10),
+        ("updated", "delivered", "refunded", 1, -6),
+    ]
+    states = timeline.order_timeline(orders, changes).where("order_id = 1").orderBy("change_id")
+    hour = timedelta(hours=1)
+    assert tuples(states, "change_id", "valid_to") == [(None, NOON), (1, NOON + hour), (2, NOON + 2 * hour), (5, None)]
+
+
+def test_a_landed_row_conflicts_with_a_delete_another_order_or_a_later_change(spark):
+    landed = frame(spark, [staged(key, key) for key in range(1, 6)], STAGED_SCHEMA)
+    changes = [change(1, "delete", 1), change(2, "insert", 2, order_uuid="other"), change(3, "update", 3, hours=1)]
+    found = merge.upsert_conflicts(landed, frame(spark, [*changes, change(4, "update", 4)], CHANGE_SCHEMA))
+    assert dict(tuples(found, "order_id", "conflict")) == {
+        1: "deleted_at_source",
+        2: "other_order",
+        3: "source_is_newer",
+    }
+
+
 def test_a_replica_equals_one_big_merge_across_compactions(folder, orders, changes, batches):
     replica = Replica(folder, max_deltas=2)
     replica.start_from(orders)

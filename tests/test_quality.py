@@ -1,6 +1,6 @@
 """Every rule is seen to pass and to fail, at its boundaries."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.quality import audits, checks, rules
 from ordermill.quality.profile import column_profile
+from ordermill.quality.volume import daily_volume_check
 from ordermill.schema import REQUIRED_COLUMNS, STAGED_SCHEMA
 from ordermill.sources.tables import STAGED_ORDERS
 from tests.support import NOON, frame, order, staged, tuples
@@ -77,6 +78,14 @@ def test_unique_key_ignores_nulls(spark):
     assert tuples(checks.unique_key_report(orders)) == [("unique_key", "order_id", 3, 2, False)]
 
 
+def test_a_lost_and_a_doubled_day_fail_the_volume_check_but_quiet_weekends_do_not(spark):
+    days = [date(2026, 1, 1) + timedelta(step) for step in range(70)]
+    counts = {day: 2 if day.weekday() > 4 else 30 for day in days} | {days[40]: 0, days[50]: 60}
+    orders = frame(spark, [order(0, order_date=day) for day, count in counts.items() for _ in range(count)])
+    failed = daily_volume_check(orders).where("NOT passed").orderBy("order_date")
+    assert tuples(failed) == [(days[40], 0, 30, False), (days[50], 60, 30, False)]
+
+
 def test_the_profile_tells_apart_values_that_print_alike(spark):
     # Both instants read 02:30 on the night when the session's zone leaves daylight saving.
     first = NOON.replace(month=4, day=4, hour=16)
