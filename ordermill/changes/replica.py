@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.changes.merge import is_delete, winning_changes
+from ordermill.operators.upsert import without_keys
 from ordermill.sources.storage import Folder
 from ordermill.sources.versioned import Version, VersionedTable
 
@@ -65,14 +66,13 @@ class Replica:
     def entries(self) -> DataFrame:
         """The winning entry of every order ever seen, deletes included."""
         full, deltas = self._chain(self.version())
+        copy = self._table.read(full)
         if not deltas:
-            return self._table.read(full)
-        old, new = self._table.read(full).alias("old"), winning_changes(self._table.read(*deltas)).alias("new")
-        same_order = F.col("old.order_id") == F.col("new.order_id")
-        stale = F.col("new.change_id") <= F.col("old.change_id")
-        newest_ids = self._table.read(*deltas).groupBy("order_id").agg(F.max("change_id").alias("change_id"))
-        standing = old.join(newest_ids.alias("new"), same_order & ~stale.eqNullSafe(True), "left_anti")
-        return standing.unionByName(new.join(old, same_order & stale, "left_anti"))
+            return copy
+        applied = copy.select(F.col("order_id").alias("applied_to"), F.col("change_id").alias("applied_id"))
+        outdated = (F.col("order_id") == F.col("applied_to")) & (F.col("change_id") <= F.col("applied_id"))
+        newer = winning_changes(self._table.read(*deltas)).join(applied, outdated, "left_anti")
+        return without_keys(copy, newer, "order_id").unionByName(newer)
 
     def read(self) -> DataFrame:
         """The current rows, with the ``last_change_id`` of each that a change has touched."""

@@ -33,10 +33,10 @@ def reconcile(base: DataFrame, current: DataFrame, by: str = "order_date") -> Da
     Sums of 64-bit row hashes are compared, so only one row per group and task is shuffled. That
     makes this a cheap first step, after which only the groups that differ need :func:`diff`.
     """
-    row_hash = _row_hash(current.schema).cast("decimal(20,0)").alias("hash")
+    hashed = row_hash(current.schema).cast("decimal(20,0)").alias("hash")
     in_base = F.col("in_base")
-    both = base.select(by, row_hash, F.lit(True).alias("in_base")).unionByName(
-        current.select(by, row_hash, F.lit(False).alias("in_base"))
+    both = base.select(by, hashed, F.lit(True).alias("in_base")).unionByName(
+        current.select(by, hashed, F.lit(False).alias("in_base"))
     )
     base_sum, current_sum = (F.sum(F.when(side, F.col("hash"))) for side in (in_base, ~in_base))
     return both.groupBy(by).agg(
@@ -46,7 +46,7 @@ def reconcile(base: DataFrame, current: DataFrame, by: str = "order_date") -> Da
     )
 
 
-def _row_hash(schema: StructType) -> Column:
+def row_hash(schema: StructType) -> Column:
     """A hash of a whole row. Spark's hash skips nulls, so their places are hashed as well."""
     values = (F.to_json(field.name) if isinstance(field.dataType, ArrayType) else field.name for field in schema)
     return F.xxhash64(*values, *map(F.isnull, schema.names))

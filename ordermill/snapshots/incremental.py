@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import total
 from ordermill.functions.times import micros
 from ordermill.operators.upsert import upsert
-from ordermill.schema import ORDER_COLUMNS
-from ordermill.snapshots.compare import side_by_side
+from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from ordermill.snapshots.compare import row_hash, side_by_side
 from ordermill.sources.storage import materialize
 from ordermill.sources.versioned import VersionedTable
 
@@ -48,11 +48,12 @@ def look_back_tradeoff(
     """For each look-back, the rows that :func:`refresh` would read and what it would still get wrong.
 
     ``amount_error`` is the refreshed table's total amount minus the source's. Deletions are missed
-    whatever the look-back. All candidates are weighed in one pass.
+    whatever the look-back. All candidates are weighed in one pass, which compares rows by their hashes.
     """
     mark = high_water_mark(base)
     old, new = F.col("old"), F.col("new")
-    pairs = side_by_side(base.select(*ORDER_COLUMNS), source.select(*ORDER_COLUMNS)).select(
+    narrow = "order_id", "created_at", "order_amount", row_hash(ORDER_SCHEMA).alias("hash")
+    pairs = side_by_side(base.select(*narrow), source.select(*narrow)).select(
         new["created_at"].alias("created_at"),
         old.isNotNull().alias("in_base"),
         new.isNotNull().alias("in_source"),

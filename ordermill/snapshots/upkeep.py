@@ -85,7 +85,10 @@ def compact(root: SnapshotRoot, runs: Sequence[str], file_bytes: int = TARGET_FI
 
 
 def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
-    """Remove orders from every run and report on each folder. Only folders that hold one are rewritten."""
+    """Remove orders from every run and report on each folder. Only folders that hold one are rewritten.
+
+    Manifests stay as they are, so a run that loses rows no longer matches its control totals.
+    """
     folder = _own_folder(root)
     doomed = materialize(order_ids.select("order_id", F.lit(True).alias("doomed")).distinct(), "erased-keys")
     counts = (
