@@ -20,16 +20,19 @@ RESUBMISSION_WINDOW = timedelta(minutes=10)
 SAME_PURCHASE = ("customer_name", "shipping_address", "order_amount", "product_metadata")
 OUTLIER_SPREADS = 3
 
+# Each block of keys holds at most 2^18 of the next smaller kind, and so does the whole key space.
+KEY_BLOCK_BITS = (12, 30, 47)
+
 
 def key_gaps(rows: DataFrame, key: str = "order_id") -> DataFrame:
     """Every unbroken stretch of unused values between the ends of a unique key, in ascending order.
 
-    Neighbours are compared within blocks of 65,536 values. Each block then shrinks to the span from
+    Neighbours are compared within blocks of 4,096 values. Each block then shrinks to the span from
     its first key to its last, and spans are compared within ever wider blocks, so no window is large.
     """
     spans = rows.where(F.isnotnull(key)).select(*(F.col(key).cast("long").alias(end) for end in ("first", "last")))
     gaps = []
-    for bits in (16, 32, 48):
+    for bits in KEY_BLOCK_BITS:
         block = F.shiftright("first", bits)
         gaps.append(_gaps_between(spans, Window.partitionBy(block)))
         spans = spans.groupBy(block).agg(F.min("first").alias("first"), F.max("last").alias("last"))

@@ -20,7 +20,7 @@ def control_totals() -> list[Column]:
     """Aggregates: all ``rows``, those of each known status, and a ``checksum`` of keys, amounts and statuses."""
     # An empty status reads back as null.
     status = F.coalesce("order_status", F.lit(""))
-    checksum = F.sum(F.xxhash64("order_id", "order_amount", status).cast("decimal(28,0)"))
+    checksum = F.sum(F.xxhash64(F.col("order_id").cast("long"), "order_amount", status).cast("decimal(28,0)"))
     by_status = (F.count_if(status == known).alias(known) for known in STATUSES)
     return [F.count("*").alias("rows"), *by_status, checksum.cast("string").alias("checksum")]
 

@@ -105,7 +105,7 @@ def test_key_gaps_at_the_ends_of_the_key_space(spark):
 
 
 def test_key_gaps_across_the_edges_of_blocks_of_every_width(spark):
-    edges = [sign * 2**bits for sign in (-1, 1) for bits in (16, 17, 32, 33, 48, 49)]
+    edges = [sign * 2**bits for sign in (-1, 1) for bits in range(8, 62)]
     keys = sorted({edge + step for number, edge in enumerate([0, *edges]) for step in (-1 - number % 3, 0, 2)})
     expected = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(keys) if high - low > 1]
     assert tuples(audits.key_gaps(frame(spark, map(order, keys)))) == expected
