@@ -79,7 +79,7 @@ def repeat_vs_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_code_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use, reach, stacking and revenue of each promo code, to judge which campaigns pay."""
+    """Use, reach, stacking and revenue of each promo code, to see which campaigns pay."""
     return revenue.promo_code_revenue(SOURCE_ORDERS.read(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.changes.merge import is_delete
-from ordermill.changes.replica import Replica
+from ordermill.changes.replica import MAX_DELTAS, Replica
 from ordermill.changes.totals import status_totals
 from ordermill.functions.numbers import total
 from ordermill.functions.times import micros, micros_between
@@ -25,9 +25,9 @@ class OrdersReplica(StreamJob):
 
     input_schema = CHANGE_SCHEMA
 
-    def __init__(self, folder: Folder, opening: DataFrame):
+    def __init__(self, folder: Folder, opening: DataFrame, max_deltas: int = MAX_DELTAS):
         super().__init__(folder)
-        self._replica = Replica(folder / "orders")
+        self._replica = Replica(folder / "orders", max_deltas)
         self._replica.start_from(opening)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -86,6 +86,17 @@ def test_arrival_order_batches_and_stops_do_not_matter(spark, tmp_path, folder,
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_replica_compacts_itself_while_it_works_off_a_backlog(spark, tmp_path, folder, data_dirs):
+    data_dir, inbox = data_dirs["awkward"], Inbox(spark, tmp_path, CHANGE_SCHEMA)
+    rows = records(ORDER_CHANGES.read(spark, data_dir))
+    for start in range(3):
+        inbox.deliver(rows[start::3])
+    file_by_file = arriving_files(spark, str(inbox.path), CHANGE_SCHEMA, max_bytes_per_batch=1)
+    result = OrdersReplica(folder, SOURCE_ORDERS.read(spark, data_dir), max_deltas=2).catch_up(file_by_file)
+    assert_same_rows(result, duckdb_result(expected_sql(queries.stream_change_upsert), data_dir))
+    assert sum(version.facts["full"] for version in VersionedTable(folder / "orders").versions()) == 2
+
+
 def test_a_late_change_withdraws_a_delayed_order_from_a_running_job(spark, tmp_path, folder):
     inbox, job = Inbox(spark, tmp_path, CHANGE_SCHEMA), ShippingDelays(folder)
     query = job.start(inbox.stream, interval="0 seconds")
