@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from ordermill.sources.storage import materialize_measured
 
@@ -88,6 +88,8 @@ def _width(field: StructField) -> Column:
         return F.zeroifnull(F.octet_length(field.name)) + _BYTES_PER_VALUE
     if isinstance(field.dataType, AtomicType):
         return F.lit(_BYTES_PER_VALUE)
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return (F.zeroifnull(F.array_size(field.name)).cast("long") + 1) * _BYTES_PER_VALUE
     raise TypeError(f"Cannot measure the nested column {field.name}")
 
 
