@@ -4,6 +4,7 @@ A list of lists is held as flat values and ``offsets``: list ``i`` is ``values[o
 """
 
 import struct
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
 def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices that cover all rows. Each weighs less than ``limit`` without its last row."""
     cuts = run_offsets(offsets_of(weights)[:-1] // limit).tolist()
-    return [slice(start, end) for start, end in zip(cuts, cuts[1:], strict=False)]
+    return [slice(start, end) for start, end in pairwise(cuts)]
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

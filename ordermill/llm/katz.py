@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -227,10 +228,9 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
 def _messages(chunk: int, n: int, partitions: int, ngrams: np.ndarray, *values: np.ndarray) -> list[tuple]:
     """Divide sorted n-grams, and values that go with them, among the partitions."""
     homes = bucket_of(ngrams, partitions)
-    cuts = run_offsets(homes)
     return [
         (chunk, int(homes[start]), n, _pack_sorted(*(column[start:end] for column in (ngrams, *values))))
-        for start, end in zip(cuts, cuts[1:], strict=False)
+        for start, end in pairwise(run_offsets(homes))
     ]
 
 

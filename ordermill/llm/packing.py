@@ -1,8 +1,7 @@
 """Packing tokenised documents into training sequences, cutting only those that no sequence could hold."""
 
-from array import array
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +14,15 @@ from ordermill.llm.arrays import offsets_of, owners
 from ordermill.llm.bins import best_fit_decreasing, improve
 from ordermill.llm.documents import texts_of
 from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk
+from ordermill.llm.words import WHITE_SPACE, arrow_bytes, flat_bytes, split_words
 from ordermill.operators.skew import Lookup
 
 ID_BYTES = 4
 PIECES_PER_GROUP = 50_000
 
+_ID_TYPE = f"<u{ID_BYTES}"
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
-_BATCH_BYTES = 2**19
 
 
 def pack_documents(
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), by_word)
     cut = partial(_cut_into_pieces, encoder, capacity, end_id.to_bytes(ID_BYTES, "little"))
-    return map_texts(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary", _BATCH_BYTES)
+    return map_texts(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
@@ -87,28 +87,35 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.ChunkedArray) -> list[bytes]:
         """The ids of each text."""
         if not self._by_word:
-            return self._encode_each(texts)
+            decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            return [np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(split)).difference(self._known))
+        words = split_words(texts, WHITE_SPACE, keep_case=True)
+        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+        unknown = [word for word in spellings if word not in self._known]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            words = unknown[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._encode_each(words), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            self._learn(unknown[start : start + _WORDS_PER_CALL])
+        ids, bounds = flat_bytes(pa.array(map(self._known.get, spellings), pa.large_binary()).take(words.codes))
+        return arrow_bytes(ids, bounds[words.offsets]).to_pylist()
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode the words as one text, which spares a call for each, and part the ids by where they came from."""
+        decoded = [word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+        word_starts = offsets_of(np.fromiter(map(len, decoded), np.int64) + 1)
+        cuts = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES).tolist()
+        ids = np.array(encoding.ids, _ID_TYPE).tobytes()
+        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(cuts)), strict=True))
 
 
 def _cut_into_pieces(encoder: _Encoder, capacity: int, end: bytes, batch: pa.Table) -> Columns:
     rows = []
-    for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
+    for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
         whole = encoded + end
         for piece, start in enumerate(range(0, len(whole) // ID_BYTES, capacity)):
             ids = whole[start * ID_BYTES : (start + capacity) * ID_BYTES]

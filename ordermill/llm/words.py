@@ -29,15 +29,15 @@ class Words(NamedTuple):
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
-def split_words(texts: pa.ChunkedArray, separators: bytes) -> Words:
-    """Lower-case A to Z, and cut each text at the ASCII characters in ``separators``."""
+def split_words(texts: pa.ChunkedArray, separators: bytes, keep_case: bool = False) -> Words:
+    """Cut each text at the ASCII characters in ``separators``. A to Z become lower case, unless told otherwise."""
     content, bounds = flat_bytes(texts)
-    lowered = content.tobytes().lower()
-    in_word = np.frombuffer(lowered.translate(bytes(code not in separators for code in range(256))), bool)
+    spelt = content.tobytes() if keep_case else content.tobytes().lower()
+    in_word = np.frombuffer(spelt.translate(bytes(code not in separators for code in range(256))), bool)
     after_break = np.append(True, ~in_word)
     after_break[bounds] = True
     opens_word = in_word & after_break[:-1]
-    letters = np.frombuffer(lowered.translate(None, separators), np.uint8)
+    letters = np.frombuffer(spelt.translate(None, separators), np.uint8)
     words = arrow_bytes(letters, np.append(np.flatnonzero(opens_word[in_word]), len(letters))).dictionary_encode()
     return Words(words.indices.to_numpy(), np.searchsorted(np.flatnonzero(opens_word), bounds), words.dictionary)
 
