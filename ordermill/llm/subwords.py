@@ -23,17 +23,14 @@ _WORDS_PER_STEP = 2**13
 class Subwords:
     """How texts are broken up: at ``separators`` into lower-case words, and those into n-grams of the given lengths.
 
-    A word is first put between two boundary marks, and the whole of it is one more feature.
+    A word is first put between two boundary marks, and the whole of it is one more feature. Averages
+    are taken as if every text had ``padding`` more features of value zero.
     """
 
     separators: bytes
     lengths: Sequence[int]
     hash_bits: int
-
-    @property
-    def size(self) -> int:
-        """The number of different features."""
-        return 2**self.hash_bits
+    padding: int = 0
 
     def bags(self, texts: pa.ChunkedArray) -> Bags:
         """The features of a batch of texts without nulls."""
@@ -43,7 +40,8 @@ class Subwords:
             found, per_word = self._features(words.vocabulary[start : start + _WORDS_PER_STEP].to_pylist())
             features.append(found)
             counts.append(per_word)
-        return Bags(self.size, np.concatenate(features), offsets_of(np.concatenate(counts)), words.codes, words.offsets)
+        offsets = offsets_of(np.concatenate(counts))
+        return Bags(2**self.hash_bits, self.padding, np.concatenate(features), offsets, words.codes, words.offsets)
 
     def _features(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The features of the words end to end, and how many each has. A space serves as the boundary mark."""
@@ -67,9 +65,10 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Bags:
-    """A sparse matrix with a row per text and a column per feature. A row sums to one, unless it is empty."""
+    """A sparse matrix with a row per text and ``size`` columns, whose product with a vector is an average."""
 
     size: int
+    padding: int
     features: np.ndarray
     feature_offsets: np.ndarray
     words: np.ndarray
@@ -82,7 +81,8 @@ class Bags:
 
     @cached_property
     def _shares(self) -> np.ndarray:
-        return 1 / np.maximum(list_sums(np.diff(self.feature_offsets)[self.words], self.word_offsets), 1)
+        features = list_sums(np.diff(self.feature_offsets)[self.words], self.word_offsets)
+        return 1 / np.maximum(features + self.padding, 1)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean over its features of a value per feature."""
@@ -96,6 +96,10 @@ class Bags:
         np.add.at(per_feature, self.features, np.repeat(per_word, np.diff(self.feature_offsets)))
         return per_feature
 
+    def spread_noise(self, values: np.ndarray) -> np.ndarray:
+        """The standard deviation that :meth:`spread` would have if features fell on the texts at random."""
+        return np.sqrt(self.spread(values * values * self._shares))
+
     def snippets(self, words: int) -> tuple[Bags, np.ndarray]:
         """The texts cut into runs of at most so many words, and the text that each run is from."""
         counts = -(-self.word_counts // words)

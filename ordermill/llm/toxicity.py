@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from ordermill.llm.documents import texts_of
 from ordermill.llm.subwords import Bags, Subwords
 from ordermill.llm.tasks import Columns, map_texts
-from ordermill.llm.training import Adam, labelled_sample, softmax
+from ordermill.llm.training import Adam, labelled_sample, sigmoid, softmax
 from ordermill.llm.words import NOT_ALPHANUMERIC
 
-_SUBWORDS = Subwords(NOT_ALPHANUMERIC, lengths=(3, 4, 5), hash_bits=19)
-_CLASSES = 2
-_EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 1.0, 0.1, 0.1
-_GRADIENT_FLOOR = 1e-6
+# The padding keeps a chance n-gram in a text of a few words from deciding its score.
+_SUBWORDS = Subwords(NOT_ALPHANUMERIC, lengths=(3, 4, 5), hash_bits=19, padding=300)
+_EMBEDDING_RATE, _OUTPUT_RATE, _GRADIENT_FLOOR = 30.0, 0.02, 1e-5
+# An n-gram that makes up more than this share of all text moves every score at once, so it takes shorter steps.
+_COMMON_SHARE = 1e-4
+_BISECTIONS = 50
 
 
 @dataclass(frozen=True)
@@ -36,56 +38,65 @@ class ToxicityClassifier:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_rows: int = 20_000,
-        max_bytes: int = 16 * 2**20,
-        dimensions: int = 8,
-        steps: int = 40,
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 16 * 2**20
     ) -> ToxicityClassifier:
         """Learn from ``labels`` (``doc_id``, ``label`` 1 for toxic), on a sample of at most so many texts and bytes.
 
         Without any example, every text scores one half.
         """
         sample = labelled_sample(docs, labels, max_rows, max_bytes).toArrow().sort_by("turn")
-        toxic, weights = sample["label"].to_numpy() == 1, sample["weight"].to_numpy()
-        return cls._train(_SUBWORDS.bags(sample["text"]), toxic, weights, dimensions, steps)
+        return cls.train(_SUBWORDS.bags(sample["text"]), sample["label"].to_numpy() == 1)
 
     @classmethod
-    def _train(
-        cls, bags: Bags, toxic: np.ndarray, weights: np.ndarray, dimensions: int, steps: int
+    def train(
+        cls, bags: Bags, toxic: np.ndarray, dimensions: int = 8, steps: int = 40, penalty: float = 1.25
     ) -> ToxicityClassifier:
-        targets, shares = np.eye(_CLASSES)[toxic.astype(int)], weights[:, None] / max(weights.sum(), 1)
-        start = np.random.default_rng(0).normal(size=(dimensions, _CLASSES)).astype(np.float32)
+        """Descend the cross-entropy, in which both classes weigh the same.
+
+        A lasso pulls each n-gram's effect toward zero with ``penalty`` times the slope that chance alone would
+        give it. Without it the model learns the rare words of its toxic examples by heart.
+        """
+        shares = 0.5 / np.bincount(toxic)[toxic.astype(int)]
+        pull = penalty * bags.spread_noise(shares / 2)
+        caution = 1 / (1 + np.sqrt(bags.spread(shares) / _COMMON_SHARE))
         embeddings = Adam(np.zeros((bags.size, dimensions), np.float32), _EMBEDDING_RATE, _GRADIENT_FLOOR)
-        output, bias = Adam(start, _OUTPUT_RATE), Adam(np.log(weights @ targets + 1), _BIAS_RATE)
-        for _ in range(steps):
-            errors = shares * (_probabilities(bags, embeddings.values @ output.values, bias.values) - targets)
-            # The errors of the two classes are opposite, so one pass back to the n-grams gives both.
-            by_feature = bags.spread(errors[:, 1])[:, None] * np.array([-1, 1], np.float32)
-            output_gradient = embeddings.values.T @ by_feature
-            embeddings.step(by_feature @ output.values.T)
-            output.step(output_gradient)
-            bias.step(errors.sum(axis=0))
-        return cls(embeddings.values, output.values, bias.values)
+        output = Adam(np.random.default_rng(0).normal(size=(dimensions, 2)).astype(np.float32), _OUTPUT_RATE)
+        # A softmax of two classes depends only on the difference of their logits.
+        contrast, effects = np.array([-1, 1], np.float32), np.zeros(bags.size, np.float32)
+        for step in range(steps):
+            leads = bags.average(effects)
+            slopes = bags.spread(shares * (sigmoid(leads + _best_bias(leads, toxic, shares)) - toxic))
+            slopes += np.where(effects == 0, -np.clip(slopes, -pull, pull), pull * np.sign(effects))
+            by_logit, pace = np.outer(slopes, contrast), 1 - step / steps
+            output_gradient = embeddings.values.T @ by_logit
+            embeddings.step(by_logit @ output.values.T, pace * caution[:, None])
+            output.step(output_gradient, pace)
+            moved = embeddings.values @ (output.values @ contrast)
+            overshot = moved * effects < 0
+            embeddings.values[overshot], effects = 0, moved * ~overshot
+        return cls(embeddings.values, output.values, np.array([0, _best_bias(bags.average(effects), toxic, shares)]))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id`` and ``score``, the probability that it is toxic.
+        """Per document: ``doc_id`` and ``score``, the probability that it is toxic if half of all texts were.
 
         A null text or one without words has the zero vector, so the bias alone scores it. Ids and other columns
         are read by the rules of :mod:`ordermill.llm`.
         """
-        work = partial(_score_batch, self.embeddings @ self.output, self.bias)
+        # Both layers are linear, so the output layer may be applied before the averaging.
+        work = partial(_score_batch, self.output.T @ self.embeddings.T, self.bias)
         return map_texts(texts_of(docs), work, "doc_id long, score double")
 
 
-def _probabilities(bags: Bags, feature_logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """The softmax of each text. Both layers are linear, so the output layer is applied before the averaging."""
-    lead = bags.average(feature_logits[:, 1] - feature_logits[:, 0])
-    return softmax(np.column_stack([np.zeros(len(lead)), lead]) + bias)
+def _best_bias(leads: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> float:
+    """The bias at which the errors of the examples cancel out."""
+    bias, reach = 0.0, np.abs(leads).max(initial=0) + 10
+    for _ in range(_BISECTIONS):
+        reach /= 2
+        bias -= reach * np.sign(shares @ (sigmoid(leads + bias) - toxic))
+    return bias
 
 
-def _score_batch(feature_logits: np.ndarray, bias: np.ndarray, batch: pa.Table) -> Columns:
-    probabilities = _probabilities(_SUBWORDS.bags(batch["text"]), feature_logits, bias)
-    return {"doc_id": batch["doc_id"], "score": probabilities[:, 1]}
+def _score_batch(logits_by_class: np.ndarray, bias: np.ndarray, batch: pa.Table) -> Columns:
+    bags = _SUBWORDS.bags(batch["text"])
+    logits = np.column_stack([bags.average(own) for own in logits_by_class]) + bias
+    return {"doc_id": batch["doc_id"], "score": softmax(logits)[:, 1]}

@@ -62,10 +62,10 @@ class Adam:
         self.values, self._rate, self._floor = values, rate, floor
         self._mean, self._square, self._steps = np.zeros_like(values), np.zeros_like(values), 0
 
-    def step(self, gradient: np.ndarray) -> None:
-        """Move against the gradient."""
+    def step(self, gradient: np.ndarray, pace: float = 1.0) -> None:
+        """Move against the gradient, at ``pace`` times the usual rate."""
         self._steps += 1
         self._mean += 0.2 * (gradient - self._mean)
         self._square += 0.05 * (gradient * gradient - self._square)
         spread = np.sqrt(self._square / (1 - 0.95**self._steps)) + self._floor
-        self.values -= self._rate / (1 - 0.8**self._steps) * self._mean / spread
+        self.values -= pace * self._rate / (1 - 0.8**self._steps) * self._mean / spread
