@@ -36,19 +36,6 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return Lookup(unwanted.select("doc_id"), ["doc_id"]).join(_boxed(documents), "left_anti").select("row.*")
 
 
-def with_texts(documents: DataFrame, edited: DataFrame) -> DataFrame:
-    """Give the documents listed in ``edited`` its ``text``, or drop them where that is empty.
-
-    A column ``n_chars`` is kept equal to the length of a changed text.
-    """
-    joined = Lookup(edited.select("doc_id", "text"), ["doc_id"]).join(_boxed(documents), "left")
-    changed = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in documents.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    row = F.when(F.col("text").isNull(), F.col("row")).otherwise(changed)
-    return joined.where(~F.col("text").eqNullSafe("")).select(row.alias("row")).select("row.*")
-
-
 def _boxed(documents: DataFrame) -> DataFrame:
     """The id beside the whole row, whose names then cannot clash with any working column."""
     return documents.select("doc_id", F.struct("*").alias("row"))

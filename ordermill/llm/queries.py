@@ -19,6 +19,7 @@ from ordermill.llm.packing import pack_documents
 from ordermill.llm.quality import QualityClassifier
 from ordermill.llm.repeats import remove_repeats
 from ordermill.llm.sharding import write_shards
+from ordermill.llm.tasks import text_bytes
 from ordermill.llm.toxicity import ToxicityClassifier
 from ordermill.sources.storage import work_folder
 
@@ -42,7 +43,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 40 shards of equal row counts, and list what the written files hold."""
     folder = work_folder(spark, "shards") / "documents"
     written = write_shards(read_table(spark, data_dir, "documents"), folder.path, shards=40)
-    content = F.coalesce(F.col("record.text").cast("binary"), F.lit(b""))
+    content = text_bytes("record.text")
     return written.select(
         "record.doc_id",
         (F.length(content).cast("long") + _RECORD_OVERHEAD_BYTES).alias("size"),

@@ -22,11 +22,11 @@ from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.arrays import arrow_lists, flat_lists, merge_spans, offsets_of, opens_run, slices_by_weight
 from ordermill.llm.bwt import MAX_SHARD_SYMBOLS, build_shard, merge_transforms, symbols_of
-from ordermill.llm.documents import texts_of
-from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk
+from ordermill.llm.documents import documents_of, texts_of
+from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk, text_bytes
 from ordermill.llm.words import flat_bytes
 from ordermill.operators.skew import Lookup, with_group_totals
-from ordermill.sources.storage import materialize, materialize_measured
+from ordermill.sources.storage import materialize
 
 BUCKET_BYTES = 2**17
 CROWDED_ANCHOR_BYTES = 2**21
@@ -40,30 +40,52 @@ _PIECE = ["doc_id", "base"]
 _SPANS = "doc_id long, start long, end long"
 
 
-def remove_repeats(
-    docs: DataFrame, length: int = 400, whole_characters: bool = False, crowded_bytes: int = CROWDED_ANCHOR_BYTES
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, crowded_bytes: int = CROWDED_ANCHOR_BYTES) -> DataFrame:
     """Cut out each byte that is covered by a string of ``length`` bytes which also starts anywhere else.
 
     All occurrences go, overlapping ones and those within one document too, and no match crosses documents.
     Returns per document ``doc_id``, ``n_bytes``, the ``starts`` and ``ends`` of the maximal removed runs, and
-    the ``kept`` bytes. With ``whole_characters`` the runs are widened so that what is kept is valid UTF-8.
+    the ``kept`` bytes.
 
     A null text, like any text shorter than ``length``, loses nothing. Ids and other columns are read by the
     rules of :mod:`ordermill.llm`, so a repeated row is no repeat.
     """
+    return _with_cut(texts_of(docs), length, crowded_bytes, whole_characters=False).select("doc_id", "cut.*")
+
+
+def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """The documents, with all their columns, after :func:`remove_repeats` with its runs widened to whole characters.
+
+    A document that loses all its text is dropped. A column ``n_chars`` gets the length of a changed text.
+    """
+    documents = documents_of(docs)
+    boxed = documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    changed = F.array_size("cut.starts") > 0
+    text = F.when(changed, F.col("cut.kept").cast("string")).otherwise(F.col("text"))
+    row = F.col("row").withField("text", text)
+    if "n_chars" in documents.columns:
+        n_chars = F.length(text).cast(documents.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("row.n_chars")))
+    # A filter would be moved below the projection, and the texts would then be cut twice.
+    if_any_left = F.explode(F.when(~changed | (text != ""), F.array(row))).alias("cleaned")
+    return _with_cut(boxed, length, CROWDED_ANCHOR_BYTES, whole_characters=True).select(if_any_left).select("cleaned.*")
+
+
+def _with_cut(documents: DataFrame, length: int, crowded_bytes: int, whole_characters: bool) -> DataFrame:
+    """Add the struct ``cut``, with the fields that :func:`remove_repeats` describes."""
     if not 1 <= length <= MAX_SHARD_SYMBOLS // 4:
         raise ValueError(f"The length must be from 1 to {MAX_SHARD_SYMBOLS // 4}")
-    texts = texts_of(docs)
-    pieces = texts.withColumn("base", F.lit(0).cast("long"))
+    pieces = documents.select("doc_id", "text", F.lit(0).cast("long").alias("base"))
     spans = _repeated_spans(pieces, length, -(-length // 3), crowded_bytes)
     listed = F.collect_list(F.struct("start", "end"))
-    cuts = spans.groupBy("doc_id").agg(listed["start"].alias("starts"), listed["end"].alias("ends"))
-    return map_texts(
-        Lookup(cuts, ["doc_id"]).join(texts, "left"),
-        partial(_cut_spans, whole_characters),
-        "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary",
-    )
+    by_document = spans.groupBy("doc_id").agg(listed["start"].alias("starts"), listed["end"].alias("ends"))
+
+    @F.arrow_udf("n_bytes long, starts array<long>, ends array<long>, kept binary")
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return _cut_spans(texts, starts, ends, whole_characters)
+
+    joined = documents.join(by_document.hint("shuffle_hash"), "doc_id", "left")
+    return joined.withColumn("cut", cut(text_bytes(), "starts", "ends"))
 
 
 def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, crowded_bytes: int) -> DataFrame:
@@ -86,9 +108,8 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, crowded_
     totals = F.count("*").alias("variants"), F.sum("size").alias("load")
     contested = with_group_totals(variants.select("anchor", "first.*"), ["anchor"], *totals).where("variants > 1")
     crowded = F.col("load") > crowded_bytes
-    fetched, (total_bytes, any_crowded) = materialize_measured(
-        _with_bytes(contested, pieces), "contested", F.sum(F.length("text")), F.bool_or(crowded)
-    )
+    fetched = materialize_bulk(_with_bytes(contested, pieces), "contested")
+    total_bytes, any_crowded = fetched.agg(F.sum(F.length("text")), F.bool_or(crowded)).first()
     bucket = F.pmod("anchor", F.lit(groups_for(total_bytes, BUCKET_BYTES)))
     buckets = fetched.where(~crowded).withColumn("bucket", bucket)
     spans = whole.unionByName(map_groups(buckets, ["bucket"], partial(_merge_bucket, length), _SPANS))
@@ -106,7 +127,7 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct(*fields))
     wanted = segments.groupBy(*_PIECE).agg(*(listed[field].alias(field) for field in fields))
     schema = "doc_id long, base long, anchor long, load long, text binary"
-    return map_texts(Lookup(wanted, _PIECE).join(pieces), _copy_segments, schema)
+    return map_texts(pieces.join(wanted.hint("shuffle_hash"), _PIECE), _copy_segments, schema)
 
 
 def _copy_segments(batch: pa.Table) -> Columns:
@@ -190,10 +211,10 @@ def _merge_bucket(length: int, bucket: pa.Table) -> Columns:
     return {"doc_id": bucket["doc_id"].to_numpy()[segment], "start": starts + shift, "end": ends + shift}
 
 
-def _cut_spans(whole_characters: bool, batch: pa.Table) -> Columns:
-    kept = batch["text"].to_pylist()
+def _cut_spans(texts: pa.Array, span_starts: pa.Array, span_ends: pa.Array, whole_characters: bool) -> pa.Array:
+    kept = texts.to_pylist()
     sizes, counts = [len(text) for text in kept], np.zeros(len(kept), np.int64)
-    (all_starts, offsets), (all_ends, _) = flat_lists(batch["starts"]), flat_lists(batch["ends"])
+    (all_starts, offsets), (all_ends, _) = flat_lists(span_starts), flat_lists(span_ends)
     run_starts, run_ends = [], []
     for row in np.flatnonzero(np.diff(offsets)):
         text, own = kept[row], slice(offsets[row], offsets[row + 1])
@@ -208,4 +229,4 @@ def _cut_spans(whole_characters: bool, batch: pa.Table) -> Columns:
         run_starts += starts
         run_ends += ends
     starts, ends = (arrow_lists(np.array(side, np.int64), offsets_of(counts)) for side in (run_starts, run_ends))
-    return {"doc_id": batch["doc_id"], "n_bytes": sizes, "starts": starts, "ends": ends, "kept": kept}
+    return pa.StructArray.from_arrays([sizes, starts, ends, kept], ["n_bytes", "starts", "ends", "kept"])

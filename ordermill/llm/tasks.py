@@ -5,7 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,7 +51,12 @@ def map_texts(
             for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), batch_bytes):
                 yield from pa.table(work(pa.table(batch[part])), layout).to_batches()
 
-    return rows.withColumn("text", F.coalesce(F.col("text").cast("binary"), F.lit(b""))).mapInArrow(run, schema)
+    return rows.withColumn("text", text_bytes()).mapInArrow(run, schema)
+
+
+def text_bytes(column: str = "text") -> Column:
+    """A text as UTF-8 bytes, of which a null text has none."""
+    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from ordermill.llm.arrays import offsets_of
 from ordermill.llm.bwt import build_shard, merge_transforms, symbols_of
-from ordermill.llm.repeats import remove_repeats
+from ordermill.llm.repeats import remove_repeats, without_repeats
 from tests.llm.corpus import awkward, by_id, documents, edited, odd_texts, prose
+from tests.support import physical_plan
 
 
 def brute_force(texts, length):
@@ -65,11 +66,12 @@ def test_removal_equals_brute_force(spark, length, crowded_bytes):
     assert by_id(cut, "n_bytes", "starts", "ends", "kept") == brute_force(texts, length)
 
 
-def test_runs_can_be_widened_to_whole_characters(spark):
+def test_documents_lose_whole_characters_and_are_cut_once(spark):
     # The letters before the passage end in the same byte, and those after it begin with the same.
-    texts = {1: "aé0123456789äb", 2: "cĩ0123456789öd"}
-    cut = remove_repeats(documents(spark, texts.items()), 10, whole_characters=True)
-    assert by_id(cut, "kept") == {1: b"ab", 2: b"cd"}
+    texts = {1: "aé0123456789äb", 2: "cĩ0123456789öd", 3: "0123456789", 4: None, 5: ""}
+    cleaned = without_repeats(documents(spark, texts.items()), 10)
+    assert physical_plan(cleaned).count("ArrowEvalPython") == 1
+    assert by_id(cleaned, "text") == {1: "ab", 2: "cd", 4: None, 5: ""}
 
 
 def test_no_documents_give_no_rows(spark):
