@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import PositionalIndex
-from ordermill.llm.documents import documents_of, read_table, with_texts, without
+from ordermill.llm.documents import documents_of, read_table, without
 from ordermill.llm.jaccard import JaccardJoin
 from ordermill.llm.language import LanguageIdentifier
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.queries import word_tokenizer_file
-from ordermill.llm.repeats import remove_repeats
+from ordermill.llm.repeats import without_repeats
 from ordermill.llm.tasks import materialize_bulk
 
 # Any passage of fifty words is longer than this, and a stock phrase or a licence line is shorter.
@@ -36,8 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeated passages out wherever they stand, and drop the documents of which that leaves nothing."""
-    cut = remove_repeats(docs, REPEATED_PASSAGE_BYTES, whole_characters=True).where(F.array_size("starts") > 0)
-    return with_texts(documents_of(docs), cut.select("doc_id", F.col("kept").cast("string").alias("text")))
+    return without_repeats(docs, REPEATED_PASSAGE_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
