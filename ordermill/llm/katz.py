@@ -5,9 +5,10 @@ With ``c`` for training counts, ``d`` for the discount and ``h'`` for the histor
     P(w | h) = d(c(h w)) * c(h w) / (c(h) + 1)    if the model holds the n-gram h w
              = backoff(h) * P(w | h')             otherwise
 
-``backoff(h)`` is the weight at which the probabilities after ``h`` sum to one. The extra count in the
-denominator leaves something to back off with where no count is low enough to be discounted. What the
-single words leave over is the probability of an unknown word.
+``backoff(h)`` is the weight at which the probabilities after ``h`` sum to one; it is computed from all
+followers of ``h``, and its logarithm is stored in single precision. The extra count in the denominator leaves
+something to back off with where no count is low enough to be discounted. What the single words leave over is
+the probability of an unknown word.
 
 N-grams are known by 64-bit hashes, and the model's tables are partitioned by ranges of them. The corpus is
 held in chunks, and a chunk sends each of its n-grams to a partition once, however often it occurs. So no
@@ -294,7 +295,8 @@ def _normalise(table: pa.Table, masses: pa.Table) -> Columns:
         places = np.searchsorted(ngrams, histories)
         left[places] -= mass
         left_below[places] -= mass_below
-    return {"partition": table["partition"], "packed": [_pack_sorted(ngrams, counts, np.log10(left / left_below))]}
+    weights = np.log10(left / left_below).astype(np.float32)
+    return {"partition": table["partition"], "packed": [_pack_sorted(ngrams, counts, weights)]}
 
 
 def _look_up(questions: pa.Table, table: pa.Table) -> Columns:
@@ -303,7 +305,7 @@ def _look_up(questions: pa.Table, table: pa.Table) -> Columns:
     replies = []
     for (asked,) in map(_unpack_sorted, questions["packed"].to_pylist()):
         found, places = locate(ngrams, asked)
-        asked_counts, asked_weights = np.zeros(len(asked), counts.dtype), np.zeros(len(asked))
+        asked_counts, asked_weights = np.zeros(len(asked), counts.dtype), np.zeros(len(asked), weights.dtype)
         asked_counts[found], asked_weights[found] = counts[places], weights[places]
         replies.append(_reply(asked_counts, asked_weights))
     return {"chunk": questions["chunk"], "partition": questions["partition"], "n": questions["n"], "packed": replies}
