@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import operator
 import re
+from collections.abc import Iterable
 from datetime import UTC, datetime
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill.functions.numbers import total
-from ordermill.schema import ORDER_SCHEMA, RUN_LOG_SCHEMA
+from ordermill.schema import ORDER_SCHEMA, RUN_LOG_SCHEMA, STATUSES
+from ordermill.snapshots.rewrite import Rewrite
 from ordermill.sources.storage import PARQUET_OPTIONS, Folder, no_rows
 
 MANIFEST = "_manifest.json"
+REPORTS = "_reports"
 
 _RUN_ID = re.compile(r"[\w.+-]+", re.ASCII)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# File systems allow names of 255 bytes, and a byte of the status may take three in its folder's name.
-_MAX_STATUS_BYTES = 80
+# The longest name that file systems allow, and the characters that take three bytes in a partition folder's name.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
 
-# Holds a status that cannot name a folder. Such rows lie in the folder of the null status.
+# Null in the stored files, except where a status cannot name a folder. Such rows lie in the folder of the null status.
 UNFILED_STATUS = StructField("unfiled_status", StringType())
 
+# One folder of files, as its run and its status.
+Partition = tuple[str, str | None]
+
 
 def write_by_status(orders: DataFrame, folder: Folder) -> None:
     """Make ``orders`` the whole content of ``folder``, with one subfolder per status.
@@ -53,18 +62,31 @@ def folder_status() -> Column:
     return F.when(~_is_unfiled(), F.nullif("order_status", F.lit("")))
 
 
+def lies_in(partitions: Iterable[Partition]) -> Column:
+    """A filter on the two folder columns, with one term per status however many runs there are."""
+    runs_by_status: dict[str | None, list[str]] = {}
+    for run, status in partitions:
+        runs_by_status.setdefault(status, []).append(run)
+    terms = (folder_status().eqNullSafe(status) & F.col("run").isin(runs) for status, runs in runs_by_status.items())
+    return reduce(operator.or_, terms, F.lit(False))
+
+
 def partition_folders(folder: Folder, column: str) -> dict[str | None, str]:
     """The names of the ``column=<value>`` folders directly inside ``folder``, by value."""
-    values = {unquote(name.partition("=")[2]): name for name in folder.names(f"{column}=")}
-    return {None if value == _NULL_FOLDER else value: name for value, name in values.items()}
+    return {_folder_value(name): name for name in folder.names(f"{column}=")}
 
 
 class SnapshotRoot:
-    """A folder that holds one snapshot per run. ``schema`` is that of the extracted rows."""
+    """A folder that holds one snapshot per run. ``schema`` is that of the extracted rows.
+
+    After a compaction or an erasure that was stopped, every read shows the root as it was before or as it
+    will be afterwards, without any repair.
+    """
 
     def __init__(self, folder: Folder, schema: StructType = ORDER_SCHEMA):
         self.folder = folder
         self.schema = schema
+        self.rewrite = Rewrite(folder)
 
     @classmethod
     def from_table(cls, snapshots: DataFrame, folder: Folder) -> SnapshotRoot:
@@ -95,7 +117,10 @@ class SnapshotRoot:
 
     def manifest(self, run: str) -> dict[str, Any] | None:
         """What a run recorded when it finished; None if it never did."""
-        return self.run_folder(run).read_note(MANIFEST)
+        live = self.run_folder(run).read_note(MANIFEST)
+        if (f"run={run}", MANIFEST) in self.rewrite.committed():
+            return (self.rewrite.staged / f"run={run}").read_note(MANIFEST) or live
+        return live
 
     def run_log(self) -> DataFrame:
         """The run log that the manifests amount to. A run without one has stopped or is still writing."""
@@ -105,6 +130,8 @@ class SnapshotRoot:
 
     def read_run(self, run: str) -> DataFrame:
         """The rows of one run, without listing the others."""
+        if self.rewrite.committed():
+            return self.read().where(F.col("run") == run).drop("run")
         return read_partitioned(self.run_folder(run), self.schema)
 
     def read_newest_finished(self, as_of: datetime | None = None) -> DataFrame:
@@ -117,7 +144,12 @@ class SnapshotRoot:
 
     def read(self) -> DataFrame:
         """All runs as one table. Filters on ``run`` and ``order_status`` skip whole folders."""
-        return read_partitioned(self.folder, StructType([*self.schema, StructField("run", StringType())]))
+        schema = StructType([*self.schema, StructField("run", StringType())])
+        live = read_partitioned(self.folder, schema)
+        if not self.rewrite.committed():
+            return live
+        outdated = (tuple(map(_folder_value, entry)) for entry in self.rewrite.outdated() if MANIFEST not in entry)
+        return live.where(~lies_in(outdated)).unionByName(read_partitioned(self.rewrite.staged, schema))
 
 
 def folder_totals(snapshots: DataFrame) -> DataFrame:
@@ -149,20 +181,21 @@ def run_inventory(snapshots: DataFrame, run_log: DataFrame) -> DataFrame:
     )
 
 
+def _folder_value(name: str) -> str | None:
+    value = unquote(name.partition("=")[2])
+    return None if value == _NULL_FOLDER else value
+
+
 def _is_unfiled() -> Column:
     """Whether an unchecked status is too long for a folder name, has a NUL character, or is Spark's name for null."""
     status = F.coalesce("order_status", F.lit(""))
-    return (F.octet_length(status) > _MAX_STATUS_BYTES) | status.contains("\0") | (status == _NULL_FOLDER)
+    name_bytes = len("order_status=") + F.octet_length(status) + 2 * F.regexp_count(status, F.lit(_ESCAPED))
+    impossible = (name_bytes > _MAX_NAME_BYTES) | status.contains("\0") | (status == _NULL_FOLDER)
+    return ~status.isin(*STATUSES) & impossible
 
 
 def _append(rows: DataFrame, folder: Folder, *partition_by: str) -> None:
-    """Write ``rows`` into partition folders. They are read a second time only if some are unfiled."""
-
-    def write(part: DataFrame) -> None:
-        part.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).mode("append").parquet(folder.path)
-
-    unfiled = Observation()
-    write(rows.observe(unfiled, F.count_if(_is_unfiled()).alias("rows")).where(~_is_unfiled()))
-    if unfiled.get["rows"]:
-        moved = {UNFILED_STATUS.name: F.col("order_status"), "order_status": folder_status()}
-        write(rows.where(_is_unfiled()).withColumns(moved))
+    """Write ``rows`` into partition folders, in one pass."""
+    filed = {UNFILED_STATUS.name: F.when(_is_unfiled(), F.col("order_status")), "order_status": folder_status()}
+    writer = rows.withColumns(filed).write.options(**PARQUET_OPTIONS)
+    writer.partitionBy(*partition_by).mode("append").parquet(folder.path)

@@ -5,9 +5,7 @@ root, :func:`expired_runs` says what may go and :func:`copy_without` writes an e
 """
 
 import math
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -18,23 +16,21 @@ from ordermill.functions.numbers import total
 from ordermill.operators.upsert import without_keys
 from ordermill.session import concurrently
 from ordermill.snapshots import control
-from ordermill.snapshots.root import UNFILED_STATUS, SnapshotRoot, folder_status, partition_folders
+from ordermill.snapshots.rewrite import Entry
+from ordermill.snapshots.root import (
+    MANIFEST,
+    UNFILED_STATUS,
+    Partition,
+    SnapshotRoot,
+    folder_status,
+    lies_in,
+    partition_folders,
+)
 from ordermill.sources.storage import PARQUET_OPTIONS, Folder, OwnFolder, materialize
 
 KEPT_RUNS = 2
 TARGET_FILE_BYTES = 128 * 2**20
 
-# A rewrite works in the root's staging folder, which holds the new files, the old ones and a journal.
-_STAGING = "_staging"
-_NEW = "new"
-_OLD = "old"
-_JOURNAL = "_journal.json"
-_APPLIED_JOURNAL = "_applied.json"
-
-# One folder of files, as its run and status, and as the names of its run folder and status folder.
-Partition = tuple[str, str | None]
-FolderNames = tuple[str, str]
-
 
 def expired_runs(stored: Iterable[str], finished: Sequence[str], keep: int = KEPT_RUNS) -> list[str]:
     """The stored runs other than the ``keep`` newest finished ones and those that may still be writing."""
@@ -76,18 +72,18 @@ def compact(root: SnapshotRoot, runs: Sequence[str], file_bytes: int = TARGET_FI
             return False
         file_schema = StructType([*file_fields, UNFILED_STATUS] if partition[1] is None else file_fields)
         rows = folder.spark.read.schema(file_schema).parquet((folder / run / status).path).coalesce(wanted)
-        rows.write.options(**PARQUET_OPTIONS).parquet((folder / _STAGING / _NEW / run / status).path)
+        rows.write.options(**PARQUET_OPTIONS).parquet((root.rewrite.staged / run / status).path)
         return True
 
     candidates = [(run, status) for run, status in partitions if run in runs]
     staged = compress(candidates, concurrently(folder.spark, stage_if_fragmented, candidates))
-    _swap_in_staged(root, [partitions[partition] for partition in staged])
+    root.rewrite.commit([partitions[partition] for partition in staged])
 
 
 def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
     """Remove orders from every run and report on each folder. Only folders that hold one are rewritten.
 
-    Manifests stay as they are, so a run that loses rows no longer matches its control totals.
+    The control totals in the manifests change in the same step, so finished runs can still be verified.
     """
     folder = _own_folder(root)
     doomed = materialize(order_ids.select("order_id", F.lit(True).alias("doomed")).distinct(), "erased-keys")
@@ -99,10 +95,12 @@ def erase_orders(root: SnapshotRoot, order_ids: DataFrame) -> DataFrame:
     )
     before = materialize(counts, "erasure")
     if affected := {tuple(row) for row in before.where("rows_erased > 0").select("run", folder_status()).collect()}:
-        remaining = without_keys(root.read().where(_lies_in(affected)), doomed, "order_id")
-        SnapshotRoot.from_table(remaining, folder / _STAGING / _NEW)
+        remaining = without_keys(root.read().where(lies_in(affected)), doomed, "order_id")
+        rewritten = SnapshotRoot.from_table(remaining, root.rewrite.staged)
         live = _partitions(folder)
-        _swap_in_staged(root, [live[partition] for partition in affected])
+        afterwards = root.read().where(~lies_in(affected)).unionByName(rewritten.read())
+        manifests = _stage_manifests(root, afterwards, {run for run, _ in affected})
+        root.rewrite.commit([*(live[partition] for partition in affected), *manifests])
     return _with_figures_after(before, root, ["run", "order_status"])
 
 
@@ -122,44 +120,27 @@ def copy_without(root: SnapshotRoot, order_ids: DataFrame, target: Folder) -> Sn
     return copy
 
 
-def finish_rewrite(root: SnapshotRoot) -> None:
-    """Complete the swap of a compaction or an erasure that was stopped. Any later run may do this.
-
-    Folders are only renamed, old ones out and new ones in, and each step can be repeated. Until the
-    swap is complete both copies exist, so no row is lost wherever a stop comes.
-    """
-    staging = root.folder / _STAGING
-    if journal := staging.read_note(_JOURNAL):
-        for run, status in journal["folders"]:
-            live, old, new = (parent / run / status for parent in (root.folder, staging / _OLD, staging / _NEW))
-            if not old.exists():
-                live.move_to(old)
-            if new.exists():
-                new.move_to(live)
-        (staging / _JOURNAL).move_to(staging / _APPLIED_JOURNAL)
-    staging.vacate()
-
-
-def _swap_in_staged(root: SnapshotRoot, replaced: Sequence[FolderNames]) -> None:
-    """Replace live folders by their staged versions, or by nothing where no rows were staged.
-
-    Readers ignore the staging folder, and no live folder is touched before the journal says that
-    staging is complete.
-    """
-    if replaced:
-        (root.folder / _STAGING).write_note(_JOURNAL, {"folders": list(replaced)})
-    finish_rewrite(root)
+def _stage_manifests(root: SnapshotRoot, remaining: DataFrame, runs: Iterable[str]) -> list[Entry]:
+    """Stage, for those of ``runs`` that have control totals, a manifest with the totals of their ``remaining`` rows."""
+    staged = []
+    for run in runs:
+        manifest = root.manifest(run) or {}
+        if control.MANIFEST_ENTRY in manifest:
+            manifest[control.MANIFEST_ENTRY] = control.totals_of(remaining.where(F.col("run") == run))
+            (root.rewrite.staged / f"run={run}").write_note(MANIFEST, manifest)
+            staged.append((f"run={run}", MANIFEST))
+    return staged
 
 
 def _own_folder(root: SnapshotRoot) -> OwnFolder:
     """The folder of a root that this run may delete from, with no rewrite under way."""
     if not isinstance(root.folder, OwnFolder):
         raise PermissionError(f"{root.folder.path} was not created by this run, so nothing in it will be deleted")
-    finish_rewrite(root)
+    root.rewrite.finish()
     return root.folder
 
 
-def _partitions(folder: Folder) -> dict[Partition, FolderNames]:
+def _partitions(folder: Folder) -> dict[Partition, Entry]:
     """The names of the run folder and status folder of every partition."""
     return {
         (run, status): (run_name, status_name)
@@ -168,15 +149,6 @@ def _partitions(folder: Folder) -> dict[Partition, FolderNames]:
     }
 
 
-def _lies_in(partitions: Iterable[Partition]) -> Column:
-    """A filter on the two folder columns, with one term per status however many runs there are."""
-    runs_by_status: dict[str | None, list[str]] = {}
-    for run, status in partitions:
-        runs_by_status.setdefault(status, []).append(run)
-    terms = (folder_status().eqNullSafe(status) & F.col("run").isin(runs) for status, runs in runs_by_status.items())
-    return reduce(operator.or_, terms)
-
-
 def _with_figures_after(before: DataFrame, root: SnapshotRoot, keys: Sequence[str]) -> DataFrame:
     """Add the rows and revenue that now read back for each value of ``keys``."""
     earlier = [F.max(name).alias(name) for name in before.columns if name not in keys]

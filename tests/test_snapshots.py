@@ -1,5 +1,6 @@
 """The output root on disk: layout, replacement, retention, erasure and incremental refresh."""
 
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.schema import RUN_LOG_SCHEMA, SNAPSHOT_SCHEMA
-from ordermill.snapshots import compare, history, incremental, upkeep
+from ordermill.snapshots import compare, control, history, incremental, upkeep
 from ordermill.snapshots.root import SnapshotRoot, read_partitioned, write_by_status
 from ordermill.snapshots.runs import finished_runs, latest_stopped_run, run_stamp
 from ordermill.sources.storage import Folder, OwnFolder
@@ -68,6 +69,25 @@ def test_statuses_that_cannot_name_a_folder_survive_writing_compaction_and_erasu
     assert_same_rows(root.read().drop("run"), orders.where("order_id > 0"))
 
 
+def test_every_status_that_fits_a_name_gets_its_own_folder_in_one_read(spark, folder):
+    # Made up for the test: each ASCII character in a status that is as long as a name allows, and one byte longer.
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    fitting = ["x" * 200, *(chr(code) + "x" * (242 - len(escape(chr(code)))) for code in range(1, 128))]
+    orders = frame(spark, [order(0, order_status=status + extra) for status in fitting[1:] for extra in ("", "x")])
+    orders = orders.union(frame(spark, [order(0, order_status=fitting[0])]))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    write_by_status(orders.coalesce(1).mapInArrow(counted, orders.schema), folder)
+    assert rows_read.value == orders.count()
+    assert {status for (status,) in tuples(spark.read.parquet(folder.path), "order_status")} == {*fitting, None}
+    assert_same_rows(read_partitioned(folder), orders)
+
+
 @pytest.mark.parametrize("run", ["", "../other", "a/b", "*"])
 def test_a_run_id_cannot_leave_its_folder(spark, folder, run):
     with pytest.raises(ValueError):
@@ -118,13 +138,31 @@ def test_erasure_leaves_no_trace_and_rewrites_only_what_it_must(spark, root, sna
 def test_a_stopped_rewrite_loses_nothing(spark, root, snapshots, step, call):
     with stopping_at(OwnFolder, step, call), pytest.raises(Stop):
         upkeep.compact(root, RUNS)
-    upkeep.finish_rewrite(SnapshotRoot(Folder(spark, root.folder.path)))
+    fresh = SnapshotRoot(Folder(spark, root.folder.path))
+    assert_same_rows(fresh.read(), snapshots)
+    assert fresh.read_run("r1").count() == 12
+    fresh.rewrite.finish()
     assert_same_rows(root.read(), snapshots)
     upkeep.compact(root, RUNS)
     assert_same_rows(root.read(), snapshots)
     assert len(data_files(root.folder, "run=*/*")) == 3 * len(RUNS)
 
 
+@pytest.mark.parametrize("rename", range(1, 10))
+def test_an_erasure_shows_wholly_or_not_at_all_wherever_it_stops(spark, folder, rename):
+    orders = frame(spark, [order(0, order_status="pending"), order(1), order(2), order(3, order_status="shipped")])
+    root = SnapshotRoot(folder)
+    root.write_run(orders, "r1")
+    root.finish_run("r1", control_totals=control.totals_of(orders))
+    # The first two renames put the new manifest and the journal in place, and there are eight in all.
+    with stopping_at(OwnFolder, "move_to", rename), pytest.raises(Stop) if rename <= 8 else nullcontext():
+        upkeep.erase_orders(root, orders.where("order_id < 2"))
+    fresh = SnapshotRoot(Folder(spark, folder.path))
+    expected = orders if rename <= 2 else orders.where("order_id >= 2")
+    assert_same_rows(fresh.read_newest_finished(), expected)
+    assert control.verify_finished(fresh, "r1") == expected.count()
+
+
 def test_nothing_is_deleted_from_a_root_that_was_already_there(spark, root, snapshots, folder):
     root.finish_run("r4", written_count=12)
     files = data_files(root.folder)
