@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.changes.merge import is_delete, winning_changes
-from ordermill.operators.upsert import without_keys
-from ordermill.sources.storage import Folder
+from ordermill.operators.upsert import without_stored_keys
+from ordermill.sources.key_spans import covering_spans
+from ordermill.sources.storage import Folder, materialize_measured, passing_work
 from ordermill.sources.versioned import Version, VersionedTable
 
 MAX_DELTAS = 32
@@ -15,6 +16,10 @@ MAX_DELTAS = 32
 # The full copy is rewritten only once the changes since have grown to this share of its size.
 REWRITE_SHARE = 0.1
 
+# More keys than this touch nearly every page of a table, so looking them up would save nothing over a scan.
+_MOST_KEYS_LOOKED_UP = 100_000
+_MOST_SPANS = 64
+
 
 class Replica:
     """A table keyed by ``order_id``, stored as one full copy and the changes since.
@@ -22,18 +27,28 @@ class Replica:
     Applying changes only appends them; reading lets the highest ``change_id`` of each order win.
     Deletes stay on record, so that a late, older change cannot bring an order back. Applying the
     same changes again is therefore harmless, which makes a restart safe at any point.
+
+    With ``sorted_by_key`` the full copy is laid out in key order, so that Parquet's statistics let
+    :meth:`transitions` skip all but the pages near the touched keys.
     """
 
-    def __init__(self, folder: Folder, max_deltas: int = MAX_DELTAS, rewrite_share: float = REWRITE_SHARE):
+    def __init__(
+        self,
+        folder: Folder,
+        max_deltas: int = MAX_DELTAS,
+        rewrite_share: float = REWRITE_SHARE,
+        sorted_by_key: bool = False,
+    ):
         self._table = VersionedTable(folder)
         self._max_deltas = max_deltas
         self._rewrite_share = rewrite_share
+        self._sorted_by_key = sorted_by_key
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first full copy, unless an earlier run has."""
         if not self._table.exists():
             unchanged = {"change_id": F.lit(None).cast("long"), "op": F.lit("insert")}
-            self._table.publish(rows.withColumns(unchanged), full=True)
+            self._publish_full(rows.withColumns(unchanged))
 
     def version(self) -> int:
         """A number that rises with every write."""
@@ -55,7 +70,8 @@ class Replica:
         if self._table.size(*deltas) < self._rewrite_share * self._table.size(full):
             self._table.publish(winning_changes(self._table.read(*deltas)), full=False, folded=True)
         else:
-            self._table.publish(self.entries(), full=True, folded=True)
+            with passing_work(self._table.folder.spark):
+                self._publish_full(self.entries(), folded=True)
         self._table.prune(before=deltas[-1].number, sparing=full.number)
 
     def records(self) -> DataFrame:
@@ -72,7 +88,8 @@ class Replica:
         applied = copy.select(F.col("order_id").alias("applied_to"), F.col("change_id").alias("applied_id"))
         outdated = (F.col("order_id") == F.col("applied_to")) & (F.col("change_id") <= F.col("applied_id"))
         newer = winning_changes(self._table.read(*deltas)).join(applied, outdated, "left_anti")
-        return without_keys(copy, newer, "order_id").unionByName(newer)
+        newer, (count,) = materialize_measured(newer, "newer-entries", F.count("*"))
+        return without_stored_keys(copy, newer, "order_id", count).unionByName(newer)
 
     def read(self) -> DataFrame:
         """The current rows, with the ``last_change_id`` of each that a change has touched."""
@@ -81,13 +98,13 @@ class Replica:
     def transitions(self, since: int) -> DataFrame:
         """``before`` and ``after`` entries of the orders touched after version ``since``.
 
-        ``before`` is null for an order that was unknown then. The stored rows are scanned once,
-        and only the touched ones are shuffled where their keys are few enough to broadcast.
+        ``before`` is null for an order that was unknown then. Only the stretches of stored keys
+        that the changes touch are read.
         """
         later = takewhile(lambda version: version.number > since, self._table.versions())
         arrived = self._table.read(*(version for version in later if not version.facts.get("folded")))
         full, deltas = self._chain(since)
-        known = self._table.read(full, *deltas).join(arrived.select("order_id"), "order_id", "left_semi")
+        known = _rows_with_keys(self._table.read(full, *deltas), arrived.select("order_id"))
         both = known.withColumn("known", F.lit(True)).unionByName(arrived.withColumn("known", F.lit(False)))
 
         def winner(among: Column) -> Column:
@@ -96,6 +113,19 @@ class Replica:
 
         return both.groupBy("order_id").agg(winner(F.col("known")).alias("before"), winner(F.lit(True)).alias("after"))
 
+    def superseded(self) -> list[str]:
+        """The folders that are part of neither the current version nor a recent one. Nothing is deleted."""
+        full_copies = {version.number for version in self._table.versions() if version.facts["full"]}
+
+        def parts(version: Version) -> list[Version]:
+            full, deltas = self._chain(max(version.number, min(full_copies)))
+            return [full, *deltas]
+
+        return self._table.superseded(parts)
+
+    def _publish_full(self, entries: DataFrame, **facts: bool) -> None:
+        self._table.publish(entries.orderBy("order_id") if self._sorted_by_key else entries, full=True, **facts)
+
     def _chain(self, through: int) -> tuple[Version, list[Version]]:
         """The full copy and the later deltas, newest first, that make up version ``through``."""
         deltas: list[Version] = []
@@ -107,3 +137,12 @@ class Replica:
             if not (deltas and deltas[-1].facts.get("folded")):
                 deltas.append(version)
         raise FileNotFoundError(f"{self._table.folder.path} has no full copy up to version {through}")
+
+
+def _rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on ``order_id``, with a filter that reaches the scan unless the keys are very many."""
+    some = keys.dropna().limit(_MOST_KEYS_LOOKED_UP + 1).toArrow()["order_id"].to_pylist()
+    if len(some) > _MOST_KEYS_LOOKED_UP:
+        return stored.join(keys, "order_id", "left_semi")
+    spans = (f"order_id BETWEEN {first} AND {last}" for first, last in covering_spans(some, _MOST_SPANS))
+    return stored.where(" OR ".join(["false", *spans])).join(F.broadcast(keys), "order_id", "left_semi")

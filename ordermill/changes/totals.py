@@ -29,7 +29,7 @@ class LiveTotals:
     ):
         self._name = name
         self._booking = ["order_id", group.alias(name), "order_amount"]
-        self._ledger = Replica(folder / "ledger", max_deltas, rewrite_share)
+        self._ledger = Replica(folder / "ledger", max_deltas, rewrite_share, sorted_by_key=True)
         self._totals = VersionedTable(folder / "totals")
 
     def start_from(self, orders: DataFrame) -> None:

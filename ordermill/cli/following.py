@@ -1,15 +1,17 @@
-"""The command that runs the streaming jobs."""
+"""The commands that run the streaming jobs and look after their folders."""
 
 from argparse import Namespace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from ordermill.changes.replica import Replica
 from ordermill.cli.options import add_command
 from ordermill.reports.display import log_reports
 from ordermill.schema import ORDER_SCHEMA
 from ordermill.sources.storage import Folder, no_rows
 from ordermill.sources.tables import arriving_files
+from ordermill.sources.versioned import VersionedTable
 from ordermill.streaming.feed import HourlyOrders, OrdersReplica, ShippingDelays, StatusRevenue
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.landing import QualityMonitor, ValidatedExtract
@@ -25,7 +27,7 @@ JOBS = {
 
 
 def add_commands(commands: Any) -> None:
-    """Add ``follow``."""
+    """Add ``follow`` and ``superseded``."""
     follow = add_command(commands, "follow", _follow)
     follow.add_argument("job", choices=list(JOBS))
     follow.add_argument("--input", required=True, help="the folder in which Parquet files arrive")
@@ -33,6 +35,9 @@ def add_commands(commands: Any) -> None:
     follow.add_argument("--opening", help="Parquet orders from before the first change (default: none)")
     follow.add_argument("--interval", help="take a batch this often, as in '1 minute' (default: catch up and end)")
 
+    superseded = add_command(commands, "superseded", _superseded)
+    superseded.add_argument("--folder", required=True, help="the folder of a streaming job or of a merged table")
+
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Keep a stored table current from arriving files of landed orders or of changes."""
@@ -44,6 +49,15 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
         log_reports(spark, {options.job: job.catch_up(stream)})
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the table versions that earlier processes left behind and no reader needs. Nothing is deleted."""
+    top = Folder(spark, options.folder)
+    for folder in (top, *(top / name for name in top.names())):
+        if (table := VersionedTable(folder)).exists():
+            for path in (Replica(folder) if "full" in table.latest().facts else table).superseded():
+                print(path)
+
+
 def _job(spark: SparkSession, options: Namespace) -> StreamJob:
     folder = Folder(spark, options.folder)
     if options.job not in JOBS_WITH_OPENING:

@@ -9,6 +9,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +29,7 @@ PARQUET_OPTIONS = {
 }
 
 _SUCCESS_MARKER = "_SUCCESS"
+_work_parent: ContextVar[OwnFolder | None] = ContextVar("work_parent", default=None)
 
 
 class Folder:
@@ -140,12 +144,26 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder inside the shared one, which lasts until the application ends."""
+    """A new folder inside the shared one, which lasts until the application or a :func:`passing_work` ends."""
+    if parent := _work_parent.get():
+        return parent.create_unique(purpose)
     folder = shared_folder(spark).create_unique(f"ordermill-{purpose}")
     folder.remove_at_exit()
     return folder
 
 
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends, the work folders that it made. Its result has to be stored elsewhere by then."""
+    folder = shared_folder(spark).create_unique("ordermill-passing")
+    outer = _work_parent.set(folder)
+    try:
+        yield
+    finally:
+        _work_parent.reset(outer)
+        folder.remove()
+
+
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
     rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)

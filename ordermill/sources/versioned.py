@@ -1,7 +1,8 @@
 """Parquet tables that are replaced all at once, so that a stop leaves the old or the new one."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -58,12 +59,17 @@ class VersionedTable:
         versions = versions or (self.latest(),)
         return self.folder.spark.read.schema(versions[0].schema).parquet(*(each.path for each in versions))
 
-    def write(self, rows: DataFrame) -> Version:
-        """Write ``rows``, which may derive from an earlier version, as a draft that readers do not see."""
+    def draft(self, schema: StructType) -> Version:
+        """A new version without rows, which readers do not see."""
         number = max(self._numbers(), default=0) + 1
         folder = self._written[number] = self.folder.create(_folder_name(number))
-        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder.path)
-        return Version(number, folder.path, rows.schema, {})
+        return Version(number, folder.path, schema, {})
+
+    def write(self, rows: DataFrame) -> Version:
+        """Write ``rows``, which may derive from an earlier version, as a draft."""
+        draft = self.draft(rows.schema)
+        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(draft.path)
+        return draft
 
     def commit(self, draft: Version, **facts: Any) -> Version:
         """Make a draft the latest version."""
@@ -85,6 +91,16 @@ class VersionedTable:
             self._committed.pop(number, None)
             self._written.pop(number).remove()
 
+    def superseded(self, needed: Callable[[Version], Iterable[Version]] = lambda version: ()) -> list[str]:
+        """The folders of the versions that no reader needs any more, whichever process wrote them.
+
+        The latest version and the spare ones before it stay, and so do those that are ``needed`` for one of them.
+        """
+        recent = list(islice(self.versions(), SPARE_VERSIONS + 1))
+        spared = {each.number for version in recent for each in needed(version)}
+        older = (number for number in sorted(self._numbers()) if recent and number < recent[-1].number)
+        return [(self.folder / _folder_name(number)).path for number in older if number not in spared]
+
     def size(self, *versions: Version) -> int:
         """The bytes that the given versions take in storage."""
         return sum((self.folder / _folder_name(version.number)).usage()[1] for version in versions)

@@ -11,9 +11,22 @@ from ordermill.changes import merge, timeline, totals
 from ordermill.changes.queries import daily_revenue_refresh
 from ordermill.changes.replica import Replica
 from ordermill.schema import CHANGE_SCHEMA, ORDER_COLUMNS, STAGED_SCHEMA
+from ordermill.sources.storage import shared_folder
 from ordermill.sources.tables import ORDER_CHANGES, SOURCE_ORDERS
 from ordermill.sources.versioned import VersionedTable
-from tests.support import NOON, Stop, assert_same_rows, change, frame, order, records, staged, stopping_at, tuples
+from tests.support import (
+    NOON,
+    Stop,
+    assert_same_rows,
+    change,
+    frame,
+    order,
+    records,
+    settings,
+    staged,
+    stopping_at,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -146,3 +159,29 @@ def test_refreshing_daily_revenue_twice_changes_nothing_more(spark, folder, data
     assert again.where("revenue_before <> daily_revenue").isEmpty()
     once = daily_revenue_refresh(spark, data_dirs["awkward"])
     assert_same_rows(*(days.where("daily_revenue > 0").drop("revenue_before") for days in (again, once)))
+
+
+def test_a_small_batch_reads_a_small_part_of_a_sorted_replica(spark, folder):
+    rows, touched = 2_000_000, [7, 900_000, *range(1_999_990, 1_999_998)]
+    replica = Replica(folder, sorted_by_key=True)
+    replica.start_from(spark.range(rows).selectExpr(f"id * 7919 % {rows} AS order_id"))
+    opening = replica.version()
+    replica.apply(frame(spark, [change(key, "delete", key) for key in touched], CHANGE_SCHEMA))
+    transitions = replica.transitions(since=opening).select("before.order_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert sorted(row.order_id for row in transitions.collect()) == touched
+    scans = transitions._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size())) < rows / 20
+
+
+def test_a_compaction_frees_its_scratch_and_other_processes_leftovers_are_listed(spark, folder, orders, batches):
+    Replica(folder).start_from(orders)
+    scratch = shared_folder(spark).names()
+    for batch in [*batches, *batches[:3]]:
+        reopened = Replica(folder, max_deltas=2, rewrite_share=0)
+        reopened.apply(batch)
+        reopened.compact_if_due()
+    assert shared_folder(spark).names() == scratch
+
+    # Versions 1, 4, 7, 10 and 13 are full copies. The nine newest stay, and the copy that the oldest of them needs.
+    assert Replica(folder).superseded() == [(folder / name).path for name in folder.names()[:3]]

@@ -54,6 +54,7 @@ def test_a_table_prunes_only_the_versions_it_wrote(spark, folder):
         table.refresh(spark.range(size, numPartitions=1))
     assert len(list(table.versions())) == SPARE_VERSIONS + 2
     assert Path(inherited.path).exists()
+    assert table.superseded() == [inherited.path]
 
 
 def test_reading_before_the_first_commit_fails_clearly(folder):
