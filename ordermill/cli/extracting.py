@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.cli.options import add_command, check_options, chosen_checks, chosen_orders, root_option, source_options
-from ordermill.estimates.key_ranges import balanced_cuts
 from ordermill.plans.extract import extract, restart
 from ordermill.reports.display import log_reports
 from ordermill.snapshots import incremental
@@ -54,8 +53,6 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 def _orders_and_root(spark: SparkSession, options: Namespace) -> tuple[DataFrame, SnapshotRoot]:
     """The source and the output root. A database is read in ranges that balance the last snapshot."""
     folder = Folder(spark, options.root)
-    cuts = []
-    if options.database and not options.bounds:
-        cuts = balanced_cuts(SnapshotRoot(folder).read_newest_finished(), options.ranges)
-    orders = chosen_orders(spark, options, cuts)
+    earlier = SnapshotRoot(folder).read_newest_finished() if options.database else None
+    orders = chosen_orders(spark, options, earlier)
     return orders, SnapshotRoot(folder, orders.schema)
