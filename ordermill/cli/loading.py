@@ -6,14 +6,17 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from ordermill.cli.options import add_command, deliver, output_option
+from ordermill.cli.options import add_command, deliver, output_option, root_option
 from ordermill.loading.table import DEFAULT_NAME, OrdersTable
+from ordermill.plans.restore import restore
 from ordermill.plans.seed import DEFAULT_ORDERS, create_and_seed
+from ordermill.snapshots.root import SnapshotRoot
+from ordermill.snapshots.runs import finished_runs
 from ordermill.sources.storage import Folder
 
 
 def add_commands(commands: Any) -> None:
-    """Add ``seed`` and ``load``."""
+    """Add ``seed``, ``load`` and ``restore``."""
     seed = add_command(commands, "seed", _seed, _new_table_options)
     seed.add_argument("--rows", type=int, default=DEFAULT_ORDERS, help="how many orders to invent")
     seed.add_argument("--seed", type=int, default=0, help="the same seed gives the same rows")
@@ -22,6 +25,8 @@ def add_commands(commands: Any) -> None:
     load = add_command(commands, "load", _load, _new_table_options, output_option)
     load.add_argument("inserts", help="a Parquet file or folder of insert lines")
 
+    add_command(commands, "restore", _restore, _new_table_options, root_option)
+
 
 def _new_table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--home", required=True, help="the folder in which the table gets a folder of its own")
@@ -35,6 +40,13 @@ def _seed(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Recreate the orders table and load insert batches, each whole or not at all."""
-    lines = spark.read.parquet(options.inserts)
-    report = OrdersTable.recreate(Folder(spark, options.home), options.table).load_batches(lines)
+    lines, home = spark.read.parquet(options.inserts), Folder(spark, options.home)
+    report = OrdersTable.recreate(home, options.table).load_batches(lines)
+    options.output = options.output or home.create_unique("load-report").path
     deliver(spark, options, {"batches": report.batches, "refusals": report.refusals})
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Recreate the orders table from the newest finished snapshot, with its keys and UUIDs."""
+    root = SnapshotRoot(Folder(spark, options.root))
+    restore(root, finished_runs(root.run_log()), OrdersTable(Folder(spark, options.home), options.table))

@@ -2,7 +2,7 @@
 
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.loading.table import DEFAULT_NAME
+from ordermill.loading.table import DEFAULT_NAME, OrdersTable
 from ordermill.plans.live_extract import read_one_instant
 from ordermill.quality.checks import MINIMUM_ROWS, Check, no_row_breaks, standard_checks
 from ordermill.quality.rules import Rule
@@ -34,13 +34,14 @@ def add_command(commands: Any, name: str, run: Command, *groups: OptionGroup) ->
 
 
 def source_options(parser: ArgumentParser) -> None:
-    """Where the orders are: in Parquet, in a snapshot, in a database, or else in Spark's catalog."""
+    """Where the orders are: in Parquet, in a snapshot, in a database, in a folder of tables, or else in Spark's catalog."""
     source = parser.add_argument_group("where the orders are")
     place = source.add_mutually_exclusive_group()
     place.add_argument("--parquet", help="in this Parquet file or folder")
     place.add_argument("--snapshot", metavar="ROOT", help="in the newest finished run of this output root")
     place.add_argument("--secret-file", dest="database", type=_connection, metavar="FILE", help="in this database")
-    source.add_argument("--table", default=DEFAULT_NAME, help="the table in the database, or else in the catalog")
+    place.add_argument("--home", help="in the table that seed, load or restore made in this folder")
+    source.add_argument("--table", default=DEFAULT_NAME, help="the table in the database, the folder or the catalog")
     source.add_argument("--as-of", type=instant, metavar="TIME", help="take the run that was newest at this time")
     source.add_argument("--ranges", type=int, default=DEFAULT_RANGES, help="parallel database connections")
     source.add_argument("--bounds", type=int, nargs=2, metavar="KEY", help="key bounds that divide the ranges")
@@ -91,16 +92,18 @@ def chosen_checks(options: Namespace) -> list[Check]:
     return [*standard_checks(options.min_rows), *own]
 
 
-def chosen_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int] = ()) -> DataFrame:
-    """The orders of :func:`source_options`. A database is divided at ``cuts`` if there are any."""
+def chosen_orders(spark: SparkSession, options: Namespace, earlier: DataFrame | None = None) -> DataFrame:
+    """The orders of :func:`source_options`. An ``earlier`` copy of a database table helps to divide it evenly."""
     if options.as_of and not options.snapshot:
         raise ValueError("--as-of goes with --snapshot")
     if options.change_log and not options.database:
         raise ValueError("--change-log goes with --secret-file")
     if options.database:
-        return _database_orders(spark, options, cuts)
+        return _database_orders(spark, options, earlier)
     if options.snapshot:
         return SnapshotRoot(Folder(spark, options.snapshot)).read_newest_finished(options.as_of)
+    if options.home:
+        return OrdersTable(Folder(spark, options.home), options.table).read()
     stored = spark.read.parquet(options.parquet) if options.parquet else spark.table(options.table)
     return stored.select(*ORDER_COLUMNS)
 
@@ -112,12 +115,12 @@ def deliver(spark: SparkSession, options: Namespace, results: Mapping[str, DataF
     log_reports(spark, results)
 
 
-def _database_orders(spark: SparkSession, options: Namespace, cuts: Sequence[int]) -> DataFrame:
+def _database_orders(spark: SparkSession, options: Namespace, earlier: DataFrame | None) -> DataFrame:
     table = DatabaseTable(options.database, options.table)
-    if cuts:
-        rows = table.read_planned(spark, cuts)
-    elif options.bounds:
+    if options.bounds:
         rows = table.read_between(spark, options.bounds, options.ranges)
+    elif earlier is not None:
+        rows = table.read_like(earlier, options.ranges)
     else:
         rows = table.read_around_jumps(spark, table.bounds(spark), options.ranges)
     if not options.change_log:

@@ -22,7 +22,7 @@ from ordermill.plans.report import deliver_reports
 from ordermill.quality.checks import quality_report
 from ordermill.registry import Query, named_queries
 from ordermill.sources.catalog import ORDERS_VIEW, run_sql
-from ordermill.sources.jdbc import SEEDED_BOUNDS
+from ordermill.sources.jdbc import SEEDED_BOUNDS, land
 from ordermill.sources.storage import Folder, work_folder
 
 # How a query's argument is read from text, by the type of its default.
@@ -65,7 +65,8 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Deliver the six numbered reports."""
     folder = Folder(spark, options.output) if options.output else work_folder(spark, "reports")
-    deliver_reports(chosen_orders(spark, options), folder)
+    orders = chosen_orders(spark, options)
+    deliver_reports(land(orders) if options.database else orders, folder)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:

@@ -1,6 +1,8 @@
 """Supplying what an insert leaves out."""
 
+import secrets
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,14 @@ from ordermill.operators.ordered import with_serial
 from ordermill.schema import DEFAULT_DELIVERY_WINDOW, OFFERED_COLUMNS, ORDER_SCHEMA
 
 
+class Extent(NamedTuple):
+    """The lowest and the highest ``line_id`` of some lines, and their number."""
+
+    first: int | None
+    last: int | None
+    lines: int
+
+
 def with_defaults(lines: DataFrame) -> DataFrame:
     """Give its default to each offered column that ``lines`` lacks or that a line lists in ``omitted``.
 
@@ -39,15 +49,17 @@ def highest_key(orders: DataFrame) -> int:
     return orders.agg(F.max("order_id")).first()[0] or 0
 
 
-def with_keys(lines: DataFrame, after: int = 0, seed: int = 0) -> DataFrame:
-    """Add ``order_id``, counting on from ``after`` in the order of the unique ``line_id``, and a UUID.
+def with_keys(lines: DataFrame, after: int = 0, seed: int | None = None, extent: Extent | None = None) -> DataFrame:
+    """Add ``order_id``, counting on from ``after`` in the order of the unique ``line_id``, and a new UUID.
 
-    The UUID follows from the seed and the key, so a retried task or a rerun gives the same one.
+    The UUID follows from the key and from a salt that is drawn once per call. A retried task therefore gives
+    the same one, and another load never does. A ``seed`` takes the salt's place where rows must be repeatable.
     """
-    first, last, count = lines.agg(F.min("line_id"), F.max("line_id"), F.count("*")).first()
+    first, last, count = extent or lines.agg(F.min("line_id"), F.max("line_id"), F.count("*")).first()
     if count and last - first + 1 == count:
         # Line numbers without gaps already are a serial, which spares the shuffle.
         keyed = lines.withColumn("order_id", F.col("line_id").cast("long") - first + (after + 1))
     else:
-        keyed = with_serial(lines, "order_id", ["line_id"], start=after + 1)
-    return keyed.withColumn("order_uuid", Draws(F.col("order_id"), seed).uuid("order_uuid"))
+        keyed = with_serial(lines, "order_id", ["line_id"], start=after + 1, row_count=count)
+    salt = secrets.randbits(128) if seed is None else seed
+    return keyed.withColumn("order_uuid", Draws(F.col("order_id"), salt).uuid("order_uuid"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.loading.defaults import highest_key, with_defaults, with_keys
 from ordermill.loading.table import WORK_NAMESPACE, OrdersTable, refusals
-from ordermill.reports.display import log_reports
+from ordermill.reports.display import store_and_log
 from ordermill.schema import ORDER_COLUMNS
-from ordermill.sources.storage import store, work_folder
+from ordermill.sources.storage import work_folder
 from ordermill.sources.tables import ORDER_INSERTS, SOURCE_ORDERS
 
 
@@ -22,7 +22,7 @@ def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     home = work_folder(spark, "tables")
     table = OrdersTable.recreate(home, f"{WORK_NAMESPACE}.loaded_orders")
     report = table.load_batches(ORDER_INSERTS.read(spark, data_dir))
-    log_reports(spark, {"refusals": store(report.refusals, home / "refusals")})
+    store_and_log({"refusals": report.refusals}, home)
     return report.batches
 
 

@@ -1,4 +1,4 @@
-"""The orders table in Spark's catalog.
+"""The orders table: a folder of Parquet versions, with the current one registered in Spark's catalog.
 
 Parquet tables enforce nothing themselves, so defaults, keys and constraints are applied on the way in.
 """
@@ -6,18 +6,20 @@ Parquet tables enforce nothing themselves, so defaults, keys and constraints are
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import total
-from ordermill.loading.defaults import highest_key, with_defaults, with_keys
+from ordermill.loading.defaults import Extent, highest_key, with_defaults, with_keys
 from ordermill.operators.skew import Lookup
 from ordermill.quality import checks, rules
-from ordermill.schema import AMOUNT_TYPE, OFFERED_COLUMNS, ORDER_SCHEMA
-from ordermill.sources.catalog import recreate_table
-from ordermill.sources.storage import Folder, materialize
+from ordermill.schema import AMOUNT_TYPE, OFFERED_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA, TOTAL_TYPE
+from ordermill.sources.catalog import check_replaceable, register_table
+from ordermill.sources.storage import PARQUET_OPTIONS, Folder, materialize_measured
+from ordermill.sources.versioned import Version, VersionedTable
 
 DEFAULT_NAME = "ecommerce.orders"
 COMMENT = "Online shop orders, one row per order"
@@ -40,84 +42,138 @@ class LoadReport:
     refusals: DataFrame
 
 
-@dataclass(frozen=True)
 class OrdersTable:
-    """A catalog table with the fifteen order columns, for one writer at a time."""
+    """The table ``name`` inside ``home``, with the fifteen order columns, for one writer at a time.
+
+    The folder and the name are all that another process needs to find it, with or without a metastore.
+    """
 
-    spark: SparkSession
-    name: str
+    def __init__(self, home: Folder, name: str = DEFAULT_NAME):
+        self.home, self.name = home, name
+        self._versions = VersionedTable(home / name)
 
     @classmethod
     def recreate(cls, home: Folder, name: str = DEFAULT_NAME) -> OrdersTable:
-        """An empty table in place of any of the same name, with its files in a new folder inside ``home``."""
-        folder = recreate_table(home.spark, name, ORDER_SCHEMA, COMMENT, home)
-        log.info("Table %s keeps its files in %s", name, folder.path)
-        return cls(home.spark, name)
+        """An empty table in place of any of the same name, whose files stay where they are."""
+        table = cls(home, name)
+        check_replaceable(home.spark, name)
+        table._switch_to(table._versions.draft(ORDER_SCHEMA), next_key=1)
+        return table
 
     def read(self) -> DataFrame:
         """The stored orders."""
-        return self.spark.table(self.name)
+        return self._versions.read()
+
+    def next_key(self) -> int:
+        """The key that the next insert gets."""
+        return max(highest_key(self.read()) + 1, self._versions.latest().facts["next_key"])
 
-    def insert(self, lines: DataFrame, seed: int = 0) -> None:
-        """Store all ``lines`` in ``line_id`` order, or raise :class:`RefusedInsert` and store none."""
+    def replace(self, orders: DataFrame, verify: Callable[[DataFrame], None] | None = None, next_key: int = 1) -> None:
+        """Make ``orders`` the whole table. If ``verify`` raises on the written rows, the old table stays.
+
+        Later inserts get no key below ``next_key``.
+        """
+        check_replaceable(self.home.spark, self.name)
+        draft = self._versions.write(_typed(orders))
+        if verify:
+            verify(self._versions.read(draft))
+        self._switch_to(draft, next_key)
+
+    def fill(self, lines: DataFrame, seed: int | None = None, extent: Extent | None = None) -> None:
+        """Make ``lines`` the whole table, or raise :class:`RefusedInsert`. They are checked as they are written."""
+        checked = checks.RidingChecks(with_keys(_prepared(lines), 0, seed, extent), admission_checks())
+        self.replace(checked.rows, lambda stored: self.refuse_on(checked.results(stored)))
+
+    def insert(self, lines: DataFrame) -> None:
+        """Add all ``lines`` in ``line_id`` order, or raise :class:`RefusedInsert` and add none."""
         prepared = _prepared(lines)
-        report = checks.run_checks(prepared, *map(checks.no_row_breaks, rules.admission_rules(OFFERED_COLUMNS)))
-        if failures := report.where("NOT passed").collect():
-            reasons = (f"{row.observed} rows break {row.rule} on {row.column_name}" for row in failures)
-            raise RefusedInsert(f"Nothing was inserted into {self.name}: {'; '.join(reasons)}")
-        self._append(prepared, seed)
+        self.refuse_on(checks.run_checks(prepared, *admission_checks(OFFERED_COLUMNS)).collect())
+        self._append(prepared)
 
-    def load_batches(self, lines: DataFrame, seed: int = 0) -> LoadReport:
+    def load_batches(self, lines: DataFrame) -> LoadReport:
         """Store each ``batch_id`` whole, or not at all if one of its lines breaks a constraint.
 
-        All batches are judged by one aggregate and stored by one write, however many or large they are.
+        All batches are judged by one aggregate and stored by one write, however many or large they are. The
+        report's figures come from that aggregate, and the stored rows must add up to them.
         """
-        prepared = _prepared(lines)
-        faults = materialize(_lines_by_faults(prepared), "batch-faults")
-        refused = Lookup(faults.where(F.isnotnull("violations")).select("batch_id").distinct(), ["batch_id"])
-        issued_keys = self._append(refused.join(prepared, "left_anti"), seed).select("order_id", "batch_id")
-        return LoadReport(_batch_outcomes(faults, self.read().join(issued_keys, "order_id")), _reasons(faults))
+        prepared, accepted = _prepared(lines), F.col("accepted")
+        batches, (first, last, rows, amount) = materialize_measured(
+            _judged_batches(prepared),
+            "batches",
+            F.min(F.when(accepted, F.col("first"))),
+            F.max(F.when(accepted, F.col("last"))),
+            F.zeroifnull(F.sum("loaded_rows")),
+            total("loaded_amount"),
+        )
+        refused = Lookup(batches.where(~accepted).select("batch_id"), ["batch_id"])
+        added = self._append(refused.join(prepared, "left_anti"), Extent(first, last, rows))
+        if tuple(added.agg(F.count("*"), total("order_amount")).first()) != (rows, amount):
+            raise RuntimeError(f"{self.name} does not read back the {rows} rows that were loaded")
+        return LoadReport(batches.drop("first", "last", "faults"), _reasons(batches))
+
+    def refuse_on(self, results: Iterable[Row]) -> None:
+        """Raise :class:`RefusedInsert` if any of these results of checks has failed."""
+        reasons = [f"{row.observed} rows break {row.rule} on {row.column_name}" for row in results if not row.passed]
+        if reasons:
+            raise RefusedInsert(f"Nothing was inserted into {self.name}: {'; '.join(reasons)}")
+
+    def _switch_to(self, draft: Version, next_key: int) -> None:
+        self._versions.commit(draft, next_key=next_key)
+        register_table(self.home, self.name, draft.path, ORDER_SCHEMA, COMMENT)
+        log.info("Table %s keeps its files in %s", self.name, draft.path)
 
-    def _append(self, lines: DataFrame, seed: int) -> DataFrame:
-        """Store valid lines under new keys, and return them with those keys."""
-        keyed = with_keys(lines, highest_key(self.read()), seed)
-        by_name = [F.col(field.name).cast(field.dataType) for field in self.read().schema]
-        keyed.select(*by_name).write.insertInto(self.name)
-        return keyed
+    def _append(self, lines: DataFrame, extent: Extent | None = None) -> DataFrame:
+        """Store valid lines under new keys, and return them as they read back."""
+        after, path = self.next_key() - 1, self._versions.latest().path
+        _typed(with_keys(lines, after, extent=extent)).write.options(**PARQUET_OPTIONS).mode("append").parquet(path)
+        if self.home.spark.catalog.tableExists(self.name):
+            self.home.spark.catalog.refreshTable(self.name)
+        return self.read().where(F.col("order_id") > after)
+
+
+def admission_checks(columns: Iterable[str] = ORDER_COLUMNS) -> list[checks.Check]:
+    """A check for each of the table's constraints on single rows."""
+    return [checks.no_row_breaks(rule) for rule in rules.admission_rules(columns)]
 
 
 def refusals(lines: DataFrame) -> DataFrame:
     """A dry run of :meth:`OrdersTable.load_batches`: the rules that each batch breaks, and on how many rows."""
-    return _reasons(_lines_by_faults(_prepared(lines)))
+    return _reasons(_judged_batches(_prepared(lines)))
 
 
 def _prepared(lines: DataFrame) -> DataFrame:
     return with_defaults(lines).withColumn("order_amount", F.round("order_amount", AMOUNT_TYPE.scale))
 
 
-def _lines_by_faults(lines: DataFrame) -> DataFrame:
-    """Each batch's number of ``lines`` per list of ``violations``, which is null for the good lines."""
+def _typed(orders: DataFrame) -> DataFrame:
+    """The order columns in their declared types. A value that does not fit is for the checks to refuse."""
+    return orders.select(*(F.col(field.name).try_cast(field.dataType) for field in ORDER_SCHEMA))
+
+
+def _judged_batches(lines: DataFrame) -> DataFrame:
+    """Each batch's outcome, its ``first`` and ``last`` line, and as ``faults`` its bad lines per list of violations."""
     admission = rules.admission_rules(OFFERED_COLUMNS)
     violations = F.when(rules.breaks_any(admission), rules.violations(admission))
-    return lines.groupBy("batch_id", violations.alias("violations")).agg(F.count("*").alias("lines"))
+    by_faults = lines.groupBy("batch_id", violations.alias("violations")).agg(
+        F.count("*").alias("lines"),
+        F.sum("order_amount").alias("amount"),
+        F.min("line_id").alias("first"),
+        F.max("line_id").alias("last"),
+    )
+    bad = F.isnotnull("violations")
+    bad_rows = F.zeroifnull(F.sum(F.when(bad, F.col("lines"))))
+    return by_faults.groupBy("batch_id").agg(
+        F.sum("lines").alias("offered_rows"),
+        bad_rows.alias("bad_rows"),
+        (bad_rows == 0).alias("accepted"),
+        F.when(bad_rows == 0, F.sum("lines")).otherwise(0).alias("loaded_rows"),
+        F.when(bad_rows == 0, F.sum("amount")).otherwise(0).cast(TOTAL_TYPE).alias("loaded_amount"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.collect_list(F.when(bad, F.struct("violations", "lines"))).alias("faults"),
+    )
 
 
-def _reasons(faults: DataFrame) -> DataFrame:
-    broken = faults.select("batch_id", "lines", F.inline("violations"))
+def _reasons(batches: DataFrame) -> DataFrame:
+    broken = batches.select("batch_id", F.inline("faults")).select("batch_id", "lines", F.inline("violations"))
     return broken.groupBy("batch_id", "rule", "column_name").agg(F.sum("lines").alias("bad_rows"))
-
-
-def _batch_outcomes(faults: DataFrame, stored: DataFrame) -> DataFrame:
-    """What each batch offered, beside what reads back of it from the table."""
-    bad_rows = F.zeroifnull(F.sum(F.when(F.isnotnull("violations"), F.col("lines"))))
-    return (
-        faults.unionByName(stored.select("batch_id", "order_amount"), allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(
-            F.sum("lines").alias("offered_rows"),
-            bad_rows.alias("bad_rows"),
-            (bad_rows == 0).alias("accepted"),
-            F.count("order_amount").alias("loaded_rows"),
-            total("order_amount").alias("loaded_amount"),
-        )
-    )

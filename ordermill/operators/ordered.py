@@ -17,6 +17,7 @@ def with_preceding(
     value: Column,
     order_by: Sequence[str],
     group: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the aggregate of ``value`` over the earlier rows of the group, null on its first.
 
@@ -27,7 +28,7 @@ def with_preceding(
     one extra row that carries the aggregate of all pieces before it, so the rows are shuffled once.
     The cuts are fixed in the plan, which makes a retried task see the same piece.
     """
-    cuts = large_group_cuts(rows, group, order_by)
+    cuts = large_group_cuts(rows, group, order_by, row_count)
     place = F.struct(group_hash(group).alias("_group"), *order_by)
     pieces = with_range_number(rows, "_piece", place, cuts).withColumn(name, value)
     if cuts:
@@ -43,9 +44,11 @@ def with_preceding(
     return running.where(F.col(order_by[0]).isNotNull()).drop("_piece")
 
 
-def with_serial(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+def with_serial(
+    rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1, row_count: int | None = None
+) -> DataFrame:
     """Number all rows without gaps, in the unique order ``order_by``."""
-    counted = with_preceding(rows, name, F.sum, F.lit(1).cast("long"), order_by)
+    counted = with_preceding(rows, name, F.sum, F.lit(1).cast("long"), order_by, row_count=row_count)
     return counted.withColumn(name, F.zeroifnull(name) + start)
 
 

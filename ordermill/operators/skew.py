@@ -25,15 +25,18 @@ def group_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *columns)
 
 
-def large_group_cuts(rows: DataFrame, group: Sequence[str], order_by: Sequence[str] = ()) -> list[tuple]:
+def large_group_cuts(
+    rows: DataFrame, group: Sequence[str], order_by: Sequence[str] = (), row_count: int | None = None
+) -> list[tuple]:
     """Sorted ``(group hash, *order values)`` at which to cut large groups into task-sized pieces.
 
     A piece is about a quarter of an average shuffle partition, and smaller groups are not cut. The
-    cuts come from a sample of bounded size, and there is at most about one for each piece.
+    cuts come from a sample of bounded size, and there is at most about one for each piece. A caller
+    that knows the ``row_count`` spares a scan.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = min(partitions * _PIECES_PER_PARTITION, _MAX_PIECES)
-    fraction = min(1.0, pieces * _SAMPLES_PER_PIECE / max(rows.count(), 1))
+    fraction = min(1.0, pieces * _SAMPLES_PER_PIECE / max(rows.count() if row_count is None else row_count, 1))
     sample = rows.select(*group, *order_by).sample(fraction, seed=0)
     place = F.row_number().over(Window.partitionBy("_group").orderBy("_group", *order_by))
     placed = sample.select(group_hash(group).alias("_group"), *order_by).withColumn("_place", place)

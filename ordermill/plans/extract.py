@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from ordermill.quality.checks import Check, RidingChecks, standard_checks
 from ordermill.reports import figures, revenue, summary
-from ordermill.reports.display import log_reports
+from ordermill.reports.display import store_and_log
 from ordermill.schema import STATUSES
 from ordermill.session import together
 from ordermill.snapshots import control
-from ordermill.snapshots.root import SnapshotRoot
+from ordermill.snapshots.root import REPORTS, SnapshotRoot
 from ordermill.snapshots.runs import latest_stopped_run, run_stamp
-from ordermill.sources.storage import materialize
+from ordermill.sources.catalog import expose
+from ordermill.sources.storage import Folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +74,7 @@ def extract(
 
     Failed checks are logged and recorded in the run's manifest, but never stop the write. The
     manifest comes last, so a run that stops or does not read back in full never counts as finished.
+    The reports are stored in the run's folder, and its rows stay open to SQL as the view ``orders``.
     """
     spark, started, run_id = orders.sparkSession, time.monotonic(), run_id or run_stamp()
     log.info("Run %s extracts %s to %s", run_id, orders.schema.simpleString(), root.run_folder(run_id).path)
@@ -81,6 +83,7 @@ def extract(
     empty_statuses = F.count_if(F.col("order_status") == "").alias("empty_statuses")
     root.write_run(checked.rows.observe(counted, *control.control_totals(), empty_statuses), run_id)
     source_totals, snapshot = counted.get, root.read_run(run_id)
+    expose(snapshot)
 
     # An empty status reads back as null, but has to count among the unknown ones.
     values = snapshot.fillna({"order_status": ""}) if source_totals.pop("empty_statuses") else snapshot
@@ -88,7 +91,7 @@ def extract(
         spark,
         lambda: control.verify(run_id, snapshot, source_totals),
         lambda: _logged(checked.results(values)),
-        lambda: _report_on(snapshot),
+        lambda: _report_on(snapshot, root.run_folder(run_id) / REPORTS),
     )
 
     done = Extract(run_id, results, source_totals, snapshot, digest)
@@ -121,10 +124,10 @@ def extract_reports(orders: DataFrame, digest: DataFrame | None = None) -> dict[
     }
 
 
-def _report_on(snapshot: DataFrame) -> DataFrame:
-    """Log the reports, and return the digest that they were drawn from."""
+def _report_on(snapshot: DataFrame, folder: Folder) -> DataFrame:
+    """Deliver the reports, and return the digest that they were drawn from."""
     digest = materialize(figures.digest(snapshot), "digest")
-    log_reports(snapshot.sparkSession, extract_reports(snapshot, digest))
+    store_and_log(extract_reports(snapshot, digest), folder)
     return digest
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ordermill.loading.table import WORK_NAMESPACE, OrdersTable
 from ordermill.plans.extract import extract, restart
 from ordermill.plans.report import deliver_reports, main_figures
-from ordermill.plans.run_book import load_extract_report
-from ordermill.plans.seed import create_and_seed
+from ordermill.plans.restore import restore
+from ordermill.plans.run_book import load_extract_report, rehearse
+from ordermill.plans.seed import DEFAULT_ORDERS, create_and_seed
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.snapshots.root import SnapshotRoot, folder_totals
-from ordermill.snapshots.runs import run_stamp
+from ordermill.snapshots.runs import finished_runs, run_stamp
 from ordermill.sources.storage import work_folder
 from ordermill.sources.tables import (
     EXTRACT_RUNS,
@@ -65,4 +66,19 @@ def load_extract_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the insert batches, extract the loaded table, and report revenue from the snapshot."""
     table = OrdersTable.recreate(work_folder(spark, "tables"), f"{WORK_NAMESPACE}.run_book_orders")
     root = SnapshotRoot(work_folder(spark, "extract"))
-    return load_extract_report(ORDER_INSERTS.read(spark, data_dir), table, root)
+    return load_extract_report(ORDER_INSERTS.read(spark, data_dir), table, root, table.home)
+
+
+def seed_extract_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse seed, extract and report twice under one table name; the orders and revenue at every stage."""
+    sizes = DEFAULT_ORDERS, SOURCE_ORDERS.read(spark, data_dir).count()
+    return rehearse(work_folder(spark, "rehearsal"), f"{WORK_NAMESPACE}.rehearsed_orders", sizes, SOURCE_READ_AT)
+
+
+def snapshot_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table as restored from its latest finished snapshot, with the key that its next insert gets."""
+    root = SnapshotRoot.from_table(ORDER_SNAPSHOTS.read(spark, data_dir), work_folder(spark, "root") / "orders")
+    table = OrdersTable.recreate(work_folder(spark, "tables"), f"{WORK_NAMESPACE}.restored_orders")
+    run = restore(root, finished_runs(EXTRACT_RUNS.read(spark, data_dir)), table)
+    origin = {"restored_run": F.lit(run).cast("string"), "next_order_id": F.lit(table.next_key()).cast("long")}
+    return table.read().withColumns(origin)

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from ordermill.products.sales import category_breakdown
 from ordermill.reports import daily, figures, revenue, summary
-from ordermill.reports.display import log_reports
+from ordermill.reports.display import in_report_order, log_reports, store_reports
 from ordermill.schema import TOTAL_TYPE
-from ordermill.session import concurrently, together
+from ordermill.session import together
 from ordermill.sources import catalog
-from ordermill.sources.storage import Folder, materialize, store
+from ordermill.sources.storage import Folder, materialize
 
 Report = Callable[[DataFrame], DataFrame]
 
 # Each name starts with the report's number; the first report has two parts.
-_ON_ORDERS: dict[str, Report] = {"1_columns": catalog.describe, "4_category_breakdown": category_breakdown}
-_ON_DIGEST: dict[str, Report] = {
+ON_ORDERS: dict[str, Report] = {"1_columns": catalog.describe, "4_category_breakdown": category_breakdown}
+ON_DIGEST: dict[str, Report] = {
     "1_row_count": summary.row_count,
     "2_revenue_by_status": revenue.revenue_by_status,
     "3_monthly_rated_trend": revenue.monthly_rated_trend,
@@ -30,39 +30,23 @@ _ON_DIGEST: dict[str, Report] = {
 }
 
 
-def numbered_reports(orders: DataFrame) -> dict[str, DataFrame]:
-    """The six reports by name, each drawn straight from the orders when it is needed."""
-    return {name: report(orders) for name, report in sorted((_ON_ORDERS | _ON_DIGEST).items())}
-
-
 def deliver_reports(orders: DataFrame, folder: Folder) -> dict[str, DataFrame]:
-    """Expose ``orders`` to SQL, store each report as a new table inside ``folder``, and log and return those.
-
-    Files keep no order, so each stored row has a ``report_order`` for :func:`in_report_order`.
-    """
+    """Expose ``orders`` to SQL, store each report as a new table inside ``folder``, and log and return those."""
     spark, view = orders.sparkSession, catalog.expose(orders)
 
     def store_all(reports: Mapping[str, Report], rows: DataFrame) -> dict[str, DataFrame]:
-        def store_one(name: str) -> DataFrame:
-            return store(reports[name](rows).withColumn("report_order", F.monotonically_increasing_id()), folder / name)
-
-        return dict(zip(reports, concurrently(spark, store_one, reports), strict=True))
+        return store_reports({name: report(rows) for name, report in reports.items()}, folder)
 
     on_orders, on_digest = together(
         spark,
-        lambda: store_all(_ON_ORDERS, view),
-        lambda: store_all(_ON_DIGEST, materialize(figures.digest(view), "digest")),
+        lambda: store_all(ON_ORDERS, view),
+        lambda: store_all(ON_DIGEST, materialize(figures.digest(view), "digest")),
     )
     stored = dict(sorted((on_orders | on_digest).items()))
     log_reports(spark, {name: in_report_order(report) for name, report in stored.items()})
     return stored
 
 
-def in_report_order(stored: DataFrame) -> DataFrame:
-    """A stored report with its rows as they were delivered."""
-    return stored.orderBy("report_order").drop("report_order")
-
-
 def main_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The orders and the amount of every line of the six reports, as one table."""
     none = F.lit(None)

@@ -1,17 +1,29 @@
-"""The whole run book in one go: load the orders table, extract it, and report from the snapshot."""
+"""The whole run book in one go: fill the orders table, extract it, and report."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import total
 from ordermill.loading.table import OrdersTable
 from ordermill.plans.extract import extract
-from ordermill.reports.display import log_reports
+from ordermill.plans.report import deliver_reports
+from ordermill.plans.seed import create_and_seed
+from ordermill.reports.display import store_and_log
 from ordermill.snapshots.root import SnapshotRoot
+from ordermill.snapshots.runs import run_stamp
+from ordermill.sources.storage import Folder
+
 
+def load_extract_report(inserts: DataFrame, table: OrdersTable, root: SnapshotRoot, reports: Folder) -> DataFrame:
+    """Orders, revenue, customers and repeat orders per status of the new snapshot, with its verdict.
 
-def load_extract_report(inserts: DataFrame, table: OrdersTable, root: SnapshotRoot) -> DataFrame:
-    """Orders, revenue, customers and repeat orders per status of the new snapshot, with its verdict."""
-    log_reports(table.spark, {"refusals": table.load_batches(inserts).refusals})
+    Why batches were refused is stored in ``reports``, before the extract begins.
+    """
+    store_and_log({"refusals": table.load_batches(inserts).refusals}, reports)
     done = extract(table.read(), root)
     return done.snapshot.groupBy("order_status").agg(
         F.count("*").alias("order_count"),
@@ -20,3 +32,26 @@ def load_extract_report(inserts: DataFrame, table: OrdersTable, root: SnapshotRo
         F.count_if("is_repeat_customer").alias("repeat_orders"),
         F.lit(done.quality_ok).alias("quality_ok"),
     )
+
+
+def rehearse(home: Folder, name: str, sizes: Sequence[int], started: datetime) -> DataFrame:
+    """Seed, extract and report once per size, with nothing but ``home`` and ``name`` passing between the steps.
+
+    Returns the orders and revenue that each pass has in its table, its view, its snapshot and its report.
+    """
+    root, figures = SnapshotRoot(home / "snapshots"), []
+
+    def note(number: int, stage: str, rows: DataFrame, orders: Column, revenue: str) -> None:
+        sums = rows.agg(F.zeroifnull(orders).alias("orders"), total(revenue).alias("revenue"))
+        figures.append(sums.select(F.lit(number).alias("pass_no"), F.lit(stage).alias("stage"), "*"))
+
+    for number, size in enumerate(sizes, start=1):
+        seeded = create_and_seed(home, name, size, seed=number, as_of=started.date())
+        extract(OrdersTable(home, name).read(), root, run_stamp(started + timedelta(seconds=number)))
+        note(number, "seed", seeded, F.count("*"), "order_amount")
+        note(number, "view", home.spark.sql("SELECT order_amount FROM orders"), F.count("*"), "order_amount")
+        reports = deliver_reports(OrdersTable(home, name).read(), home / f"reports-{number}")
+        note(number, "report", reports["2_revenue_by_status"], F.sum("order_count"), "total_revenue")
+    for number, run in enumerate(root.runs(), start=1):
+        note(number, "snapshot", root.read_run(run), F.count("*"), "order_amount")
+    return reduce(DataFrame.unionByName, figures)

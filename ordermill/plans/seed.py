@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from ordermill.loading.defaults import Extent
 from ordermill.loading.generate import generate_orders
 from ordermill.loading.table import DEFAULT_NAME, OrdersTable
 from ordermill.reports import summary
@@ -21,9 +22,10 @@ def create_and_seed(
     home: Folder, name: str = DEFAULT_NAME, count: int = DEFAULT_ORDERS, seed: int = 0, as_of: date | None = None
 ) -> DataFrame:
     """Recreate the table, insert ``count`` orders dated up to ``as_of`` or today, and log what it holds."""
-    table = OrdersTable.recreate(home, name)
+    table = OrdersTable(home, name)
     with preferring(home.spark, _SHORT_METHODS):
-        table.insert(generate_orders(home.spark, count, as_of or datetime.now(UTC).date(), seed), seed)
+        lines = generate_orders(home.spark, count, as_of or datetime.now(UTC).date(), seed)
+        table.fill(lines, seed, Extent(1, count, count))
     stored = table.read()
     verification = {"table_profile": summary.table_profile(stored), "status_counts": summary.status_counts(stored)}
     log_reports(home.spark, verification)

@@ -1,11 +1,13 @@
-"""Showing reports in a job's log."""
+"""Delivering reports: whole as tables, and their first rows in the job's log."""
 
 import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.session import concurrently
+from ordermill.sources.storage import Folder, store
 
 SHOWN_ROWS = 100
 
@@ -25,3 +27,27 @@ def log_reports(spark: SparkSession, reports: Mapping[str, DataFrame]) -> None:
     """Compute the reports side by side and log them, in order, under their names."""
     for name, text in zip(reports, concurrently(spark, render, reports.values()), strict=True):
         log.info("%s\n%s", name, text)
+
+
+def store_reports(reports: Mapping[str, DataFrame], folder: Folder) -> dict[str, DataFrame]:
+    """Store each report as a new table inside ``folder``, side by side, and return those tables.
+
+    Files keep no order, so each stored row has a ``report_order`` for :func:`in_report_order`.
+    """
+
+    def store_one(name: str) -> DataFrame:
+        return store(reports[name].withColumn("report_order", F.monotonically_increasing_id()), folder / name)
+
+    return dict(zip(reports, concurrently(folder.spark, store_one, reports), strict=True))
+
+
+def in_report_order(stored: DataFrame) -> DataFrame:
+    """A stored report with its rows as they were delivered."""
+    return stored.orderBy("report_order").drop("report_order")
+
+
+def store_and_log(reports: Mapping[str, DataFrame], folder: Folder) -> None:
+    """:func:`store_reports`, and log where they are and how each begins."""
+    stored = store_reports(reports, folder)
+    log.info("These reports are stored in full in %s", folder.path)
+    log_reports(folder.spark, {name: in_report_order(report) for name, report in stored.items()})

@@ -40,23 +40,21 @@ def describe(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.tvf.inline(F.array(*columns))
 
 
-def recreate_table(spark: SparkSession, name: str, schema: StructType, comment: str, home: Folder) -> Folder:
-    """Replace ``namespace.table`` with an empty Parquet table in a new folder inside ``home``, which is returned.
-
-    The table is external, so dropping it leaves its files alone. A managed table of the same name
-    is refused, since dropping that would delete data.
-    """
-    namespace, _, table = name.rpartition(".")
-    if not namespace:
+def check_replaceable(spark: SparkSession, name: str) -> None:
+    """Refuse a name that is not ``namespace.table``, or is that of a managed table, whose files a drop would delete."""
+    if not name.rpartition(".")[0]:
         raise ValueError(f"Expected a name of the form namespace.table, got {name!r}")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; drop it yourself or choose another name")
+
+
+def register_table(home: Folder, name: str, path: str, schema: StructType, comment: str) -> None:
+    """Make ``namespace.table`` an external Parquet table on ``path``, in place of any such table of that name."""
+    spark = home.spark
+    check_replaceable(spark, name)
     spark.sql(
         "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :location",
-        args={"namespace": namespace, "location": home.path},
+        args={"namespace": name.rpartition(".")[0], "location": home.path},
     )
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; drop it yourself or choose another name")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    folder = home.create_unique(table)
-    spark.catalog.createTable(name, folder.path, "parquet", schema, comment, **PARQUET_OPTIONS)
-    return folder
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    spark.catalog.createTable(name, path, "parquet", schema, comment, **PARQUET_OPTIONS)

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 
 from ordermill.loading import generate
-from ordermill.loading.defaults import with_defaults
+from ordermill.loading.defaults import with_defaults, with_keys
 from ordermill.loading.table import COMMENT, OrdersTable, RefusedInsert
 from ordermill.plans.queries import create_and_seed_job
 from ordermill.plans.seed import create_and_seed
@@ -52,6 +52,24 @@ def test_keys_continue_across_inserts_in_line_order(spark, table):
     assert len(set(tuples(table.read(), "order_uuid"))) == 4
 
 
+def test_two_loads_share_no_uuid_but_a_recomputed_load_keeps_its_own(spark):
+    lines = frame(spark, map(line, range(0, 60, 3)), INSERT_SCHEMA)
+    first, second = (with_keys(lines).select("order_id", "order_uuid") for _ in range(2))
+    assert sorted(tuples(first)) == sorted(tuples(first.repartition(3)))
+    assert len({*tuples(first, "order_uuid"), *tuples(second, "order_uuid")}) == 40
+
+
+def test_one_seed_gives_the_same_table(folder):
+    assert_same_rows(*(create_and_seed(folder, "loading_tests.seeded", 50, seed=5, as_of=AS_OF) for _ in range(2)))
+
+
+def test_a_refused_filling_leaves_the_old_table(spark, table):
+    table.insert(frame(spark, [line(1)], INSERT_SCHEMA))
+    with pytest.raises(RefusedInsert, match="1 rows break type_limit on order_amount"):
+        table.fill(frame(spark, [line(1), line(2, order_amount="9999999999.995")], INSERT_SCHEMA))
+    assert table.read().count() == 1
+
+
 def test_one_bad_row_refuses_the_whole_insert(spark, table):
     with pytest.raises(RefusedInsert, match="1 rows break range on customer_rating"):
         table.insert(frame(spark, [line(1), line(2, customer_rating=6)], INSERT_SCHEMA))
