@@ -10,7 +10,7 @@ from ordermill.changes.merge import deleted_orders
 from ordermill.cli.options import add_command, chosen_orders, deliver, output_option, root_option, source_options
 from ordermill.reports.display import log_reports
 from ordermill.schema import CHANGE_SCHEMA
-from ordermill.snapshots import compare, control, history, upkeep
+from ordermill.snapshots import compare, control, evolution, history, upkeep
 from ordermill.snapshots.root import SnapshotRoot, folder_totals, run_inventory
 from ordermill.snapshots.runs import finished_runs
 from ordermill.sources.storage import REPLACED_PREFIX, Folder
@@ -20,10 +20,11 @@ log = logging.getLogger(__name__)
 
 
 def add_commands(commands: Any) -> None:
-    """Add ``verify``, ``diff``, ``trends``, ``history``, ``expired`` and ``erase``."""
+    """Add ``verify``, ``diff``, ``trends``, ``schemas``, ``history``, ``expired`` and ``erase``."""
     add_command(commands, "verify", _verify, root_option, output_option)
     add_command(commands, "diff", _diff, source_options, root_option, output_option)
     add_command(commands, "trends", _trends, root_option, output_option)
+    add_command(commands, "schemas", _schemas, root_option, output_option)
 
     folding = add_command(commands, "history", _history, root_option)
     folding.add_argument("--target", required=True, help="the folder of the history; reuse it to add the new runs")
@@ -59,6 +60,11 @@ def _trends(spark: SparkSession, options: Namespace) -> None:
     deliver(spark, options, {trend.__name__: trend(snapshots, runs) for trend in trends})
 
 
+def _schemas(spark: SparkSession, options: Namespace) -> None:
+    """Log the columns that were added, dropped or retyped between runs, and read all runs as one table."""
+    deliver(spark, options, {"all_runs": evolution.read_evolved(_root(spark, options))})
+
+
 def _history(spark: SparkSession, options: Namespace) -> None:
     """Keep a table with each state of an order once, which outlives the runs that it was folded from."""
     root, target = _root(spark, options), VersionedTable(Folder(spark, options.target))

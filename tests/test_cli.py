@@ -34,6 +34,23 @@ def test_the_run_book_from_the_command_line(spark, folder, root, log, capsys):
     assert capsys.readouterr().out.split() == [root.run_folder("r1").path]
 
 
+def test_commands_find_a_table_by_folder_and_name_without_the_catalog(spark, folder, root, log):
+    table, into_root = ["--home", folder.path, "--table", "cli_tests.found"], ["--root", root.folder.path]
+    steps = (["seed", "--rows", "7"], ["extract", *into_root], ["seed", "--rows", "3"], ["restore", *into_root], ["report"])
+    for step in steps:
+        assert main([*step, *table]) == 0
+        spark.sql("DROP TABLE IF EXISTS cli_tests.found")
+    assert "1_row_count\ntotal_rows\n7" in log.messages
+    assert main(["schemas", *into_root, "--output", folder.path]) == 0
+    assert spark.read.parquet((folder / "all_runs").path).count() == 7
+
+
+def test_superseded_versions_are_listed(spark, folder, capsys):
+    first, *_ = (VersionedTable(folder / "totals").publish(spark.range(1, numPartitions=1)) for _ in range(10))
+    assert main(["superseded", "--folder", folder.path]) == 0
+    assert capsys.readouterr().out.split() == [first.path]
+
+
 def test_loading_and_named_queries_store_their_results(spark, folder, data_dirs):
     data_dir, output = data_dirs["sf0.001"], ["--output", (folder / "out").path]
     table = ["--home", folder.path, "--table", "cli_tests.loaded"]
