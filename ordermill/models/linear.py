@@ -1,34 +1,49 @@
 """Generalised linear models that take on further inputs only where the data support them.
 
 The training rows are scanned once and reduced to their distinct combinations of inputs and label.
-MLlib then fits those weighted cells, and the fitted model scores rows as a plain Column.
+MLlib then fits those weighted cells. A text input enters as one number, the smoothed mean label of its
+value, so every value has an effect however many there are, and a rare one has a small effect.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ordermill.operators.skew import Lookup
 from ordermill.session import concurrently
 from ordermill.sources.storage import materialize
 
-# A text input gets an effect for each of its commonest values. Rare and unseen values get none.
-MAX_LEVELS = 32
-MIN_LEVEL_ROWS = 5
-
 # A ridge penalty of about this many rows, which keeps collinear and separable inputs solvable.
 _PRIOR_ROWS = 0.1
+# The mean label of a text value is taken as if it had this many more rows of the overall mean.
+_LEVEL_PRIOR_ROWS = 10
+# A training row sees the means of the other folds only. Otherwise its own label would leak into its input.
+_FOLDS = 5
 
 Family = Literal["binomial", "gaussian"]
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """The fitted ``expectation``, None if there was nothing to learn from, on rows from :meth:`with_levels`."""
+
+    expectation: Column | None
+    levels: Sequence[Lookup] = ()
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        """Add what was learned about the values of the text inputs."""
+        return reduce(lambda joined, lookup: lookup.join(joined, "left"), self.levels, rows)
+
+
 @dataclass(frozen=True)
 class _Fit:
     """A linear score and its Bayesian information criterion, of which lower is better."""
@@ -37,37 +52,47 @@ class _Fit:
     criterion: float
 
 
-def fit_linear(rows: DataFrame, label: str, family: Family, tiers: Sequence[Sequence[str]]) -> Column | None:
-    """The fitted expectation of ``label``, or None if there are no rows to learn from.
+def fit_linear(rows: DataFrame, key: str, label: str, family: Family, tiers: Sequence[Sequence[str]]) -> LinearModel:
+    """Fit the expectation of ``label`` on rows that ``key`` tells apart.
 
     ``tiers`` names input columns, numeric or text. The first tier is always used; each further one
     is added to those before it, and the best of these models by information criterion is kept.
     Numeric inputs must not be null, and should be rounded so that they repeat.
     """
     inputs = [name for tier in tiers for name in tier]
-    cells = materialize(rows.groupBy(*inputs, F.col(label).cast("double").alias("label")).count(), "training")
+    fold = F.pmod(F.xxhash64(key), F.lit(_FOLDS)).alias("fold")
+    cells = materialize(rows.groupBy(*inputs, fold, F.col(label).cast("double").alias("label")).count(), "training")
     total, label_sum, varies = cells.agg(
         F.sum("count"), F.sum(F.col("label") * F.col("count")), F.min("label") < F.max("label")
     ).first()
     if not total:
-        return None
+        return LinearModel(None)
     if not varies:
         # With one outcome only, a chance is smoothed so that it is never a certainty.
-        return F.lit((label_sum + 1) / (total + 2) if family == "binomial" else label_sum / total)
-
-    designs = accumulate([term for name in tier for term in _terms(cells, name)] for tier in tiers)
-    fits = concurrently(rows.sparkSession, lambda terms: _fit(cells, terms, family, total), designs)
+        return LinearModel(F.lit((label_sum + 1) / (total + 2) if family == "binomial" else label_sum / total))
+
+    texts = [name for name in inputs if isinstance(cells.schema[name].dataType, StringType)]
+    levels = concurrently(rows.sparkSession, lambda name: _level_means(cells, name, label_sum / total), texts)
+    encoded = materialize(LinearModel(None, [by_fold for by_fold, _ in levels]).with_levels(cells), "training")
+    terms = {name: F.zeroifnull(f"{name}_lift") if name in texts else F.col(name).cast("double") for name in inputs}
+    designs = accumulate([terms[name] for name in tier] for tier in tiers)
+    fits = concurrently(rows.sparkSession, lambda design: _fit(encoded, design, family, total), designs)
     score = min(fits, key=lambda fit: fit.criterion).score
-    return 1 / (1 + F.exp(-score)) if family == "binomial" else score
-
-
-def _terms(cells: DataFrame, name: str) -> list[Column]:
-    """A numeric input itself, or an indicator for each common value of a text input."""
-    if not isinstance(cells.schema[name].dataType, StringType):
-        return [F.col(name).cast("double")]
-    levels = cells.groupBy(name).agg(F.sum("count").alias("rows")).where(F.col("rows") >= MIN_LEVEL_ROWS)
-    common = levels.orderBy(F.desc("rows"), name).take(MAX_LEVELS)
-    return [F.col(name).eqNullSafe(level[name]).cast("double") for level in common] or [F.lit(0.0)]
+    return LinearModel(1 / (1 + F.exp(-score)) if family == "binomial" else score, [overall for _, overall in levels])
+
+
+def _level_means(cells: DataFrame, name: str, mean: float) -> tuple[Lookup, Lookup]:
+    """How far the label lies above its mean for each value of a text input: without each fold, and on all rows."""
+    excess, rows, level = F.col("excess"), F.col("rows"), Window.partitionBy(name)
+    sums = cells.groupBy(name, "fold").agg(
+        F.sum((F.col("label") - mean) * F.col("count")).alias("excess"), F.sum("count").alias("rows")
+    )
+    elsewhere = (F.sum(excess).over(level) - excess) / (F.sum(rows).over(level) - rows + _LEVEL_PRIOR_ROWS)
+    overall = F.sum(excess) / (F.sum(rows) + _LEVEL_PRIOR_ROWS)
+    return (
+        Lookup(sums.select(name, "fold", elsewhere.alias(f"{name}_lift")), [name, "fold"]),
+        Lookup(sums.groupBy(name).agg(overall.alias(f"{name}_lift")), [name]),
+    )
 
 
 def _fit(cells: DataFrame, terms: list[Column], family: Family, total: int) -> _Fit:

@@ -30,9 +30,9 @@ def cancellation_risk(orders: DataFrame, score_from: date) -> DataFrame:
     described = _with_inputs(orders).withColumn("lost", F.col("order_status").isin(*LOST_STATUSES))
     earlier = F.col("order_date") < score_from
     tiers = [("log_amount", "repeat"), _CIRCUMSTANCES, ("category",)]
-    chance = fit_linear(described.where(earlier), "lost", "binomial", tiers)
-    risk = _within(chance, _LEAST_CHANCE, 1 - _LEAST_CHANCE)
-    return described.where(~earlier).select("order_id", "lost", risk.alias("risk"))
+    model = fit_linear(described.where(earlier), "order_id", "lost", "binomial", tiers)
+    risk = _within(model.expectation, _LEAST_CHANCE, 1 - _LEAST_CHANCE)
+    return model.with_levels(described.where(~earlier)).select("order_id", "lost", risk.alias("risk"))
 
 
 def predicted_ratings(orders: DataFrame, score_from: date) -> DataFrame:
@@ -41,9 +41,10 @@ def predicted_ratings(orders: DataFrame, score_from: date) -> DataFrame:
     described = _with_inputs(orders).withColumn("standing", standing)
     earlier = F.col("order_date") < score_from
     tiers = [("standing",), _CIRCUMSTANCES, ("category", "log_amount")]
-    rating = fit_linear(described.where(earlier & F.isnotnull("customer_rating")), "customer_rating", "gaussian", tiers)
-    predicted = _within(rating, MIN_RATING, MAX_RATING)
-    return described.where(~earlier).select("order_id", "customer_rating", predicted.alias("predicted_rating"))
+    rated = described.where(earlier & F.isnotnull("customer_rating"))
+    model = fit_linear(rated, "order_id", "customer_rating", "gaussian", tiers)
+    predicted = _within(model.expectation, MIN_RATING, MAX_RATING).alias("predicted_rating")
+    return model.with_levels(described.where(~earlier)).select("order_id", "customer_rating", predicted)
 
 
 def _with_inputs(orders: DataFrame) -> DataFrame:

@@ -113,6 +113,24 @@ def test_every_order_is_scored_however_little_there_is_to_learn(spark, history):
     assert [1 <= rating <= 5 for (rating,) in ratings] == [True, True]
 
 
+def test_the_fortieth_commonest_category_moves_a_prediction(spark):
+    def sold(key, category, **changes):
+        return order(key, product_metadata=f'{{"category": "c{category}"}}', **changes)
+
+    history = []
+    for category in range(1, 46):
+        for step in range(90 - category):
+            bad = (step % 10 == 0) != (category == 40)
+            outcome = {"order_status": "cancelled" if bad else "delivered", "customer_rating": 1 if bad else 5}
+            history.append(sold(len(history), category, order_date=EARLIER, **outcome))
+    orders = frame(spark, [*history, sold(-39, 39), sold(-40, 40)])
+    risk = dict(tuples(cancellation_risk(orders, SCORE_FROM), "order_id", "risk"))
+    assert risk[-39] < 0.2 < 0.7 < risk[-40]
+    rated = predicted_ratings(orders.withColumn("order_status", F.lit("delivered")), SCORE_FROM)
+    rating = dict(tuples(rated, "order_id", "predicted_rating"))
+    assert rating[-40] < 2.5 < 4 < rating[-39]
+
+
 def test_the_forecast_is_the_least_squares_fit_over_a_calendar_with_empty_days(spark):
     amounts = {day: 500 - 7 * day + 40 * (day % 7) + day % 5 for day in range(45) if day % 11 != 3}
     daily = (order(0, order_date=EARLIER + timedelta(day), order_amount=amount) for day, amount in amounts.items())
