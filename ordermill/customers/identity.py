@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.spelling import address_key, name_key, typo_variants
+from ordermill.functions.spelling import address_key, district_key, name_key, name_words, typo_variants
 from ordermill.operators.components import with_component
 from ordermill.operators.skew import Lookup, with_group_totals
 from ordermill.schema import GUEST_NAME
+from ordermill.session import concurrently, together
 from ordermill.sources.storage import materialize
 
-# In a shorter name, one letter too often makes another person.
-MIN_LETTERS_FOR_TYPOS = 10
+# Two keys that are one typing error apart are one name if the evidence for that comes to so many bits. Each
+# letter that they have in common is evidence, and so is having the very same letters, as different names seldom do.
+TYPO_EVIDENCE_BITS = 10
+_BITS_PER_LETTER, _BITS_FOR_SAME_LETTERS = 2, 4
+
+# A name at two addresses is one person if fewer than so many namesakes are to be expected there.
+EXPECTED_NAMESAKES = 0.02
+# A district is taken to be this much smaller than the whole, even in a table that shows little else.
+_PEOPLE_ELSEWHERE = 1_000
 
 
 def identity_groups(orders: DataFrame) -> DataFrame:
@@ -37,20 +45,29 @@ def identity_groups(orders: DataFrame) -> DataFrame:
 def match_people(orders: DataFrame) -> DataFrame:
     """Per name and address as they were typed, the person behind them.
 
-    Names are one person when they differ only in case, spacing, punctuation, accents, script or
-    Unicode form, or when they differ by a typing error and were used at the same street address.
-    Namesakes cannot be told apart. ``person_id`` is the person's lowest order key and
-    ``person_name`` the spelling on their busiest record; both are null for guests and nameless orders.
+    Case, spacing, punctuation, accents, script and Unicode form never matter. A name is one person at one
+    street address, and also across a postal district, or everywhere, if it is too rare for a namesake to be
+    likely there. Names at one address that differ by a typing error are one person unless chance explains it.
+    ``person_id`` is the person's lowest order key and ``person_name`` the spelling on their busiest record;
+    both are null for guests and nameless orders.
     """
-    spelling = name_key(F.col("customer_name"))
-    keys = {"node": spelling, "place": address_key(F.col("shipping_address"))}
-    records = materialize(_records(orders).withColumns(keys), "spellings")
-    anonymous = F.col("node").isNull() | F.col("node").isin("", name_key(F.lit(GUEST_NAME)))
+    words, address = F.col("words"), F.col("shipping_address")
+    keys = {
+        "name": F.array_join(words, ""),
+        "given": F.get(words, 0),
+        "family": F.try_element_at(words, F.lit(-1)),
+        "place": address_key(address),
+        "district": district_key(address),
+    }
+    keyed = _records(orders).withColumn("words", name_words(F.col("customer_name"))).withColumns(keys)
+    records = materialize(keyed.withColumn("node", F.concat_ws("@", "name", "place")).drop("words"), "spellings")
+    anonymous = F.col("name").isNull() | F.col("name").isin("", name_key(F.lit(GUEST_NAME)))
     named = records.where(~anonymous)
+    typos, moves = together(orders.sparkSession, lambda: _typo_links(named), lambda: _rare_name_links(named))
 
     busiest = F.struct("orders", F.bitwise_not("first_order_id"))
     people = with_group_totals(
-        with_component(named, _typo_links(named)),
+        with_component(named, typos.unionByName(moves)),
         ["component"],
         F.min("first_order_id").alias("person_id"),
         F.max_by("customer_name", busiest).alias("person_name"),
@@ -77,22 +94,46 @@ def _address_links(records: DataFrame) -> DataFrame:
 
 
 def _typo_links(records: DataFrame) -> DataFrame:
-    """Edges between the name keys that share a typo variant at the same place.
+    """Edges from each name at a place to the busiest one there that is a typing error away, given enough evidence.
+
+    A spelling that is much rarer than the other speaks for an error, and a crowd at the place against it. Names
+    meet through equal variants, so none is ever compared with its neighbours one by one. Only keys that are one
+    letter apart can share a variant, which bounds each window however busy the place is.
+    """
+    placed = records.where(F.isnotnull("place"))
+    names = placed.groupBy("node", "name", F.xxhash64("place").alias("site")).agg(F.sum("orders").alias("orders"))
+    crowds = Lookup(names.groupBy("site").agg(F.count("*").alias("crowd")).where("crowd > 1"), ["site"])
+    variants = crowds.join(names).withColumn("variant", F.explode(typo_variants(F.col("name"))))
+    busiest = F.max(F.struct("orders", "name", "node")).over(Window.partitionBy("variant", "site"))
+    same_letters = F.sort_array(F.split("name", "")) == F.sort_array(F.split("other.name", ""))
+    evidence = (
+        _BITS_PER_LETTER * F.length("variant")
+        + _BITS_FOR_SAME_LETTERS * same_letters.cast("int")
+        + F.log2(F.col("other.orders") / F.col("orders") / F.col("crowd"))
+    )
+    likely = variants.withColumn("other", busiest).where(F.col("name") != F.col("other.name"))
+    return likely.where(evidence >= TYPO_EVIDENCE_BITS).select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+
+
+def _rare_name_links(records: DataFrame) -> DataFrame:
+    """Edges from each record to a node for its name in the widest area where a namesake is unlikely.
 
-    Names meet through equal variants, so none is ever compared with its neighbours one by one. Only
-    keys that are one letter apart can share a variant, which bounds each window however busy the place is.
+    A name is as common as its given and family names would make it by chance. A record without a district
+    counts as lying in the name's only district, if it has just one.
     """
-    node = F.col("node")
-    suspects = _with_lookalikes(records.where(F.isnotnull("place") & (F.length(node) >= MIN_LETTERS_FOR_TYPOS)))
-    variants = suspects.withColumn("variant", F.explode_outer(typo_variants(node)))
-    hashed = variants.select(node, F.xxhash64("place").alias("place"), F.xxhash64("variant").alias("variant"))
-    return hashed.select(node.alias("a"), F.min(node).over(Window.partitionBy("variant", "place")).alias("b"))
-
-
-def _with_lookalikes(records: DataFrame) -> DataFrame:
-    """The name keys and places at which another key starts or ends alike. One error cannot touch both ends."""
-    node, end_length = F.col("node"), F.lit(MIN_LETTERS_FOR_TYPOS // 2 - 1)
-    ends = F.array(*(F.xxhash64("place", end(node, end_length)) for end in (F.left, F.right)))
-    by_end = records.select(node, "place", F.explode(ends).alias("end"))
-    shared = by_end.groupBy("end").agg((F.min(F.xxhash64(node)) < F.max(F.xxhash64(node))).alias("shared"))
-    return Lookup(shared.where("shared").select("end"), ["end"]).join(by_end, "left_semi").drop("end").distinct()
+    people = materialize(records.select("name", "given", "family", "district").distinct(), "residents")
+    everyone = people.count()
+
+    def counts_by(part: str) -> Lookup:
+        return Lookup(people.groupBy(part).agg(F.count("*").alias(f"with_{part}")), [part])
+
+    only_district = F.when(F.min("district") == F.max("district"), F.min("district")).alias("only_district")
+    counted = with_group_totals(records.select("node", *people.columns), ["name"], only_district)
+    counted = counted.withColumn("district", F.coalesce("district", "only_district"))
+    for lookup in concurrently(records.sparkSession, counts_by, ("given", "family", "district")):
+        counted = lookup.join(counted)
+
+    namesakes = F.col("with_given") / max(everyone, 1) * F.col("with_family")
+    nearby = namesakes * F.col("with_district") / (everyone + _PEOPLE_ELSEWHERE)
+    area = F.when(namesakes < EXPECTED_NAMESAKES, "anywhere").when(nearby < EXPECTED_NAMESAKES, F.col("district"))
+    return counted.select(F.col("node").alias("a"), F.concat("name", F.lit(" in "), area).alias("b")).dropna()

@@ -30,10 +30,20 @@ def fold(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(unmarked, "".join(plain), "".join(plain.values())))
 
 
+def name_words(name: Column) -> Column:
+    """A name's folded words of letters and digits, with 'Family, Given' turned to 'Given Family'."""
+    in_order = F.regexp_replace(name, r"\A([^,]+),([^,]+)\z", "$2 $1")
+    return F.regexp_extract_all(fold(in_order), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def name_key(name: Column) -> Column:
-    """A name's folded letters and digits, with 'Family, Given' turned to 'Given Family'."""
-    in_order = F.regexp_replace(name, r"\A([^,]+),([^,]+)\z", "$2$1")
-    return F.regexp_replace(fold(in_order), r"[^\p{L}\p{N}]+", "")
+    """The :func:`name_words` without anything between them."""
+    return F.array_join(name_words(name), "")
+
+
+def district_key(address: Column) -> Column:
+    """An address's region and postcode in lower case; null if it has none."""
+    return F.nullif(F.regexp_extract(F.lower(address), r", ([a-z]{2,3} \d{4})\b", 1), F.lit(""))
 
 
 def address_key(address: Column) -> Column:

@@ -38,6 +38,15 @@ def test_spellings_join_but_housemates_and_distant_lookalikes_do_not(spark):
     assert set(tuples(matched.where("person_id = 1"), "person_name", "person_orders")) == {("Renée Halvorsen", 6)}
 
 
+def test_short_names_are_weighed_and_distant_namesakes_stay_apart(spark):
+    far = "5/5 Far Road Elsewhere, JB 1000"
+    spellings = [(1, "John Smith", HOME), (1, "Jonh Smith", HOME), (3, "John Smith", far), (4, "Al Wu", WORK)]
+    spellings += [(5, "Al Xu", WORK), (6, "Tim Ot", far), *[(6, "Tim Ott", far)] * 8]
+    orders = [order(key, customer_name=name, shipping_address=at) for key, (_, name, at) in enumerate(spellings, 1)]
+    matched = match_people(frame(spark, orders))
+    assert set(tuples(matched, "person_id", "customer_name", "shipping_address")) == set(spellings)
+
+
 def test_pairwise_accuracy_with_a_third_of_all_people_at_one_pickup_point(spark):
     random = Random(11)
 
@@ -56,6 +65,14 @@ def test_pairwise_accuracy_with_a_third_of_all_people_at_one_pickup_point(spark)
         truth[name, address] = person
         for _ in range(random.randrange(3)):
             truth[respelt(name), random.choice((address, address.upper(), f"{address}\nring twice"))] = person
+    # Bearers of short, common names, each in another district, and people with rare names who have moved.
+    for person in range(1_500, 1_800):
+        given, family = random.choice(("John", "Mary", "Alex")), random.choice(("Smith", "Lee", "Wong"))
+        address = f"{person} {word()} Way, JB {person}"
+        truth[f"{given} {family}", address] = truth[f"{given[:2]}{given[3]}{given[2]} {family}", address] = person
+    for person in range(1_800, 2_000):
+        name = f"{word()} {word()}"
+        truth[name, f"1 {word()} Row, KV {person}"] = truth[name, f"2 {word()} Row, OLM {person}"] = person
     orders = [order(key, customer_name=name, shipping_address=at) for key, (name, at) in enumerate(truth)]
     found = tuples(match_people(frame(spark, orders)), "customer_name", "shipping_address", "person_id")
 
@@ -72,5 +89,6 @@ def test_matching_keeps_every_order_and_finds_fewer_people_than_spellings(spark,
         matched = records(customer_record_matching(spark, data_dirs[tables]))
         assert sum(row["orders"] for row in matched) == SOURCE_ORDERS.read(spark, data_dirs[tables]).count()
         people, spellings = (len({row[name] for row in matched}) for name in ("person_id", "customer_name"))
-        assert 0.8 * spellings < people < spellings
+        # The awkward names are dealt to addresses at random, so there most of them are namesakes.
+        assert 0.8 * spellings < people < (len(matched) if tables == "awkward" else spellings)
     assert customer_record_matching(spark, data_dirs["empty"]).isEmpty()
