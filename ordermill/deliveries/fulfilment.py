@@ -4,38 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import HOUR, micros_between, utc_day
+from ordermill.operators.skew import Lookup
 from ordermill.schema import LOST_STATUSES, REVENUE_STATUSES
 
 
-def fulfilment_times(changes: DataFrame) -> DataFrame:
+def fulfilment_times(changes: DataFrame, existing: DataFrame) -> DataFrame:
     """Per UTC day of placing: new orders, how many were shipped, delivered or lost, and the mean hours taken.
 
-    Each milestone is the earliest change that shows it, so repeats and arrival order do not matter.
-    A delivered order counts as shipped. Orders whose insert is not in the feed are left out.
+    An order is new if its first change is an insert and it is not among the ``existing`` orders, so one that
+    was deleted and returns is not. Each milestone is the earliest change at or after placing that shows it,
+    so repeats and arrival order do not matter. A delivered order counts as shipped.
     """
     status = F.col("order_status")
 
     def first_time(reached: Column) -> Column:
-        return F.min(F.when(reached, F.col("changed_at")))
+        return F.min(F.when(reached & (F.col("changed_at") >= F.col("placed_at")), F.col("changed_at")))
 
     def mean_hours(milestone: str) -> Column:
         return F.avg(micros_between("placed_at", milestone)) / HOUR
 
-    orders = changes.groupBy("order_id").agg(
-        first_time(F.col("op") == "insert").alias("placed_at"),
+    placed_at = F.min_by(F.when(F.col("op") == "insert", F.col("changed_at")), "change_id").alias("placed_at")
+    placings = changes.groupBy("order_id").agg(placed_at).where(F.isnotnull("placed_at"))
+    new = Lookup(placings.join(existing, "order_id", "left_anti"), ["order_id"]).join(changes)
+    orders = new.groupBy("order_id", "placed_at").agg(
         first_time(status.isin(*REVENUE_STATUSES)).alias("shipped_at"),
         first_time(status == "delivered").alias("delivered_at"),
         first_time(status.isin(*LOST_STATUSES)).alias("lost_at"),
     )
-    return (
-        orders.where(F.isnotnull("placed_at"))
-        .groupBy(utc_day("placed_at").alias("placed_date"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.count("shipped_at").alias("shipped"),
-            F.count("delivered_at").alias("delivered"),
-            F.count("lost_at").alias("lost"),
-            mean_hours("shipped_at").alias("avg_hours_to_ship"),
-            mean_hours("delivered_at").alias("avg_hours_to_deliver"),
-        )
+    return orders.groupBy(utc_day("placed_at").alias("placed_date")).agg(
+        F.count("*").alias("orders"),
+        F.count("shipped_at").alias("shipped"),
+        F.count("delivered_at").alias("delivered"),
+        F.count("lost_at").alias("lost"),
+        mean_hours("shipped_at").alias("avg_hours_to_ship"),
+        mean_hours("delivered_at").alias("avg_hours_to_deliver"),
     )

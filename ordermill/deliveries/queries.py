@@ -15,7 +15,7 @@ def overdue_deliveries(spark: SparkSession, data_dir: str, now: datetime = SOURC
 
 def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's new orders were shipped, delivered or lost, and how long that took."""
-    return fulfilment.fulfilment_times(ORDER_CHANGES.read(spark, data_dir))
+    return fulfilment.fulfilment_times(ORDER_CHANGES.read(spark, data_dir), SOURCE_ORDERS.read(spark, data_dir))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The checks and audits, run on the tables of a data folder."""
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.quality import audits, checks, profile, rules, volume
-from ordermill.sources.tables import SOURCE_ORDERS, STAGED_ORDERS
+from ordermill.sources.tables import SOURCE_ORDERS, SOURCE_READ_AT, STAGED_ORDERS
+
+LAST_FULL_DAY = SOURCE_READ_AT.date() - timedelta(days=1)
 
 
 def dq_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +66,9 @@ def dq_custom_rules(spark: SparkSession, data_dir: str, own_rules: Sequence[rule
     return checks.rule_report(STAGED_ORDERS.read(spark, data_dir), own_rules or rules.plausibility_rules())
 
 
-def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, data_dir: str, through: date = LAST_FULL_DAY) -> DataFrame:
     """Whether each day has about its usual number of orders, to notice days that were lost or loaded twice."""
-    return volume.daily_volume_check(SOURCE_ORDERS.read(spark, data_dir))
+    return volume.daily_volume_check(SOURCE_ORDERS.read(spark, data_dir), through)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

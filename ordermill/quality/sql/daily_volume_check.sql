@@ -1,6 +1,6 @@
 WITH calendar AS (
     SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
-    FROM source_orders
+    FROM (SELECT order_date FROM source_orders UNION ALL SELECT DATE '2026-03-15')
 ), days AS (
     SELECT order_date, count(order_id) AS orders FROM calendar LEFT JOIN source_orders USING (order_date) GROUP BY ALL
 ), compared AS (

@@ -1,5 +1,7 @@
 """A row count check for every day, since a total of millions hides a day that was lost or loaded twice."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,17 @@ TOLERATED_DEVIATIONS = 3
 
 
 def daily_volume_check(
-    orders: DataFrame, weeks: int = BASELINE_WEEKS, tolerated_share: float = TOLERATED_SHARE
+    orders: DataFrame, through: date, weeks: int = BASELINE_WEEKS, tolerated_share: float = TOLERATED_SHARE
 ) -> DataFrame:
     """Each calendar day's orders against ``usual_orders``, the median of its weekday over the weeks before.
 
+    The calendar runs at least to the day ``through``, because the newest days are the likeliest to be missing.
     A day fails when it is off by more than ``tolerated_share`` and by more than chance would explain
     in a shop of that size. Both columns are null until there are enough weeks to compare with.
     """
-    days = with_empty_days(orders.groupBy("order_date").agg(F.count("*").alias("orders")), "orders")
+    last_day = orders.sparkSession.range(1).select(F.lit(through).alias("order_date"), F.lit(0).alias("orders"))
+    dated = orders.select("order_date", F.lit(1).alias("orders")).unionByName(last_day)
+    days = with_empty_days(dated.groupBy("order_date").agg(F.sum("orders").alias("orders")), "orders")
     earlier_weeks = Window.partitionBy(F.weekday("order_date")).orderBy("order_date").rowsBetween(-weeks, -1)
     earlier = F.sort_array(F.collect_list("orders").over(earlier_weeks))
     compared = days.withColumn("usual_orders", F.when(F.size(earlier) == weeks, earlier[weeks // 2]))

@@ -82,10 +82,17 @@ def test_a_lost_and_a_doubled_day_fail_the_volume_check_but_quiet_weekends_do_no
     days = [date(2026, 1, 1) + timedelta(step) for step in range(70)]
     counts = {day: 2 if day.weekday() > 4 else 30 for day in days} | {days[40]: 0, days[50]: 60}
     orders = frame(spark, [order(0, order_date=day) for day, count in counts.items() for _ in range(count)])
-    failed = daily_volume_check(orders).where("NOT passed").orderBy("order_date")
+    failed = daily_volume_check(orders, days[-1]).where("NOT passed").orderBy("order_date")
     assert tuples(failed) == [(days[40], 0, 30, False), (days[50], 60, 30, False)]
 
 
+def test_lost_final_days_fail_the_volume_check(spark):
+    days = [date(2026, 1, 1) + timedelta(step) for step in range(46)]
+    orders = frame(spark, [order(0, order_date=day) for day in days[:40] for _ in range(20)])
+    failed = daily_volume_check(orders, through=days[-1]).where("NOT passed").orderBy("order_date")
+    assert tuples(failed) == [(day, 0, 20, False) for day in days[40:]]
+
+
 def test_the_profile_tells_apart_values_that_print_alike(spark):
     # Both instants read 02:30 on the night when the session's zone leaves daylight saving.
     first = NOON.replace(month=4, day=4, hour=16)
