@@ -10,43 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERAL = r"\A\s*(([+-]?\d+)(?:\.\d*)?)\s*\z"
+_FRACTION = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
 _END_MARKER = "end of the document"
 
 
 def member_text(document: Column | str, name: str) -> Column:
-    """A top-level member as text: a string's content, otherwise compact JSON.
+    """A top-level member as text: a string's content, a number's own digits, otherwise compact JSON.
 
     Null where the member is missing or JSON null, or the document is no object.
     """
-    return F.get_json_object(document, f"$['{name}']")
+    return F.get_json_object(_with_fractions_quoted(document, name), f"$['{name}']")
 
 
 def member_texts(document: Column | str, *names: str) -> Column:
     """:func:`member_text` for several members with one parse. Select it to get a column per name."""
-    return F.json_tuple(document, *names).alias(*names)
+    return F.json_tuple(_with_fractions_quoted(document, *names), *names).alias(*names)
 
 
-def _as_written(document: Column, name: str) -> Column:
-    """A member's text, with a number's own digits.
-
-    Spark prints fractions by way of a double, which turns 0.0001 into 1.0E-4 and 1e2 into 100.0.
-    Quoting the number first prevents that, at the price of a second parse.
-    """
-    quoted = F.regexp_replace(document, rf'("{re.escape(name)}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
-    return member_text(quoted, name)
+def _with_fractions_quoted(document: Column | str, *names: str) -> Column:
+    """Spark prints fractions by way of a double, which turns 0.0001 into 1.0E-4. As strings they stay as written."""
+    return F.regexp_replace(document, rf'("(?:{"|".join(map(re.escape, names))})"\s*:\s*)({_FRACTION})', '$1"$2"')
 
 
-def whole_number(document: Column, name: str, text: Column) -> Column:
-    """The member ``name``, already read as ``text``, as an int: 2.5 gives 2, "3" gives 3, "many" null."""
-    written = F.when(text.contains("."), _as_written(document, name)).otherwise(text)
-    return F.regexp_extract(written, _NUMERAL, 2).try_cast("int")
+def whole_number(text: Column | str) -> Column:
+    """A member's text as an int: 2.5 gives 2, "3" gives 3, "many" null."""
+    return F.regexp_extract(text, _NUMERAL, 2).try_cast("int")
 
 
-def real_number(document: Column, name: str, text: Column) -> Column:
-    """The member ``name``, already read as ``text``, as a double: "1.50" gives 1.5, "2 kg" null."""
-    has_exponent = text.contains("E") | document.rlike(rf'"{re.escape(name)}"\s*:\s*-?[\d.]+[eE]')
-    written = F.when(has_exponent, _as_written(document, name)).otherwise(text)
-    return F.regexp_extract(written, _NUMERAL, 1).try_cast("double")
+def real_number(text: Column | str) -> Column:
+    """A member's text as a double: "1.50" gives 1.5, "2 kg" null."""
+    return F.regexp_extract(text, _NUMERAL, 1).try_cast("double")
 
 
 def truth_value(text: Column) -> Column:

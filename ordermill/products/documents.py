@@ -14,12 +14,12 @@ DOCUMENT = "product_metadata"
 def flatten(orders: DataFrame) -> DataFrame:
     """One typed row per order. A member that is missing or unusable gives null; no order is dropped."""
     members = documents.member_texts(DOCUMENT, "category", "sku", "quantity", "weight_kg", "is_fragile")
-    return orders.select("order_id", DOCUMENT, members).select(
+    return orders.select("order_id", members).select(
         "order_id",
         "category",
         "sku",
-        documents.whole_number(F.col(DOCUMENT), "quantity", F.col("quantity")).alias("quantity"),
-        documents.real_number(F.col(DOCUMENT), "weight_kg", F.col("weight_kg")).alias("weight_kg"),
+        documents.whole_number("quantity").alias("quantity"),
+        documents.real_number("weight_kg").alias("weight_kg"),
         documents.truth_value(F.col("is_fragile")).alias("is_fragile"),
     )
 

@@ -15,11 +15,10 @@ def category_breakdown(orders: DataFrame) -> DataFrame:
 
     Orders without a document are left out. Those whose document names no category form a null one.
     """
-    quantity = whole_number(F.col(DOCUMENT), "quantity", F.col("quantity"))
     return (
         orders.where(F.isnotnull(DOCUMENT))
-        .select("order_amount", DOCUMENT, member_texts(DOCUMENT, "category", "quantity"))
-        .withColumn("quantity", quantity)
+        .select("order_amount", member_texts(DOCUMENT, "category", "quantity"))
+        .withColumn("quantity", whole_number("quantity"))
         .groupBy("category")
         .agg(
             F.count("*").alias("orders"),
