@@ -68,8 +68,14 @@ def reused_references(orders: DataFrame) -> DataFrame:
 
 
 def duplicate_submissions(orders: DataFrame, within: timedelta = RESUBMISSION_WINDOW) -> DataFrame:
-    """Orders created soon after an order with the same customer, address, amount and product."""
-    timed = orders.select(*SAME_PURCHASE, F.unix_micros("created_at").alias("at"), "order_id", "order_uuid")
+    """Orders created soon after an order with the same customer, address, amount and product.
+
+    Purchases that may repeat are found by their hashes, and only those are shuffled with their texts.
+    """
+    hashed = orders.withColumn("purchase", F.xxhash64(*SAME_PURCHASE))
+    repeated = hashed.groupBy("purchase").count().where("count > 1").select("purchase")
+    suspects = Lookup(repeated, ["purchase"]).join(hashed, "left_semi")
+    timed = suspects.select(*SAME_PURCHASE, F.unix_micros("created_at").alias("at"), "order_id", "order_uuid")
     submission = F.struct("at", "order_id", "order_uuid")
     paired = with_preceding(timed, "previous", F.max, submission, ["at", "order_id"], SAME_PURCHASE)
     apart = F.col("at") - F.col("previous.at")

@@ -55,6 +55,11 @@ def mean_amount(orders: DataFrame) -> Column:
     return F.round(mean, 2).cast(orders.schema[amounts].dataType)
 
 
+def rated(orders: DataFrame) -> DataFrame:
+    """The orders that have a rating, or the rows of a digest that stand for any. The filter reaches the scan."""
+    return orders.where("ratings_seen > 0" if "ratings_seen" in orders.columns else "customer_rating IS NOT NULL")
+
+
 def rated_count(orders: DataFrame) -> Column:
     """The number of orders that have a rating."""
     return _part(orders, "ratings_seen")

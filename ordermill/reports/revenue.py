@@ -41,12 +41,12 @@ def monthly_rated_trend(orders: DataFrame, months: int = TREND_MONTHS) -> DataFr
 
     Unrated orders add to nothing here, so a month shows less than in :func:`monthly_delivered_revenue`.
     """
-    rated = _delivered_by_month(orders).agg(
+    rated = _delivered_by_month(figures.rated(orders)).agg(
         figures.rated_count(orders).alias("orders"),
         figures.rated_revenue(orders).alias("revenue"),
         figures.mean_rating(orders).alias("avg_rating"),
     )
-    latest = rated.where(F.col("orders") > 0).orderBy(F.desc("month")).limit(months)
+    latest = rated.orderBy(F.desc("month")).limit(months)
     return latest.withColumn("month", month_label("month"))
 
 

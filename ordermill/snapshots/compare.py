@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from ordermill.operators.upsert import BROADCAST_KEYS
+from ordermill.sources.storage import materialize_measured
+
+_LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def side_by_side(base: DataFrame, current: DataFrame) -> DataFrame:
     """Every order of either table, with its other columns as ``old`` and ``new``; null where it is absent."""
@@ -13,18 +18,32 @@ def side_by_side(base: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def diff(base: DataFrame, current: DataFrame) -> DataFrame:
-    """The orders that were added, removed or changed, with the changed columns and the effect on revenue."""
+    """The orders that were added, removed or changed, with the changed columns and the effect on revenue.
+
+    The tables meet as keys, amounts and SHA-256 digests. Whole rows are fetched only where two digests differ.
+    """
     compared = current.drop("order_id").columns
     old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = (F.when((change == "changed") & ~old[name].eqNullSafe(new[name]), name) for name in compared)
-    unequal = side_by_side(base, current).where(~old.eqNullSafe(new))
-    return unequal.select(
-        "order_id",
-        change.alias("change"),
-        F.array_compact(F.array(*differing)).alias("changed_columns"),
-        (F.zeroifnull(new["order_amount"]) - F.zeroifnull(old["order_amount"])).alias("amount_change"),
-    )
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*compared), _LOSSLESS_JSON), 256)).alias("digest")
+    digests = side_by_side(*(table.select("order_id", "order_amount", digest) for table in (base, current)))
+    in_both = old.isNotNull() & new.isNotNull()
+    unequal, (suspects,) = materialize_measured(digests.where(~old.eqNullSafe(new)), "differences", F.count_if(in_both))
+
+    keys = unequal.where(in_both).select("order_id")
+    keys = F.broadcast(keys) if suspects <= BROADCAST_KEYS else keys
+    # Equal values can still print differently, as 0.0 and -0.0 do.
+    changed = side_by_side(*(table.join(keys, "order_id", "left_semi") for table in (base, current)))
+    differing = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared)))
+
+    def listed(pairs: DataFrame, columns: Column) -> DataFrame:
+        return pairs.select(
+            "order_id",
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
+            columns.cast("array<string>").alias("changed_columns"),
+            (F.zeroifnull(new["order_amount"]) - F.zeroifnull(old["order_amount"])).alias("amount_change"),
+        )
+
+    return listed(unequal.where(~in_both), F.array()).union(listed(changed.where(~old.eqNullSafe(new)), differing))
 
 
 def reconcile(base: DataFrame, current: DataFrame, by: str = "order_date") -> DataFrame:

@@ -22,6 +22,11 @@ def plan_of(spark, data_dirs):
     [
         ("revenue_by_status", {"order_amount", "order_status"}, ""),
         ("monthly_delivered_revenue", {"order_amount", "order_date", "order_status"}, "EqualTo(order_status"),
+        (
+            "monthly_rated_trend",
+            {"order_amount", "customer_rating", "order_date", "order_status"},
+            "IsNotNull(customer_rating)",
+        ),
         ("running_revenue", {"order_amount", "order_date", "order_status"}, "In(order_status"),
         ("category_breakdown", {"order_amount", "product_metadata"}, "IsNotNull(product_metadata)"),
         ("snapshot_as_of_report", {"order_amount", "order_status", "run"}, "EqualTo(run"),
