@@ -102,8 +102,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def duckdb_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            database.read_parquet(table.path(data_dir)).create_view(table.name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
