@@ -4,8 +4,6 @@ WITH keyed AS (
     FROM order_inserts
 )
 SELECT line_id, order_id,
-    regexp_replace(md5('0:order_uuid:' || order_id), '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '\1-\2-4\3-8\4-\5')
-        AS order_uuid,
     if(list_contains(omitted, 'customer_name'), NULL, customer_name) AS customer_name,
     if(list_contains(omitted, 'shipping_address'), NULL, shipping_address) AS shipping_address,
     if(list_contains(omitted, 'order_amount'), NULL, order_amount) AS order_amount,

@@ -7,18 +7,20 @@ import uuid
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from importlib import resources
 from pathlib import Path
 
 import pytest
 
 from ordermill.loading import generate
 from ordermill.loading.defaults import with_defaults, with_keys
+from ordermill.loading.queries import fill_defaults
 from ordermill.loading.table import COMMENT, OrdersTable, RefusedInsert
 from ordermill.plans.queries import create_and_seed_job
 from ordermill.plans.seed import create_and_seed
 from ordermill.schema import INSERT_SCHEMA, ORDER_SCHEMA
 from ordermill.sources.tables import SOURCE_ORDERS
-from tests.support import NOON, assert_same_rows, frame, line, records, tuples
+from tests.support import NOON, assert_same_rows, duckdb_result, frame, line, records, tuples
 
 AS_OF = date(2026, 3, 16)
 SEEDED = 30_000
@@ -36,6 +38,16 @@ def test_only_omitted_columns_take_defaults(spark):
     assert tuples(filled, *defaulted) == [(False, NOON, "3 days", None), (None, None, None, None)]
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
+def test_filled_lines_match_their_sql_and_have_new_uuids(spark, data_dirs, tables):
+    filled = fill_defaults(spark, data_dirs[tables]).toArrow()
+    statement = (resources.files("ordermill.loading") / "sql" / "lines_with_keys_and_defaults.sql").read_text()
+    assert filled.column_names == ["line_id", *ORDER_SCHEMA.names]
+    assert_same_rows(filled.drop_columns("order_uuid"), duckdb_result(statement, data_dirs[tables]))
+    issued = filled["order_uuid"].to_pylist()
+    assert sorted({str(uuid.UUID(text, version=4)) for text in issued}) == sorted(issued)
+
+
 def test_an_insert_may_leave_columns_out_and_name_the_rest_in_any_order(spark, table):
     given = ["order_status", "order_date", "order_amount", "shipping_address", "customer_name", "line_id"]
     table.insert(frame(spark, [line(1, order_amount="1.005")], INSERT_SCHEMA).select(*given))
