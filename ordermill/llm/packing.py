@@ -1,11 +1,14 @@
 """Packing tokenised documents into training sequences, cutting only those that no sequence could hold."""
 
+from collections.abc import Iterable
 from functools import cached_property, partial
 from itertools import chain, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,15 +17,15 @@ from ordermill.llm.arrays import offsets_of, owners
 from ordermill.llm.bins import best_fit_decreasing, improve
 from ordermill.llm.documents import texts_of
 from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk
-from ordermill.llm.words import WHITE_SPACE, arrow_bytes, flat_bytes, split_words
-from ordermill.operators.skew import Lookup
+from ordermill.llm.words import arrow_bytes, flat_bytes
 
 ID_BYTES = 4
 PIECES_PER_GROUP = 50_000
 
 _ID_TYPE = f"<u{ID_BYTES}"
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+# The larger a batch, the smaller its share of distinct words.
+_BATCH_BYTES = 32 * 2**20
 
 
 def pack_documents(
@@ -46,14 +49,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), by_word)
     cut = partial(_cut_into_pieces, encoder, capacity, end_id.to_bytes(ID_BYTES, "little"))
-    return map_texts(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary", _BATCH_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the place in that sequence, to a stored table of pieces.
 
     Pieces are dealt by hash into groups, each a fair sample of the lengths, which are packed apart. That
-    costs about one partly filled sequence per group. Only lengths are shuffled, and ties go by id.
+    costs about one partly filled sequence per group. The search sees only lengths, and ties go by id.
     """
     key = ["doc_id", "piece"]
     group = F.pmod(F.xxhash64(*key), F.lit(groups_for(pieces.count(), pieces_per_group)))
@@ -63,7 +67,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECE
         partial(_pack_group, capacity),
         "doc_id long, piece int, sequence_id long, offset long",
     )
-    return Lookup(places, key).join(pieces)
+    return pieces.join(places.hint("shuffle_hash"), key)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -74,11 +78,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 class _Encoder:
-    """Turns texts into packed ids. Each task builds its own tokenizer and its own memory of words."""
+    """Turns texts into packed ids. Each task builds its own tokenizer."""
 
     def __init__(self, definition: str, by_word: bool):
         self._definition, self._by_word = definition, by_word
-        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -87,30 +90,25 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.ChunkedArray) -> list[bytes]:
+    def encode(self, utf8: pa.ChunkedArray) -> Iterable[bytes]:
         """The ids of each text."""
+        texts = utf8.combine_chunks().cast(pa.string())
         if not self._by_word:
-            decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            return [np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = split_words(texts, WHITE_SPACE, keep_case=True)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        unknown = [word for word in spellings if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        ids, bounds = flat_bytes(pa.array(map(self._known.get, spellings), pa.large_binary()).take(words.codes))
-        return arrow_bytes(ids, bounds[words.offsets]).to_pylist()
-
-    def _learn(self, words: list[bytes]) -> None:
+            encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+            return (np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        calls = range(0, len(words.dictionary), _WORDS_PER_CALL)
+        encoded = pa.concat_arrays([self._encode_words(words.dictionary.slice(at, _WORDS_PER_CALL)) for at in calls])
+        ids, bounds = flat_bytes(encoded.take(words.indices))
+        return (ids[start:end].tobytes() for start, end in pairwise(bounds[split.offsets.to_numpy()]))
+
+    def _encode_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
         """Encode the words as one text, which spares a call for each, and part the ids by where they came from."""
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        word_starts = offsets_of(np.fromiter(map(len, decoded), np.int64) + 1)
-        cuts = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES).tolist()
-        ids = np.array(encoding.ids, _ID_TYPE).tobytes()
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(cuts)), strict=True))
+        encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        cuts = np.searchsorted(token_starts, offsets_of(pc.utf8_length(words).to_numpy() + 1))
+        return arrow_bytes(np.array(encoding.ids, _ID_TYPE), cuts * ID_BYTES)
 
 
 def _cut_into_pieces(encoder: _Encoder, capacity: int, end: bytes, batch: pa.Table) -> Columns:
