@@ -36,6 +36,7 @@ from ordermill.llm.arrays import (
     locate,
     mix,
     offsets_of,
+    opens_run,
     pack,
     ranges,
     run_offsets,
@@ -171,34 +172,42 @@ class _Chunk:
 
     def __init__(self, packed: bytes):
         self.doc_ids, words, codes, vocabulary = unpack(packed)
+        codes[codes == 0] = np.arange(1, len(vocabulary) + 1)
         self.offsets = offsets_of(words + 2)
         self.tokens = np.full(self.offsets[-1], _END)
         self.tokens[self.offsets[:-1]] = _BEGIN
-        self.tokens[ranges(self.offsets[:-1] + 1, words)] = vocabulary[codes]
-        self._places = ranges(0, words + 2)
+        is_word = self.reaches(2)
+        is_word[self.offsets[1:] - 1] = False
+        self.tokens[is_word] = vocabulary[codes - 1]
 
     def reaches(self, n: int) -> np.ndarray:
         """Whether an n-gram that ends at each token lies within one text."""
-        return self._places >= n - 1
+        within = np.ones(len(self.tokens), bool)
+        within[ranges(self.offsets[:-1], np.minimum(np.diff(self.offsets), n - 1))] = False
+        return within
 
     def ngrams(self, n: int) -> np.ndarray:
         """The hash of the n-gram that ends at each token."""
         hashes = self.tokens
         for _ in range(n - 1):
-            hashes = np.roll(hashes, 1) * HASH_BASE + self.tokens
+            hashes = np.roll(hashes, 1)
+            hashes *= HASH_BASE
+            hashes += self.tokens
         return hashes
 
     def read_replies(self, n: int, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The count and the log10 backoff weight of the n-gram that ends at each token; zero where it is not held."""
-        counts, weights = np.zeros(len(self.tokens), np.int64), np.zeros(len(self.tokens))
+        counts, weights = np.zeros(len(self.tokens), np.int64), np.zeros(len(self.tokens), np.float32)
         answers = replies.filter(pc.equal(replies["n"], n)).sort_by("partition")["packed"].to_pylist()
         if answers:
             found, weighted, found_weights = map(np.concatenate, zip(*map(unpack, answers), strict=True))
-            all_weights = np.zeros(len(found))
+            all_weights = np.zeros(len(found), np.float32)
             all_weights[weighted] = found_weights
-            within = self.reaches(n)
-            _, asked = np.unique(self.ngrams(n)[within], return_inverse=True)
-            counts[within], weights[within] = found[asked], all_weights[asked]
+            ngrams = self.ngrams(n)
+            order = np.argsort(ngrams)
+            order = order[self.reaches(n)[order]]
+            asked = np.cumsum(opens_run(ngrams[order])) - 1
+            counts[order], weights[order] = found[asked], all_weights[asked]
         return counts, weights
 
 
@@ -208,7 +217,9 @@ def _union(tables: Sequence[DataFrame]) -> DataFrame:
 
 def _encode_chunk(batch: pa.Table) -> Columns:
     words, doc_ids = split_words(batch["text"], WHITE_SPACE), batch["doc_id"].to_numpy()
-    packed = pack(doc_ids, words.counts, words.codes, words.hashes())
+    # Words are numbered as they first appear, so a zero is enough for a first appearance.
+    seen_before = ~opens_run(np.maximum.accumulate(words.codes))
+    packed = pack(doc_ids, words.counts, (words.codes + 1) * seen_before, words.hashes())
     return {"chunk": doc_ids[:1], "tokens": [len(words.codes) + len(batch)], "packed": [packed]}
 
 
