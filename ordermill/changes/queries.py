@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.changes import audit, merge, timeline, totals
+from ordermill.changes import audit, commits, merge, timeline, totals
 from ordermill.sources.storage import materialize, work_folder
-from ordermill.sources.tables import ORDER_CHANGES, SOURCE_ORDERS, STAGED_ORDERS
+from ordermill.sources.tables import CHANGE_COMMITS, ORDER_CHANGES, SOURCE_ORDERS, STAGED_ORDERS
 from ordermill.sources.versioned import VersionedTable
 
 MERGE_UNTIL = datetime(2026, 4, 15, tzinfo=UTC)
@@ -32,6 +32,13 @@ def change_merge(spark: SparkSession, data_dir: str, until: datetime = MERGE_UNT
     return table.read(table.publish(merge.merge_changes(SOURCE_ORDERS.read(spark, data_dir), changes)))
 
 
+def committed_merge(spark: SparkSession, data_dir: str, until: datetime = MERGE_UNTIL) -> DataFrame:
+    """The orders table as its readers saw it at ``until``, with no transaction half applied."""
+    changes = commits.committed_before(ORDER_CHANGES.read(spark, data_dir), CHANGE_COMMITS.read(spark, data_dir), until)
+    table = VersionedTable(work_folder(spark, "merge"))
+    return table.read(table.publish(merge.merge_changes(SOURCE_ORDERS.read(spark, data_dir), changes)))
+
+
 def daily_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily revenue before and after the change feed's corrections, with running totals."""
     stored = totals.daily_totals(work_folder(spark, "daily-revenue"))
@@ -53,3 +60,8 @@ def change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's repeated, late and out-of-order changes, from which to choose safe look-backs."""
     return audit.feed_audit(ORDER_CHANGES.read(spark, data_dir))
+
+
+def polling_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that polling for higher ids would lose to long transactions, and the look-back that saves them."""
+    return commits.polling_losses(CHANGE_COMMITS.read(spark, data_dir))

@@ -34,7 +34,7 @@ def add_command(commands: Any, name: str, run: Command, *groups: OptionGroup) ->
 
 
 def source_options(parser: ArgumentParser) -> None:
-    """Where the orders are: in Parquet, in a snapshot, in a database, in a folder of tables, or else in Spark's catalog."""
+    """Where the orders are: in Parquet, a snapshot, a database, a folder of tables, or else Spark's catalog."""
     source = parser.add_argument_group("where the orders are")
     place = source.add_mutually_exclusive_group()
     place.add_argument("--parquet", help="in this Parquet file or folder")

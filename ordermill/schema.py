@@ -99,6 +99,15 @@ CHANGE_SCHEMA = StructType(
     ]
 )
 
+COMMIT_SCHEMA = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("transaction_id", LongType()),
+        StructField("commit_position", LongType()),
+        StructField("committed_at", TimestampType()),
+    ]
+)
+
 STAGED_SCHEMA = StructType(
     [
         StructField("stage_id", LongType()),

@@ -1,4 +1,4 @@
-"""The six input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
+"""The order tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -46,5 +46,6 @@ SOURCE_ORDERS = InputTable("source_orders", schema.ORDER_SCHEMA)
 ORDER_SNAPSHOTS = InputTable("order_snapshots", schema.SNAPSHOT_SCHEMA)
 EXTRACT_RUNS = InputTable("extract_runs", schema.RUN_LOG_SCHEMA)
 ORDER_CHANGES = InputTable("order_changes", schema.CHANGE_SCHEMA)
+CHANGE_COMMITS = InputTable("change_commits", schema.COMMIT_SCHEMA)
 STAGED_ORDERS = InputTable("staged_orders", schema.STAGED_SCHEMA)
 ORDER_INSERTS = InputTable("order_inserts", schema.INSERT_SCHEMA)

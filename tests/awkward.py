@@ -77,7 +77,7 @@ FEED_START = datetime(2026, 4, 10, tzinfo=UTC)
 
 
 def tables(seed: int) -> dict[str, list[dict[str, Any]]]:
-    """All six input tables, true to their keys and required columns."""
+    """All order tables, true to their keys and required columns."""
     random = Random(seed)
     keys = [-5, 0, 2**31, 2**53 + 1, 2**53 + 2, *random.sample(range(1, 2_000), 1_200)]
     orders = [_order(random, key) for key in keys]
@@ -88,6 +88,7 @@ def tables(seed: int) -> dict[str, list[dict[str, Any]]]:
         "order_changes": _repeated(random, [_change(random, number) for number in range(900)]),
         "staged_orders": _repeated(random, [_staged(random, number) for number in range(900)]),
         "order_inserts": [_line(random, number) for number in random.sample(range(10**12), 900)],
+        "change_commits": [_commit(random, number) for number in range(850)],
     }
 
 
@@ -164,6 +165,13 @@ def _change(random: Random, change_id: int) -> dict[str, Any]:
     return {"change_id": change_id, "op": op, **times, **row, **blanked, "order_id": key}
 
 
+def _commit(random: Random, change_id: int) -> dict[str, Any]:
+    transaction = change_id // 3 + random.choice((0, 0, 0, 1, 30))
+    committed = FEED_START + timedelta(minutes=30 * transaction, microseconds=transaction % 3 - 1)
+    ids = {"change_id": change_id, "transaction_id": transaction, "commit_position": 10 * transaction}
+    return {**ids, "committed_at": committed}
+
+
 def _staged(random: Random, stage_id: int) -> dict[str, Any]:
     key = random.choice((0, random.randrange(150), random.randrange(1_900, 2_100)))
     received = FEED_START + timedelta(days=random.randrange(300), microseconds=random.choice((0, -1)))

@@ -30,6 +30,7 @@ INPUT_TABLES = (
     tables.ORDER_SNAPSHOTS,
     tables.EXTRACT_RUNS,
     tables.ORDER_CHANGES,
+    tables.CHANGE_COMMITS,
     tables.STAGED_ORDERS,
     tables.ORDER_INSERTS,
 )

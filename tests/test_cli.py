@@ -36,8 +36,8 @@ def test_the_run_book_from_the_command_line(spark, folder, root, log, capsys):
 
 def test_commands_find_a_table_by_folder_and_name_without_the_catalog(spark, folder, root, log):
     table, into_root = ["--home", folder.path, "--table", "cli_tests.found"], ["--root", root.folder.path]
-    steps = (["seed", "--rows", "7"], ["extract", *into_root], ["seed", "--rows", "3"], ["restore", *into_root], ["report"])
-    for step in steps:
+    steps = (["seed", "--rows", "7"], ["extract", *into_root], ["seed", "--rows", "3"], ["restore", *into_root])
+    for step in (*steps, ["report"]):
         assert main([*step, *table]) == 0
         spark.sql("DROP TABLE IF EXISTS cli_tests.found")
     assert "1_row_count\ntotal_rows\n7" in log.messages

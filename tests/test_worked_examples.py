@@ -124,7 +124,8 @@ def test_promo_code_revenue(run):
         order(2, promo_codes=["a", "é"], order_status="refunded"),
         order(3, promo_codes=["b", "A"], customer_name="Bo", order_amount=5),
     ]
-    assert run("promo_code_revenue", source_orders=orders) == [("A", 3, 2, 2, 15), ("B", 1, 1, 1, 5), ("é", 1, 1, 1, 0)]
+    codes = run("promo_code_revenue", source_orders=orders)
+    assert codes == [("A", 3, 2, 2, 15), ("B", 1, 1, 1, 5), ("é", 1, 1, 1, 0)]
 
 
 def test_revenue_moving_average(run):
@@ -157,7 +158,8 @@ def test_revenue_cube(run):
 
 def test_numbers_as_categories_keep_their_digits(run):
     numbers = ["-0.0001", "0.12345678901234567890123", "1.50", "12345678.5", "17", "1e2"]
-    orders = [order(key, product_metadata=f'{{"category" : {text}, "sku": {text}}}') for key, text in enumerate(numbers)]
+    documents = (f'{{"category" : {text}, "sku": {text}}}' for text in numbers)
+    orders = [order(key, product_metadata=document) for key, document in enumerate(documents)]
     assert [row[0] for row in run("category_breakdown", source_orders=orders)] == numbers
     assert [row[1:3] for row in run("product_flatten", source_orders=orders)] == [(text, text) for text in numbers]
     assert [row[3] for row in run("revenue_cube", source_orders=orders) if row[0] == 0] == numbers
@@ -225,6 +227,16 @@ def test_change_feed_audit(run):
     ]
 
 
+def test_a_long_transaction_is_neither_half_applied_nor_seen_by_polling(run):
+    # Transaction 1 makes changes 1 and 4 in January, but commits only after the cut-off in April.
+    slow = (1, NOON + 100 * DAY)
+    transactions = {1: slow, 2: (2, NOON + HOUR / 2), 3: (3, NOON + HOUR / 4), 4: slow}
+    commits = [{"change_id": key, "transaction_id": own, "committed_at": at} for key, (own, at) in transactions.items()]
+    tables = {"change_commits": commits, "order_changes": [change(key, "insert", 10 * key) for key in range(1, 6)]}
+    assert [row[0] for row in run("committed_merge", **tables)] == [20, 30]
+    assert run("polling_losses", **tables) == [(1, 4, 2, 2, 3), (15, 4, 2, 2, 3), (60, 4, 1, 1, 3), (1440, 4, 1, 1, 3)]
+
+
 def test_customer_identity_groups(run):
     homes = [("C", "y"), ("B", "x"), ("B", "y"), ("A", "x"), ("A", ""), ("D", ""), ("D", "z"), ("E", "X")]
     homes += [("Guest Checkout", "z"), ("Guest Checkout", "x"), ("", "z"), ("", "x")]
