@@ -4,6 +4,7 @@ A list of lists is held as flat values and ``offsets``: list ``i`` is ``values[o
 """
 
 import struct
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,8 +15,8 @@ import zstandard
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FACTORS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-# A packed vector starts with the name of its type and its length.
-_HEADER = "<3sq"
+# A packed vector starts with the name of its type, its length, and how many bytes of each value follow.
+_HEADER = "<3sqB"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
 
@@ -102,29 +103,47 @@ def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress vectors into one binary value, for Spark to move without looking at each number."""
+    """Compress vectors into one binary value, for Spark to move without looking at each number.
+
+    Hashes are stored as differences, which are short where they are sorted, and floats without their zeros.
+    """
     parts = []
     for array in arrays:
-        # Bytes of equal significance are put together, because the high ones mostly repeat.
-        planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-        parts += [struct.pack(_HEADER, array.dtype.str.encode(), len(array)), np.ascontiguousarray(planes)]
+        if array.dtype.kind == "f":
+            parts += [*_to_planes(array[array != 0]), *_to_planes(array != 0)]
+        else:
+            parts += _to_planes(np.ediff1d(array, to_begin=array[:1]) if array.dtype == np.uint64 else array)
     return zstandard.compress(b"".join(parts), 1)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The vectors that were given to :func:`pack`."""
-    content, place, arrays = zstandard.decompress(packed), 0, []
-    while place < len(content):
-        type_name, length = struct.unpack_from(_HEADER, content, place)
-        array = np.empty(length, type_name.decode())
-        planes = np.frombuffer(content, np.uint8, array.nbytes, place + _HEADER_BYTES)
-        for byte, plane in enumerate(planes.reshape(array.itemsize, length)):
-            array.view(np.uint8)[byte :: array.itemsize] = plane
-        arrays.append(array)
-        place += _HEADER_BYTES + array.nbytes
+    stored, arrays = _from_planes(zstandard.decompress(packed)), []
+    for array in stored:
+        if array.dtype.kind == "f":
+            present = next(stored)
+            arrays.append(np.zeros(len(present), array.dtype))
+            arrays[-1][present] = array
+        else:
+            arrays.append(np.cumsum(array) if array.dtype == np.uint64 else array)
     return arrays
 
 
-def unpack_all(column: pa.ChunkedArray) -> list[np.ndarray]:
-    """Unpack every value of a column, and join the vectors that correspond."""
-    return [np.concatenate(parts) for parts in zip(*map(unpack, column.to_pylist()), strict=True)]
+def _to_planes(array: np.ndarray) -> list[bytes]:
+    """A header, and the bytes that are in use ordered by significance, because the high ones mostly repeat."""
+    bits = np.ascontiguousarray(array).view(f"<u{array.itemsize}")
+    in_use = (int(bits.max(initial=0)).bit_length() + 7) // 8
+    planes = np.ascontiguousarray(bits.view(np.uint8).reshape(-1, array.itemsize)[:, :in_use].T)
+    return [struct.pack(_HEADER, array.dtype.str.encode(), len(array), in_use), planes.tobytes()]
+
+
+def _from_planes(content: bytes) -> Iterator[np.ndarray]:
+    place = 0
+    while place < len(content):
+        type_name, length, in_use = struct.unpack_from(_HEADER, content, place)
+        array = np.zeros(length, type_name.decode())
+        planes = np.frombuffer(content, np.uint8, in_use * length, place + _HEADER_BYTES)
+        for byte, plane in enumerate(planes.reshape(in_use, length)):
+            array.view(np.uint8)[byte :: array.itemsize] = plane
+        place += _HEADER_BYTES + len(planes)
+        yield array

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import bucket_of, list_sums, mix, opens_run, pack, run_offsets, unpack_all
+from ordermill.llm.arrays import bucket_of, list_sums, mix, opens_run
 from ordermill.llm.documents import texts_of
+from ordermill.llm.exchange import POSTED, Parcels, Route, deliver
 from ordermill.llm.shingles import Similarity
 from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk
 from ordermill.operators.components import EDGES_PER_CHUNK, with_component
@@ -84,7 +85,10 @@ class JaccardJoin:
     def _neighbourhoods(self, buckets: int) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``neighbourhood``, for each band in which a set may have a partner."""
         distinct = self._copies.join(self._texts, "left_anti")
-        scattered = map_texts(distinct, partial(_scatter_keys, self._similarity, buckets), "bucket int, keys binary")
+        # In a fixed order, a retried task forms the same batches and so sends every key the same way.
+        ordered, route = distinct.sortWithinPartitions("doc_id"), Route.to(buckets)
+        posted = map_texts(ordered, partial(_scatter_keys, self._similarity, route), POSTED)
+        scattered = deliver(posted, route, "bucket")
         shared = map_groups(scattered, ["bucket"], _shared_keys, "key long, doc_id long, band int, spare int")
         entries = materialize_bulk(shared, "shared-keys").withColumn("node", F.xxhash64("doc_id", "band"))
 
@@ -163,22 +167,20 @@ def _describe_sets(similarity: Similarity, batch: pa.Table) -> Columns:
     return {"doc_id": batch["doc_id"], "n_shingles": sets.sizes, "low": low, "high": high}
 
 
-def _scatter_keys(similarity: Similarity, buckets: int, batch: pa.Table) -> Columns:
+def _scatter_keys(similarity: Similarity, route: Route, batch: pa.Table) -> Columns:
     """Send each key to its bucket once. Its repeats are known to be shared, and are spread over all buckets."""
     keys, sets, bands, spare = similarity.part_keys(similarity.sets(batch["text"]))
     doc_ids = batch["doc_id"].to_numpy()[sets]
     shared, repeats = _repeats(keys)
-    bucket = bucket_of(keys, buckets).astype(np.min_scalar_type(buckets))
-    bucket[repeats] = bucket_of(mix(keys[repeats] + doc_ids[repeats].view(np.uint64)), buckets)
+    bucket = bucket_of(keys, route.receivers).astype(np.min_scalar_type(route.receivers))
+    bucket[repeats] = bucket_of(mix(keys[repeats] + doc_ids[repeats].view(np.uint64)), route.receivers)
     order = np.argsort(bucket, kind="stable")
-    starts = run_offsets(bucket[order])[:-1]
-    columns = (keys, doc_ids, bands.astype(np.int8), spare.astype(np.int32), shared)
-    packed = [pack(*(column[rows] for column in columns)) for rows in np.split(order, starts)[1:]]
-    return {"bucket": bucket[order[starts]].astype(np.int32), "keys": packed}
+    columns = (bucket, keys, doc_ids, bands.astype(np.int8), spare.astype(np.int32), shared)
+    return route.post([Parcels.of(batch["doc_id"][0].as_py(), *(column[order] for column in columns))])
 
 
 def _shared_keys(bucket: pa.Table) -> Columns:
-    keys, doc_ids, bands, spare, known = unpack_all(bucket["keys"])
+    keys, doc_ids, bands, spare, known = Parcels.received(bucket).columns
     rows = np.flatnonzero(known | _repeats(keys)[0])
     return {"key": keys[rows].view(np.int64), "doc_id": doc_ids[rows], "band": bands[rows], "spare": spare[rows]}
 

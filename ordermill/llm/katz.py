@@ -17,10 +17,9 @@ frequent word or history makes a hot key, and neither the vocabulary nor any tab
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,10 +38,10 @@ from ordermill.llm.arrays import (
     opens_run,
     pack,
     ranges,
-    run_offsets,
     unpack,
 )
 from ordermill.llm.documents import texts_of
+from ordermill.llm.exchange import POSTED, Parcels, Route, deliver
 from ordermill.llm.tasks import (
     Columns,
     groups_for,
@@ -63,8 +62,6 @@ HIGHEST_DISCOUNTED_COUNT = 5
 
 # The hashes of the tokens that begin and end a text. The first is only ever a history.
 _BEGIN, _END = mix(np.array([1, 2], np.uint64))
-# What passes between a chunk and a partition of the table of n-grams of length n.
-_MESSAGES = "chunk long, partition int, n int, packed binary"
 
 
 def encode(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -97,10 +94,22 @@ class Smoothing(NamedTuple):
     unknown: float
     discounts: dict[int, np.ndarray]
 
-    def probabilities(self, n: int, counts: dict[int, np.ndarray]) -> np.ndarray:
-        """The discounted probability of the n-gram that ends at each token, given the counts by length."""
-        history = np.roll(counts[n - 1], 1) if n > 1 else self.tokens
-        return self.discounts[n].take(counts[n], mode="clip") * counts[n] / (history + 1.0)
+    def probabilities(self, n: int, counts: Mapping[int, np.ndarray], places: np.ndarray) -> np.ndarray:
+        """The discounted probability of the n-grams that end at some places, given the counts by length and place."""
+        own, history = counts[n][places], counts[n - 1][places - 1] if n > 1 else self.tokens
+        return self.discounts[n].take(own, mode="clip") * own / (history + 1.0)
+
+    def log_probabilities(
+        self, n: int, counts: Mapping[int, np.ndarray], weights: Mapping[int, np.ndarray]
+    ) -> np.ndarray:
+        """The log10 probability of the token at every place, given the ``n - 1`` before it."""
+        if n == 1:
+            logs = np.full(len(counts[1]), np.log10(self.unknown))
+        else:
+            logs = np.roll(weights[n - 1], 1) + self.log_probabilities(n - 1, counts, weights)
+        held = np.flatnonzero(counts[n])
+        logs[held] = np.log10(self.probabilities(n, counts, held))
+        return logs
 
 
 @dataclass(frozen=True)
@@ -125,15 +134,15 @@ class KatzModel:
         if order < 1:
             raise ValueError("The order must be positive")
         spark, lengths = chunks.sparkSession, range(1, order + 1)
-        tokens = chunks.agg(F.sum("tokens")).first()[0] or 0
-        partitions = groups_for(tokens, tokens_per_partition)
+        tokens, chunk_count = chunks.agg(F.zeroifnull(F.sum("tokens")), F.count("*")).first()
+        outward, back = Route.to(groups_for(tokens, tokens_per_partition)), Route.to(chunk_count)
         scratch, home = work_folder(spark, "counts"), work_folder(spark, "ngrams")
 
         counted, frequencies = {}, {}
         for n in lengths:
-            sent = map_batches(chunks, partial(_send_ngrams, n, partitions, True), _MESSAGES)
-            add = partial(_add_counts, min_count if n > 1 else 1)
-            totals = map_groups(sent, ["partition"], add, f"{_MESSAGES}, frequencies array<long>")
+            sent = deliver(map_batches(chunks, partial(_send_ngrams, n, outward, True), POSTED), outward, "partition")
+            add = partial(_add_counts, min_count if n > 1 else 1, back)
+            totals = map_groups(sent, ["partition"], add, f"{POSTED}, frequencies array<long>")
             counted[n] = store_bulk(totals, scratch / f"length-{n}")
             sums = (F.zeroifnull(F.sum(F.get("frequencies", count))) for count in range(HIGHEST_DISCOUNTED_COUNT + 2))
             frequencies[n] = np.array(counted[n].agg(*sums).first())
@@ -141,15 +150,16 @@ class KatzModel:
         freed = np.dot((1 - discounts[1][1:]) * np.arange(1, len(discounts[1])), frequencies[1][:-1])
         smoothing = Smoothing(tokens, (freed + 1) / (tokens + 1), discounts)
 
-        tables = {n: counted[n].where("chunk IS NULL").select("partition", "packed") for n in lengths}
+        is_table = F.isnotnull("frequencies")
+        tables = {n: counted[n].where(is_table).select(F.col("address").alias("partition"), "packed") for n in lengths}
         for n in lengths[:-1]:
-            replies = _union([counted[length].where("chunk IS NOT NULL") for length in lengths[: n + 1]])
-            send = partial(_send_masses, n, partitions, smoothing)
-            masses = map_group_pairs(chunks, replies.drop("frequencies"), ["chunk"], send, _MESSAGES)
-            tables[n] = map_group_pairs(tables[n], masses, ["partition"], _normalise, "partition int, packed binary")
+            replies = _delivered({length: counted[length].where(~is_table) for length in _lengths_around(n)}, back)
+            masses = map_group_pairs(chunks, replies, ["chunk"], partial(_send_masses, n, outward, smoothing), POSTED)
+            masses = deliver(masses, outward, "partition")
+            tables[n] = map_group_pairs(tables[n], masses, ["partition"], _normalise, "partition long, packed binary")
         tables = {n: store_bulk(table, home / f"length-{n}") for n, table in tables.items()}
         scratch.remove()
-        return cls(smoothing, partitions, tables, int(frequencies[1].sum()))
+        return cls(smoothing, outward.receivers, tables, int(frequencies[1].sum()))
 
     def score(self, chunks: DataFrame) -> DataFrame:
         """Per document of the chunks: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two scores.
@@ -157,14 +167,14 @@ class KatzModel:
         ``score`` is the model's log10 probability of the text. ``base_score`` is that of single words with one
         added to every count, as a yardstick.
         """
-        replies = []
+        outward, back, replies = Route.to(self.partitions), Route.to(chunks.count()), {}
         for n, table in sorted(self.tables.items(), reverse=True):
-            asked = map_batches(chunks, partial(_send_ngrams, n, self.partitions, False), _MESSAGES)
-            answered = map_group_pairs(asked, table, ["partition"], _look_up, _MESSAGES)
-            replies.append(materialize_bulk(answered, "replies"))
+            asked = deliver(map_batches(chunks, partial(_send_ngrams, n, outward, False), POSTED), outward, "partition")
+            answered = map_group_pairs(asked, table, ["partition"], partial(_look_up, back), POSTED)
+            replies[n] = materialize_bulk(answered, "replies")
         work = partial(_score_chunk, self.smoothing, self.vocabulary_size)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return map_group_pairs(chunks, _union(replies), ["chunk"], work, schema)
+        return map_group_pairs(chunks, _delivered(replies, back), ["chunk"], work, schema)
 
 
 class _Chunk:
@@ -198,21 +208,25 @@ class _Chunk:
     def read_replies(self, n: int, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The count and the log10 backoff weight of the n-gram that ends at each token; zero where it is not held."""
         counts, weights = np.zeros(len(self.tokens), np.int64), np.zeros(len(self.tokens), np.float32)
-        answers = replies.filter(pc.equal(replies["n"], n)).sort_by("partition")["packed"].to_pylist()
-        if answers:
-            found, weighted, found_weights = map(np.concatenate, zip(*map(unpack, answers), strict=True))
-            all_weights = np.zeros(len(found), np.float32)
-            all_weights[weighted] = found_weights
+        if answers := replies.filter(pc.equal(replies["n"], n)):
+            found_counts, found_weights = Parcels.received(answers).columns
             ngrams = self.ngrams(n)
             order = np.argsort(ngrams)
             order = order[self.reaches(n)[order]]
             asked = np.cumsum(opens_run(ngrams[order])) - 1
-            counts[order], weights[order] = found[asked], all_weights[asked]
+            counts[order], weights[order] = found_counts[asked], found_weights[asked]
         return counts, weights
 
 
-def _union(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def _delivered(replies: Mapping[int, DataFrame], route: Route) -> DataFrame:
+    """The posted replies about n-grams of each length ``n``, as one table by ``chunk``."""
+    labelled = (deliver(posted, route, "chunk").withColumn("n", F.lit(n)) for n, posted in replies.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def _lengths_around(n: int) -> range:
+    """The lengths whose counts go into the backoff weights of histories of ``n`` tokens."""
+    return range(max(n - 1, 1), n + 2)
 
 
 def _encode_chunk(batch: pa.Table) -> Columns:
@@ -223,118 +237,77 @@ def _encode_chunk(batch: pa.Table) -> Columns:
     return {"chunk": doc_ids[:1], "tokens": [len(words.codes) + len(batch)], "packed": [packed]}
 
 
-def _pack_sorted(ngrams: np.ndarray, *values: np.ndarray) -> bytes:
-    """Pack sorted hashes as their differences, which are smaller."""
-    return pack(np.diff(ngrams, prepend=np.uint64(0)), *values)
-
-
-def _unpack_sorted(packed: bytes) -> list[np.ndarray]:
-    steps, *values = unpack(packed)
-    return [np.cumsum(steps), *values]
-
-
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
-
-
-def _messages(chunk: int, n: int, partitions: int, ngrams: np.ndarray, *values: np.ndarray) -> list[tuple]:
-    """Divide sorted n-grams, and values that go with them, among the partitions."""
-    homes = bucket_of(ngrams, partitions)
-    return [
-        (chunk, int(homes[start]), n, _pack_sorted(*(column[start:end] for column in (ngrams, *values))))
-        for start, end in pairwise(run_offsets(homes))
-    ]
-
-
-def _columns(messages: list[tuple]) -> dict[str, list]:
-    names = ("chunk", "partition", "n", "packed")
-    return {name: [message[place] for message in messages] for place, name in enumerate(names)}
-
-
-def _reply(counts: np.ndarray, weights: np.ndarray) -> bytes:
-    """An answer in the order of the question, so that no n-gram has to be sent back."""
-    return pack(_narrow(counts), weights != 0, weights[weights != 0])
-
-
-def _send_ngrams(n: int, partitions: int, with_counts: bool, chunks: pa.Table) -> Columns:
-    messages = []
-    for chunk_id, packed in zip(chunks["chunk"], chunks["packed"], strict=True):
+def _send_ngrams(n: int, route: Route, with_counts: bool, chunks: pa.Table) -> Columns:
+    def distinct_ngrams(chunk_id: pa.Scalar, packed: pa.Scalar) -> Parcels:
         chunk = _Chunk(packed.as_py())
         ngrams, counts = np.unique(chunk.ngrams(n)[chunk.reaches(n)], return_counts=True)
-        messages += _messages(chunk_id.as_py(), n, partitions, ngrams, *([_narrow(counts)] if with_counts else []))
-    return _columns(messages)
+        columns = (ngrams, counts) if with_counts else (ngrams,)
+        return Parcels.of(chunk_id.as_py(), bucket_of(ngrams, route.receivers), *columns)
+
+    return route.post(map(distinct_ngrams, chunks["chunk"], chunks["packed"]))
 
 
-def _add_counts(min_count: int, messages: pa.Table) -> Columns:
-    """One partition's table, with how many of its n-grams have each low count, and the totals for every chunk."""
-    sent, counts = zip(*map(_unpack_sorted, messages["packed"].to_pylist()), strict=True)
-    ngrams, asked = np.unique(np.concatenate(sent), return_inverse=True)
-    totals = np.bincount(asked, np.concatenate(counts)).astype(np.int64)
+def _add_counts(min_count: int, back: Route, delivered: pa.Table) -> Columns:
+    """The totals, posted to every chunk in the order in which it sent its n-grams, and one more row for the table.
+
+    That row alone has ``frequencies``: how many of the partition's n-grams have each low count, or any higher.
+    """
+    sent = Parcels.received(delivered)
+    ngrams, asked = np.unique(sent.columns[0], return_inverse=True)
+    totals = np.bincount(asked, sent.columns[1]).astype(np.int64)
     highest = HIGHEST_DISCOUNTED_COUNT + 2
     frequencies = np.bincount(np.minimum(totals[ngrams != _BEGIN], highest), minlength=highest + 1)[1:]
     held = totals >= min_count
-    table = _pack_sorted(ngrams[held], _narrow(totals[held]), np.zeros(held.sum()))
-    answers = np.split((totals * held)[asked], np.cumsum([len(part) for part in sent])[:-1])
+    replies = back.post([sent.answered((totals * held)[asked], np.zeros(len(asked), np.float32))])
     return {
-        "chunk": [None, *messages["chunk"].to_pylist()],
-        "partition": [messages["partition"][0].as_py()] * (len(answers) + 1),
-        "n": [messages["n"][0].as_py()] * (len(answers) + 1),
-        "packed": [table, *(_reply(answer, np.zeros(len(answer))) for answer in answers)],
-        "frequencies": [frequencies, *[None] * len(answers)],
+        "address": [sent.receivers[0], *replies["address"]],
+        "packed": [pack(ngrams[held], totals[held], np.zeros(held.sum(), np.float32)), *replies["packed"]],
+        "frequencies": [frequencies, *(None for _ in replies["address"])],
     }
 
 
-def _send_masses(n: int, partitions: int, smoothing: Smoothing, chunk_row: pa.Table, replies: pa.Table) -> Columns:
+def _send_masses(n: int, route: Route, smoothing: Smoothing, chunk_row: pa.Table, replies: pa.Table) -> Columns:
     """For each history of ``n`` tokens, the probability of its held followers after it and after the shorter history.
 
     Each occurrence of an n-gram carries an equal share, so over all chunks every n-gram is added exactly once.
     """
     chunk = _Chunk(chunk_row["packed"][0].as_py())
-    counts = {length: chunk.read_replies(length, replies)[0] for length in range(max(n - 1, 1), n + 2)}
+    counts = {length: chunk.read_replies(length, replies)[0] for length in _lengths_around(n)}
     held = np.flatnonzero(counts[n + 1])
     histories, history_of = np.unique(chunk.ngrams(n)[held - 1], return_inverse=True)
-    shares = (smoothing.probabilities(length, counts)[held] / counts[n + 1][held] for length in (n + 1, n))
-    masses = [np.bincount(history_of, share) for share in shares]
-    return _columns(_messages(chunk_row["chunk"][0].as_py(), n, partitions, histories, *masses))
+    shares = (smoothing.probabilities(length, counts, held) / counts[n + 1][held] for length in (n + 1, n))
+    masses = (np.bincount(history_of, share) for share in shares)
+    homes = bucket_of(histories, route.receivers)
+    return route.post([Parcels.of(chunk_row["chunk"][0].as_py(), homes, histories, *masses)])
 
 
-def _normalise(table: pa.Table, masses: pa.Table) -> Columns:
+def _normalise(table: pa.Table, delivered: pa.Table) -> Columns:
     """Give each history the weight that spreads what its followers leave over the words that never followed it."""
-    ngrams, counts, _ = _unpack_sorted(table["packed"][0].as_py())
-    left, left_below = np.ones(len(ngrams)), np.ones(len(ngrams))
-    for histories, mass, mass_below in map(_unpack_sorted, masses.sort_by("chunk")["packed"].to_pylist()):
+    ngrams, counts, weights = unpack(table["packed"][0].as_py())
+    if delivered:
+        histories, *masses = Parcels.received(delivered).columns
         places = np.searchsorted(ngrams, histories)
-        left[places] -= mass
-        left_below[places] -= mass_below
-    weights = np.log10(left / left_below).astype(np.float32)
-    return {"partition": table["partition"], "packed": [_pack_sorted(ngrams, counts, weights)]}
+        left, left_below = (1 - np.bincount(places, mass, len(ngrams)) for mass in masses)
+        weights = np.log10(left / left_below).astype(np.float32)
+    return {"partition": table["partition"], "packed": [pack(ngrams, counts, weights)]}
 
 
-def _look_up(questions: pa.Table, table: pa.Table) -> Columns:
-    nothing = [np.zeros(0, np.uint64)] * 3
-    ngrams, counts, weights = _unpack_sorted(table["packed"][0].as_py()) if len(table) else nothing
-    replies = []
-    for (asked,) in map(_unpack_sorted, questions["packed"].to_pylist()):
-        found, places = locate(ngrams, asked)
-        asked_counts, asked_weights = np.zeros(len(asked), counts.dtype), np.zeros(len(asked), weights.dtype)
-        asked_counts[found], asked_weights[found] = counts[places], weights[places]
-        replies.append(_reply(asked_counts, asked_weights))
-    return {"chunk": questions["chunk"], "partition": questions["partition"], "n": questions["n"], "packed": replies}
+def _look_up(back: Route, delivered: pa.Table, table: pa.Table) -> Columns:
+    """Answer in the order of the questions, so that no n-gram has to be sent back."""
+    questions = Parcels.received(delivered)
+    (asked,) = questions.columns
+    counts, weights = np.zeros(len(asked), np.int64), np.zeros(len(asked), np.float32)
+    if table:
+        held_ngrams, held_counts, held_weights = unpack(table["packed"][0].as_py())
+        found, places = locate(held_ngrams, asked)
+        counts[found], weights[found] = held_counts[places], held_weights[places]
+    return back.post([questions.answered(counts, weights)])
 
 
 def _score_chunk(smoothing: Smoothing, vocabulary_size: int, chunk_row: pa.Table, replies: pa.Table) -> Columns:
     chunk, counts, weights = _Chunk(chunk_row["packed"][0].as_py()), {}, {}
     for n in smoothing.discounts:
         counts[n], weights[n] = chunk.read_replies(n, replies)
-
-    def log_probabilities(n: int) -> np.ndarray:
-        """Of every token, given the ``n - 1`` before it."""
-        if n == 1:
-            backed_off = np.full(len(chunk.tokens), np.log10(smoothing.unknown))
-        else:
-            backed_off = np.roll(weights[n - 1], 1) + log_probabilities(n - 1)
-        return np.log10(smoothing.probabilities(n, counts), out=backed_off, where=counts[n] > 0)
-
     predicted = chunk.reaches(2)
     base = np.log10((counts[1] + 1) / (smoothing.tokens + vocabulary_size + 1))
     return {
@@ -342,5 +315,5 @@ def _score_chunk(smoothing: Smoothing, vocabulary_size: int, chunk_row: pa.Table
         "n_tokens": list_sums(predicted, chunk.offsets),
         "n_known": list_sums(predicted & (counts[1] > 0), chunk.offsets),
         "base_score": list_sums(base * predicted, chunk.offsets),
-        "score": list_sums(log_probabilities(len(counts)) * predicted, chunk.offsets),
+        "score": list_sums(smoothing.log_probabilities(len(counts), counts, weights) * predicted, chunk.offsets),
     }

@@ -37,7 +37,8 @@ def brute_force(texts, items, window):
 def test_contamination_equals_brute_force(spark, window, segment_bytes, block_bytes):
     leak = prose(1, 25)
     texts = {seed: prose(seed, 40, vocabulary=3) for seed in range(10, 50)}
-    texts |= {1: f"Intro: {leak.upper().replace(' ', ', ')}!", 2: leak[:70], 3: leak[70:], 4: "w1 " * 500, **odd_texts()}
+    texts |= {1: f"Intro: {leak.upper().replace(' ', ', ')}!", 2: leak[:70], 3: leak[70:], 4: "w1 " * 500}
+    texts |= odd_texts()
     items = [(9, leak), (10, leak), (10, "one"), (11, "w1_w1"), (12, prose(2, 30, 3)), (13, "語"), (13, "語")]
     items += [(14, None), (15, "..."), (None, "w0"), (16, "words that no document has")]
     index = PositionalIndex.build(awkward(spark, texts), segment_bytes=segment_bytes)
@@ -64,4 +65,5 @@ def test_slop_finds_a_phrase_with_words_put_in_but_never_across_documents(spark,
 def test_empty_tables_match_nothing(spark):
     some, none = (spark.createDataFrame(rows, ITEM_SCHEMA) for rows in ([(0, "a")], []))
     assert PositionalIndex.build(documents(spark, [])).contamination(some).isEmpty()
-    assert by_id(PositionalIndex.build(documents(spark, [(1, "a"), (2, None)])).contamination(none), "n_hit") == {1: 0, 2: 0}
+    index = PositionalIndex.build(documents(spark, [(1, "a"), (2, None)]))
+    assert by_id(index.contamination(none), "n_hit") == {1: 0, 2: 0}

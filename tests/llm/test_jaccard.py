@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ordermill.llm import exchange, jaccard
 from ordermill.llm.jaccard import JaccardJoin
 from ordermill.llm.shingles import Similarity
 from tests.llm.corpus import awkward, by_id, documents, edited, odd_texts, prose
@@ -48,14 +49,17 @@ def near_copies():
 
 
 @pytest.mark.parametrize(("width", "threshold", "block_sets"), [(3, 0.9, 8), (5, 0.8, 2048), (1, 0.4, 40)])
-def test_links_and_components_equal_brute_force(spark, width, threshold, block_sets):
+def test_links_and_components_equal_brute_force(spark, monkeypatch, width, threshold, block_sets):
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_KEY_BUCKET", 100 * block_sets)
+    monkeypatch.setattr(exchange, "FAN_OUT", 16)
     texts = near_copies()
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     links = all_links(sets, threshold)
     smallest = smallest_reachable(sets, links)
     join = JaccardJoin(awkward(spark, texts), width, threshold, block_sets)
 
-    assert by_id(join.components(), "n_shingles", "component_id") == {key: (len(sets[key]), smallest[key]) for key in sets}
+    found = by_id(join.components(), "n_shingles", "component_id")
+    assert found == {key: (len(sets[key]), smallest[key]) for key in sets}
     leader = smallest_reachable(sets, [pair for pair, share in links.items() if share == 1])
     assert by_id(join.membership(), "representative") == leader
     between_leaders = [(a, b, share) for (a, b), share in links.items() if (leader[a], leader[b]) == (a, b)]
@@ -84,4 +88,5 @@ def test_bitmaps_never_overstate_a_difference():
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "", 3: " "}])
 def test_without_words_nothing_links(spark, texts):
-    assert by_id(JaccardJoin(documents(spark, texts.items())).components(), "component_id") == {key: key for key in texts}
+    components = JaccardJoin(documents(spark, texts.items())).components()
+    assert by_id(components, "component_id") == {key: key for key in texts}

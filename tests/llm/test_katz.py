@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from ordermill.llm import exchange
 from ordermill.llm.katz import KatzModel, encode, good_turing_discounts
 from tests.llm.corpus import awkward, by_id, documents, odd_texts
 
@@ -58,8 +59,9 @@ def test_discounts_by_hand():
     assert good_turing_discounts([0] * 6).tolist() == [0, 1, 1, 1, 1, 1, 1]
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(1, 1), (3, 2), (4, 1)])
-def test_scores_equal_the_plain_recursion(spark, order, min_count):
+@pytest.mark.parametrize(("order", "min_count", "fan_out"), [(1, 1, 2), (3, 2, 4), (4, 1, exchange.FAN_OUT)])
+def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, min_count, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     training = zipf_texts(range(1, 200)) | {500: "w0 " * 400, 501: None, 502: "W1 w0", 503: "W1 w0"}
     texts = training | zipf_texts(range(200, 240)) | odd_texts()
     model = KatzModel.fit(encode(awkward(spark, training), 4000), order, min_count, tokens_per_partition=1500)

@@ -27,7 +27,8 @@ def test_recall_against_brute_force(spark, monkeypatch, shape):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(8000, 24))
     if shape == "clustered":
-        matrix = (matrix + 4 * random.normal(size=(40, 24))[np.arange(8000) // 200]) * random.lognormal(0, 0.5, (8000, 1))
+        matrix += 4 * random.normal(size=(40, 24))[np.arange(8000) // 200]
+        matrix *= random.lognormal(0, 0.5, (8000, 1))
     if shape == "crowded":
         matrix[::3] = matrix[0] * 2
         monkeypatch.setattr(neighbours, "TILE_ROWS", 50)
@@ -53,7 +54,8 @@ def test_the_queue_starts_with_a_point_s_own_leaves_and_reaches_all():
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (0, [0, 1]), (3, [2, 1]), (2, [2, 5]), (1, [2, 1]), (4, [-1, 0]), (None, [9, 9])]
-    rows += [(20, None), (40, [0, 0]), (60, [9, None]), (80, [9, np.nan]), (100, [np.inf, 1]), (120, []), (140, [9] * 3)]
+    rows += [(20, None), (40, [0, 0]), (60, [9, None]), (80, [9, np.nan]), (100, [np.inf, 1])]
+    rows += [(120, []), (140, [9] * 3)]
     assert search(vectors(spark, rows), 20) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 4, -1.0)]
 
 

@@ -60,7 +60,8 @@ def test_the_sequences_give_back_the_ids_of_every_document(spark, name, by_word)
         assert row["start"] == len(found[row["doc_id"]]) == 64 * row["piece"]
         found[row["doc_id"]] += sequences[row["sequence_id"]][row["offset"] :][: row["length"]].tolist()
     tokenizer = Tokenizer.from_file(path)
-    assert found == {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for key, text in texts.items()}
+    for doc_id, text in texts.items():
+        assert found[doc_id] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]
     assert max(map(len, sequences.values())) == 64
     assert sum(map(len, sequences.values())) == sum(map(len, found.values()))
 

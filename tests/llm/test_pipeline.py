@@ -46,7 +46,8 @@ def test_each_stage_takes_out_its_own_cases(spark, data_dir):
             texts = {key: text.replace(PASSAGE, "") for key, text in texts.items()}
         assert docs.dtypes == given.dtypes
         assert by_id(docs, "text", "n_chars", "row") == {key: (text, len(text), "other") for key, text in texts.items()}
-    assert {doc_id for (doc_id,) in tuples(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id")} == set(texts)
+    packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
+    assert {doc_id for (doc_id,) in tuples(packed, "doc_id")} == set(texts)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])

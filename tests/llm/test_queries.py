@@ -40,7 +40,7 @@ def test_query_matches_its_sql(spark, data_dir, query):
         (queries.quality_scores, "labels", "quality", "predicted", (2, 4), 0.97),
     ],
 )
-def test_every_class_is_recognised_in_the_held_out_fold(spark, data_dirs, query, table, label, prediction, held_out, least):
+def test_every_held_out_class_is_recognised(spark, data_dirs, query, table, label, prediction, held_out, least):
     found = by_id(query(spark, data_dirs["sf0.1"]), "held_out", prediction)
     assert {key: row[0] for key, row in found.items()} == {
         key: fold(key, held_out[1]) == held_out[0] for key in column_of(data_dirs["sf0.1"], "documents", "lang")

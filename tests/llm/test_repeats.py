@@ -32,7 +32,10 @@ def brute_force(texts, length):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.text("ab\0", max_size=30), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 14))
+@given(
+    collections=st.lists(st.lists(st.text("ab\0", max_size=30), min_size=1, max_size=4), min_size=1, max_size=4),
+    depth=st.integers(1, 14),
+)
 def test_a_merge_orders_the_suffixes_and_marks_those_with_a_common_prefix(collections, depth):
     suffixes, transforms = [], []
     for strings in collections:

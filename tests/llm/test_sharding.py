@@ -35,7 +35,8 @@ def test_only_the_seed_decides_the_order(spark):
 
 
 def test_every_order_of_a_bucket_is_equally_likely(spark):
-    orders = Counter(tuple(order) for (order,) in tuples(spark.range(12_000).select(_fisher_yates(F.lit(4), F.col("id")))))
+    drawn = spark.range(12_000).select(_fisher_yates(F.lit(4), F.col("id")))
+    orders = Counter(tuple(order) for (order,) in tuples(drawn))
     assert len(orders) == 24
     assert all(400 < count < 600 for count in orders.values())
 
