@@ -28,8 +28,10 @@ def with_component(nodes: DataFrame, edges: DataFrame, edges_per_chunk: int = ED
     """
     folder = work_folder(nodes.sparkSession, "edges")
     merges: list[Lookup] = []
-    while not (edges := store(edges.where("a <> b"), folder / f"pass-{len(merges)}")).isEmpty():
-        leaders = Lookup(_leaders(edges, len(merges), edges_per_chunk), ["node"])
+    while count := (edges := store(edges.where("a <> b"), folder / f"pass-{len(merges)}")).count():
+        # The fuller a chunk, the more it merges in one pass.
+        chunks = edges.coalesce(-(-count // edges_per_chunk))
+        leaders = Lookup(_leaders(chunks, len(merges), edges_per_chunk), ["node"])
         merges.append(leaders)
         merged = _follow(_follow(edges, "a", leaders), "b", leaders, like=edges)
         edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
