@@ -21,7 +21,7 @@ from ordermill.llm.documents import texts_of
 from ordermill.llm.exchange import POSTED, Parcels, Route, deliver
 from ordermill.llm.shingles import Similarity
 from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk
-from ordermill.operators.components import EDGES_PER_CHUNK, with_component
+from ordermill.operators.components import with_component
 from ordermill.operators.skew import Lookup, with_group_totals
 from ordermill.sources.storage import materialize, materialize_measured
 
@@ -71,11 +71,11 @@ class JaccardJoin:
         is then held against everything.
         """
         members = with_group_totals(self._members, ["neighbourhood"], self._blocks(F.lit(True)).alias("blocks"))
-        links = _stored_edges(self._compare(_sampled_tiles(members), spanning=True))
+        links = materialize(self._compare(_sampled_tiles(members), spanning=True).select("a", "b"), "links")
         divided = members.where("blocks > 1").drop("blocks")
         if not divided.isEmpty():
             further = self._compare(self._all_tiles(_settle_largest_groups(divided, links)), spanning=True)
-            links = _stored_edges(links.unionByName(further.select("a", "b")))
+            links = links.unionByName(further.select("a", "b"))
 
         labelled = with_component(self.membership().withColumnRenamed("representative", "node"), links)
         groups = labelled.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
@@ -98,9 +98,9 @@ class JaccardJoin:
         needed = F.greatest(F.count("*") - F.col("spare"), F.lit(0)).cast("int")
         hubs = F.array_distinct(F.slice(rarest_first, 1, needed))
         listed = counted.groupBy("doc_id", "node", "spare").agg(hubs.alias("hubs")).where(F.array_size("hubs") > 0)
-        nodes, (edges,) = materialize_measured(listed, "candidates", F.sum(F.array_size("hubs")))
+        nodes = materialize(listed, "candidates")
         spokes = nodes.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))
-        placed = with_component(nodes.select("doc_id", "node"), spokes.coalesce(groups_for(edges, EDGES_PER_CHUNK)))
+        placed = with_component(nodes.select("doc_id", "node"), spokes)
         members = placed.select("doc_id", F.col("component").alias("neighbourhood")).join(self._sizes, "doc_id")
         return materialize(members, "neighbourhoods")
 
@@ -154,12 +154,6 @@ def _settle_largest_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return Lookup(largest, ["neighbourhood"]).join(grouped).withColumn("settled", F.col("group") == F.col("largest"))
 
 
-def _stored_edges(links: DataFrame) -> DataFrame:
-    """The links in as few partitions as the search for components can take, which saves it passes."""
-    edges, (count,) = materialize_measured(links.select("a", "b"), "links", F.count("*"))
-    return edges.coalesce(groups_for(count, EDGES_PER_CHUNK))
-
-
 def _describe_sets(similarity: Similarity, batch: pa.Table) -> Columns:
     """The size of each set, and a 128-bit digest of it."""
     sets = similarity.sets(batch["text"])
