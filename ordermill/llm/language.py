@@ -1,7 +1,7 @@
 """Language identification by error-correcting output codes.
 
 Each language has a codeword, and each bit a binary classifier on character n-grams that tells the languages
-with that bit from the others (Dietterich and Bakiri 1995). A text gets the language whose codeword is nearest
+with that bit from the others (Dietterich and Bakiri 1995). A passage gets the language whose codeword is nearest
 to the classifiers' margins, by loss-weighted decoding: a bit counts for a language as far as its classifier
 is reliable on that language (Escalera, Pujol and Radeva 2010).
 """
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.arrays import list_sums
 from ordermill.llm.documents import texts_of
 from ordermill.llm.subwords import Bags, Subwords
 from ordermill.llm.tasks import Columns, map_texts
@@ -27,6 +28,8 @@ UNDETERMINED = "und"
 _SUBWORDS = Subwords(NOT_LETTERS, lengths=(2, 3, 4), hash_bits=18)
 # Classifiers learn from snippets, since whole documents are too easy to teach them anything about short texts.
 _SNIPPET_WORDS = 4
+# A text is decoded passage by passage, so that a short but distinctive quotation cannot outweigh the rest.
+_PASSAGE_WORDS = 12
 _STEPS, _RATE, _GRADIENT_FLOOR = 20, 2.0, 1e-6
 _MOST_EXHAUSTIVE_LANGUAGES = 6
 _RANDOM_CODES_TRIED = 200
@@ -71,12 +74,13 @@ class LanguageIdentifier:
         accuracy = np.array([np.bincount(classes, shares * hits, len(languages)) for hits in right]).T + 1e-6
         return cls(languages.tolist(), code, weights, accuracy / accuracy.sum(axis=1, keepdims=True))
 
-    def predict(self, docs: DataFrame, min_lead: float = 0.2) -> DataFrame:
+    def predict(self, docs: DataFrame, min_lead: float = 0.1) -> DataFrame:
         """Per document: ``doc_id``, ``lang_pred``, a ``score`` from 0 to 1, and whether it is ``ambiguous``.
 
-        A text is ambiguous if its language's score leads the next by less than ``min_lead``; a tie goes to the
-        first by name. A null text or one without a letter is ``und`` and ambiguous, with score 0, and so is every
-        text if no language was learned. Ids and other columns are read by the rules of :mod:`ordermill.llm`.
+        The score is the share of the words that are expected to be in that language. A text is ambiguous if it
+        leads the next language's by less than ``min_lead``; a tie goes to the first by name. A null text or one
+        without a letter is ``und`` and ambiguous, with score 0, and so is every text if no language was learned.
+        Ids and other columns are read by the rules of :mod:`ordermill.llm`.
         """
         texts = texts_of(docs).withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
         schema = "doc_id long, lang_pred string, score double, lead double"
@@ -90,11 +94,14 @@ def _decode(
     # Two places that stay at zero stand for no language, and for a missing runner-up.
     scores = np.zeros((len(batch), len(languages) + 2))
     if languages:
-        bags = _SUBWORDS.bags(batch["text"])
-        margins = np.column_stack([bags.average(bit) for bit in weights])
+        passages, texts = _SUBWORDS.bags(batch["text"]).snippets(_PASSAGE_WORDS)
+        margins = np.column_stack([passages.average(bit) for bit in weights]).astype(np.float32)
         losses = sum(np.logaddexp(0, -sign * margins) @ (reliability * (code == sign)).T for sign in (1, -1))
         # Two codewords differ in about half their bits, so twice the difference of their losses is a mean margin.
-        scores[:, 2:] = softmax(-2 * losses) * batch["lettered"].to_numpy()[:, None]
+        votes = softmax(-2 * losses) * passages.word_counts[:, None]
+        totals = list_sums(votes, np.searchsorted(texts, np.arange(len(batch) + 1)))
+        lettered = batch["lettered"].to_numpy()
+        scores[lettered, 2:] = totals[lettered] / totals[lettered].sum(axis=1, keepdims=True)
     second, best = np.sort(scores, axis=1)[:, -2:].T
     names = pa.array([UNDETERMINED, UNDETERMINED, *languages]).take(scores.argmax(axis=1))
     return {"doc_id": batch["doc_id"], "lang_pred": names, "score": best, "lead": best - second}

@@ -42,11 +42,13 @@ def test_codewords_lie_far_apart(languages, least_distance):
 def test_languages_of_unseen_texts(spark, languages):
     texts = {seed: speech(seed % languages, seed) for seed in range(600)}
     known = labels(spark, {seed: f"l{seed % languages}" for seed in range(400)} | {-5: None}, "string")
-    docs = awkward(spark, texts | odd_texts() | {700: speech(1, 700).upper(), 701: "жук ѣсть щи"})
+    texts |= {700: speech(1, 700).upper(), 701: "жук ѣсть щи", 702: f"{speech(0, 1, 120)} {speech(2, 2, 120)}"}
+    docs = awkward(spark, texts | odd_texts())
     found = by_id(LanguageIdentifier.fit(docs, known).predict(docs), "lang_pred", "ambiguous", "score")
     assert all(found[seed][:2] == (f"l{seed % languages}", False) for seed in range(400, 600))
     assert found[700][:2] == ("l1", False)
     assert found[701][1]
+    assert found[702][1:] == (True, pytest.approx(0.5, abs=0.05))
     assert {key for key, row in found.items() if row[0] == "und"} == {-(2**63), -7, -6, -2}
     assert found[-2] == ("und", True, 0)
     assert all(0 <= row[2] <= 1 for row in found.values())
