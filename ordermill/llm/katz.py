@@ -53,7 +53,7 @@ from ordermill.llm.tasks import (
     store_bulk,
 )
 from ordermill.llm.words import WHITE_SPACE, split_words
-from ordermill.sources.storage import work_folder
+from ordermill.sources.storage import Folder, work_folder
 
 CHUNK_BYTES = 8 * 2**20
 TOKENS_PER_PARTITION = 1_500_000
@@ -62,6 +62,8 @@ HIGHEST_DISCOUNTED_COUNT = 5
 
 # The hashes of the tokens that begin and end a text. The first is only ever a history.
 _BEGIN, _END = mix(np.array([1, 2], np.uint64))
+_TABLE = "partition long, packed binary"
+_MODEL_NOTE = "_model.json"
 
 
 def encode(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -123,20 +125,27 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, chunks: DataFrame, order: int = 3, min_count: int = 2, tokens_per_partition: int = TOKENS_PER_PARTITION
+        cls,
+        chunks: DataFrame,
+        order: int = 3,
+        min_count: int = 2,
+        folder: Folder | None = None,
+        tokens_per_partition: int = TOKENS_PER_PARTITION,
     ) -> KatzModel:
         """Count all n-grams of up to ``order`` tokens in the chunks from :func:`encode`.
 
         Every word is held. A longer n-gram that occurs less than ``min_count`` times counts toward the discounts
         and its history, and gives all its probability to backing off; Katz does so with those seen once.
         Without any training text every token is the unknown word, which then has probability one.
+
+        The model is stored in a new ``folder`` for :meth:`load`, or else until the application ends.
         """
         if order < 1:
             raise ValueError("The order must be positive")
         spark, lengths = chunks.sparkSession, range(1, order + 1)
         tokens, chunk_count = chunks.agg(F.zeroifnull(F.sum("tokens")), F.count("*")).first()
         outward, back = Route.to(groups_for(tokens, tokens_per_partition)), Route.to(chunk_count)
-        scratch, home = work_folder(spark, "counts"), work_folder(spark, "ngrams")
+        scratch, home = work_folder(spark, "counts"), folder or work_folder(spark, "ngrams")
 
         counted, frequencies = {}, {}
         for n in lengths:
@@ -156,10 +165,22 @@ class KatzModel:
             replies = _delivered({length: counted[length].where(~is_table) for length in _lengths_around(n)}, back)
             masses = map_group_pairs(chunks, replies, ["chunk"], partial(_send_masses, n, outward, smoothing), POSTED)
             masses = deliver(masses, outward, "partition")
-            tables[n] = map_group_pairs(tables[n], masses, ["partition"], _normalise, "partition long, packed binary")
-        tables = {n: store_bulk(table, home / f"length-{n}") for n, table in tables.items()}
+            tables[n] = map_group_pairs(tables[n], masses, ["partition"], _normalise, _TABLE)
+        for n, table in tables.items():
+            store_bulk(table, home / f"length-{n}")
         scratch.remove()
-        return cls(smoothing, outward.receivers, tables, int(frequencies[1].sum()))
+        facts = smoothing._asdict() | {"discounts": [discounts[n].tolist() for n in lengths]}
+        home.write_note(_MODEL_NOTE, facts | {"partitions": outward.receivers, "words": int(frequencies[1].sum())})
+        return cls.load(home)
+
+    @classmethod
+    def load(cls, folder: Folder) -> KatzModel:
+        """The model that :meth:`fit` stored in a folder."""
+        if (facts := folder.read_note(_MODEL_NOTE)) is None:
+            raise FileNotFoundError(f"{folder.path} holds no finished model")
+        discounts = dict(enumerate(map(np.array, facts["discounts"]), start=1))
+        tables = {n: folder.spark.read.schema(_TABLE).parquet((folder / f"length-{n}").path) for n in discounts}
+        return cls(Smoothing(facts["tokens"], facts["unknown"], discounts), facts["partitions"], tables, facts["words"])
 
     def score(self, chunks: DataFrame) -> DataFrame:
         """Per document of the chunks: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two scores.

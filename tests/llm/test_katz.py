@@ -60,11 +60,12 @@ def test_discounts_by_hand():
 
 
 @pytest.mark.parametrize(("order", "min_count", "fan_out"), [(1, 1, 2), (3, 2, 4), (4, 1, exchange.FAN_OUT)])
-def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, min_count, fan_out):
+def test_scores_equal_the_plain_recursion(spark, monkeypatch, folder, order, min_count, fan_out):
     monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     training = zipf_texts(range(1, 200)) | {500: "w0 " * 400, 501: None, 502: "W1 w0", 503: "W1 w0"}
     texts = training | zipf_texts(range(200, 240)) | odd_texts()
-    model = KatzModel.fit(encode(awkward(spark, training), 4000), order, min_count, tokens_per_partition=1500)
+    KatzModel.fit(encode(awkward(spark, training), 4000), order, min_count, folder, tokens_per_partition=1500)
+    model = KatzModel.load(folder)
     scored = by_id(model.score(encode(awkward(spark, texts), 4000)), "n_tokens", "n_known", "base_score", "score")
 
     singles, probability = plain_model(training.values(), order, min_count)
