@@ -24,8 +24,7 @@ PIECES_PER_GROUP = 50_000
 
 _ID_TYPE = f"<u{ID_BYTES}"
 _WORDS_PER_CALL = 512
-# The larger a batch, the smaller its share of distinct words.
-_BATCH_BYTES = 32 * 2**20
+_REMEMBERED_WORDS = 2_000_000
 
 
 def pack_documents(
@@ -50,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), by_word)
     cut = partial(_cut_into_pieces, encoder, capacity, end_id.to_bytes(ID_BYTES, "little"))
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary", _BATCH_BYTES)
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
@@ -78,10 +77,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 class _Encoder:
-    """Turns texts into packed ids. Each task builds its own tokenizer."""
+    """Turns texts into packed ids. Each task builds its own tokenizer and its own memory of words."""
 
     def __init__(self, definition: str, by_word: bool):
         self._definition, self._by_word = definition, by_word
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -98,11 +98,23 @@ class _Encoder:
             return (np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        calls = range(0, len(words.dictionary), _WORDS_PER_CALL)
-        encoded = pa.concat_arrays([self._encode_words(words.dictionary.slice(at, _WORDS_PER_CALL)) for at in calls])
-        ids, bounds = flat_bytes(encoded.take(words.indices))
+        ids, bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return (ids[start:end].tobytes() for start, end in pairwise(bounds[split.offsets.to_numpy()]))
 
+    def _ids_of(self, distinct: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of each word, from memory if an earlier batch of the task had it."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        met = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        encoded = (self._encode_words(new.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+        return self._known_ids.take(places)
+
     def _encode_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
         """Encode the words as one text, which spares a call for each, and part the ids by where they came from."""
         encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
