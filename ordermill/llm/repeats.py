@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from ordermill.llm.arrays import arrow_lists, flat_lists, merge_spans, offsets_of, opens_run, slices_by_weight
 from ordermill.llm.bwt import MAX_SHARD_SYMBOLS, build_shard, merge_transforms, symbols_of
 from ordermill.llm.documents import documents_of, texts_of
-from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk, text_bytes
+from ordermill.llm.tasks import Columns, distilled, groups_for, map_groups, map_texts, materialize_bulk, text_bytes
 from ordermill.llm.words import flat_bytes
 from ordermill.operators.skew import Lookup, with_group_totals
 from ordermill.sources.storage import materialize
@@ -76,7 +76,8 @@ def _with_cut(documents: DataFrame, length: int, crowded_bytes: int, whole_chara
     if not 1 <= length <= MAX_SHARD_SYMBOLS // 4:
         raise ValueError(f"The length must be from 1 to {MAX_SHARD_SYMBOLS // 4}")
     pieces = documents.select("doc_id", "text", F.lit(0).cast("long").alias("base"))
-    spans = _repeated_spans(pieces, length, -(-length // 3), crowded_bytes)
+    search = partial(_repeated_spans, pieces, length, -(-length // 3), crowded_bytes)
+    spans = distilled(documents.sparkSession, search, "repeated-spans")
     listed = F.collect_list(F.struct("start", "end"))
     by_document = spans.groupBy("doc_id").agg(listed["start"].alias("starts"), listed["end"].alias("ends"))
 

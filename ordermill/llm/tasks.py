@@ -5,14 +5,14 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.llm.arrays import slices_by_weight
 from ordermill.session import preferring
-from ordermill.sources.storage import Folder, work_folder
+from ordermill.sources.storage import Folder, passing_work, work_folder
 
 Columns = Mapping[str, Any]
 
@@ -88,6 +88,13 @@ def materialize_bulk(rows: DataFrame, purpose: str) -> DataFrame:
     return store_bulk(rows, work_folder(rows.sparkSession, purpose) / "rows")
 
 
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the small result of ``compute``, and remove the large tables that it stored on its way."""
+    folder = work_folder(spark, purpose)
+    with passing_work(spark):
+        return store_bulk(compute(), folder / "rows")
+
+
 def groups_for(amount: int | None, per_group: int) -> int:
     """The number of groups, at least one, that keeps their mean size within ``per_group``."""
     return max(1, -(-(amount or 0) // per_group))
