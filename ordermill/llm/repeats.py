@@ -29,7 +29,7 @@ from ordermill.operators.skew import Lookup, with_group_totals
 from ordermill.sources.storage import materialize
 
 BUCKET_BYTES = 2**17
-CROWDED_ANCHOR_BYTES = 2**21
+CROWDED_ANCHOR_BYTES = 2 * BUCKET_BYTES
 
 # Arrays of about these lengths stay in the processor's cache.
 _SHARD_SYMBOLS = 2**15
@@ -116,7 +116,7 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, crowded_
     spans = whole.unionByName(map_groups(buckets, ["bucket"], partial(_merge_bucket, length), _SPANS))
     if any_crowded:
         # An anchor as long as the window has just one variant, so this comes to an end.
-        longer = length - (length - anchor_length) // 4
+        longer = length - (length - anchor_length) // 8
         divided = fetched.where(crowded).select(*_PIECE, "text")
         spans = spans.unionByName(_repeated_spans(divided, length, longer, crowded_bytes))
     return spans
