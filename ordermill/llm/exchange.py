@@ -36,7 +36,8 @@ class Parcels(NamedTuple):
     def of(cls, sender: int, receivers: np.ndarray, *columns: np.ndarray) -> Parcels:
         """The rows of one sender, which are in the order of their ``receivers``."""
         offsets = run_offsets(receivers)
-        return cls(receivers[offsets[:-1]].astype(np.int64), np.full(len(offsets) - 1, sender), np.diff(offsets), columns)
+        distinct = receivers[offsets[:-1]].astype(np.int64)
+        return cls(distinct, np.full(len(distinct), sender), np.diff(offsets), columns)
 
     @classmethod
     def received(cls, rows: pa.Table) -> Parcels:
@@ -57,7 +58,7 @@ class Parcels(NamedTuple):
 
 
 class Route(NamedTuple):
-    """The way to about so many ``receivers``: for each relay, among how many shares of them it tells."""
+    """The way to about so many ``receivers``. At each of the ``relays`` they are divided into so many shares."""
 
     receivers: int
     relays: tuple[int, ...]
