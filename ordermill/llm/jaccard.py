@@ -25,9 +25,11 @@ from ordermill.operators.components import with_component
 from ordermill.operators.skew import Lookup, with_group_totals
 from ordermill.sources.storage import materialize, materialize_measured
 
+# The most that a block holds. It is also kept within one task's share of all sets, unless that is too few to pay.
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1_000_000
 
+_LEAST_BLOCK_SETS = 80
 _SHINGLES_PER_KEY_BUCKET = 2_000_000
 
 
@@ -43,7 +45,6 @@ class JaccardJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
         self._similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6))
-        self._block_sets = block_sets
         self._texts = texts_of(docs)
         described = map_texts(
             self._texts, partial(_describe_sets, self._similarity), "doc_id long, n_shingles long, low long, high long"
@@ -52,6 +53,8 @@ class JaccardJoin:
         self._sizes = sets.select("doc_id", "n_shingles")
         self._copies = Lookup(_copies(sets), ["doc_id"])
         self._members = self._neighbourhoods(groups_for(shingles, _SHINGLES_PER_KEY_BUCKET))
+        fair_share = self._members.count() // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._block_sets = min(block_sets, max(fair_share, _LEAST_BLOCK_SETS))
 
     def membership(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``representative``, the smallest id with the same set."""
