@@ -15,7 +15,7 @@ from ordermill.llm.language import LanguageIdentifier
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.queries import word_tokenizer_file
 from ordermill.llm.repeats import without_repeats
-from ordermill.llm.tasks import materialize_bulk
+from ordermill.llm.tasks import distilled, materialize_bulk
 
 # Any passage of fifty words is longer than this, and a stock phrase or a licence line is shorter.
 REPEATED_PASSAGE_BYTES = 200
@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
-    matches = PositionalIndex.build(docs).search(read_table(spark, sf_dir, "benchmark"), window=10)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    matches = distilled(spark, lambda: PositionalIndex.build(docs).search(benchmark, window=10), "leaks")
     return without(documents_of(docs), matches.select("doc_id").distinct())
 
 
