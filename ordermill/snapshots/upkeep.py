@@ -122,13 +122,13 @@ def copy_without(root: SnapshotRoot, order_ids: DataFrame, target: Folder) -> Sn
 
 def _stage_manifests(root: SnapshotRoot, remaining: DataFrame, runs: Iterable[str]) -> list[Entry]:
     """Stage, for those of ``runs`` that have control totals, a manifest with the totals of their ``remaining`` rows."""
-    staged = []
+    names, staged = partition_folders(root.folder, "run"), []
     for run in runs:
-        manifest = root.manifest(run) or {}
+        manifest = (root.folder / names[run]).read_note(MANIFEST) or {}
         if control.MANIFEST_ENTRY in manifest:
             manifest[control.MANIFEST_ENTRY] = control.totals_of(remaining.where(F.col("run") == run))
-            (root.rewrite.staged / f"run={run}").write_note(MANIFEST, manifest)
-            staged.append((f"run={run}", MANIFEST))
+            (root.rewrite.staged / names[run]).write_note(MANIFEST, manifest)
+            staged.append((names[run], MANIFEST))
     return staged
 
 
