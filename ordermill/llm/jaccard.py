@@ -23,7 +23,7 @@ from ordermill.llm.shingles import Similarity
 from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk
 from ordermill.operators.components import with_component
 from ordermill.operators.skew import Lookup, with_group_totals
-from ordermill.sources.storage import materialize, materialize_measured
+from ordermill.sources.storage import materialize
 
 # The most that a block holds. It is also kept within one task's share of all sets, unless that is too few to pay.
 BLOCK_SETS = 2048
@@ -49,7 +49,8 @@ class JaccardJoin:
         described = map_texts(
             self._texts, partial(_describe_sets, self._similarity), "doc_id long, n_shingles long, low long, high long"
         )
-        sets, (shingles,) = materialize_measured(described, "shingle-sets", F.sum("n_shingles"))
+        sets = materialize_bulk(described, "shingle-sets")
+        (shingles,) = sets.agg(F.sum("n_shingles")).first()
         self._sizes = sets.select("doc_id", "n_shingles")
         self._copies = Lookup(_copies(sets), ["doc_id"])
         self._members = self._neighbourhoods(groups_for(shingles, _SHINGLES_PER_KEY_BUCKET))

@@ -26,7 +26,11 @@ _BULK_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BULK_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * TEXT_BATCH_BYTES),
+}
 
 
 def map_batches(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -78,7 +82,7 @@ def map_group_pairs(
 
 def store_bulk(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write a table about as large as the corpus and return it. The shuffles that led to it are freed at once."""
-    with preferring(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with preferring(rows.sparkSession, _BULK_SETTINGS):
         rows.write.options(**_BULK_OPTIONS).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
