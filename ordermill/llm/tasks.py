@@ -35,27 +35,18 @@ _BULK_SETTINGS = {
 
 def map_batches(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each Arrow batch. It returns the columns that the DDL ``schema`` names."""
-    layout = _arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(work(pa.table(batch)), layout).to_batches()
-
-    return rows.mapInArrow(run, schema)
+    return _map_parts(rows, lambda batch: [slice(None)], work, schema)
 
 
 def map_texts(
     rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str, batch_bytes: int = TEXT_BATCH_BYTES
 ) -> DataFrame:
     """:func:`map_batches` on about ``batch_bytes`` of whole texts at a time, as UTF-8 bytes and never null."""
-    layout = _arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), batch_bytes):
-                yield from pa.table(work(pa.table(batch[part])), layout).to_batches()
+    def parts(batch: pa.RecordBatch) -> list[slice]:
+        return slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), batch_bytes)
 
-    return rows.withColumn("text", text_bytes()).mapInArrow(run, schema)
+    return _map_parts(rows.withColumn("text", text_bytes()), parts, work, schema)
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -104,5 +95,21 @@ def groups_for(amount: int | None, per_group: int) -> int:
     return max(1, -(-(amount or 0) // per_group))
 
 
+def _map_parts(
+    rows: DataFrame, parts: Callable[[pa.RecordBatch], list[slice]], work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    layout = _arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                yield from pa.table(work(pa.table(batch[part])), layout).to_batches()
+        # The worker process lives on, and would keep its peak memory through the stages that do not use it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
