@@ -3,6 +3,9 @@
 The source is read once, by the write, and the checks and control totals are taken on the way. The
 reports are then drawn from the snapshot. All steps therefore see the same rows, even where the
 source is a database that keeps changing, and nothing has to be cached or copied first.
+
+The snapshot is scanned twice: once for the summary with its distinct customers, and once into a small
+digest that serves the verification, the check for unknown statuses and all other reports.
 """
 
 import logging
@@ -23,7 +26,7 @@ from ordermill.snapshots import control
 from ordermill.snapshots.root import REPORTS, SnapshotRoot
 from ordermill.snapshots.runs import latest_stopped_run, run_stamp
 from ordermill.sources.catalog import expose
-from ordermill.sources.storage import Folder, materialize
+from ordermill.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -85,13 +88,16 @@ def extract(
     source_totals, snapshot = counted.get, root.read_run(run_id)
     expose(snapshot)
 
-    # An empty status reads back as null, but has to count among the unknown ones.
-    values = snapshot.fillna({"order_status": ""}) if source_totals.pop("empty_statuses") else snapshot
-    _, results, digest = together(
+    digest = materialize(control.checksummed_digest(snapshot), "digest")
+    values = digest if checked.value_columns <= set(figures.DIGEST_KEYS) else snapshot
+    if source_totals.pop("empty_statuses"):
+        # An empty status reads back as null, but has to count among the unknown ones.
+        values = values.fillna({"order_status": ""})
+    _, results, _ = together(
         spark,
-        lambda: control.verify(run_id, snapshot, source_totals),
+        lambda: control.verify(run_id, digest, source_totals),
         lambda: _logged(checked.results(values)),
-        lambda: _report_on(snapshot, root.run_folder(run_id) / REPORTS),
+        lambda: store_and_log(extract_reports(snapshot, digest), root.run_folder(run_id) / REPORTS),
     )
 
     done = Extract(run_id, results, source_totals, snapshot, digest)
@@ -124,13 +130,6 @@ def extract_reports(orders: DataFrame, digest: DataFrame | None = None) -> dict[
     }
 
 
-def _report_on(snapshot: DataFrame, folder: Folder) -> DataFrame:
-    """Deliver the reports, and return the digest that they were drawn from."""
-    digest = materialize(figures.digest(snapshot), "digest")
-    store_and_log(extract_reports(snapshot, digest), folder)
-    return digest
-
-
 def _logged(checks: list[Row]) -> list[Row]:
     for check in checks:
         level, outcome = (logging.INFO, "passed") if check.passed else (logging.WARNING, "failed")

@@ -89,6 +89,11 @@ class RidingChecks:
         self._observation = Observation()
         self.rows = rows.observe(self._observation, *self._aggregates(counts_values=False))
 
+    @property
+    def value_columns(self) -> set[str]:
+        """The columns that the table given to :meth:`results` has to have."""
+        return {check.column for check in self._checks.values() if check.counts_values}
+
     def results(self, values: DataFrame) -> list[Row]:
         """The rows of :func:`run_checks`, once the action has ended.
 

@@ -23,9 +23,12 @@ _PARTS = {
 }
 
 
-def digest(orders: DataFrame) -> DataFrame:
-    """The orders, reduced to a row per date, status and repeat flag: some 4,400 rows per year at any volume."""
-    return orders.groupBy(*DIGEST_KEYS).agg(*(_part(orders, name).alias(name) for name in _PARTS))
+def digest(orders: DataFrame, *further: Column) -> DataFrame:
+    """The orders, reduced to a row per date, status and repeat flag: some 4,400 rows per year at any volume.
+
+    Any ``further`` aggregates are taken in the same scan.
+    """
+    return orders.groupBy(*DIGEST_KEYS).agg(*(_part(orders, name).alias(name) for name in _PARTS), *further)
 
 
 def order_count(orders: DataFrame) -> Column:

@@ -6,11 +6,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.reports import figures
 from ordermill.schema import STATUSES
 from ordermill.snapshots.root import SnapshotRoot
 
 MANIFEST_ENTRY = "control_totals"
 
+_HASHES_SUM = "row_hashes_sum"
+
 
 class IncompleteSnapshot(RuntimeError):
     """A snapshot reads back with other rows, statuses or amounts than its source had."""
@@ -18,16 +21,18 @@ class IncompleteSnapshot(RuntimeError):
 
 def control_totals() -> list[Column]:
     """Aggregates: all ``rows``, those of each known status, and a ``checksum`` of keys, amounts and statuses."""
-    # An empty status reads back as null.
-    status = F.coalesce("order_status", F.lit(""))
-    checksum = F.sum(F.xxhash64(F.col("order_id").cast("long"), "order_amount", status).cast("decimal(28,0)"))
-    by_status = (F.count_if(status == known).alias(known) for known in STATUSES)
-    return [F.count("*").alias("rows"), *by_status, checksum.cast("string").alias("checksum")]
+    return _totals(F.lit(1), _row_hash())
+
+
+def checksummed_digest(orders: DataFrame) -> DataFrame:
+    """The digest that reports are drawn from, with one more column so that it can be verified in the orders' place."""
+    return figures.digest(orders, F.sum(_row_hash()).alias(_HASHES_SUM))
 
 
 def totals_of(orders: DataFrame) -> dict[str, Any]:
-    """The values of :func:`control_totals`, from a scan of three columns."""
-    return orders.agg(*control_totals()).first().asDict()
+    """The values of :func:`control_totals`, from a scan of three columns or from a :func:`checksummed_digest`."""
+    totals = _totals(F.col("orders_seen"), F.col(_HASHES_SUM)) if _HASHES_SUM in orders.columns else control_totals()
+    return orders.agg(*totals).first().asDict()
 
 
 def verify(run: str, snapshot: DataFrame, expected: Mapping[str, Any]) -> None:
@@ -46,3 +51,16 @@ def verify_finished(root: SnapshotRoot, run: str) -> int:
         raise IncompleteSnapshot(f"Run {run} has no manifest with control totals")
     verify(run, root.read_run(run), recorded)
     return recorded["rows"]
+
+
+def _row_hash() -> Column:
+    # An empty status reads back as null.
+    status = F.coalesce("order_status", F.lit(""))
+    return F.xxhash64(F.col("order_id").cast("long"), "order_amount", status).cast("decimal(28,0)")
+
+
+def _totals(orders: Column, hashes: Column) -> list[Column]:
+    """The control totals of rows that each stand for so many ``orders``, with this sum of their ``hashes``."""
+    counted = {"rows": orders} | {known: F.when(F.col("order_status") == known, orders) for known in STATUSES}
+    counts = (F.zeroifnull(F.sum(count)).alias(name) for name, count in counted.items())
+    return [*counts, F.sum(hashes).cast("string").alias("checksum")]
