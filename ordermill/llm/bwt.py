@@ -32,17 +32,20 @@ class Merged(NamedTuple):
     """All shards' suffixes in one order, which is right for their first ``depth`` symbols.
 
     ``interleave`` lists rows of the shards laid end to end. ``common`` is how many symbols a suffix is known
-    to share with the one before, and equals ``depth`` exactly where they share at least so many.
+    to share with the one before, and equals ``depth`` exactly where they share at least so many. ``long_enough``
+    tells for each row whether its suffix has that many symbols before its string ends.
     """
 
     interleave: np.ndarray
     common: np.ndarray
+    long_enough: np.ndarray
     depth: int
 
-    def repeated_rows(self) -> np.ndarray:
-        """The rows that lie in an interval of two or more suffixes with ``depth`` symbols in common."""
-        as_before = self.common == self.depth
-        return self.interleave[as_before | np.append(as_before[1:], False)]
+    def repeated_rows(self, counts: np.ndarray) -> np.ndarray:
+        """The rows whose first ``depth`` symbols occur twice or more, if each row occurs ``counts`` times."""
+        starts = np.flatnonzero(self.common < self.depth)
+        occurrences = np.add.reduceat((counts * self.long_enough)[self.interleave], starts)
+        return self.interleave[np.repeat(occurrences > 1, np.diff(starts, append=len(self.common)))]
 
 
 def symbols_of(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,22 +76,24 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     following = np.concatenate(
         [np.argsort(transform, kind="stable") + start for transform, start in zip(transforms, starts, strict=True)]
     )
-    keys = _first_ranks(np.concatenate(transforms)[following])
-    blocks, common = np.empty_like(keys), np.zeros(len(keys), np.int32)
+    first_symbols = np.concatenate(transforms)[following]
+    keys, long_enough = _first_ranks(first_symbols), first_symbols != END
+    blocks, common = np.empty(len(keys), np.int32), np.zeros(len(keys), np.int32)
     last_compared, reached = np.arange(len(keys)), 1
     for halvings in reversed(range((depth - 1).bit_length() + 1)):
         goal = -(-depth >> halvings)
         if goal > reached:
             # An odd goal makes the two halves of the prefix overlap by a symbol.
-            second_half = last_compared if goal % 2 else following[last_compared]
-            keys = blocks << 32 | blocks[second_half]
-            last_compared, reached = last_compared[second_half], goal
+            second_half = last_compared if goal % 2 else following.take(last_compared)
+            keys = blocks.astype(np.int64) << 32 | blocks.take(second_half)
+            long_enough &= long_enough.take(second_half)
+            last_compared, reached = last_compared.take(second_half), goal
         # The keys of each shard already ascend, so this stable sort only merges runs.
         interleave = np.argsort(keys, kind="stable")
-        opens = opens_run(keys[interleave])
-        blocks[interleave] = np.cumsum(opens)
+        opens = opens_run(keys.take(interleave))
+        blocks[interleave] = np.cumsum(opens, dtype=np.int32)
         np.maximum(common, ~opens * np.int32(reached), out=common)
-    return Merged(interleave, common, depth)
+    return Merged(interleave, common, long_enough, depth)
 
 
 def _first_ranks(symbols: np.ndarray) -> np.ndarray:

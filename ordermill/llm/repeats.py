@@ -5,9 +5,10 @@ with the lowest hash, and consecutive windows with one anchor form a *segment*.
 anchors, so the suffixes of the corpus can be divided by anchor without parting any two that matter:
 
 - A segment whose anchor occurs once holds no repeat.
-- Identical segments are repeats as a whole, and only one of them travels on.
-- Different segments with one anchor meet in a bucket. Its shards' Burrows-Wheeler transforms are merged,
-  and the intervals of suffixes with a window in common are the repeats.
+- Identical segments travel as one, with their count.
+- All segments with one anchor meet in a bucket. Its shards' Burrows-Wheeler transforms are merged, which gives
+  the intervals of suffixes with a window in common. Those whose counts add up to two or more are the repeats,
+  and are marked in every copy of their segments.
 - An anchor with too many different segments for one task is divided again, by longer anchors.
 """
 
@@ -16,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -25,7 +27,7 @@ from ordermill.llm.bwt import MAX_SHARD_SYMBOLS, build_shard, merge_transforms,
 from ordermill.llm.documents import documents_of, texts_of
 from ordermill.llm.tasks import Columns, distilled, groups_for, map_groups, map_texts, materialize_bulk, text_bytes
 from ordermill.llm.words import flat_bytes
-from ordermill.operators.skew import Lookup, with_group_totals
+from ordermill.operators.skew import Lookup
 from ordermill.sources.storage import materialize
 
 BUCKET_BYTES = 2**17
@@ -35,9 +37,10 @@ CROWDED_ANCHOR_BYTES = 2 * BUCKET_BYTES
 _SHARD_SYMBOLS = 2**15
 _WINDOWS_PER_STEP = 2**16
 
-# A piece is a text, or a segment that is being divided again. ``base`` is where it starts in its document.
-_PIECE = ["doc_id", "base"]
-_SPANS = "doc_id long, start long, end long"
+# A piece is a text that stands for so many ``copies``. Two numbers name it: a document's id and zero,
+# or a segment's anchor and digest. Places are counted from the start of the piece.
+_PIECE = ["major", "minor"]
+_SPANS = "major long, minor long, start long, end long"
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, crowded_bytes: int = CROWDED_ANCHOR_BYTES) -> DataFrame:
@@ -75,11 +78,11 @@ def _with_cut(documents: DataFrame, length: int, crowded_bytes: int, whole_chara
     """Add the struct ``cut``, with the fields that :func:`remove_repeats` describes."""
     if not 1 <= length <= MAX_SHARD_SYMBOLS // 4:
         raise ValueError(f"The length must be from 1 to {MAX_SHARD_SYMBOLS // 4}")
-    pieces = documents.select("doc_id", "text", F.lit(0).cast("long").alias("base"))
+    name = F.col("doc_id").cast("long").alias("major"), F.lit(0).cast("long").alias("minor")
+    pieces = documents.select(*name, F.lit(1).cast("long").alias("copies"), "text")
     search = partial(_repeated_spans, pieces, length, -(-length // 3), crowded_bytes)
     spans = distilled(documents.sparkSession, search, "repeated-spans")
-    listed = F.collect_list(F.struct("start", "end"))
-    by_document = spans.groupBy("doc_id").agg(listed["start"].alias("starts"), listed["end"].alias("ends"))
+    by_document = _listed(spans, ["major"], ["start", "end"]).toDF("doc_id", "starts", "ends")
 
     @F.arrow_udf("n_bytes long, starts array<long>, ends array<long>, kept binary")
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -90,56 +93,56 @@ def _with_cut(documents: DataFrame, length: int, crowded_bytes: int, whole_chara
 
 
 def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, crowded_bytes: int) -> DataFrame:
-    """Spans of documents that together cover exactly the windows which occur twice among ``pieces``."""
-    segments = materialize_bulk(
-        map_texts(
-            pieces,
-            partial(_find_segments, length, anchor_length),
-            "doc_id long, base long, start long, size int, anchor long, digest long",
-        ),
-        "segments",
-    )
-    anchors = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    """Spans of the ``pieces`` that together cover exactly the windows which occur twice among them."""
+    schema = "major long, minor long, copies long, start long, size int, anchor long, digest long"
+    segments = materialize_bulk(map_texts(pieces, partial(_find_segments, length, anchor_length), schema), "segments")
+    anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("count")).where("count > 1").select("anchor")
     shared = materialize(Lookup(anchors, ["anchor"]).join(segments, "left_semi"), "shared-segments")
-    first = F.min(F.struct(*_PIECE, "start", "size")).alias("first")
-    variants = materialize(shared.groupBy("anchor", "digest").agg(first, F.count("*").alias("copies")), "variants")
-    copied = Lookup(variants.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"])
-    whole = copied.join(shared, "left_semi").select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
-
-    totals = F.count("*").alias("variants"), F.sum("size").alias("load")
-    contested = with_group_totals(variants.select("anchor", "first.*"), ["anchor"], *totals).where("variants > 1")
-    crowded = F.col("load") > crowded_bytes
-    fetched = materialize_bulk(_with_bytes(contested, pieces), "contested")
-    total_bytes, any_crowded = fetched.agg(F.sum(F.length("text")), F.bool_or(crowded)).first()
-    bucket = F.pmod("anchor", F.lit(groups_for(total_bytes, BUCKET_BYTES)))
-    buckets = fetched.where(~crowded).withColumn("bucket", bucket)
-    spans = whole.unionByName(map_groups(buckets, ["bucket"], partial(_merge_bucket, length), _SPANS))
+
+    variants = materialize_bulk(_distinct_segments(shared, pieces, crowded_bytes), "segment-texts")
+    total_bytes, any_crowded = variants.agg(F.sum("size"), F.bool_or("crowded")).first()
+    bucket = F.pmod("major", F.lit(groups_for(total_bytes, BUCKET_BYTES)))
+    buckets = variants.where("NOT crowded").withColumn("bucket", bucket)
+    found = map_groups(buckets, ["bucket"], partial(_merge_bucket, length), _SPANS)
     if any_crowded:
         # An anchor as long as the window has just one variant, so this comes to an end.
         longer = length - (length - anchor_length) // 8
-        divided = fetched.where(crowded).select(*_PIECE, "text")
-        spans = spans.unionByName(_repeated_spans(divided, length, longer, crowded_bytes))
-    return spans
+        divided = variants.where("crowded").select(*_PIECE, "copies", "text")
+        found = found.unionByName(_repeated_spans(divided, length, longer, crowded_bytes))
+
+    by_segment = _listed(found, _PIECE, ["start", "end"]).toDF("anchor", "digest", "starts", "ends")
+    marked = Lookup(by_segment, ["anchor", "digest"]).join(shared)
+    spans = marked.select(*_PIECE, "start", F.inline(F.arrays_zip("starts", "ends")))
+    return spans.selectExpr(*_PIECE, "start + starts AS start", "start + ends AS end")
+
+
+def _distinct_segments(segments: DataFrame, pieces: DataFrame, crowded_bytes: int) -> DataFrame:
+    """Each distinct segment as a piece of its own, with its ``size`` and whether its anchor is ``crowded``."""
+    first = F.min(F.struct(*_PIECE, "start", "size")).alias("first")
+    folded = segments.groupBy("anchor", "digest").agg(first, F.sum("copies").alias("copies"))
+    variants = materialize(folded.select("anchor", "digest", "copies", "first.*"), "variants")
+    crowded = (F.count("*") > 1) & (F.sum("size") > crowded_bytes)
+    crowded_anchors = Lookup(variants.groupBy("anchor").agg(crowded.alias("crowded")).where("crowded"), ["anchor"])
+    flagged = crowded_anchors.join(variants, "left").fillna({"crowded": False})
+    wanted = _listed(flagged, _PIECE, ["start", "size", "anchor", "digest", "copies", "crowded"])
+    schema = "major long, minor long, copies long, size int, crowded boolean, text binary"
+    return map_texts(pieces.drop("copies").join(wanted.hint("shuffle_hash"), _PIECE), _copy_segments, schema)
 
 
-def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The segments as pieces of their own, with their ``anchor`` and ``load``."""
-    fields = ("start", "size", "anchor", "load")
-    listed = F.collect_list(F.struct(*fields))
-    wanted = segments.groupBy(*_PIECE).agg(*(listed[field].alias(field) for field in fields))
-    schema = "doc_id long, base long, anchor long, load long, text binary"
-    return map_texts(pieces.join(wanted.hint("shuffle_hash"), _PIECE), _copy_segments, schema)
+def _listed(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """One row per key, with a list for each of the fields. All lists of a row are in the same order."""
+    entries = F.collect_list(F.struct(*fields))
+    return rows.groupBy(*keys).agg(*(entries[field].alias(field) for field in fields))
 
 
 def _copy_segments(batch: pa.Table) -> Columns:
     (starts, offsets), (sizes, _) = flat_lists(batch["start"]), flat_lists(batch["size"])
     content, bounds = flat_bytes(batch["text"])
-    places = starts + np.repeat(bounds[:-1] - batch["base"].to_numpy(), np.diff(offsets))
+    places = starts + np.repeat(bounds[:-1], np.diff(offsets))
     return {
-        "doc_id": np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets)),
-        "base": starts,
-        "anchor": flat_lists(batch["anchor"])[0],
-        "load": flat_lists(batch["load"])[0],
+        "major": pc.list_flatten(batch["anchor"]),
+        "minor": pc.list_flatten(batch["digest"]),
+        **{name: pc.list_flatten(batch[name]) for name in ("copies", "size", "crowded")},
         "text": [content[place : place + size].tobytes() for place, size in zip(places, sizes, strict=True)],
     }
 
@@ -156,11 +159,9 @@ def _find_segments(length: int, anchor_length: int, batch: pa.Table) -> Columns:
     inside = ends - starts >= length
     starts, ends, piece = starts[inside], ends[inside], piece[inside]
     anchors = anchor_of[starts].astype(np.int64)
-    bases = batch["base"].to_numpy()[piece]
     return {
-        "doc_id": batch["doc_id"].to_numpy()[piece],
-        "base": bases,
-        "start": bases + starts - bounds[piece],
+        **{name: batch[name].to_numpy()[piece] for name in (*_PIECE, "copies")},
+        "start": starts - bounds[piece],
         "size": ends - starts,
         "anchor": _digests(content, anchors, anchors + anchor_length),
         "digest": _digests(content, starts, ends),
@@ -205,11 +206,13 @@ def _merge_bucket(length: int, bucket: pa.Table) -> Columns:
     stretches = [(bounds[part.start], bounds[part.stop]) for part in slices_by_weight(np.diff(bounds), _SHARD_SYMBOLS)]
     shards = {start: build_shard(symbols[start:end]) for start, end in stretches}
     merged = merge_transforms([shard.transform for shard in shards.values()], length)
-    repeated = np.concatenate([shard.positions + start for start, shard in shards.items()])[merged.repeated_rows()]
+    positions = np.concatenate([shard.positions + start for start, shard in shards.items()])
+    copies = np.repeat(bucket["copies"].to_numpy(), np.diff(bounds))
+    repeated = positions[merged.repeated_rows(copies[positions])]
     starts, ends = merge_spans(repeated, repeated + length)
     segment = np.searchsorted(bounds, starts, side="right") - 1
-    shift = bucket["base"].to_numpy()[segment] - bounds[segment]
-    return {"doc_id": bucket["doc_id"].to_numpy()[segment], "start": starts + shift, "end": ends + shift}
+    names = {name: bucket[name].to_numpy()[segment] for name in _PIECE}
+    return {**names, "start": starts - bounds[segment], "end": ends - bounds[segment]}
 
 
 def _cut_spans(texts: pa.Array, span_starts: pa.Array, span_ends: pa.Array, whole_characters: bool) -> pa.Array:

@@ -48,7 +48,11 @@ def test_a_merge_orders_the_suffixes_and_marks_those_with_a_common_prefix(collec
     merged = merge_transforms(transforms, depth)
     assert [suffixes[row] for row in merged.interleave] == sorted(suffixes)
     repeated = [row for row, suffix in enumerate(suffixes) if len(suffix) == depth and suffixes.count(suffix) > 1]
-    assert sorted(merged.repeated_rows()) == repeated
+    assert sorted(merged.repeated_rows(np.ones(len(suffixes), int))) == repeated
+
+    counts = np.where(np.arange(len(suffixes)) < len(transforms[0]), 3, 1)
+    of_first_shard = [row for row in range(len(transforms[0])) if len(suffixes[row]) == depth]
+    assert sorted(merged.repeated_rows(counts)) == sorted({*repeated, *of_first_shard})
 
 
 @pytest.mark.parametrize(("length", "crowded_bytes"), [(400, 2**21), (25, 200)])
