@@ -128,14 +128,14 @@ class KatzModel:
         cls,
         chunks: DataFrame,
         order: int = 3,
-        min_count: int = 2,
+        min_count: int = 1,
         folder: Folder | None = None,
         tokens_per_partition: int = TOKENS_PER_PARTITION,
     ) -> KatzModel:
         """Count all n-grams of up to ``order`` tokens in the chunks from :func:`encode`.
 
-        Every word is held. A longer n-gram that occurs less than ``min_count`` times counts toward the discounts
-        and its history, and gives all its probability to backing off; Katz does so with those seen once.
+        By default every n-gram is held. With a higher ``min_count``, one of two or more tokens that occurs less
+        often counts toward the discounts and its history, and gives all its probability to backing off.
         Without any training text every token is the unknown word, which then has probability one.
 
         The model is stored in a new ``folder`` for :meth:`load`, or else until the application ends.

@@ -106,7 +106,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a trigram model of six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     training, others = katz.encode(docs.where(~held_out)), katz.encode(docs.where(held_out))
-    model = katz.KatzModel.fit(training, order=3)
+    model = katz.KatzModel.fit(training, order=3, min_count=1)
     train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
     return model.score(training.unionByName(others)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"

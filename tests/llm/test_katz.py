@@ -9,6 +9,7 @@ import pytest
 
 from ordermill.llm import exchange
 from ordermill.llm.katz import KatzModel, encode, good_turing_discounts
+from ordermill.llm.queries import language_model_scores
 from tests.llm.corpus import awkward, by_id, documents, odd_texts
 
 
@@ -80,6 +81,24 @@ def test_scores_equal_the_plain_recursion(spark, monkeypatch, folder, order, min
         assert scored[doc_id] == pytest.approx((len(tokens) - 1, known, base, score), rel=1e-6)
 
 
+def test_ngrams_seen_once_are_held_by_default(spark):
+    chunks = encode(documents(spark, [(1, "a b c")]))
+    # Each of the four tokens is the only follower of a history that was seen once.
+    assert by_id(KatzModel.fit(chunks).score(chunks), "score") == {1: pytest.approx(4 * math.log10(1 / 2))}
+
+
+def test_documents_are_scored_by_the_whole_model(spark, tmp_path):
+    texts = zipf_texts(range(1, 100))
+    documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    scored = by_id(language_model_scores(spark, str(tmp_path)), "held_out", "score")
+    _, probability = plain_model([text for doc_id, text in texts.items() if not scored[doc_id][0]], 3, 1)
+    for doc_id, text in texts.items():
+        tokens = tokens_of(text)
+        histories = (tuple(tokens[max(place - 2, 0) : place]) for place in range(1, len(tokens)))
+        score = sum(map(math.log10, map(probability, tokens[1:], histories)))
+        assert scored[doc_id][1] == pytest.approx(score, rel=1e-6)
+
+
 def test_the_probabilities_after_a_history_sum_to_one():
     singles, probability = plain_model(zipf_texts(range(1, 200)).values(), 3, 2)
     for history in [(), ("begin",), (b"w0",), (b"w0", b"w1"), (b"w599", b"w0"), (b"new", b"new")]:
