@@ -17,8 +17,9 @@ from ordermill.llm.queries import word_tokenizer_file
 from ordermill.llm.repeats import without_repeats
 from ordermill.llm.tasks import distilled, materialize_bulk
 
-# Any passage of fifty words is longer than this, and a stock phrase or a licence line is shorter.
+# A repeat goes if it has this many bytes or this many whole words. A stock phrase or a licence line has neither.
 REPEATED_PASSAGE_BYTES = 200
+REPEATED_PASSAGE_WORDS = 50
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeated passages out wherever they stand, and drop the documents of which that leaves nothing."""
-    return without_repeats(docs, REPEATED_PASSAGE_BYTES)
+    return without_repeats(docs, REPEATED_PASSAGE_BYTES, REPEATED_PASSAGE_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from ordermill.llm.arrays import arrow_lists, flat_lists, merge_spans, offsets_o
 from ordermill.llm.bwt import MAX_SHARD_SYMBOLS, build_shard, merge_transforms, symbols_of
 from ordermill.llm.documents import documents_of, texts_of
 from ordermill.llm.tasks import Columns, distilled, groups_for, map_groups, map_texts, materialize_bulk, text_bytes
-from ordermill.llm.words import flat_bytes
+from ordermill.llm.words import WHITE_SPACE, flat_bytes
 from ordermill.operators.skew import Lookup
 from ordermill.sources.storage import materialize
 
@@ -56,9 +56,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowded_bytes: int = CROW
     return _with_cut(texts_of(docs), length, crowded_bytes, whole_characters=False).select("doc_id", "cut.*")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """The documents, with all their columns, after :func:`remove_repeats` with its runs widened to whole characters.
 
+    With ``words``, a passage of so many whole words that occurs twice, byte for byte, goes too, even if it is
+    shorter than ``length``. Words are separated by ASCII white space.
+
     A document that loses all its text is dropped. A column ``n_chars`` gets the length of a changed text.
     """
     documents = documents_of(docs)
@@ -71,17 +74,25 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("row.n_chars")))
     # A filter would be moved below the projection, and the texts would then be cut twice.
     if_any_left = F.explode(F.when(~changed | (text != ""), F.array(row))).alias("cleaned")
-    return _with_cut(boxed, length, CROWDED_ANCHOR_BYTES, whole_characters=True).select(if_any_left).select("cleaned.*")
+    cut = _with_cut(boxed, length, CROWDED_ANCHOR_BYTES, whole_characters=True, words=words)
+    return cut.select(if_any_left).select("cleaned.*")
 
 
-def _with_cut(documents: DataFrame, length: int, crowded_bytes: int, whole_characters: bool) -> DataFrame:
+def _with_cut(
+    documents: DataFrame, length: int, crowded_bytes: int, whole_characters: bool, words: int | None = None
+) -> DataFrame:
     """Add the struct ``cut``, with the fields that :func:`remove_repeats` describes."""
     if not 1 <= length <= MAX_SHARD_SYMBOLS // 4:
         raise ValueError(f"The length must be from 1 to {MAX_SHARD_SYMBOLS // 4}")
+    if words is not None and words < 1:
+        raise ValueError("The number of words must be positive")
     name = F.col("doc_id").cast("long").alias("major"), F.lit(0).cast("long").alias("minor")
     pieces = documents.select(*name, F.lit(1).cast("long").alias("copies"), "text")
     search = partial(_repeated_spans, pieces, length, -(-length // 3), crowded_bytes)
     spans = distilled(documents.sparkSession, search, "repeated-spans")
+    if words:
+        search = partial(_repeated_short_passages, pieces, length, words)
+        spans = spans.unionByName(distilled(documents.sparkSession, search, "repeated-words"))
     by_document = _listed(spans, ["major"], ["start", "end"]).toDF("doc_id", "starts", "ends")
 
     @F.arrow_udf("n_bytes long, starts array<long>, ends array<long>, kept binary")
@@ -116,6 +127,14 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, crowded_
     return spans.selectExpr(*_PIECE, "start + starts AS start", "start + ends AS end")
 
 
+def _repeated_short_passages(pieces: DataFrame, length: int, words: int) -> DataFrame:
+    """The spans of the passages of so many ``words`` that occur twice and are too short to hold a window."""
+    found = map_texts(pieces, partial(_find_short_passages, length, words), f"{_SPANS}, digest long")
+    passages = materialize_bulk(found, "short-passages")
+    repeated = passages.groupBy("digest").count().where("count > 1").select("digest")
+    return Lookup(repeated, ["digest"]).join(passages, "left_semi").drop("digest")
+
+
 def _distinct_segments(segments: DataFrame, pieces: DataFrame, crowded_bytes: int) -> DataFrame:
     """Each distinct segment as a piece of its own, with its ``size`` and whether its anchor is ``crowded``."""
     first = F.min(F.struct(*_PIECE, "start", "size")).alias("first")
@@ -168,6 +187,28 @@ def _find_segments(length: int, anchor_length: int, batch: pa.Table) -> Columns:
     }
 
 
+def _find_short_passages(length: int, words: int, batch: pa.Table) -> Columns:
+    """Every run of so many ``words`` of one piece that takes less than ``length`` bytes."""
+    content, bounds = flat_bytes(batch["text"])
+    in_word = np.frombuffer(content.tobytes().translate(bytes(code not in WHITE_SPACE for code in range(256))), bool)
+    joined = np.zeros(len(content) + 1, bool)
+    joined[1:-1] = in_word[:-1] & in_word[1:]
+    joined[bounds] = False
+    ends = np.flatnonzero(in_word & ~joined[1:])[words - 1 :] + 1
+    starts = np.flatnonzero(in_word & ~joined[:-1])[: len(ends)]
+    short = ends - starts < length
+    starts, ends = starts[short], ends[short]
+    piece = np.searchsorted(bounds, starts, side="right") - 1
+    inside = ends <= bounds[piece + 1]
+    starts, ends, piece = starts[inside], ends[inside], piece[inside]
+    return {
+        **{name: batch[name].to_numpy()[piece] for name in _PIECE},
+        "start": starts - bounds[piece],
+        "end": ends - bounds[piece],
+        "digest": _digests(content, starts, ends),
+    }
+
+
 def _window_anchors(content: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     """Where each window's anchor starts. Of stretches with equal hashes the first is taken."""
     anchors = np.empty(max(len(content) - length + 1, 0), np.uint32)

@@ -50,6 +50,19 @@ def test_each_stage_takes_out_its_own_cases(spark, data_dir):
     assert {doc_id for (doc_id,) in tuples(packed, "doc_id")} == set(texts)
 
 
+def test_a_repeated_passage_of_fifty_words_goes_however_short_they_are(spark, data_dir):
+    # The passages are made up for the test, of words so short that none comes to 200 bytes.
+    def short_words(letters, count):
+        return " ".join([first + second for first in letters for second in letters][:count])
+
+    fifty, fewer, single = short_words("abcdefgh", 50), short_words("ijklmnop", 49), short_words("qrstuvxy", 60)
+    cut = {1: f"one {fifty} two", 2: f"drei\n{fifty}\tfünf", 3: fifty, 4: f"begin {'z ' * 51}end"}
+    # The last two would repeat a passage only if they were joined.
+    kept = {5: f"six {fewer} seven", 6: f"eight {fewer} nine", 7: None, 8: single, 9: single[:90], 10: single[90:]}
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, documents(spark, (cut | kept).items(), 1), data_dir)
+    assert by_id(cleaned, "text") == {1: "one  two", 2: "drei\n\tfünf", 4: "begin  end"} | kept
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_odd_but_clean_rows_on_once(spark, data_dir, name, stage):
     texts = {1: prose(1, 50), 2: None, 3: "", 4: ""}
