@@ -1,17 +1,18 @@
 """What the classifiers share: a bounded sample of labelled texts, and an optimiser."""
 
 from collections import Counter
+from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.llm.documents import texts_of
 from ordermill.operators.skew import with_group_totals
 from ordermill.sources.storage import materialize
 
-# A text may take at most one part in so many of a sample's bytes.
-_LEAST_TEXTS = 16
+# A text is long if it takes more than one part in so many of a sample's bytes.
+_LONG_TEXT_PARTS = 16
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -19,26 +20,52 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     ``labels`` has ``doc_id`` and ``label``. Null labels are left out, and a document with two labels is an
     example of both. The classes take turns, in an order that hashes of the ids decide, so a rare class is kept
-    whole. ``weight`` is the number of labelled documents that an example stands for.
+    whole as far as there is room. Texts of over a sixteenth of ``max_bytes`` get the room that the others leave,
+    so that a few of them cannot crowd out the rest. ``weight`` is the number of labelled documents that an
+    example stands for.
+
+    Before all that, every label gets one example: its first text that is neither empty nor that long, or else the
+    shortest of its long ones, or else an empty one. The bounds are passed only if these alone do not fit.
     """
-    texts = texts_of(docs)
-    known = labels.select("doc_id", "label").dropna().distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
-    counted = with_group_totals(materialize(known, "labels"), ["label"], F.count("*").alias("class_size"))
-    turn = (F.xxhash64("doc_id", "label") / 2.0**64 + 0.5) * F.col("class_size")
+    texts, long_bytes = texts_of(docs).fillna({"text": ""}), max_bytes // _LONG_TEXT_PARTS
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size"))
+    known = materialize(labels.select("doc_id", "label").dropna().distinct().join(sizes, "doc_id"), "labels")
+    size, draw = F.col("size"), F.xxhash64("doc_id", "label")
+    preference = F.struct(size == 0, F.greatest(size, F.lit(long_bytes)), draw)
+    totals = F.count("*").alias("class_size"), F.min_by("doc_id", preference).alias("assured_id")
+    turn, assured = (draw / 2.0**64 + 0.5) * F.col("class_size"), F.col("doc_id") == F.col("assured_id")
+    counted = with_group_totals(known, ["label"], *totals).withColumns({"turn": turn, "assured": assured})
     # The filter only spares the sort rows whose turn cannot come.
-    first = counted.withColumn("turn", turn).where(turn < 2 * max_rows).orderBy("turn").limit(max_rows)
-    chosen = texts.join(F.broadcast(first), "doc_id").fillna({"text": ""})
-    chosen = materialize(chosen.where(F.octet_length("text") <= max_bytes // _LEAST_TEXTS), "sample")
-
-    taken, last_turn, room = Counter(), 0.0, max_bytes
-    for own_turn, label, size in sorted(chosen.select("turn", "label", F.octet_length("text")).collect()):
-        if (room := room - size) < 0:
+    first = counted.where(~assured & (turn < 2 * max_rows)).orderBy("turn").limit(max_rows)
+    candidates = counted.where(assured).unionByName(first)
+
+    taken = _fitting(candidates.collect(), max_rows, max_bytes, long_bytes)
+    examples = Counter(row.label for row in taken)
+    weighted = [(row.doc_id, row.turn, row.label, row.class_size / examples[row.label]) for row in taken]
+    schema = candidates.select("doc_id", "turn", "label", F.col("turn").alias("weight")).schema
+    chosen = texts.join(F.broadcast(docs.sparkSession.createDataFrame(weighted, schema)), "doc_id")
+    return materialize(chosen.select("turn", "text", "label", "weight"), "sample")
+
+
+def _fitting(candidates: list[Row], max_rows: int, max_bytes: int, long_bytes: int) -> list[Row]:
+    """The assured candidates, then the short ones until one does not fit, then each long one that still does."""
+    taken, room = sorted((row for row in candidates if row.assured), key=attrgetter("size")), max_bytes
+    for row in taken:
+        # One that cannot fit comes on top, and so leaves the other labels their room.
+        if row.size <= room:
+            room -= row.size
+    others = sorted((row for row in candidates if not row.assured), key=attrgetter("turn"))
+    others = others[: max(max_rows - len(taken), 0)]
+    for row in (row for row in others if row.size <= long_bytes):
+        if row.size > room:
             break
-        taken[label] += 1
-        last_turn = own_turn
-    examples = F.coalesce(*(F.when(F.col("label") == label, count) for label, count in taken.items()), F.lit(1))
-    weight = F.col("class_size") / examples
-    return chosen.where(F.col("turn") <= last_turn).select("turn", "text", "label", weight.alias("weight"))
+        taken.append(row)
+        room -= row.size
+    for row in others:
+        if long_bytes < row.size <= room:
+            taken.append(row)
+            room -= row.size
+    return taken
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -31,6 +31,24 @@ def test_a_sample_keeps_its_bounds_and_all_of_a_rare_class(spark):
     assert labelled_sample(docs, known, max_rows=100, max_bytes=505).count() == 50
 
 
+@pytest.mark.parametrize(
+    ("max_rows", "max_bytes", "short", "long"),
+    [(200, 2500, 100, 3), (200, 2100, 100, 2), (200, 1000, 50, 1), (200, 400, 40, 1), (2, 2500, 1, 1), (1, 2500, 1, 1)],
+)
+def test_a_sample_has_every_label_and_the_long_texts_that_fit(spark, max_rows, max_bytes, short, long):
+    docs = documents(spark, ((number, "x" * (500 if number < 3 else 10)) for number in range(103)))
+    known = labels(spark, {number: int(number < 3) for number in range(103)})
+    sample = tuples(labelled_sample(docs, known, max_rows, max_bytes), "label", "text", "weight")
+    assert Counter(sample) == {(0, "x" * 10, 100 / short): short, (1, "x" * 500, 3 / long): long}
+
+
+def test_a_language_with_only_long_texts_is_learned(spark):
+    texts = {seed: speech(seed % 2, seed) for seed in range(100)} | {100: speech(2, 100, 25_000), 101: speech(2, 101)}
+    known = labels(spark, {seed: f"l{seed % 2}" for seed in range(100)} | {100: "l2"}, "string")
+    docs = documents(spark, texts.items())
+    assert by_id(LanguageIdentifier.fit(docs, known).predict(docs), "lang_pred", "ambiguous")[101] == ("l2", False)
+
+
 @pytest.mark.parametrize(("languages", "least_distance"), [(2, 1), (4, 4), (6, 16), (7, 10), (40, 14)])
 def test_codewords_lie_far_apart(languages, least_distance):
     code = codewords(languages)
