@@ -13,14 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import bucket_of, list_sums, mix, opens_run
 from ordermill.llm.documents import texts_of
-from ordermill.llm.exchange import POSTED, Parcels, Route, deliver
 from ordermill.llm.shingles import Similarity
-from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk
+from ordermill.llm.tasks import Columns, groups_for, map_groups, map_texts, materialize_bulk, rows_by
 from ordermill.operators.components import with_component
 from ordermill.operators.skew import Lookup, with_group_totals
 from ordermill.sources.storage import materialize
@@ -31,6 +31,7 @@ BLOCK_SHINGLES = 1_000_000
 
 _LEAST_BLOCK_SETS = 80
 _SHINGLES_PER_KEY_BUCKET = 2_000_000
+_KEYS = "bucket long, keys array<long>, doc_ids array<long>, bands array<byte>, spare array<int>, known array<boolean>"
 
 
 class JaccardJoin:
@@ -90,9 +91,8 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``neighbourhood``, for each band in which a set may have a partner."""
         distinct = self._copies.join(self._texts, "left_anti")
         # In a fixed order, a retried task forms the same batches and so sends every key the same way.
-        ordered, route = distinct.sortWithinPartitions("doc_id"), Route.to(buckets)
-        posted = map_texts(ordered, partial(_scatter_keys, self._similarity, route), POSTED)
-        scattered = deliver(posted, route, "bucket")
+        ordered = distinct.sortWithinPartitions("doc_id")
+        scattered = map_texts(ordered, partial(_scatter_keys, self._similarity, buckets), _KEYS)
         shared = map_groups(scattered, ["bucket"], _shared_keys, "key long, doc_id long, band int, spare int")
         entries = materialize_bulk(shared, "shared-keys").withColumn("node", F.xxhash64("doc_id", "band"))
 
@@ -165,22 +165,31 @@ def _describe_sets(similarity: Similarity, batch: pa.Table) -> Columns:
     return {"doc_id": batch["doc_id"], "n_shingles": sets.sizes, "low": low, "high": high}
 
 
-def _scatter_keys(similarity: Similarity, route: Route, batch: pa.Table) -> Columns:
+def _scatter_keys(similarity: Similarity, buckets: int, batch: pa.Table) -> Columns:
     """Send each key to its bucket once. Its repeats are known to be shared, and are spread over all buckets."""
     keys, sets, bands, spare = similarity.part_keys(similarity.sets(batch["text"]))
     doc_ids = batch["doc_id"].to_numpy()[sets]
     shared, repeats = _repeats(keys)
-    bucket = bucket_of(keys, route.receivers).astype(np.min_scalar_type(route.receivers))
-    bucket[repeats] = bucket_of(mix(keys[repeats] + doc_ids[repeats].view(np.uint64)), route.receivers)
-    order = np.argsort(bucket, kind="stable")
-    columns = (bucket, keys, doc_ids, bands.astype(np.int8), spare.astype(np.int32), shared)
-    return route.post([Parcels.of(batch["doc_id"][0].as_py(), *(column[order] for column in columns))])
+    bucket = bucket_of(keys, buckets)
+    bucket[repeats] = bucket_of(mix(keys[repeats] + doc_ids[repeats].view(np.uint64)), buckets)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    return rows_by(
+        "bucket",
+        bucket[order],
+        keys=keys[order].view(np.int64),
+        doc_ids=doc_ids[order],
+        bands=bands[order].astype(np.int8),
+        spare=spare[order].astype(np.int32),
+        known=shared[order],
+    )
 
 
 def _shared_keys(bucket: pa.Table) -> Columns:
-    keys, doc_ids, bands, spare, known = Parcels.received(bucket).columns
+    keys, doc_ids, bands, spare, known = (
+        pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "doc_ids", "bands", "spare", "known")
+    )
     rows = np.flatnonzero(known | _repeats(keys)[0])
-    return {"key": keys[rows].view(np.int64), "doc_id": doc_ids[rows], "band": bands[rows], "spare": spare[rows]}
+    return {"key": keys[rows], "doc_id": doc_ids[rows], "band": bands[rows], "spare": spare[rows]}
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermill.llm.arrays import slices_by_weight
+from ordermill.llm.arrays import arrow_lists, run_offsets, slices_by_weight
 from ordermill.session import preferring
 from ordermill.sources.storage import Folder, passing_work, work_folder
 
@@ -71,6 +72,12 @@ def map_group_pairs(
     )
 
 
+def rows_by(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> Columns:
+    """A row for each run of equal ``keys``: that value as ``key``, and its stretch of each column as an array."""
+    offsets = run_offsets(keys)
+    return {key: keys[offsets[:-1]], **{name: arrow_lists(values, offsets) for name, values in columns.items()}}
+
+
 def store_bulk(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write a table about as large as the corpus and return it. The shuffles that led to it are freed at once."""
     with preferring(rows.sparkSession, _BULK_SETTINGS):

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordermill.llm import exchange, jaccard
+from ordermill.llm import jaccard
 from ordermill.llm.jaccard import JaccardJoin
 from ordermill.llm.shingles import Similarity
 from tests.llm.corpus import awkward, by_id, documents, edited, odd_texts, prose
@@ -51,7 +51,6 @@ def near_copies():
 @pytest.mark.parametrize(("width", "threshold", "block_sets"), [(3, 0.9, 8), (5, 0.8, 2048), (1, 0.4, 40)])
 def test_links_and_components_equal_brute_force(spark, monkeypatch, width, threshold, block_sets):
     monkeypatch.setattr(jaccard, "_SHINGLES_PER_KEY_BUCKET", 100 * block_sets)
-    monkeypatch.setattr(exchange, "FAN_OUT", 16)
     texts = near_copies()
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     links = all_links(sets, threshold)
@@ -66,6 +65,19 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, width, thres
     assert sorted(tuples(join.pairs())) == between_leaders
 
 
+def test_keys_reach_their_buckets_as_typed_arrays(spark, monkeypatch):
+    grouped, map_groups = {}, jaccard.map_groups
+
+    def recording(rows, keys, work, schema):
+        grouped[tuple(keys)] = dict(rows.dtypes)
+        return map_groups(rows, keys, work, schema)
+
+    monkeypatch.setattr(jaccard, "map_groups", recording)
+    JaccardJoin(documents(spark, [(1, prose(1, 50))]))
+    assert "binary" not in grouped[("bucket",)].values()
+    assert grouped[("bucket",)]["keys"] == "array<bigint>"
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = {1: "a b c d e f g h i j", 2: "a b c d e f g h i", 3: "a b c d e f g h k"}
     components = JaccardJoin(documents(spark, texts.items()), 1, 0.9).components()
