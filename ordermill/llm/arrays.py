@@ -90,6 +90,25 @@ def locate(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, places[found]
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, and the place of each given one among them."""
+    # Values sort much faster than indices, so each carries its index in its low bits. Few then need a second sort.
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    order = keys.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        order, ordered = order[exact], ordered[exact]
+    opens, places = opens_run(ordered), np.empty(len(hashes), np.int64)
+    places[order] = np.cumsum(opens)
+    places -= 1
+    return ordered.compress(opens), places
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> 30)) * _MIX_FACTORS[0]
@@ -102,6 +121,12 @@ def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     return ((hashes >> 32) * np.asarray(buckets, np.uint64) >> 32).view(np.int64)
 
 
+def in_buckets(hashes: np.ndarray, wanted: range, buckets: int) -> np.ndarray:
+    """Whether :func:`bucket_of` puts each hash into one of some consecutive buckets."""
+    first, end = (-(-(bucket << 32) // buckets) << 32 for bucket in (wanted.start, wanted.stop))
+    return (hashes >= np.uint64(first)) & (hashes <= np.uint64(end - 1))
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress vectors into one binary value, for Spark to move without looking at each number.
 

@@ -52,6 +52,8 @@ class Parcels(NamedTuple):
 
     def take(self, chosen: np.ndarray) -> Parcels:
         """The chosen slices, in that order."""
+        if np.array_equal(chosen, np.arange(len(self.lengths))):
+            return self
         rows = ranges((np.cumsum(self.lengths) - self.lengths)[chosen], self.lengths[chosen])
         columns = [column[rows] for column in self.columns]
         return Parcels(self.receivers[chosen], self.senders[chosen], self.lengths[chosen], columns)

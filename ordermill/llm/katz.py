@@ -13,24 +13,33 @@ the probability of an unknown word.
 N-grams are known by 64-bit hashes, and the model's tables are partitioned by ranges of them. The corpus is
 held in chunks, and a chunk sends each of its n-grams to a partition once, however often it occurs. So no
 frequent word or history makes a hot key, and neither the vocabulary nor any table has to fit one machine.
+
+The tables are larger than the corpus, so little else may lie on disk beside them. The later steps therefore run as
+several jobs, each over one *band* of the partitions or one *wave* of the chunks, and free what each has used.
+Most histories are always followed by the same word. In place of a weight they hold the count of that follower
+after the shorter history, a small number from which the same weight is worked out when a text is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import (
     HASH_BASE,
     bucket_of,
+    distinct_hashes,
+    in_buckets,
     list_sums,
     locate,
     mix,
@@ -43,26 +52,39 @@ from ordermill.llm.arrays import (
 from ordermill.llm.documents import texts_of
 from ordermill.llm.exchange import POSTED, Parcels, Route, deliver
 from ordermill.llm.tasks import (
+    Backlog,
     Columns,
+    append_bulk,
     groups_for,
     map_batches,
     map_group_pairs,
     map_groups,
     map_texts,
     materialize_bulk,
-    store_bulk,
 )
 from ordermill.llm.words import WHITE_SPACE, split_words
-from ordermill.sources.storage import Folder, work_folder
+from ordermill.sources.storage import Folder, OwnFolder, work_folder
 
 CHUNK_BYTES = 8 * 2**20
 TOKENS_PER_PARTITION = 1_500_000
+# A step is divided into so many jobs, or fewer where that would leave each only a few partitions or chunks.
+BANDS, WAVES = 4, 6
+_SMALL_PASS = 4
+# A pass does so little with each chunk that a task has to take several to be worth starting.
+_CHUNKS_PER_TASK = 10
+# Arrays of about this length stay in the processor's cache.
+_TOKENS_PER_STEP = 2**14
 # Higher counts are taken to be reliable, as Katz recommends.
 HIGHEST_DISCOUNTED_COUNT = 5
 
 # The hashes of the tokens that begin and end a text. The first is only ever a history.
 _BEGIN, _END = mix(np.array([1, 2], np.uint64))
 _TABLE = "partition long, packed binary"
+_COUNTED = f"{POSTED}, frequencies array<long>"
+_REPLIES = "chunk long, packed binary, n int"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+# Fresh counts are stored by band, and the replies that were posted with them in a part of their own.
+_POSTED_PART = -1
 _MODEL_NOTE = "_model.json"
 
 
@@ -98,21 +120,36 @@ class Smoothing(NamedTuple):
 
     def probabilities(self, n: int, counts: Mapping[int, np.ndarray], places: np.ndarray) -> np.ndarray:
         """The discounted probability of the n-grams that end at some places, given the counts by length and place."""
-        own, history = counts[n][places], counts[n - 1][places - 1] if n > 1 else self.tokens
-        return self.discounts[n].take(own, mode="clip") * own / (history + 1.0)
+        return self._discounted(n, counts[n][places], counts[n - 1][places - 1] if n > 1 else self.tokens)
+
+    def single_follower_weights(
+        self, n: int, counts: Mapping[int, np.ndarray], places: np.ndarray, followers: np.ndarray
+    ) -> np.ndarray:
+        """The log10 backoff weights of the histories that end at some places, given each one's only follower."""
+        below = self._discounted(n, followers, counts[n - 1][places] if n > 1 else self.tokens)
+        own = counts[n][places]
+        return np.log10((1 - self._discounted(n + 1, own, own)) / (1 - below))
 
     def log_probabilities(
-        self, n: int, counts: Mapping[int, np.ndarray], weights: Mapping[int, np.ndarray]
+        self,
+        n: int,
+        counts: Mapping[int, np.ndarray],
+        weights: Callable[[int, np.ndarray], np.ndarray],
+        places: np.ndarray,
     ) -> np.ndarray:
-        """The log10 probability of the token at every place, given the ``n - 1`` before it."""
-        if n == 1:
-            logs = np.full(len(counts[1]), np.log10(self.unknown))
-        else:
-            logs = np.roll(weights[n - 1], 1) + self.log_probabilities(n - 1, counts, weights)
-        held = np.flatnonzero(counts[n])
-        logs[held] = np.log10(self.probabilities(n, counts, held))
+        """The log10 probability of the tokens at some places, given the ``n - 1`` before each.
+
+        ``weights`` gives the log10 backoff weights of the histories of a length that end at some places.
+        """
+        held, logs = counts[n][places] > 0, np.full(len(places), np.log10(self.unknown))
+        logs[held] = np.log10(self.probabilities(n, counts, places[held]))
+        if n > 1 and len(unseen := places[~held]):
+            logs[~held] = weights(n - 1, unseen - 1) + self.log_probabilities(n - 1, counts, weights, unseen)
         return logs
 
+    def _discounted(self, n: int, own: np.ndarray | int, history: np.ndarray | int) -> np.ndarray:
+        return self.discounts[n].take(own, mode="clip") * own / (history + 1.0)
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -144,33 +181,40 @@ class KatzModel:
             raise ValueError("The order must be positive")
         spark, lengths = chunks.sparkSession, range(1, order + 1)
         tokens, chunk_count = chunks.agg(F.zeroifnull(F.sum("tokens")), F.count("*")).first()
-        outward, back = Route.to(groups_for(tokens, tokens_per_partition)), Route.to(chunk_count)
+        partitions = groups_for(tokens, tokens_per_partition)
+        bands, waves = _Passes.bands(partitions, BANDS), _Passes.waves(chunks, chunk_count)
         scratch, home = work_folder(spark, "counts"), folder or work_folder(spark, "ngrams")
-
-        counted, frequencies = {}, {}
-        for n in lengths:
-            sent = deliver(map_batches(chunks, partial(_send_ngrams, n, outward, True), POSTED), outward, "partition")
-            add = partial(_add_counts, min_count if n > 1 else 1, back)
-            totals = map_groups(sent, ["partition"], add, f"{POSTED}, frequencies array<long>")
-            counted[n] = store_bulk(totals, scratch / f"length-{n}")
+        replies, back = Backlog(scratch.create("replies"), _REPLIES), Route.to(chunk_count)
+        send = partial(_sent_ngrams, chunks, chunk_count, partitions, with_counts=True)
+
+        counted, frequencies, least = {}, {}, {n: min_count if n > 1 else 1 for n in lengths}
+        part = F.when(F.isnull("frequencies"), _POSTED_PART).otherwise(bands._replace(key="address").of_rows())
+        for n in reversed(lengths):
+            add = partial(_add_counts, least[n], n < order, back)
+            counted[n] = Backlog(scratch.create(f"length-{n}"), _COUNTED)
+            counted[n].add(map_groups(send(n, range(partitions)), ["partition"], add, _COUNTED), part)
+            with counted[n].taken(_POSTED_PART) as posted:
+                replies.add(deliver(posted, back, "chunk").withColumn("n", F.lit(n)), waves.of_rows())
             sums = (F.zeroifnull(F.sum(F.get("frequencies", count))) for count in range(HIGHEST_DISCOUNTED_COUNT + 2))
-            frequencies[n] = np.array(counted[n].agg(*sums).first())
+            frequencies[n] = np.array(counted[n].rows().agg(*sums).first())
         discounts = {n: good_turing_discounts(frequencies[n][:-1]) for n in lengths}
         freed = np.dot((1 - discounts[1][1:]) * np.arange(1, len(discounts[1])), frequencies[1][:-1])
         smoothing = Smoothing(tokens, (freed + 1) / (tokens + 1), discounts)
 
-        is_table = F.isnotnull("frequencies")
-        tables = {n: counted[n].where(is_table).select(F.col("address").alias("partition"), "packed") for n in lengths}
-        for n in lengths[:-1]:
-            replies = _delivered({length: counted[length].where(~is_table) for length in _lengths_around(n)}, back)
-            masses = map_group_pairs(chunks, replies, ["chunk"], partial(_send_masses, n, outward, smoothing), POSTED)
-            masses = deliver(masses, outward, "partition")
-            tables[n] = map_group_pairs(tables[n], masses, ["partition"], _normalise, _TABLE)
-        for n, table in tables.items():
-            store_bulk(table, home / f"length-{n}")
+        masses = _follower_masses(chunks, replies, smoothing, bands, waves, scratch.create("masses"))
+        finished = {n: home.create(f"length-{n}") for n in lengths}
+        for n, band in product(lengths[:-1], bands.numbers):
+            with counted[n].taken(band) as totals, masses.taken(n * len(bands.numbers) + band) as followers:
+                table = totals.select(F.col("address").alias("partition"), "packed")
+                append_bulk(map_group_pairs(table, followers, ["partition"], _normalise, _TABLE), finished[n])
+        # The largest table is counted anew, so that it never lies on disk together with the masses.
+        halves = _Passes.bands(partitions, 2)
+        for half in halves.numbers:
+            sent = send(order, halves.partitions(half))
+            append_bulk(map_groups(sent, ["partition"], partial(_tabulate, least[order]), _TABLE), finished[order])
         scratch.remove()
         facts = smoothing._asdict() | {"discounts": [discounts[n].tolist() for n in lengths]}
-        home.write_note(_MODEL_NOTE, facts | {"partitions": outward.receivers, "words": int(frequencies[1].sum())})
+        home.write_note(_MODEL_NOTE, facts | {"partitions": partitions, "words": int(frequencies[1].sum())})
         return cls.load(home)
 
     @classmethod
@@ -188,153 +232,267 @@ class KatzModel:
         ``score`` is the model's log10 probability of the text. ``base_score`` is that of single words with one
         added to every count, as a yardstick.
         """
-        outward, back, replies = Route.to(self.partitions), Route.to(chunks.count()), {}
+        spark, waves = chunks.sparkSession, _Passes.waves(chunks, chunks.count())
+        scratch, scores = work_folder(spark, "replies"), work_folder(spark, "scores")
+        replies, back = Backlog(scratch, _REPLIES), Route.to(waves.size)
         for n, table in sorted(self.tables.items(), reverse=True):
-            asked = deliver(map_batches(chunks, partial(_send_ngrams, n, outward, False), POSTED), outward, "partition")
-            answered = map_group_pairs(asked, table, ["partition"], partial(_look_up, back), POSTED)
-            replies[n] = materialize_bulk(answered, "replies")
+            # A chunk has far fewer distinct words than longer n-grams.
+            bands = _Passes.bands(self.partitions, BANDS if n > 1 else BANDS // 2)
+            for band in bands.numbers:
+                asked = _sent_ngrams(chunks, waves.size, self.partitions, n, bands.partitions(band), with_counts=False)
+                posted = map_group_pairs(asked, bands.only(table, band), ["partition"], partial(_look_up, back), POSTED)
+                replies.add(deliver(posted, back, "chunk").withColumn("n", F.lit(n)), waves.of_rows())
         work = partial(_score_chunk, self.smoothing, self.vocabulary_size)
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return map_group_pairs(chunks, _delivered(replies, back), ["chunk"], work, schema)
+        for wave in waves.numbers:
+            with replies.taken(wave) as answers:
+                append_bulk(map_group_pairs(waves.only(chunks, wave), answers, ["chunk"], work, _SCORES), scores)
+        scratch.remove()
+        return spark.read.schema(_SCORES).parquet(scores.path)
+
+
+class _Passes(NamedTuple):
+    """So many (``size``) values of the column ``key``, divided among jobs. Each of the ``cuts`` opens the next."""
+
+    key: str
+    size: int
+    cuts: Sequence[int]
+
+    @classmethod
+    def bands(cls, partitions: int, most: int) -> _Passes:
+        """At ``most`` so many ranges of equally many partitions."""
+        passes = min(most, groups_for(partitions, _SMALL_PASS))
+        return cls("partition", partitions, [partitions * band // passes for band in range(1, passes)])
+
+    @classmethod
+    def waves(cls, chunks: DataFrame, chunk_count: int) -> _Passes:
+        """Ranges of about equally many chunks."""
+        passes = min(WAVES, groups_for(chunk_count, _SMALL_PASS))
+        shares = [(chunk_count * wave // passes + 0.5) / chunk_count for wave in range(1, passes)]
+        return cls("chunk", chunk_count, chunks.agg(F.percentile_approx("chunk", shares)).first()[0] if shares else [])
+
+    @property
+    def numbers(self) -> range:
+        """The passes, counted from zero."""
+        return range(len(self.cuts) + 1)
+
+    def partitions(self, band: int) -> range:
+        """The partitions of one band."""
+        return range(*[0, *self.cuts, self.size][band : band + 2])
+
+    def of_rows(self) -> Column:
+        """The number of each row's pass."""
+        return sum(((F.col(self.key) >= cut).cast("int") for cut in self.cuts), F.lit(0))
+
+    def only(self, rows: DataFrame, number: int) -> DataFrame:
+        """The rows of one pass, by a filter that lets a scan skip the others."""
+        key = F.col(self.key)
+        bounds = (key >= cut if place < number else key < cut for place, cut in enumerate(self.cuts))
+        return rows.where(reduce(and_, bounds, F.lit(True)))
 
 
 class _Chunk:
     """The tokens of some texts end to end, each text between a beginning and an end."""
 
     def __init__(self, packed: bytes):
-        self.doc_ids, words, codes, vocabulary = unpack(packed)
-        codes[codes == 0] = np.arange(1, len(vocabulary) + 1)
-        self.offsets = offsets_of(words + 2)
-        self.tokens = np.full(self.offsets[-1], _END)
-        self.tokens[self.offsets[:-1]] = _BEGIN
-        is_word = self.reaches(2)
-        is_word[self.offsets[1:] - 1] = False
-        self.tokens[is_word] = vocabulary[codes - 1]
+        self.doc_ids, words, self.codes, hashes = unpack(packed)
+        self.vocabulary, self.offsets = np.concatenate([[_BEGIN, _END], hashes]), offsets_of(words + 2)
+        self.codes -= 1
+        self.codes[np.flatnonzero(self.codes < 0)] = np.arange(2, len(self.vocabulary), dtype=self.codes.dtype)
 
     def reaches(self, n: int) -> np.ndarray:
         """Whether an n-gram that ends at each token lies within one text."""
-        within = np.ones(len(self.tokens), bool)
+        within = np.ones(len(self.codes), bool)
         within[ranges(self.offsets[:-1], np.minimum(np.diff(self.offsets), n - 1))] = False
         return within
 
-    def ngrams(self, n: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each token."""
-        hashes = self.tokens
-        for _ in range(n - 1):
-            hashes = np.roll(hashes, 1)
-            hashes *= HASH_BASE
-            hashes += self.tokens
-        return hashes
+    def ngrams(self, n: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+        """The hashes of all n-grams of the texts in order, or of those that are ``wanted``."""
+        within, found = self.reaches(n), [np.empty(0, np.uint64)]
+        for start in range(n - 1, len(self.codes), _TOKENS_PER_STEP):
+            end = start + _TOKENS_PER_STEP
+            hashes = tokens = self.vocabulary.take(self.codes[start - n + 1 : end])
+            for length in range(1, n):
+                hashes = hashes[:-1] * HASH_BASE + tokens[length:]
+            found.append(hashes.compress(within[start:end] & wanted(hashes)) if wanted else hashes[within[start:end]])
+        return np.concatenate(found)
+
+    def places(self, n: int) -> np.ndarray:
+        """Where the n-gram that ends at each token stands among the distinct ones that were sent, or else -1."""
+        if n == 1:
+            return distinct_hashes(self.vocabulary)[1].take(self.codes)
+        places = np.full(len(self.codes), -1)
+        places[self.reaches(n)] = distinct_hashes(self.ngrams(n))[1]
+        return places
+
+
+def _by_token(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Spread the values of a chunk's distinct n-grams over its tokens. Where no n-gram ends, the value is zero."""
+    return np.pad(values, (0, 1))[places]
 
-    def read_replies(self, n: int, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The count and the log10 backoff weight of the n-gram that ends at each token; zero where it is not held."""
-        counts, weights = np.zeros(len(self.tokens), np.int64), np.zeros(len(self.tokens), np.float32)
-        if answers := replies.filter(pc.equal(replies["n"], n)):
-            found_counts, found_weights = Parcels.received(answers).columns
-            ngrams = self.ngrams(n)
-            order = np.argsort(ngrams)
-            order = order[self.reaches(n)[order]]
-            asked = np.cumsum(opens_run(ngrams[order])) - 1
-            counts[order], weights[order] = found_counts[asked], found_weights[asked]
-        return counts, weights
 
+def _replies_about(n: int, replies: pa.Table) -> Parcels | None:
+    answers = replies.filter(pc.equal(replies["n"], n))
+    return Parcels.received(answers) if answers else None
 
-def _delivered(replies: Mapping[int, DataFrame], route: Route) -> DataFrame:
-    """The posted replies about n-grams of each length ``n``, as one table by ``chunk``."""
-    labelled = (deliver(posted, route, "chunk").withColumn("n", F.lit(n)) for n, posted in replies.items())
-    return reduce(DataFrame.unionByName, labelled)
 
+def _nothing_held(ngrams: int) -> list[np.ndarray]:
+    """The count, the log10 backoff weight and the only follower's count, for n-grams that the model lacks."""
+    return [np.zeros(ngrams, kind) for kind in (np.int64, np.float32, np.int64)]
 
-def _lengths_around(n: int) -> range:
-    """The lengths whose counts go into the backoff weights of histories of ``n`` tokens."""
-    return range(max(n - 1, 1), n + 2)
+
+def _sent_ngrams(
+    chunks: DataFrame, chunk_count: int, partitions: int, n: int, homes: range, with_counts: bool
+) -> DataFrame:
+    """The distinct n-grams of every chunk that belong to the partitions ``homes``, by ``partition``."""
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, groups_for(chunk_count, _CHUNKS_PER_TASK))
+    route = Route.to(len(homes))
+    send = partial(_send_ngrams, n, partitions, homes, route, with_counts)
+    return deliver(map_batches(chunks.coalesce(tasks), send, POSTED), route, "partition")
+
+
+def _follower_masses(
+    chunks: DataFrame, replies: Backlog, smoothing: Smoothing, bands: _Passes, waves: _Passes, folder: OwnFolder
+) -> Backlog:
+    """What the chunks know of each history's followers, by ``partition``, in one part for each length and band."""
+    masses, history_lengths = Backlog(folder, _TABLE), len(smoothing.discounts) - 1
+    if not history_lengths:
+        return masses
+    route = Route.to(history_lengths * bands.size)
+    send = partial(_send_masses, bands.size, route, smoothing)
+    n, partition = F.expr(f"receiver DIV {bands.size}"), F.col("receiver") % bands.size
+    for wave in waves.numbers:
+        with replies.taken(wave) as answers:
+            posted = map_group_pairs(waves.only(chunks, wave), answers, ["chunk"], send, POSTED)
+            delivered = deliver(posted, route, "receiver").withColumn("partition", partition)
+            masses.add(delivered, n * len(bands.numbers) + bands.of_rows())
+    return masses
 
 
 def _encode_chunk(batch: pa.Table) -> Columns:
     words, doc_ids = split_words(batch["text"], WHITE_SPACE), batch["doc_id"].to_numpy()
     # Words are numbered as they first appear, so a zero is enough for a first appearance.
     seen_before = ~opens_run(np.maximum.accumulate(words.codes))
-    packed = pack(doc_ids, words.counts, (words.codes + 1) * seen_before, words.hashes())
+    # One and two stand for the beginning and the end of a text.
+    codes = np.insert((words.codes + 3) * seen_before, np.repeat(words.offsets, 2)[1:-1], np.tile([1, 2], len(batch)))
+    packed = pack(doc_ids, words.counts, codes, words.hashes())
     return {"chunk": doc_ids[:1], "tokens": [len(words.codes) + len(batch)], "packed": [packed]}
 
 
-def _send_ngrams(n: int, route: Route, with_counts: bool, chunks: pa.Table) -> Columns:
+def _send_ngrams(n: int, partitions: int, homes: range, route: Route, with_counts: bool, chunks: pa.Table) -> Columns:
     def distinct_ngrams(chunk_id: pa.Scalar, packed: pa.Scalar) -> Parcels:
-        chunk = _Chunk(packed.as_py())
-        ngrams, counts = np.unique(chunk.ngrams(n)[chunk.reaches(n)], return_counts=True)
+        found = _Chunk(packed.as_py()).ngrams(n, lambda hashes: in_buckets(hashes, homes, partitions))
+        ngrams, counts = np.unique(found, return_counts=True)
         columns = (ngrams, counts) if with_counts else (ngrams,)
-        return Parcels.of(chunk_id.as_py(), bucket_of(ngrams, route.receivers), *columns)
+        return Parcels.of(chunk_id.as_py(), bucket_of(ngrams, partitions), *columns)
 
     return route.post(map(distinct_ngrams, chunks["chunk"], chunks["packed"]))
 
 
-def _add_counts(min_count: int, back: Route, delivered: pa.Table) -> Columns:
+def _add_counts(min_count: int, are_histories: bool, back: Route, delivered: pa.Table) -> Columns:
     """The totals, posted to every chunk in the order in which it sent its n-grams, and one more row for the table.
 
     That row alone has ``frequencies``: how many of the partition's n-grams have each low count, or any higher.
+    Only histories keep their table. Their totals come with their places in it, which are shorter to send than hashes.
     """
     sent = Parcels.received(delivered)
-    ngrams, asked = np.unique(sent.columns[0], return_inverse=True)
+    ngrams, asked = distinct_hashes(sent.columns[0])
     totals = np.bincount(asked, sent.columns[1]).astype(np.int64)
     highest = HIGHEST_DISCOUNTED_COUNT + 2
     frequencies = np.bincount(np.minimum(totals[ngrams != _BEGIN], highest), minlength=highest + 1)[1:]
     held = totals >= min_count
-    replies = back.post([sent.answered((totals * held)[asked], np.zeros(len(asked), np.float32))])
+    columns = (totals * held, offsets_of(held).view(np.uint64)) if are_histories else (totals * held,)
+    replies = back.post([sent.answered(*(column[asked] for column in columns))])
     return {
         "address": [sent.receivers[0], *replies["address"]],
-        "packed": [pack(ngrams[held], totals[held], np.zeros(held.sum(), np.float32)), *replies["packed"]],
+        "packed": [pack(ngrams[held], totals[held]) if are_histories else None, *replies["packed"]],
         "frequencies": [frequencies, *(None for _ in replies["address"])],
     }
 
 
-def _send_masses(n: int, route: Route, smoothing: Smoothing, chunk_row: pa.Table, replies: pa.Table) -> Columns:
-    """For each history of ``n`` tokens, the probability of its held followers after it and after the shorter history.
+def _tabulate(min_count: int, delivered: pa.Table) -> Columns:
+    sent, counts = Parcels.received(delivered).columns
+    ngrams, asked = distinct_hashes(sent)
+    totals = np.bincount(asked, counts).astype(np.int64)
+    held = totals >= min_count
+    return {"partition": delivered["partition"][:1], "packed": [pack(ngrams[held], totals[held])]}
+
+
+def _send_masses(
+    partitions: int, route: Route, smoothing: Smoothing, chunk_row: pa.Table, replies: pa.Table
+) -> Columns:
+    """For each history, the discounted count of its held followers and their probability after the shorter history.
 
     Each occurrence of an n-gram carries an equal share, so over all chunks every n-gram is added exactly once.
+    Of a single follower only the count is sent. Histories of ``n`` tokens go to ``n * partitions + partition``.
     """
     chunk = _Chunk(chunk_row["packed"][0].as_py())
-    counts = {length: chunk.read_replies(length, replies)[0] for length in _lengths_around(n)}
-    held = np.flatnonzero(counts[n + 1])
-    histories, history_of = np.unique(chunk.ngrams(n)[held - 1], return_inverse=True)
-    shares = (smoothing.probabilities(length, counts, held) / counts[n + 1][held] for length in (n + 1, n))
-    masses = (np.bincount(history_of, share) for share in shares)
-    homes = bucket_of(histories, route.receivers)
-    return route.post([Parcels.of(chunk_row["chunk"][0].as_py(), homes, histories, *masses)])
+    answers = {n: parcels for n in smoothing.discounts if (parcels := _replies_about(n, replies))}
+    places = {n: chunk.places(n) for n in answers}
+    counts = {n: _by_token(parcels.columns[0], places[n]) for n, parcels in answers.items()}
+
+    def masses(n: int) -> Parcels:
+        in_table, held, single = answers[n].columns[1], counts[n + 1][1:] > 0, counts[n][:-1] == counts[n + 1][1:]
+        alone, others = np.flatnonzero(held & single) + 1, np.flatnonzero(held & ~single) + 1
+        followers = np.zeros(len(in_table), np.int64)
+        followers[places[n][alone - 1]] = counts[n][alone]
+        own, history_of = counts[n + 1][others], places[n][others - 1]
+        shares = smoothing.discounts[n + 1].take(own, mode="clip"), smoothing.probabilities(n, counts, others) / own
+        sums = (np.bincount(history_of, share, len(in_table)) for share in shares)
+        parcels = answers[n].answered(in_table, *sums, followers)
+        return parcels._replace(receivers=n * partitions + parcels.receivers)
+
+    return route.post(masses(n) for n in answers if n + 1 in answers)
 
 
 def _normalise(table: pa.Table, delivered: pa.Table) -> Columns:
     """Give each history the weight that spreads what its followers leave over the words that never followed it."""
-    ngrams, counts, weights = unpack(table["packed"][0].as_py())
-    if delivered:
-        histories, *masses = Parcels.received(delivered).columns
-        places = np.searchsorted(ngrams, histories)
-        left, left_below = (1 - np.bincount(places, mass, len(ngrams)) for mass in masses)
-        weights = np.log10(left / left_below).astype(np.float32)
-    return {"partition": table["partition"], "packed": [pack(ngrams, counts, weights)]}
+    if not delivered:
+        return {"partition": table["partition"], "packed": table["packed"]}
+    ngrams, counts = unpack(table["packed"][0].as_py())
+    places, *masses, named = Parcels.received(delivered).columns
+    # An n-gram that is not held brings only zeros, to the next place in the table or the one after its end.
+    kept, below = (np.bincount(places.view(np.int64), mass, len(ngrams))[: len(ngrams)] for mass in masses)
+    weights = np.log10((1 - kept / (counts + 1)) / (1 - below)).astype(np.float32)
+    followers, single = np.zeros(len(ngrams), np.int64), np.flatnonzero(named > 0)
+    followers[places[single]] = named[single]
+    return {"partition": table["partition"], "packed": [pack(ngrams, counts, weights, followers)]}
 
 
 def _look_up(back: Route, delivered: pa.Table, table: pa.Table) -> Columns:
     """Answer in the order of the questions, so that no n-gram has to be sent back."""
     questions = Parcels.received(delivered)
     (asked,) = questions.columns
-    counts, weights = np.zeros(len(asked), np.int64), np.zeros(len(asked), np.float32)
+    answers = _nothing_held(len(asked))
     if table:
-        held_ngrams, held_counts, held_weights = unpack(table["packed"][0].as_py())
-        found, places = locate(held_ngrams, asked)
-        counts[found], weights[found] = held_counts[places], held_weights[places]
-    return back.post([questions.answered(counts, weights)])
+        ngrams, *columns = unpack(table["packed"][0].as_py())
+        found, places = locate(ngrams, asked)
+        rows = np.flatnonzero(found)
+        # A table of n-grams that nothing follows ends with their counts.
+        for answer, column in zip(answers, columns, strict=False):
+            answer[rows] = column[places]
+    return back.post([questions.answered(*answers)])
 
 
 def _score_chunk(smoothing: Smoothing, vocabulary_size: int, chunk_row: pa.Table, replies: pa.Table) -> Columns:
-    chunk, counts, weights = _Chunk(chunk_row["packed"][0].as_py()), {}, {}
+    chunk, places, columns, counts = _Chunk(chunk_row["packed"][0].as_py()), {}, {}, {}
     for n in smoothing.discounts:
-        counts[n], weights[n] = chunk.read_replies(n, replies)
-    predicted = chunk.reaches(2)
+        answers, places[n] = _replies_about(n, replies), chunk.places(n)
+        columns[n] = answers.columns if answers else _nothing_held(0)
+        counts[n] = _by_token(columns[n][0], places[n])
+
+    def weights(n: int, ends: np.ndarray) -> np.ndarray:
+        found, followers = (_by_token(column, places[n][ends]) for column in columns[n][1:])
+        single = np.flatnonzero(followers > 0)
+        found[single] = smoothing.single_follower_weights(n, counts, ends[single], followers[single])
+        return found
+
+    predicted, logs = chunk.reaches(2), np.zeros(len(chunk.codes))
+    logs[predicted] = smoothing.log_probabilities(len(counts), counts, weights, np.flatnonzero(predicted))
     base = np.log10((counts[1] + 1) / (smoothing.tokens + vocabulary_size + 1))
     return {
         "doc_id": chunk.doc_ids,
         "n_tokens": list_sums(predicted, chunk.offsets),
         "n_known": list_sums(predicted & (counts[1] > 0), chunk.offsets),
         "base_score": list_sums(base * predicted, chunk.offsets),
-        "score": list_sums(smoothing.log_probabilities(len(counts), counts, weights) * predicted, chunk.offsets),
+        "score": list_sums(logs, chunk.offsets),
     }

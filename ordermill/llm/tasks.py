@@ -1,6 +1,7 @@
 """Running NumPy work on bounded pieces of a DataFrame, and storing what comes of it."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.llm.arrays import arrow_lists, run_offsets, slices_by_weight
 from ordermill.session import preferring
-from ordermill.sources.storage import Folder, passing_work, work_folder
+from ordermill.sources.storage import Folder, OwnFolder, passing_work, work_folder
 
 Columns = Mapping[str, Any]
 
@@ -90,6 +91,33 @@ def materialize_bulk(rows: DataFrame, purpose: str) -> DataFrame:
     return store_bulk(rows, work_folder(rows.sparkSession, purpose) / "rows")
 
 
+def append_bulk(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> None:
+    """Add to a table that is written piece by piece, as :func:`store_bulk` writes a whole one."""
+    with preferring(rows.sparkSession, _BULK_SETTINGS):
+        rows.write.options(**_BULK_OPTIONS).parquet(folder.path, "append", list(partition_by))
+
+
+class Backlog:
+    """A stored table in numbered parts, each of which is removed as soon as it has been used."""
+
+    def __init__(self, folder: OwnFolder, schema: str):
+        self._folder, self._schema = folder, f"{schema}, part int"
+
+    def add(self, rows: DataFrame, part: Column) -> None:
+        """Store more rows, each in the part that the column gives it."""
+        append_bulk(rows.withColumn("part", part), self._folder, "part")
+
+    def rows(self) -> DataFrame:
+        """What is stored now, with its ``part``."""
+        return self._folder.spark.read.schema(self._schema).parquet(self._folder.path)
+
+    @contextmanager
+    def taken(self, part: int) -> Iterator[DataFrame]:
+        """The rows of one part. What a block makes of them has to be stored by the time it ends."""
+        yield self.rows().where(F.col("part") == part).drop("part")
+        (self._folder / f"part={part}").remove()
+
+
 def distilled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Store the small result of ``compute``, and remove the large tables that it stored on its way."""
     folder = work_folder(spark, purpose)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from ordermill.llm import exchange
-from ordermill.llm.arrays import pack, unpack
+from ordermill.llm.arrays import bucket_of, distinct_hashes, in_buckets, pack, unpack
 from ordermill.llm.exchange import POSTED, Parcels, Route, deliver
 
 
@@ -18,6 +18,20 @@ def test_packing_is_a_round_trip(vectors):
         np.testing.assert_array_equal(found, given_vector, strict=True)
 
 
+@settings(deadline=None, database=None)
+@given(arrays("u8", st.integers(0, 40), elements=st.integers(0, 70) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_told_apart_by_all_their_bits(hashes):
+    for found, expected in zip(distinct_hashes(hashes), np.unique(hashes, return_inverse=True), strict=True):
+        np.testing.assert_array_equal(found, expected, strict=True)
+
+
+@pytest.mark.parametrize("wanted", [range(7), range(2), range(2, 5), range(6, 7)])
+def test_a_range_of_buckets_ends_where_its_last_bucket_does(wanted):
+    edges = [(bucket * 2**32 // 7 + step) << 32 for bucket in range(8) for step in (0, 1)]
+    hashes = np.array([(edge - below) % 2**64 for edge in edges for below in (0, 1)], np.uint64)
+    assert in_buckets(hashes, wanted, 7).tolist() == np.isin(bucket_of(hashes, 7), wanted).tolist()
+
+
 @pytest.mark.parametrize(("fan_out", "relays"), [(3, 3), (6, 1), (30, 0)])
 def test_every_slice_arrives_and_no_sender_exceeds_the_fan_out(spark, monkeypatch, fan_out, relays):
     monkeypatch.setattr(exchange, "FAN_OUT", fan_out)

@@ -3,14 +3,18 @@
 import math
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import cache
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.llm import exchange
 from ordermill.llm.katz import KatzModel, encode, good_turing_discounts
 from ordermill.llm.queries import language_model_scores
-from tests.llm.corpus import awkward, by_id, documents, odd_texts
+from ordermill.sources import storage
+from tests.llm.corpus import awkward, by_id, documents, odd_texts, prose
 
 
 def tokens_of(text):
@@ -99,6 +103,43 @@ def test_documents_are_scored_by_the_whole_model(spark, tmp_path):
         assert scored[doc_id][1] == pytest.approx(score, rel=1e-6)
 
 
+def test_a_single_follower_counts_once_however_many_chunks_hold_it(spark):
+    training, tokens = {1: "a b c d", 2: "a b c d", 3: "a b c d", 4: "x b e"}, tokens_of("a b e c x")
+    model = KatzModel.fit(encode(documents(spark, training.items()), chunk_bytes=1))
+    _, probability = plain_model(training.values(), 3, 1)
+    histories = (tuple(tokens[max(place - 2, 0) : place]) for place in range(1, len(tokens)))
+    score = sum(map(math.log10, map(probability, tokens[1:], histories)))
+    assert by_id(model.score(encode(documents(spark, [(5, "a b e c x")]))), "score") == {5: pytest.approx(score)}
+
+
+def test_little_lies_on_disk_beside_the_model_and_the_chunks(spark, monkeypatch, folder):
+    session, write, shuffled, sizes = spark.newSession(), DataFrameWriter.parquet, set(), []
+    # The shuffle files of each write stay, so that they can be weighed after it.
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    local_dirs = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: folder)
+
+    def new_shuffle_bytes():
+        total = 0
+        for file in {file for path in local_dirs for file in Path(path).glob("*/shuffle_*.data")} - shuffled:
+            shuffled.add(file)
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    def weighed_write(*args, **kwargs):
+        write(*args, **kwargs)
+        sizes.append(new_shuffle_bytes() + folder.usage()[1])
+
+    chunks = encode(documents(session, [(seed, prose(seed, 500, 2000)) for seed in range(1200)]), 300_000)
+    new_shuffle_bytes()
+    monkeypatch.setattr(DataFrameWriter, "parquet", weighed_write)
+    model = KatzModel.fit(chunks, tokens_per_partition=40_000)
+    lasting = folder.usage()[1]
+    assert model.score(chunks).count() == 1200
+    assert max(sizes) / lasting < 1.5
+
+
 def test_the_probabilities_after_a_history_sum_to_one():
     singles, probability = plain_model(zipf_texts(range(1, 200)).values(), 3, 2)
     for history in [(), ("begin",), (b"w0",), (b"w0", b"w1"), (b"w599", b"w0"), (b"new", b"new")]:
