@@ -17,7 +17,7 @@ from ordermill.llm.language import LanguageIdentifier
 from ordermill.llm.neighbours import ForestIndex
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.quality import QualityClassifier
-from ordermill.llm.repeats import remove_repeats
+from ordermill.llm.repeats import find_repeated_passages, remove_repeats
 from ordermill.llm.sharding import write_shards
 from ordermill.llm.tasks import text_bytes
 from ordermill.llm.toxicity import ToxicityClassifier
@@ -61,15 +61,24 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of what is left."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents"), length=400)
-    return cut.select(
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of what is left.
+
+    Fifty words often take fewer bytes and then stay. ``n_passage_bytes`` tells how much lies in passages of
+    50 words that occur twice, whether removed or not, and ``has_repeated_passage`` whether anything does.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    removal = remove_repeats(docs, length=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.array_size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    sizes = F.zip_with("starts", "ends", lambda start, end: end - start)
+    covered = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    passages = find_repeated_passages(docs, words=50).select("doc_id", covered.alias("n_passage_bytes"))
+    report = removal.join(passages, "doc_id", "left").fillna({"n_passage_bytes": 0})
+    return report.withColumn("has_repeated_passage", F.col("n_passage_bytes") > 0)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

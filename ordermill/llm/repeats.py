@@ -10,6 +10,8 @@ anchors, so the suffixes of the corpus can be divided by anchor without parting
   the intervals of suffixes with a window in common. Those whose counts add up to two or more are the repeats,
   and are marked in every copy of their segments.
 - An anchor with too many different segments for one task is divided again, by longer anchors.
+
+Windows of whole words are divided in the same way. A bucket holds few enough of them to count their digests.
 """
 
 from collections.abc import Callable
@@ -22,10 +24,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ordermill.llm.arrays import arrow_lists, flat_lists, merge_spans, offsets_of, opens_run, slices_by_weight
+from ordermill.llm.arrays import (
+    arrow_lists,
+    flat_lists,
+    merge_spans,
+    offsets_of,
+    opens_run,
+    owners,
+    ranges,
+    slices_by_weight,
+)
 from ordermill.llm.bwt import MAX_SHARD_SYMBOLS, build_shard, merge_transforms, symbols_of
 from ordermill.llm.documents import documents_of, texts_of
-from ordermill.llm.tasks import Columns, distilled, groups_for, map_groups, map_texts, materialize_bulk, text_bytes
+from ordermill.llm.tasks import (
+    Columns,
+    distilled,
+    groups_for,
+    map_batches,
+    map_groups,
+    map_texts,
+    materialize_bulk,
+    rows_by,
+    text_bytes,
+)
 from ordermill.llm.words import WHITE_SPACE, flat_bytes
 from ordermill.operators.skew import Lookup
 from ordermill.sources.storage import materialize
@@ -78,6 +99,20 @@ def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None
     return cut.select(if_any_left).select("cleaned.*")
 
 
+def find_repeated_passages(docs: DataFrame, words: int = 50, crowded_bytes: int = CROWDED_ANCHOR_BYTES) -> DataFrame:
+    """Locate each passage of so many whole ``words`` that also starts anywhere else, however few bytes it has.
+
+    Words are separated by ASCII white space, and passages must agree byte for byte. Occurrences count as in
+    :func:`remove_repeats`. Returns, for each document that has any, ``doc_id`` and the ``starts`` and ``ends``
+    of the maximal runs of bytes that they cover.
+    """
+    if words < 1:
+        raise ValueError("The number of words must be positive")
+    search = partial(_repeated_spans, _as_pieces(texts_of(docs)), words, -(-words // 3), crowded_bytes, by_word=True)
+    by_document = _listed(distilled(docs.sparkSession, search, "repeated-passages"), ["major"], ["start", "end"])
+    return map_batches(by_document, _maximal_runs, "doc_id long, starts array<long>, ends array<long>")
+
+
 def _with_cut(
     documents: DataFrame, length: int, crowded_bytes: int, whole_characters: bool, words: int | None = None
 ) -> DataFrame:
@@ -86,8 +121,7 @@ def _with_cut(
         raise ValueError(f"The length must be from 1 to {MAX_SHARD_SYMBOLS // 4}")
     if words is not None and words < 1:
         raise ValueError("The number of words must be positive")
-    name = F.col("doc_id").cast("long").alias("major"), F.lit(0).cast("long").alias("minor")
-    pieces = documents.select(*name, F.lit(1).cast("long").alias("copies"), "text")
+    pieces = _as_pieces(documents)
     search = partial(_repeated_spans, pieces, length, -(-length // 3), crowded_bytes)
     spans = distilled(documents.sparkSession, search, "repeated-spans")
     if words:
@@ -103,10 +137,21 @@ def _with_cut(
     return joined.withColumn("cut", cut(text_bytes(), "starts", "ends"))
 
 
-def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, crowded_bytes: int) -> DataFrame:
-    """Spans of the ``pieces`` that together cover exactly the windows which occur twice among them."""
+def _as_pieces(documents: DataFrame) -> DataFrame:
+    name = F.col("doc_id").cast("long").alias("major"), F.lit(0).cast("long").alias("minor")
+    return documents.select(*name, F.lit(1).cast("long").alias("copies"), "text")
+
+
+def _repeated_spans(
+    pieces: DataFrame, length: int, anchor_length: int, crowded_bytes: int, by_word: bool = False
+) -> DataFrame:
+    """Spans of the ``pieces`` that together cover exactly the windows which occur twice among them.
+
+    Both lengths count bytes, or words if ``by_word``. Spans always count bytes.
+    """
     schema = "major long, minor long, copies long, start long, size int, anchor long, digest long"
-    segments = materialize_bulk(map_texts(pieces, partial(_find_segments, length, anchor_length), schema), "segments")
+    divide = partial(_find_segments, length, anchor_length, by_word)
+    segments = materialize_bulk(map_texts(pieces, divide, schema), "segments")
     anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("count")).where("count > 1").select("anchor")
     shared = materialize(Lookup(anchors, ["anchor"]).join(segments, "left_semi"), "shared-segments")
 
@@ -114,12 +159,12 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, crowded_
     total_bytes, any_crowded = variants.agg(F.sum("size"), F.bool_or("crowded")).first()
     bucket = F.pmod("major", F.lit(groups_for(total_bytes, BUCKET_BYTES)))
     buckets = variants.where("NOT crowded").withColumn("bucket", bucket)
-    found = map_groups(buckets, ["bucket"], partial(_merge_bucket, length), _SPANS)
+    found = map_groups(buckets, ["bucket"], partial(_count_bucket if by_word else _merge_bucket, length), _SPANS)
     if any_crowded:
         # An anchor as long as the window has just one variant, so this comes to an end.
         longer = length - (length - anchor_length) // 8
         divided = variants.where("crowded").select(*_PIECE, "copies", "text")
-        found = found.unionByName(_repeated_spans(divided, length, longer, crowded_bytes))
+        found = found.unionByName(_repeated_spans(divided, length, longer, crowded_bytes, by_word))
 
     by_segment = _listed(found, _PIECE, ["start", "end"]).toDF("anchor", "digest", "starts", "ends")
     marked = Lookup(by_segment, ["anchor", "digest"]).join(shared)
@@ -166,9 +211,22 @@ def _copy_segments(batch: pa.Table) -> Columns:
     }
 
 
-def _find_segments(length: int, anchor_length: int, batch: pa.Table) -> Columns:
+def _find_segments(length: int, anchor_length: int, by_word: bool, batch: pa.Table) -> Columns:
     """Divide the windows of each piece into segments."""
     content, bounds = flat_bytes(batch["text"])
+    divide = _word_segments if by_word else _segments
+    piece, starts, ends, anchor_starts, anchor_ends = divide(content, bounds, length, anchor_length)
+    return {
+        **{name: batch[name].to_numpy()[piece] for name in (*_PIECE, "copies")},
+        "start": starts - bounds[piece],
+        "size": ends - starts,
+        "anchor": _digests(content, anchor_starts, anchor_ends),
+        "digest": _digests(content, starts, ends),
+    }
+
+
+def _segments(content: np.ndarray, bounds: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
+    """Each segment's piece, its start and end in ``content``, and the start and end of its anchor."""
     anchor_of = _window_anchors(content, length, anchor_length)
     opens = opens_run(anchor_of)
     opens[bounds[bounds < len(opens)]] = True
@@ -178,24 +236,35 @@ def _find_segments(length: int, anchor_length: int, batch: pa.Table) -> Columns:
     inside = ends - starts >= length
     starts, ends, piece = starts[inside], ends[inside], piece[inside]
     anchors = anchor_of[starts].astype(np.int64)
-    return {
-        **{name: batch[name].to_numpy()[piece] for name in (*_PIECE, "copies")},
-        "start": starts - bounds[piece],
-        "size": ends - starts,
-        "anchor": _digests(content, anchors, anchors + anchor_length),
-        "digest": _digests(content, starts, ends),
-    }
+    return piece, starts, ends, anchors, anchors + anchor_length
 
 
-def _find_short_passages(length: int, words: int, batch: pa.Table) -> Columns:
-    """Every run of so many ``words`` of one piece that takes less than ``length`` bytes."""
-    content, bounds = flat_bytes(batch["text"])
+def _word_segments(content: np.ndarray, bounds: np.ndarray, words: int, anchor_words: int) -> tuple[np.ndarray, ...]:
+    """:func:`_segments` for windows and anchors of whole words."""
+    starts, ends = _word_spans(content, bounds)
+    # A word's size and three of its bytes only choose the anchors, so different words may agree in them.
+    sketches = (ends - starts).astype(np.uint32)
+    for places in (starts, (starts + ends) // 2, ends - 1):
+        sketches = sketches << 8 | content[places]
+    piece, first, stop, anchor, anchor_stop = _segments(sketches, np.searchsorted(starts, bounds), words, anchor_words)
+    return piece, starts[first], ends[stop - 1], starts[anchor], ends[anchor_stop - 1]
+
+
+def _word_spans(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends. None reaches from one piece into the next."""
     in_word = np.frombuffer(content.tobytes().translate(bytes(code not in WHITE_SPACE for code in range(256))), bool)
     joined = np.zeros(len(content) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]
     joined[bounds] = False
-    ends = np.flatnonzero(in_word & ~joined[1:])[words - 1 :] + 1
-    starts = np.flatnonzero(in_word & ~joined[:-1])[: len(ends)]
+    return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
+
+
+def _find_short_passages(length: int, words: int, batch: pa.Table) -> Columns:
+    """Every run of so many ``words`` of one piece that takes less than ``length`` bytes."""
+    content, bounds = flat_bytes(batch["text"])
+    starts, ends = _word_spans(content, bounds)
+    ends = ends[words - 1 :]
+    starts = starts[: len(ends)]
     short = ends - starts < length
     starts, ends = starts[short], ends[short]
     piece = np.searchsorted(bounds, starts, side="right") - 1
@@ -250,12 +319,39 @@ def _merge_bucket(length: int, bucket: pa.Table) -> Columns:
     positions = np.concatenate([shard.positions + start for start, shard in shards.items()])
     copies = np.repeat(bucket["copies"].to_numpy(), np.diff(bounds))
     repeated = positions[merged.repeated_rows(copies[positions])]
-    starts, ends = merge_spans(repeated, repeated + length)
+    return _segment_spans(bucket, bounds, repeated, repeated + length)
+
+
+def _count_bucket(words: int, bucket: pa.Table) -> Columns:
+    """The spans of the windows of so many ``words`` that occur twice among the segments of a bucket."""
+    content, bounds = flat_bytes(bucket["text"])
+    starts, ends = _word_spans(content, bounds)
+    offsets = np.searchsorted(starts, bounds)
+    windows = np.diff(offsets) - words + 1
+    first, segment = ranges(offsets[:-1], windows), owners(offsets_of(windows))
+    starts, ends = starts[first], ends[first + words - 1]
+    _, passage = np.unique(_digests(content, starts, ends), return_inverse=True)
+    repeated = np.bincount(passage, bucket["copies"].to_numpy()[segment])[passage] > 1
+    # A place is left free after each segment, so that its last span is not joined to the next one's first.
+    spaced = bounds + np.arange(len(bounds))
+    return _segment_spans(bucket, spaced, (starts + segment)[repeated], (ends + segment)[repeated])
+
+
+def _segment_spans(bucket: pa.Table, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
+    starts, ends = merge_spans(starts, ends)
     segment = np.searchsorted(bounds, starts, side="right") - 1
     names = {name: bucket[name].to_numpy()[segment] for name in _PIECE}
     return {**names, "start": starts - bounds[segment], "end": ends - bounds[segment]}
 
 
+def _maximal_runs(batch: pa.Table) -> Columns:
+    (starts, offsets), (ends, _) = flat_lists(batch["start"]), flat_lists(batch["end"])
+    # No text has 2^32 bytes, so the spans of different rows stay apart.
+    base = owners(offsets) << 32
+    starts, ends = merge_spans(base + starts, base + ends)
+    return rows_by("doc_id", batch["major"].to_numpy()[starts >> 32], starts=starts % 2**32, ends=ends % 2**32)
+
+
 def _cut_spans(texts: pa.Array, span_starts: pa.Array, span_ends: pa.Array, whole_characters: bool) -> pa.Array:
     kept = texts.to_pylist()
     sizes, counts = [len(text) for text in kept], np.zeros(len(kept), np.int64)

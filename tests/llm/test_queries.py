@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from ordermill.llm import queries
 from ordermill.registry import expected_sql
-from tests.llm.corpus import by_id, column_of
+from tests.llm.corpus import by_id, column_of, documents, prose
 from tests.llm.test_repeats import brute_force
 from tests.support import assert_same_rows, records, tuples
 
@@ -79,6 +79,19 @@ def test_repeated_passages(spark, data_dirs):
     }
 
 
+def test_repeated_passages_too_short_to_be_removed_are_reported(spark, tmp_path):
+    # The passages are made up for the test. Only the last comes to 400 bytes.
+    fewer, fifty, long = prose(1, 49), prose(2, 50), prose(3, 100)
+    texts = dict(enumerate([fewer, f"a {fewer} b", fifty, f"c {fifty} d", long, f"e {long} f", prose(4, 100), None]))
+    documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert by_id(result, "n_removed", "n_passage_bytes", "has_repeated_passage") == {
+        **dict.fromkeys((0, 1, 6, 7), (0, 0, False)),
+        **dict.fromkeys((2, 3), (0, len(fifty), True)),
+        **dict.fromkeys((4, 5), (len(long), len(long), True)),
+    }
+
+
 def test_nearest_neighbours(spark, data_dirs):
     stored = column_of(data_dirs["sf0.1"], "embeddings", "embedding")
     ids, matrix = np.array(list(stored)), np.array(list(stored.values()))

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ordermill.llm.arrays import offsets_of
 from ordermill.llm.bwt import build_shard, merge_transforms, symbols_of
-from ordermill.llm.repeats import remove_repeats, without_repeats
+from ordermill.llm.repeats import find_repeated_passages, remove_repeats, without_repeats
 from tests.llm.corpus import awkward, by_id, documents, edited, odd_texts, prose
 from tests.support import physical_plan
 
@@ -31,6 +31,23 @@ def brute_force(texts, length):
     return expected
 
 
+def brute_force_passages(texts, words):
+    places = defaultdict(list)
+    for doc_id, text in texts.items():
+        found = list(re.finditer(rb"\S+", content := (text or "").encode()))
+        for first, last in zip(found, found[words - 1 :], strict=False):
+            places[content[first.start() : last.end()]].append((doc_id, first.start(), last.end()))
+    expected = {}
+    for doc_id, start, end in sorted(place for same in places.values() if len(same) > 1 for place in same):
+        starts, ends = expected.setdefault(doc_id, ([], []))
+        if ends and start <= ends[-1]:
+            ends[-1] = end
+        else:
+            starts.append(start)
+            ends.append(end)
+    return expected
+
+
 @settings(deadline=None, database=None)
 @given(
     collections=st.lists(st.lists(st.text("ab\0", max_size=30), min_size=1, max_size=4), min_size=1, max_size=4),
@@ -73,6 +90,31 @@ def test_removal_equals_brute_force(spark, length, crowded_bytes):
     assert by_id(cut, "n_bytes", "starts", "ends", "kept") == brute_force(texts, length)
 
 
+@pytest.mark.parametrize(("words", "crowded_bytes"), [(50, 2**21), (14, 100), (1, 100)])
+def test_passages_of_whole_words_equal_brute_force(spark, words, crowded_bytes):
+    # The texts are made up for the test.
+    passage, exact, halved, draw = prose(1, 60), prose(5, words), prose(6, words).split(), random.Random(0)
+    texts = [
+        *(f"{prose(seed, 30)} {passage}\n{prose(-seed - 500, 30)}" for seed in range(10, 50)),
+        *(edited(prose(2, 400), seed, seed) for seed in range(4)),
+        *(prose(3, 200), prose(3, 200), prose(3, 200).replace(" ", "\t"), f"{prose(4, 70)} | {prose(4, 70)}"),
+        *("a " * words, "b " * (words + 1), " é\r\n語" * words),
+        # Exactly long enough, inside longer words, and a repeat only if two documents were joined.
+        *(exact, f"< {exact} >", f"({exact})"),
+        *map(" ".join, (halved, halved[: words // 2], halved[words // 2 :])),
+        # Words that differ only in a byte which has no part in choosing anchors.
+        *(" ".join(draw.choices(["start", "smart"], [11, 1], k=200)) for _ in range(5)),
+    ]
+    texts = dict(enumerate(texts)) | odd_texts()
+    found = find_repeated_passages(awkward(spark, texts), words, crowded_bytes)
+    assert by_id(found, "starts", "ends") == brute_force_passages(texts, words)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " "], ["too few words"] * 2])
+def test_texts_without_a_window_of_words_have_no_passages(spark, texts):
+    assert find_repeated_passages(documents(spark, enumerate(texts))).isEmpty()
+
+
 def test_documents_lose_whole_characters_and_are_cut_once(spark):
     # The letters before the passage end in the same byte, and those after it begin with the same.
     texts = {1: "aé0123456789äb", 2: "cĩ0123456789öd", 3: "0123456789", 4: None, 5: ""}
